@@ -1,0 +1,94 @@
+"""Distances and destinations on the WGS84 ellipsoid by Vincenty's (1975) formulas, as column arithmetic."""
+
+from __future__ import annotations
+
+from geoloom.functions.geometry import position
+from geoloom.functions.sql import double, let
+
+SEMI_MAJOR_AXIS = 6_378_137
+FLATTENING = 1 / 298.257223563
+
+_F = double(FLATTENING)
+_MINOR_AXIS = double(SEMI_MAJOR_AXIS * (1 - FLATTENING))
+_SECOND_ECCENTRICITY_SQUARED = double(1 / (1 - FLATTENING) ** 2 - 1)
+_SUBSTITUTIONS = 8
+_HALVINGS = 48
+_NEARLY_OPPOSITE_RADIANS = 3
+
+# Vincenty's terms. _sigma is the arc on the auxiliary sphere, _sin_alpha the sine of the azimuth at the equator,
+# _cos2_alpha its squared cosine, and _cos_mid the cosine of twice the arc from the equator to the midpoint.
+_SERIES = {
+    "_u2": f"_cos2_alpha * {_SECOND_ECCENTRICITY_SQUARED}",
+    "_big_a": "1 + _u2 / 16384 * (4096 + _u2 * (-768 + _u2 * (320 - 175 * _u2)))",
+    "_big_b": "_u2 / 1024 * (256 + _u2 * (-128 + _u2 * (74 - 47 * _u2)))",
+}
+_ARC_EXCESS = """_big_b * sin(_sigma) * (_cos_mid + _big_b / 4 * (cos(_sigma) * (2 * _cos_mid * _cos_mid - 1)
+    - _big_b / 6 * _cos_mid * (4 * pow(sin(_sigma), 2) - 3) * (4 * _cos_mid * _cos_mid - 3)))"""
+_LONGITUDE_EXCESS = let(
+    f"""(1 - _c) * {_F} * _sin_alpha
+        * (_sigma + _c * sin(_sigma) * (_cos_mid + _c * cos(_sigma) * (2 * _cos_mid * _cos_mid - 1)))""",
+    _c=f"{_F} / 16 * _cos2_alpha * (4 + {_F} * (4 - 3 * _cos2_alpha))",
+)
+
+
+def geodesic_distance(longitude1: str, latitude1: str, longitude2: str, latitude2: str) -> str:
+    """Metres between two positions.
+
+    The longitude on the auxiliary sphere is found by repeated substitution. That fails for nearly opposite
+    positions, so there it is found by halving an interval.
+    """
+    arc = {
+        "_sin_sigma": """hypot(cos(_to) * sin(_lambda),
+            cos(_from) * sin(_to) - sin(_from) * cos(_to) * cos(_lambda))""",
+        "_sigma": "atan2(_sin_sigma, sin(_from) * sin(_to) + cos(_from) * cos(_to) * cos(_lambda))",
+        "_sin_alpha": "coalesce(try_divide(cos(_from) * cos(_to) * sin(_lambda), _sin_sigma), 0)",
+        "_cos2_alpha": "1 - _sin_alpha * _sin_alpha",
+        "_cos_mid": "coalesce(cos(_sigma) - try_divide(2 * sin(_from) * sin(_to), _cos2_alpha), 0)",
+    }
+    narrowed = let(
+        f"""CASE WHEN _apart < {_NEARLY_OPPOSITE_RADIANS} THEN array(_next, _next)
+            WHEN _next > _lambda THEN array(_lambda, _range[1]) ELSE array(_range[0], _lambda) END""",
+        _lambda="(_range[0] + _range[1]) / 2",
+        **arc,
+        _next=f"_apart + {_LONGITUDE_EXCESS}",
+    )
+    return let(
+        f"{_MINOR_AXIS} * _big_a * (_sigma - {_ARC_EXCESS})",
+        _from=_reduced(latitude1),
+        _to=_reduced(latitude2),
+        _apart=f"radians(abs({_wrapped(f'({longitude2}) - ({longitude1})')}))",
+        _lambda=f"""aggregate(sequence(1, IF(_apart < {_NEARLY_OPPOSITE_RADIANS}, {_SUBSTITUTIONS}, {_HALVINGS})),
+            array(_apart, least(pi(), _apart + {_F} * pi())), (_range, _pass) -> {narrowed})[0]""",
+        **arc,
+        **_SERIES,
+    )
+
+
+def destination(longitude: str, latitude: str, azimuth: str, metres: str) -> str:
+    """struct<x, y>: where the geodesic that leaves a position at an azimuth in degrees ends after that many metres."""
+    cos_mid = "cos(2 * _start + _sigma)"
+    turn = "atan2(sin(_sigma) * sin(_heading), cos(_from) * cos(_sigma) - sin(_from) * sin(_sigma) * cos(_heading))"
+    north = "sin(_from) * cos(_sigma) + cos(_from) * sin(_sigma) * cos(_heading)"
+    level = f"(1 - {_F}) * hypot(_sin_alpha, sin(_from) * sin(_sigma) - cos(_from) * cos(_sigma) * cos(_heading))"
+    return let(
+        position(_wrapped("_end"), f"degrees(atan2({north}, {level}))"),
+        _from=_reduced(latitude),
+        _heading=f"radians({azimuth})",
+        _start="atan2(tan(_from), cos(_heading))",
+        _sin_alpha="cos(_from) * sin(_heading)",
+        _cos2_alpha="1 - _sin_alpha * _sin_alpha",
+        **_SERIES,
+        _plain=f"({metres}) / ({_MINOR_AXIS} * _big_a)",
+        _sigma=f"""aggregate(sequence(1, {_SUBSTITUTIONS}), _plain,
+            (_sigma, _pass) -> _plain + {let(_ARC_EXCESS, _cos_mid=cos_mid)})""",
+        _cos_mid=cos_mid,
+        _end=f"{longitude} + degrees({turn} - {_LONGITUDE_EXCESS})",
+    )
+
+
+def _reduced(latitude: str) -> str:
+    return f"atan((1 - {_F}) * tan(radians({latitude})))"
+
+
+def _wrapped(longitude: str) -> str:
+    return f"({longitude}) - 360 * rint(({longitude}) / 360)"
