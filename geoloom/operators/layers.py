@@ -26,14 +26,18 @@ def inspect_shapes(frame: DataFrame, dimension: int | str, column: str = "wkb_ge
 
 def valid_shapes(inspected: DataFrame) -> DataFrame:
     """The layer of the inspected rows whose shape is valid."""
-    return inspected.where("status = 'valid'").drop("status")
+    return _usable(inspected, "status = 'valid'", "IF(status = 'valid', geom, NULL)")
 
 
 def repaired_shapes(inspected: DataFrame) -> DataFrame:
     """The layer of the inspected rows whose shape is valid or can be repaired, repaired."""
-    return inspected.where("status IN ('valid', 'self_crossing')").selectExpr(
-        "* EXCEPT (geom, status)", "IF(status = 'valid', geom, geo_repair(geom)) AS geom"
-    )
+    shape = "CASE status WHEN 'valid' THEN geom WHEN 'self_crossing' THEN geo_repair(geom) END"
+    return _usable(inspected, "status IN ('valid', 'self_crossing')", shape)
+
+
+def _usable(inspected: DataFrame, condition: str, shape: str) -> DataFrame:
+    """The shape must depend on the status: Spark could otherwise move a later test on it ahead of the condition."""
+    return inspected.where(condition).selectExpr("* EXCEPT (geom, status)", f"{shape} AS geom")
 
 
 def with_shape(frame: DataFrame, shape: str) -> DataFrame:

@@ -45,6 +45,7 @@ class _Grid(NamedTuple):
 # The boxes of a side by size class: the longer side of a box in class c is at most 2**c.
 _Census = dict[int, _Load]
 _UNCOUNTED_POINTS: _Census = {SMALLEST_CLASS: _Load(FEW_BOXES + 1, 0)}
+_CELL_COLUMNS = ("_grid", "_size", "_i", "_j")
 _SIZE_CLASS = f"greatest(int(ceil(log2(greatest(bbox.xmax - bbox.xmin, bbox.ymax - bbox.ymin)))), {SMALLEST_CLASS})"
 
 
@@ -213,7 +214,7 @@ def _join_on_cells(
     cells = [grid.cell for grid in grids]
     left_cells = _on_cells(left, cells, [grid.left for grid in grids], by)
     right_cells = _on_cells(right, cells, [grid.right for grid in grids], by)
-    address = [*by, "_grid", "_size", "_i", "_j"]
+    address = [*by, *_CELL_COLUMNS]
     renamed = {"geom": "other_geom", "bbox": "other_bbox"} | {name: f"_other_{name}" for name in address}
     right_cells = right_cells.toDF(*(renamed.get(name, name) for name in right_cells.columns))
 
@@ -234,4 +235,4 @@ def _join_on_cells(
         "floor(greatest(bbox.ymin, other_bbox.ymin) / _size) = _j",
         *(f"{name} <=> _other_{name}" for name in address if name != "_size"),
     ]
-    return pairs.where(" AND ".join(tests)).drop("_cell", *address, *(f"_other_{name}" for name in address))
+    return pairs.where(" AND ".join(tests)).drop("_cell", *_CELL_COLUMNS, *(f"_other_{name}" for name in address))

@@ -15,7 +15,6 @@ from geoloom.operators.nearest import with_nearest
 from geoloom.operators.network import merged_lines, node_lines, polygonize
 from geoloom.operators.spatial_join import spatial_join
 from geoloom.operators.tables import aggregate, fan_out, join_groups, lookup, union_all
-from geoloom.session import materialize
 from geoloom.sources.store import Store
 from geoloom.sources.tables import Tables
 

@@ -37,6 +37,11 @@ def _latest_per_station(rows: DataFrame) -> DataFrame:
     return aggregate(rows, ["station_id"], "max(report) AS report", "sum(n_times) AS n_times")
 
 
+def bad_report_lines(store: Store) -> UpsertTable:
+    """The table of the report lines that could not be parsed. It only grows."""
+    return UpsertTable(store, "weather_bad_lines", lambda lines: lines)
+
+
 def stream_latest_weather(
     spark: SparkSession, source: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
@@ -47,7 +52,7 @@ def stream_latest_weather(
     """
     tables, store = Tables(spark, source), Store(spark, output)
     stations = UpsertTable(store, "latest_weather", _latest_per_station)
-    quarantine = UpsertTable(store, "weather_bad_lines", lambda lines: lines)
+    quarantine = bad_report_lines(store)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         events = materialize(batch)
