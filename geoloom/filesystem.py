@@ -27,6 +27,13 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
 
+    def new_temporary_folder(self, parent: str, prefix: str) -> str:
+        """Create a folder with a name that nothing else can have. It is removed again when the JVM exits."""
+        folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._hadoop.mkdirs(self._path(folder))
+        self._hadoop.deleteOnExit(self._path(folder))
+        return folder
+
     def read(self, path: str) -> bytes:
         stream = self._hadoop.open(self._path(path))
         try:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import struct
 import threading
 from typing import NamedTuple
 from weakref import WeakSet
@@ -18,6 +20,7 @@ POSITION = "struct<x: double, y: double>"
 BOX = "struct<xmin: double, ymin: double, xmax: double, ymax: double>"
 SEGMENT = "struct<x1: double, y1: double, x2: double, y2: double>"
 
+_WKB_POLYGON = 3
 _CAPS = {"round": 1, "flat": 2, "square": 3}
 _JOINS = {"round": 1, "mitre": 2, "bevel": 3}
 
@@ -60,6 +63,7 @@ FUNCTIONS = {
         Function("n_members", "shape", "int", "The number of members; 1 for a single shape"),
         Function("is_valid", "shape", "boolean", "Whether it follows the OGC simple-feature rules"),
         Function("centroid", "shape", POSITION, "The centre of its area, length or points"),
+        Function("interior_point", "shape", POSITION, "A position that is sure to lie in it"),
         Function("first_vertex", "shape", POSITION, "The first stored vertex"),
         Function("point_along", "line, fraction", POSITION, "The position at that share of the line's length"),
         Function("distance_along", "line, x, y", "double", "How far along the line it comes closest to a position"),
@@ -68,10 +72,17 @@ FUNCTIONS = {
         Function("covers_point", "shape, x, y", "boolean", "Whether the position is on or in the shape"),
         Function("distance", "a, b", "double", "The least distance; 0 if they meet"),
         Function("closest_point", "a, b", POSITION, "The position on a that is closest to b"),
+        Function(
+            "step_to",
+            "shape, x, y, tolerance",
+            "struct<distance: double, dx: double, dy: double>",
+            "The step from a position to the closest of its lines or rings; of tied segments, to the first",
+        ),
         Function("crossings", "segment, segment", f"array<{POSITION}>", "Where they cross, or their overlap's ends"),
         Function("intersection", "a, b", SHAPE, "The points that both share"),
         Function("difference", "a, b", SHAPE, "a without b"),
         Function("union_all", "shapes", SHAPE, "The union of an array of shapes"),
+        Function("union_mosaic", "polygons", SHAPE, "The same, quickly, for pieces that share only whole edges"),
         Function("convex_hull", "shape", SHAPE, "The convex hull"),
         Function("buffer", "shape, distance, style", SHAPE, "The shape grown or shrunk; see geometry.buffer"),
         Function("offset_curve", "line, distance", SHAPE, "A parallel curve; positive is to the left"),
@@ -107,6 +118,7 @@ FUNCTIONS = {
     ],
     "Documents": [
         Function("json_object", "text", "string", "The text on one line if it is exactly one JSON object, else null"),
+        Function("json_indented", "json", "string", "JSON with line breaks and indents"),
     ],
 }
 
@@ -153,6 +165,18 @@ def scale(shape: str, fx: str, fy: str) -> str:
     return f"geo_affine({shape}, {fx}, {fy}, 0, 0)"
 
 
+def regular_polygon(corners: int, radius: float = 1) -> str:
+    """A literal for the polygon with that many vertices on a circle round the origin, the first of them due east."""
+    angles = (math.tau * corner / corners for corner in (*range(corners), 0))
+    ring = b"".join(struct.pack("<2d", radius * math.cos(angle), radius * math.sin(angle)) for angle in angles)
+    return f"X'{(struct.pack('<BIII', 1, _WKB_POLYGON, 1, corners + 1) + ring).hex()}'"
+
+
+def circle(x: str, y: str, radius: str, corners: int = 32) -> str:
+    """A :func:`regular_polygon` round a position."""
+    return f"geo_affine({regular_polygon(corners)}, {radius}, {radius}, {x}, {y})"
+
+
 def empty(dimension: int) -> str:
     """A multi shape without members."""
     return f"geo_collect(cast(array() AS array<binary>), {dimension})"

@@ -10,6 +10,8 @@ POINT_STYLE = f'r="1em" fill="#FFF" stroke="#000" {OUTLINE}'
 LINE_STYLE = f'fill="none" stroke="#000" {OUTLINE}'
 AREA_STYLE = f'fill="#000" fill-rule="evenodd" stroke="#FFF" {OUTLINE}'
 
+_JSON_POSITION = quote(r"\[([^\[\],]+),([^\[\],]+)[^\[\]]*\]")
+
 
 def geojson_geometry(shape: str) -> str:
     """A single or multi shape as a GeoJSON geometry object."""
@@ -28,10 +30,19 @@ def geojson_geometry(shape: str) -> str:
     )
 
 
-def geojson_feature(shape: str, properties: str, feature_id: str = "NULL") -> str:
-    """A Feature from a shape in degrees, a JSON object of properties and an integer id, which is left out if null."""
-    return f"""concat('{{"type":"Feature",', coalesce(concat('"id":', {feature_id}, ','), ''),
-        '"geometry":', coalesce({geojson_geometry(shape)}, 'null'), ',"properties":', {properties}, '}}')"""
+def from_geojson(geometry: str) -> str:
+    """The 2-D shape of a GeoJSON geometry object, by way of WKT; null for collections and malformed ones."""
+    coordinates = f"get_json_object({geometry}, '$.coordinates')"
+    body = f"translate(replace(regexp_replace({coordinates}, {_JSON_POSITION}, '$1 $2'), '[]', 'EMPTY'), '[]', '()')"
+    text = "IF(_kind = 'Point' AND _body <> 'EMPTY', concat('Point (', _body, ')'), concat(_kind, ' ', _body))"
+    return let(f"geo_from_wkt({text})", _kind=f"get_json_object({geometry}, '$.type')", _body=body)
+
+
+def geojson_feature(shape: str, properties: str, feature_id: str | None = None) -> str:
+    """A Feature from a shape in degrees, a JSON object of properties and, optionally, an integer id."""
+    members = {"id": feature_id, "geometry": geojson_geometry(shape), "properties": properties}
+    parts = ", ".join(f"""',"{key}":', coalesce(string({value}), 'null')""" for key, value in members.items() if value)
+    return f"""concat('{{"type":"Feature"', {parts}, '}}')"""
 
 
 def feature_collection(features: str) -> str:

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from geoloom.functions import planar
 from geoloom.functions.geometry import POLYGONS, position
 from geoloom.functions.sql import let
 from geoloom.functions.text import without_nan
@@ -71,7 +70,7 @@ def band_patches(pixels: DataFrame, grid: Grid, levels: Levels) -> DataFrame:
         f"IF(_plain, array({_rectangle(grid, 'min(_sx)', 'max(_sx)')}), collect_list(_piece)) AS _pieces",
     )
     blocks = aggregate(pieces, ["_bx", "_by", "band"], "sort_array(flatten(collect_list(_pieces))) AS _pieces")
-    patches = with_shape(blocks, f"geo_multi(geo_union_all(_pieces), {POLYGONS})")
+    patches = with_shape(blocks, f"geo_multi(geo_union_mosaic(_pieces), {POLYGONS})")
     return patches.where("bbox IS NOT NULL").selectExpr("band", "geom", "bbox")
 
 
@@ -90,8 +89,10 @@ def _squares(pixels: DataFrame) -> DataFrame:
 
 
 def _rectangle(grid: Grid, first: str, last: str) -> str:
-    ends = grid.x(f"{first} + 0.5D"), grid.y("_sy + 0.5D"), grid.x(f"{last} + 1.5D"), grid.y("_sy + 1.5D")
-    return f"geo_rectangle({planar.segment_box(*ends)})"
+    """A row of squares with a vertex at every pixel, so that its edges match those of the rows above and below."""
+    upper, lower = (position(grid.x("_px + 0.5D"), grid.y(f"_sy + {offset}")) for offset in ("0.5D", "1.5D"))
+    sides = ((f"sequence({first}, {last} + 1)", upper), (f"sequence({last} + 1, {first})", lower), (f"array({first})", upper))
+    return f"geo_polygon(concat({', '.join(f'transform({pixels}, _px -> {vertex})' for pixels, vertex in sides)}))"
 
 
 def _at_or_above(grid: Grid, level: str) -> str:

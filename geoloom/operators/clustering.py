@@ -16,6 +16,7 @@ from geoloom.functions.sql import double
 from geoloom.operators.components import connected_components
 from geoloom.operators.layers import point_layer
 from geoloom.operators.nearest import nearest
+from geoloom.operators.skew import join_back
 from geoloom.operators.spatial_join import points_within
 from geoloom.operators.tables import aggregate, join_groups, lookup, union_all
 from geoloom.session import materialize, materialize_counted
@@ -55,8 +56,8 @@ def chain_clusters(points: DataFrame, key: str, radius: float, by: Sequence[str]
         )
     )
     clusters = aggregate(labelled, ["component"], "min(least_key) AS cluster_id", "sum(n_points) AS cluster_size")
-    of_cells = join_groups(labelled, clusters, ["component"])
-    return lookup(celled, of_cells, {"_cell": "_cell"}, "cluster_id", "cluster_size").drop("_cell")
+    of_cells = join_back(labelled, clusters, ["component"]).selectExpr("_cell", "cluster_id", "cluster_size")
+    return join_back(celled, materialize(of_cells), ["_cell"]).drop("_cell")
 
 
 def dbscan(points: DataFrame, key: str, radius: float, min_points: int, by: Sequence[str] = ()) -> DataFrame:
@@ -84,7 +85,7 @@ def dbscan(points: DataFrame, key: str, radius: float, min_points: int, by: Sequ
     reached = join_groups(neighbours, core, site).selectExpr(*by, "other_x AS x", "other_y AS y", "cluster_id")
     offers = union_all(core.selectExpr("*", "true AS is_core"), reached.selectExpr("*", "false AS is_core"))
     labels = aggregate(offers, site, "IF(max(is_core), 'core', 'border') AS _kind", "min(cluster_id) AS cluster_id")
-    labelled = join_groups(points, labels, site, "left")
+    labelled = join_back(points, labels, site)
     return labelled.selectExpr("* EXCEPT (_kind, cluster_id)", "coalesce(_kind, 'noise') AS kind", "cluster_id")
 
 

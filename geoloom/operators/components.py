@@ -14,16 +14,27 @@ EDGES_PER_TASK = 200_000
 _BATCHES = Kernel("Batches")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, block: str | None = None) -> DataFrame:
     """``node`` and ``component`` for every end of the undirected edges ``src`` to ``dst``.
 
     Nodes are of any sortable type, and a component is named by one of its nodes. In each pass every node merges
     into the neighbour with the least hash, which shrinks the graph by a steady factor however long its chains are.
     One task finishes the job once no more than EDGES_PER_TASK edges are counted.
+
+    ``block`` may name a column that puts nearby edges into groups of bounded size. Each group is then solved on
+    its own first, which leaves only the links between groups for the passes.
     """
     node_type = dict(edges.dtypes)["src"]
-    edges, remaining = materialize_counted(edges.selectExpr("src", "dst"))
+    gather = "sort_array(collect_list(struct(src, dst))) AS edges"
+    solve = F.inline(_BATCHES.call("components", f"array<struct<node: {node_type}, component: {node_type}>>", "edges"))
     passes = []
+    if block is not None:
+        in_blocks = aggregate(edges, [block], gather).select(solve)
+        names = materialize(aggregate(in_blocks, ["node"], "sort_array(collect_set(component)) AS names"))
+        edges = names.where("size(names) > 1").selectExpr("names[0] AS src", "explode(names) AS dst").distinct()
+        passes.append(names.selectExpr("node", "names[0] AS leader"))
+
+    edges, remaining = materialize_counted(edges.selectExpr("src", "dst"))
     while remaining > EDGES_PER_TASK:
         leaders = materialize(_leaders(edges, seed=len(passes)))
         for end in ("src", "dst"):
@@ -34,8 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, remaining = materialize_counted(merged.distinct())
         passes.append(leaders)
 
-    solve = _BATCHES.call("components", f"array<struct<node: {node_type}, component: {node_type}>>", "edges")
-    labels = edges.selectExpr("sort_array(collect_list(struct(src, dst))) AS edges").select(F.inline(solve))
+    labels = edges.selectExpr(gather).select(solve)
     for leaders in reversed(passes):
         inherited = lookup(leaders, labels, {"leader": "node"}, "component")
         labels = inherited.selectExpr("node", "coalesce(component, leader) AS component")

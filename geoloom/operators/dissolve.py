@@ -24,7 +24,7 @@ def dissolve_parts(polygons: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     polygons along the seams between tiles.
     """
     items = explode_members(polygons.selectExpr(*by, "geom", "bbox")).selectExpr(*by, "geom AS item", "bbox")
-    merged = settle_by_tiles(items.distinct(), by, "merge_polygons", SHAPE, boxes_only=True)
+    merged = settle_by_tiles(items.distinct(), by, "merge_polygons", SHAPE)
     return merged.selectExpr(*by, "result AS geom", "geo_bounds(result) AS bbox")
 
 

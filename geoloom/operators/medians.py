@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from geoloom.functions import planar
 from geoloom.functions.sql import double
 from geoloom.jvm import Kernel
-from geoloom.operators.tables import aggregate, join_groups, union_all
+from geoloom.operators.skew import join_back
+from geoloom.operators.tables import aggregate, union_all
 from geoloom.session import materialize, materialize_counted
 
 PATCHES_PER_DISTANCE = 32
@@ -39,8 +40,8 @@ def geometric_medians(points: DataFrame, by: Sequence[str], tolerance: float = 8
     certain = f"total_distance <= guess.bound * {double(1 + tolerance)}"
     settled, fineness, uncertain = [], PATCHES_PER_DISTANCE, True
     while uncertain:
-        solved = _patches(join_groups(sites, guesses, by), by, fineness).select(*by, solve)
-        checked = aggregate(join_groups(sites, solved, by), [*by, "guess"], "sum(weight) AS n_rows", total)
+        solved = _patches(join_back(sites, guesses, by, "inner"), by, fineness).select(*by, solve)
+        checked = aggregate(join_back(sites, solved, by, "inner"), [*by, "guess"], "sum(weight) AS n_rows", total)
         checked, uncertain = materialize_counted(checked, f"NOT {certain}")
         settled.append(checked.where(certain))
         finest = f"total_distance / n_rows * {double(FINEST_SHARE_OF_MEAN_DISTANCE)} AS finest"

@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from geoloom.functions import planar
-from geoloom.functions.geometry import LINES, SHAPE, line_between, position
+from geoloom.functions.geometry import LINES, POLYGONS, SHAPE, line_between, position
 from geoloom.functions.sql import let
 from geoloom.operators.components import connected_components
 from geoloom.operators.dissolve import collect_shapes
-from geoloom.operators.spatial_join import box_self_join
+from geoloom.operators.spatial_join import box_self_join, points_in_polygons
 from geoloom.operators.tables import aggregate
-from geoloom.operators.tiling import settle_by_tiles
+from geoloom.operators.tiling import ROWS_PER_TILE, Tiling, settle_by_tiles
+from geoloom.session import materialize
 
 _ENDS = ("x1", "y1", "x2", "y2")
 _BOTH_SIDES_OPEN = 3
@@ -22,17 +23,18 @@ _BOTH_SIDES_OPEN = 3
 def node_lines(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The union of each group's lines as edges ``x1, y1, x2, y2`` that meet only at their ends.
 
-    Repeated segments count once. A join finds where segments cross, touch or overlap, and each is cut there. Both
-    segments of a pair compute the point from the same arguments, so they agree on it to the last bit.
+    Repeated segments count once. A join finds where two segments cross, touch or overlap, and both are cut there.
     """
     segments = _undirected(lines.selectExpr(*by, "inline(geo_segments(geom))"), by)
-    pairs = box_self_join(segments.selectExpr("*", f"{planar.segment_box(*_ENDS)} AS bbox"), by)
     own, other = _segment(*_ENDS), _segment(*(f"other_{end}" for end in _ENDS))
+    pairs = box_self_join(segments.selectExpr("*", f"{planar.segment_box(*_ENDS)} AS bbox"), _ENDS, by)
+    # Every segment is also paired with itself, which supplies its start.
     start, end = position("x1", "y1"), position("x2", "y2")
-    crossings = f"geo_crossings(least({own}, {other}), greatest({own}, {other}))"
-    # Every segment is paired with itself, which supplies its ends.
-    cuts = pairs.selectExpr(*by, *_ENDS, f"{own} = {other} AS _itself", f"explode({crossings}) AS _cut")
-    inner = cuts.where(f"IF(_itself, _cut = {start}, _cut <> {start} AND _cut <> {end})")
+    crossings = f"IF({own} = {other}, array({start}), geo_crossings({own}, {other}))"
+    cuts = pairs.selectExpr("*", f"explode({crossings}) AS _cut").selectExpr(
+        *by, "_cut", f"{own} = {other} AS _itself", f"inline(array({own}, {other}))"
+    )
+    inner = cuts.where(f"_itself OR _cut <> {start} AND _cut <> {end}")
     along = "IF(_itself, -1, (_cut.x - x1) * (x2 - x1) + (_cut.y - y1) * (y2 - y1))"
     stops = aggregate(inner, [*by, *_ENDS], f"sort_array(collect_set(struct({along}, _cut)))._cut AS _starts")
     pieces = let(
@@ -55,9 +57,11 @@ def merged_lines(edges: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def count_networks(edges: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``n_networks``, the number of connected pieces of each group's edges."""
+    """``n_networks``, the number of connected pieces of each group's edges, which should be stored or materialized."""
     src, dst = (f"struct({', '.join([*by, f'x{end} AS _x', f'y{end} AS _y'])})" for end in (1, 2))
-    labels = connected_components(edges.selectExpr(f"{src} AS src", f"{dst} AS dst"))
+    tiles = Tiling.fit(edges.selectExpr("x1", "y1"), edges.count(), ROWS_PER_TILE)
+    links = edges.withColumn("block", tiles.tile_at("x1", "y1")).selectExpr(f"{src} AS src", f"{dst} AS dst", "block")
+    labels = connected_components(links, block="block")
     return aggregate(labels.where("node = component").selectExpr("node.*"), by, "count(*) AS n_networks")
 
 
@@ -65,13 +69,27 @@ def polygonize(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The layer of the bounded regions into which each group's lines cut the plane.
 
     Dead ends are left out, and a network inside a region makes a hole in it. Each tile closes the regions that lie
-    within it and passes on only the edges that still lack a region on one side.
+    within it and passes on only the edges that lead out of it. Networks that do not are set aside as islands, and
+    a join then finds the region around each.
     """
     items = node_lines(lines, by).selectExpr(
         *by, f"struct(x1, y1, x2, y2, {_BOTH_SIDES_OPEN} AS sides) AS item", f"{planar.segment_box(*_ENDS)} AS bbox"
     )
-    faces = settle_by_tiles(items, by, "close_faces", SHAPE)
-    return faces.selectExpr(*by, "result AS geom", "geo_bounds(result) AS bbox")
+    settled = settle_by_tiles(items, by, "close_faces", f"struct<geom: {SHAPE}, is_island: boolean>")
+    polygons = materialize(
+        settled.selectExpr(*by, "result.*", "geo_bounds(result.geom) AS bbox", "monotonically_increasing_id() AS _id")
+    )
+    faces = polygons.where("NOT is_island").drop("is_island")
+    holes = _holes(polygons.where("is_island"), faces, by)
+    return faces.join(holes, "_id", "left").selectExpr(*by, "coalesce(geo_difference(geom, _holes), geom) AS geom", "bbox")
+
+
+def _holes(islands: DataFrame, faces: DataFrame, by: Sequence[str]) -> DataFrame:
+    """By the ``_id`` of a face, the ``_holes`` that it must get: the islands whose smallest surrounding face it is."""
+    shores = islands.selectExpr(*by, "geom AS _island", "bbox.xmin AS _shore", "inline(array(geo_interior_point(geom)))")
+    around = points_in_polygons(shores, faces.selectExpr("*", "bbox.xmin AS _west"), by).where("_west < _shore")
+    owners = aggregate(around, [*by, "_island"], "max_by(_id, _west) AS _id")
+    return aggregate(owners, ["_id"], f"geo_collect(sort_array(collect_list(_island)), {POLYGONS}) AS _holes")
 
 
 def _segment(*ends: str) -> str:

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geoloom.operators.skew import join_back
 from geoloom.operators.tables import aggregate, join_groups
 from geoloom.session import materialize
 
@@ -24,9 +25,8 @@ def add_serial(
         frame = frame.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     placed = materialize(frame.selectExpr("*", "spark_partition_id() AS _task", "monotonically_increasing_id() AS _row"))
     stretch = ["_task", *by]
-    so_far = f"sum(_rows) OVER (PARTITION BY {', '.join(by) or '_task < 0'} ORDER BY _task)"
     shifts = aggregate(placed, stretch, "count(*) AS _rows", "min(_row) AS _first").selectExpr(
-        *stretch, f"{so_far} - _rows - _first + 1 AS _shift"
+        *stretch, f"{_rows_before(by)} - _first + 1 AS _shift"
     )
     # Without groups there is one shift per task, which is safe to broadcast.
     numbered = join_groups(placed, shifts if by else F.broadcast(shifts), stretch, "left")
@@ -42,11 +42,10 @@ def add_rank(frame: DataFrame, name: str, value: str, by: Sequence[str] = (), de
     ranged = counts.repartitionByRange(*by, F.desc_nulls_first(value))
     placed = materialize(ranged.selectExpr("*", "spark_partition_id() AS _task"))
     stretch = ["_task", *by]
-    so_far = f"sum(_rows) OVER (PARTITION BY {', '.join(by) or '_task < 0'} ORDER BY _task)"
-    shifts = aggregate(placed, stretch, "sum(_ties) AS _rows").selectExpr(*stretch, f"{so_far} - _rows AS _shift")
+    shifts = aggregate(placed, stretch, "sum(_ties) AS _rows").selectExpr(*stretch, f"{_rows_before(by)} AS _shift")
     within = f"sum(_ties) OVER (PARTITION BY {', '.join(stretch)} ORDER BY {value} DESC NULLS FIRST)"
     ranks = join_groups(placed, shifts, stretch).selectExpr(*by, value, f"_shift + {within} - _ties + 1 AS {name}")
-    return join_groups(frame, ranks, [*by, value], "left")
+    return join_back(frame, ranks, [*by, value])
 
 
 def top_per_group(frame: DataFrame, name: str, order: str, by: Sequence[str], k: int) -> DataFrame:
@@ -73,3 +72,9 @@ def exact_quantiles(frame: DataFrame, value: str, key: str, shares: Sequence[flo
     wanted = sorted({rounding(position) for position in positions for rounding in (math.floor, math.ceil)})
     at = dict(numbered.where(F.col("_number").isin(wanted)).selectExpr("_number", value).collect())
     return [at[math.floor(p)] + (at[math.ceil(p)] - at[math.floor(p)]) * (p % 1) for p in positions]
+
+
+def _rows_before(by: Sequence[str]) -> str:
+    """The group's ``_rows`` in earlier tasks. This window sees one row per task, not the rows themselves."""
+    partition = f"PARTITION BY {', '.join(by)}" if by else ""
+    return f"sum(_rows) OVER ({partition} ORDER BY _task) - _rows"

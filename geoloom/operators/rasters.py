@@ -15,7 +15,8 @@ from geoloom.functions.projections import DEGREES_SRID
 from geoloom.functions.sql import one_of, quote
 from geoloom.functions.text import without_nan
 from geoloom.operators.grids import Grid, cell_runs
-from geoloom.operators.tables import aggregate, join_groups, union_all
+from geoloom.operators.skew import join_back
+from geoloom.operators.tables import aggregate, union_all
 
 WEST, NORTH = -180, 90
 CHUNK = 64
@@ -87,7 +88,7 @@ def sample_raster(points: DataFrame, strips: DataFrame, grid: Grid) -> DataFrame
     """Add ``px``, ``py`` and ``value`` of the pixel under each point. The strips are those of one raster."""
     placed = points.selectExpr("*", f"{grid.column('x')} AS px", f"{grid.row('y')} AS py")
     chunks = aggregate(_chunked_strips(strips), ["py", "_chunk"], "collect_list(struct(px0, cells)) AS _strips")
-    found = join_groups(placed.selectExpr("*", f"{_chunk('px')} AS _chunk"), chunks, ["py", "_chunk"], "left")
+    found = join_back(placed.selectExpr("*", f"{_chunk('px')} AS _chunk"), chunks, ["py", "_chunk"])
     value = "double(array_max(transform(_strips, _strip -> get(_strip.cells, px - _strip.px0))))"
     return found.selectExpr("* EXCEPT (_chunk, _strips)", f"{value} AS value")
 

@@ -1,51 +1,68 @@
-"""A shuffle join for keys of very unequal frequency."""
+"""Joins that split hot keys over many tasks.
+
+A sample tells into how many shares a key's rows should fall. Each row takes one share, by its hash, and the other
+side's rows of that key are copied to every share. The hash keeps the output of a repeated task the same. Rows that
+are exact copies hash alike; they should be counted beforehand, or are left to Spark's adaptive skew join.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoloom.functions.sql import double, identifier
-from geoloom.operators.tables import aggregate
-from geoloom.session import materialize
+from geoloom.operators.tables import aggregate, join_groups
+from geoloom.session import scanned_bytes
 
-ROWS_PER_TASK = 200_000
+ROWS_PER_SHARE = 10_000
 SAMPLE_FRACTION = 0.01
+SAMPLE_FROM_BYTES = 4_000_000
 MAX_HOT_KEYS = 10_000
 
 
+def join_back(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join many rows to a table with one row per key, null matching null. ``rows`` should be cheap to read twice."""
+    key = f"xxhash64({', '.join(keys)})"
+    hot = _hot_keys(rows, key)
+    if hot is None:
+        return join_groups(rows, table, keys, how)
+    salted = join_groups(_deal(rows, key, hot, "_salt"), _copy(table, key, hot, "_salt"), [*keys, "_salt"], how)
+    return salted.drop("_salt")
+
+
 def salted_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """An inner join on one non-null key that splits hot keys, on either side, over many tasks.
-
-    A sample tells into how many shares each side of a key should fall. A row takes one share of its own side, by
-    its hash, and is copied to meet every share of the other side, so each pair meets exactly once. The hash keeps
-    a repeated task's output the same; rows that are exact copies share it and should be counted beforehand.
-    Only the hottest MAX_HOT_KEYS keys are split, which bounds the broadcast; all other keys join as usual.
-    """
-    sides = {"left": left, "right": right}
-    left_keys, right_keys = (
-        frame.selectExpr(key, f"'{side}' AS side").sample(SAMPLE_FRACTION, seed=0) for side, frame in sides.items()
-    )
-    per_task = double(ROWS_PER_TASK * SAMPLE_FRACTION)
-    shares = (f"greatest(1, int(ceil(count_if(side = '{side}') / {per_task}))) AS _{side}_shares" for side in sides)
-    hot = materialize(
-        aggregate(left_keys.union(right_keys), [key], *shares)
-        .where("_left_shares > 1 OR _right_shares > 1")
-        .orderBy(F.expr("_left_shares + _right_shares").desc(), key)
-        .limit(MAX_HOT_KEYS)
-    )
-
-    def salted(side: str, other: str) -> DataFrame:
-        hashable = ", ".join(identifier(name) for name, kind in sides[side].dtypes if "map<" not in kind)
-        return (
-            sides[side]
-            .join(F.broadcast(hot), key, "left")
-            .selectExpr(
-                "* EXCEPT (_left_shares, _right_shares)",
-                f"int(pmod(xxhash64({hashable}), coalesce(_{side}_shares, 1))) AS _{side}_salt",
-                f"explode(sequence(0, coalesce(_{other}_shares, 1) - 1)) AS _{other}_salt",
-            )
-        )
-
-    joined = salted("left", "right").join(salted("right", "left").hint("merge"), [key, "_left_salt", "_right_salt"])
-    return joined.drop("_left_salt", "_right_salt")
+    """An inner shuffle join on one non-null bigint column whose values may be hot on either side, or on both."""
+    keys, left_hot, right_hot = [key], _hot_keys(left, key), _hot_keys(right, key)
+    if left_hot is not None:
+        left, right = _deal(left, key, left_hot, "_left_salt"), _copy(right, key, left_hot, "_left_salt")
+        keys.append("_left_salt")
+    if right_hot is not None:
+        right, left = _deal(right, key, right_hot, "_right_salt"), _copy(left, key, right_hot, "_right_salt")
+        keys.append("_right_salt")
+    return left.join(right.hint("merge"), keys).drop(*keys[1:])
+
+
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """The hottest keys with their ``_shares``, if there are any. MAX_HOT_KEYS bounds what is broadcast."""
+    if scanned_bytes(rows) < SAMPLE_FROM_BYTES:
+        return None
+    sample = rows.selectExpr(f"{key} AS _hot_key").sample(SAMPLE_FRACTION, seed=0)
+    shares = f"int(ceil(count(*) / {double(ROWS_PER_SHARE * SAMPLE_FRACTION)})) AS _shares"
+    crowded = aggregate(sample, ["_hot_key"], shares).where("_shares > 1")
+    hottest = crowded.orderBy(F.desc("_shares")).limit(MAX_HOT_KEYS).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(hottest)) if len(hottest) else None
+
+
+def _deal(rows: DataFrame, key: str, hot: DataFrame, salt: str) -> DataFrame:
+    hashable = ", ".join(identifier(name) for name, kind in rows.dtypes if "map<" not in kind)
+    return _with_salt(rows, key, hot, f"int(pmod(xxhash64({hashable}), coalesce(_shares, 1))) AS {salt}")
+
+
+def _copy(rows: DataFrame, key: str, hot: DataFrame, salt: str) -> DataFrame:
+    return _with_salt(rows, key, hot, f"explode(sequence(0, coalesce(_shares, 1) - 1)) AS {salt}")
+
+
+def _with_salt(rows: DataFrame, key: str, hot: DataFrame, salt: str) -> DataFrame:
+    return rows.join(hot, F.expr(f"{key} = _hot_key"), "left").selectExpr("* EXCEPT (_hot_key, _shares)", salt)

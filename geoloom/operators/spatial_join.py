@@ -57,11 +57,17 @@ def box_join(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> DataF
     return _join_on_cells(left, left_census, right, right_census, by)
 
 
-def box_self_join(layer: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """:func:`box_join` of a layer with itself. The partner's columns have the prefix ``other_``."""
-    layer, census = _measure(layer)
+def box_self_join(layer: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Each unordered pair of a layer's rows whose boxes meet, and each row with itself. ``keys`` identify a row.
+
+    The partner's columns have the prefix ``other_``. It is the row with the larger box, so half the grids suffice.
+    """
+    layer, census = _measure(layer.selectExpr("*", f"{_SIZE_CLASS} AS _rank"))
     partners = layer.toDF(*(name if name in (*by, "geom", "bbox") else f"other_{name}" for name in layer.columns))
-    return _join_on_cells(layer, census, partners, census, by)
+    grids = [grid for grid in _choose_grids(census, census) if grid.left[-1] == grid.right[-1]]
+    own, other = (", ".join(f"{prefix}{name} AS {name}" for name in ("_rank", *keys)) for prefix in ("", "other_"))
+    pairs = _join_on_cells(layer, census, partners, census, by, grids)
+    return pairs.where(f"struct({own}) <= struct({other})").drop("_rank", "other__rank")
 
 
 def points_in_boxes(points: DataFrame, boxes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -184,7 +190,7 @@ def _choose_grids(left: _Census, right: _Census) -> list[_Grid]:
         for left_classes, right_classes in ((smaller + classes, classes), (classes, smaller)):
             grids.append(_Grid(cell, [c for c in left_classes if c in left], [c for c in right_classes if c in right]))
         smaller = smaller + classes
-    return [grid for grid in grids if grid.left and grid.right] or [_Grid(1.0, [], [])]
+    return [grid for grid in grids if grid.left and grid.right]
 
 
 def _on_cells(side: DataFrame, cells: list[float], classes: list[list[int]], by: Sequence[str]) -> DataFrame:
@@ -208,9 +214,14 @@ def _on_cells(side: DataFrame, cells: list[float], classes: list[list[int]], by:
 
 
 def _join_on_cells(
-    left: DataFrame, left_census: _Census, right: DataFrame, right_census: _Census, by: Sequence[str]
+    left: DataFrame,
+    left_census: _Census,
+    right: DataFrame,
+    right_census: _Census,
+    by: Sequence[str],
+    grids: list[_Grid] | None = None,
 ) -> DataFrame:
-    grids = _choose_grids(left_census, right_census)
+    grids = grids or _choose_grids(left_census, right_census)
     cells = [grid.cell for grid in grids]
     left_cells = _on_cells(left, cells, [grid.left for grid in grids], by)
     right_cells = _on_cells(right, cells, [grid.right for grid in grids], by)

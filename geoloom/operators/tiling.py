@@ -74,28 +74,26 @@ def _median_cut(values: np.ndarray) -> float:
     return max(below + (above - below) * _CUT_SHARE, math.nextafter(below, math.inf))
 
 
-def settle_by_tiles(
-    items: DataFrame, by: Sequence[str], step: str, result_type: str, *, boxes_only: bool = False
-) -> DataFrame:
+def settle_by_tiles(items: DataFrame, by: Sequence[str], step: str, result_type: str) -> DataFrame:
     """Build a structure that spans the whole plane without gathering it: first in small tiles, then along seams.
 
-    ``items`` has the ``by`` columns, ``item`` and ``bbox``. Each item goes to the tiles that its box meets; with
-    ``boxes_only``, tiles other than its home get just the box. The Java function ``step`` returns the results that
-    are certain within one tile and group, and the items near the tile's edge. Only those move on to larger tiles,
-    until one tile is left. Returns the ``by`` columns and ``result``.
+    ``items`` has the ``by`` columns, ``item`` and ``bbox``. Each item goes to the tiles that its box meets, the first
+    of which is its home. The Java function ``step`` returns the results that are certain within one tile and group,
+    and the items near the tile's edge. Only those move on to larger tiles, until one tile is left. Returns the
+    ``by`` columns and ``result``.
     """
     items, rows = materialize_counted(items)
     cores = parallelism(items)
     per_tile = min(ROWS_PER_TILE, max(MIN_ROWS_PER_TILE, math.ceil(rows / (2 * cores))))
     tiling = Tiling.fit(items.selectExpr("bbox.xmin", "bbox.ymin"), rows, per_tile)
     returns = f"array<struct<result: {result_type}, item: {dict(items.dtypes)['item']}, bbox: {BOX}>>"
-    entry = f"struct({'IF(_visit = 0, item, NULL)' if boxes_only else 'item'}, bbox, _visit = 0)"
+    entries = "sort_array(collect_list(struct(item, bbox, _visit = 0))) AS _entries"
 
     results, smaller_depth = [], -1
     for depth in [*range(tiling.depth, 0, -LEVELS_PER_MERGE), 0]:
         visits = items.select("*", F.posexplode(tiling.tiles_near("bbox", depth=depth)).alias("_visit", "_tile"))
         shuffled = visits.repartition(max(2 * cores, 2**depth // 4), *by, "_tile") if tiling.depth else visits
-        gathered = aggregate(shuffled, [*by, "_tile"], f"sort_array(collect_list({entry})) AS _entries")
+        gathered = aggregate(shuffled, [*by, "_tile"], entries)
         outcome = tiling.kernel.call(step, returns, "_tile", "_entries", str(smaller_depth))
         solved = gathered.select(*by, F.inline(outcome))
         if depth > 0:

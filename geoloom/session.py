@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 import tempfile
+import threading
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from geoloom.filesystem import FileSystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-SPREAD_FROM_BYTES = 400_000
+SPREAD_FROM_BYTES = 2_000_000
 SPLIT_BYTES = 16_000_000
 
 T = TypeVar("T")
+_CHOOSING_FOLDER = threading.Lock()
 
 
 def build_session(name: str = "geoloom") -> SparkSession:
@@ -39,22 +45,31 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="geoloom-"))
-        return context.getCheckpointDir()
-    if in_use is None:
-        context.setCheckpointDir(folder)
+    with _CHOOSING_FOLDER:
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+        if folder is None:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="geoloom-"))
+            folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder, where it outlives any executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute a frame once into a work table in the shared folder, where it outlives any executor.
+
+    Unlike a checkpoint, a table tells Spark its true size, so later joins are not planned on piled-up estimates.
+    """
+    spark = frame.sparkSession
+    path = f"{_work_folder(spark.sparkContext, shared_folder(spark))}/{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@cache
+def _work_folder(context: SparkContext, shared: str) -> str:
+    """A new folder for this application's work tables. It is removed when the application ends."""
+    return FileSystem(SparkSession.active(), shared).new_temporary_folder(shared, "geoloom-work")
 
 
 def materialize_counted(frame: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
@@ -79,11 +94,16 @@ def broadcast_limit(frame: DataFrame) -> int:
     return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def scanned_bytes(frame: DataFrame) -> int:
+    """The size of the tables that a frame reads, as far as Spark knows it."""
+    scans = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(scans.apply(number).stats().sizeInBytes()) for number in range(scans.size()))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out to all cores before costly per-row work, if it is too small for Spark to split it so."""
     cores = parallelism(scan)
-    size = int(scan._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes())
-    return scan.repartition(cores) if SPREAD_FROM_BYTES <= size < cores * SPLIT_BYTES else scan
+    return scan.repartition(cores) if SPREAD_FROM_BYTES <= scanned_bytes(scan) < cores * SPLIT_BYTES else scan
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from geoloom.filesystem import hadoop_settings
+from geoloom.functions.markup import from_geojson, geojson_feature
 from geoloom.functions.sql import quote
 from geoloom.functions.text import row_json
 from geoloom.jvm import Kernel
-from geoloom.operators.tables import aggregate, join_groups
+from geoloom.operators.layers import with_shape
+from geoloom.operators.tables import aggregate, join_groups, other_columns
 from geoloom.session import materialize
 from geoloom.sources.store import Store
 
@@ -67,14 +68,35 @@ def bundle(frame: DataFrame, by: Sequence[str], text: str, order: str) -> DataFr
 
 
 def write_json_arrays(
-    store: Store, name: str, frame: DataFrame, order: str, *, document: str | None = None, stem: str | None = None
+    store: Store,
+    name: str,
+    frame: DataFrame,
+    order: str,
+    *,
+    document: str | None = None,
+    stem: str | None = None,
+    indented: bool = False,
 ) -> str:
     """Write one JSON array per value of the expression ``stem``, as ``<stem>.json``; by default just ``<name>.json``.
 
     Its elements are the JSON texts ``document``, by default whole rows with their nulls.
     """
-    stems = frame.withColumn("_stem", F.expr(stem or quote(name)))
-    arrays = bundle(stems, ["_stem"], document or row_json(*frame.columns), order)
+    stems = frame.selectExpr("*", f"{stem or quote(name)} AS _stem")
+    arrays = materialize(bundle(stems, ["_stem"], document or row_json(*frame.columns), order))
     file_name = "concat(concat_ws('-', coalesce(_stem, 'null'), part), '.json')"
-    key = "xxhash64(_stem, _stem IS NULL, part)"
-    return write_documents(store, name, materialize(arrays), file_name, "concat('[', items, ']')", key)
+    text = "concat('[', items, ']')"
+    content = f"geo_json_indented({text})" if indented else text
+    return write_documents(store, name, arrays, file_name, content, "xxhash64(_stem, _stem IS NULL, part)")
+
+
+def write_geojson_lines(store: Store, name: str, layer: DataFrame) -> str:
+    """Write a layer in degrees as one GeoJSON Feature per line, a form that can be split among tasks."""
+    feature = geojson_feature("geom", row_json(*other_columns(layer, "geom", "bbox")))
+    return store.publish(name, layer.selectExpr(feature).write.text)
+
+
+def read_geojson_lines(spark: SparkSession, path: str, properties: str) -> DataFrame:
+    """The layer in files of one GeoJSON Feature per line. ``properties`` declares the attributes, as ``a int, ...``."""
+    schema = StructType().add("properties", StructType.fromDDL(properties)).add("geometry", "string")
+    features = spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    return with_shape(features, from_geojson("geometry")).selectExpr("properties.*", "geom", "bbox")

@@ -98,6 +98,17 @@ def parse_by_header(lines: DataFrame, delimiter: str, expected: Sequence[str] =
     return Parsed(checked, columns)
 
 
+def parse_json_documents(lines: DataFrame) -> DataFrame:
+    """One row per file: its whole ``text``, and as ``content`` the same on one line if it is one JSON object."""
+    files = aggregate(
+        lines,
+        ["file_name"],
+        "listagg(line_text, '\\n') WITHIN GROUP (ORDER BY line_no, line_id) AS text",
+        "every(line_text IS NOT NULL) AS decoded",
+    )
+    return files.selectExpr("file_name", "text", once("IF(decoded, geo_json_object(text), NULL)", "content"))
+
+
 def decode(line_bytes: str, encoding: str = "UTF-8") -> str:
     """An expression for the text of a line; null if it is not valid UTF-8 where it should be."""
     return f"try_validate_utf8(string({line_bytes}))" if encoding == "UTF-8" else f"decode({line_bytes}, '{encoding}')"

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from geoloom.operators.layers import geocode, point_layer
+from geoloom.operators.skew import join_back
 from geoloom.operators.spatial_join import PolygonIndex
-from geoloom.operators.tables import aggregate, join_groups
+from geoloom.operators.tables import aggregate
 from geoloom.plans.species import latest_versions
 from geoloom.sources.store import Store
 from geoloom.sources.tables import Tables
@@ -28,7 +29,7 @@ def stream_occurrence_upsert(
         points = geocode(records, "decimallongitude", "decimallatitude")
         inside = subunits.locate(points.selectExpr("x", "y").distinct())
         countries = aggregate(inside, ["x", "y"], "min(subunit_fid) AS subunit_fid")
-        return point_layer(join_groups(points, countries, ["x", "y"], "left"))
+        return point_layer(join_back(points, countries, ["x", "y"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         layer.upsert(with_country(batch), batch_id)

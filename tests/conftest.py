@@ -90,7 +90,8 @@ def settings(spark):
 def at_scale(monkeypatch, settings):
     """Makes small inputs take the paths of large ones: no broadcasts, salted cells, many tiles and several passes."""
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr(skew, "ROWS_PER_TASK", 20)
+    monkeypatch.setattr(skew, "ROWS_PER_SHARE", 8)
+    monkeypatch.setattr(skew, "SAMPLE_FROM_BYTES", 0)
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 0.5)
     monkeypatch.setattr(tiling, "ROWS_PER_TILE", 24)
     monkeypatch.setattr(tiling, "LEVELS_PER_MERGE", 2)
