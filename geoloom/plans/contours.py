@@ -4,18 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geoloom.functions.sql import one_of
 from geoloom.functions.text import without_nan
 from geoloom.operators import sampling
 from geoloom.operators.layers import explode_members, explode_vertices, point_layer, points_at, with_line_ends
 from geoloom.operators.nearest import nearest
+from geoloom.operators.network import edge_layer, node_lines
+from geoloom.operators.skew import join_back
 from geoloom.operators.tables import aggregate, assign, lookup
-from geoloom.plans.gazetteer import IS_TERRAIN
+from geoloom.plans.gazetteer import IS_TERRAIN, with_feature_names
+from geoloom.session import materialize
 from geoloom.sources.store import Store
 from geoloom.sources.tables import Tables
 
 LANDFORM_REACH_DEGREES = 0.1
 SAMPLE_SIZE = 1000
 
+# Gazetteer classes: terrain, water, undersea and vegetation.
+NATURAL_CLASSES = ("T", "H", "U", "V")
+
 _CONTOURS = "layer = 'contour'"
 
 
@@ -28,6 +35,18 @@ def _without_repeats(contours: DataFrame) -> DataFrame:
     return aggregate(contours, ["elev", "geom"], "min(fid) AS fid", "geo_bounds(geom) AS bbox")
 
 
+def with_nearest_contour(points: DataFrame, tables: Tables) -> DataFrame:
+    """Add ``contour_fid``, ``elev`` and ``distance``. Each distinct position is searched for once."""
+    contours = tables.valid("world_layers", _CONTOURS, "fid AS contour_fid", "elev")
+    found = nearest(point_layer(points.selectExpr("x", "y").distinct()), contours)
+    return join_back(points, found, ["x", "y"])
+
+
+def with_contour_shape(rows: DataFrame, tables: Tables) -> DataFrame:
+    """The layer of rows that name a ``contour_fid``, each with that contour's shape."""
+    return lookup(rows, tables.valid("world_layers", _CONTOURS), {"contour_fid": "fid"}, "geom", "bbox")
+
+
 def contour_vertices(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Turn contours into three-dimensional points, dropping repeated lines first. Writes ``contour_points``."""
     vertices = explode_vertices(_without_repeats(_contours(spark, source)))
@@ -42,6 +61,36 @@ def contour_midpoints(spark: SparkSession, source: str) -> DataFrame:
     return points_at(lines, "geo_point_along(geom, 0.5)").selectExpr("fid", "member_no", "elev", "x", "y")
 
 
+def contour_centres(spark: SparkSession, source: str) -> DataFrame:
+    """Place a height label at the centre of every distinct contour, simplified first so that wiggles do not pull."""
+    contours = _without_repeats(_contours(spark, source))
+    return points_at(contours, "geo_centroid(geo_simplify(geom, 0.1D))").selectExpr("fid", "elev", "x", "y")
+
+
+def contour_pieces(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Merge the contours of each height into straight pieces that neither repeat nor cross, ready for a plotter.
+
+    Writes the line layer ``contour_pieces`` and returns the number and total length of the pieces per height.
+    """
+    pieces = edge_layer(node_lines(_contours(spark, source), ["elev"]))
+    stored = Store(spark, output).write_layer("contour_pieces", pieces)
+    return aggregate(stored, ["elev"], "count(*) AS n_pieces", "sum(hypot(x2 - x1, y2 - y1)) AS total_length")
+
+
+def feature_type_contours(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Pick a contour to carry the name of each type of natural feature: the nearest to the type's first feature.
+
+    Writes the line layer ``feature_type_contours``.
+    """
+    tables = Tables(spark, source)
+    natural = with_feature_names(tables.located("gazetteer", one_of("featureclass", NATURAL_CLASSES)), tables)
+    types = aggregate(natural, ["featureclass", "fcode_en_name"], "min(struct(geonameid, x, y)) AS earliest")
+    anchors = materialize(types.selectExpr("featureclass", "fcode_en_name", "earliest.*"))
+    labels = with_contour_shape(with_nearest_contour(anchors, tables), tables)
+    stored = Store(spark, output).write_layer("feature_type_contours", labels)
+    return stored.selectExpr("featureclass", "fcode_en_name", "geonameid", "contour_fid", "distance")
+
+
 def contours_to_polygons(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Turn each closed contour line into a polygon, for stacked height slices. Writes ``contour_polygons``."""
     lines = with_line_ends(explode_members(_contours(spark, source)))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geoloom.functions.sql import once
 from geoloom.functions.text import ordered_list
 from geoloom.operators.tables import aggregate, first_per_key, unpivot
 from geoloom.session import concurrently, materialize
@@ -12,6 +11,7 @@ from geoloom.sources.exports import write_json_arrays
 from geoloom.sources.schemas import INDICATOR_TYPE
 from geoloom.sources.store import Store
 from geoloom.sources.tables import Tables
+from geoloom.sources.text import parse_json_documents
 
 
 def indicator_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -51,13 +51,7 @@ def fact_sheets_import(spark: SparkSession, source: str, output: str | None = No
     ``fact_sheets_json`` with one array of documents per country code.
     """
     store = Store(spark, output)
-    files = aggregate(
-        Tables(spark, source).feed_lines("fact_sheets"),
-        ["file_name"],
-        "listagg(line_text, '\\n') WITHIN GROUP (ORDER BY line_no, line_id) AS text",
-        "every(line_text IS NOT NULL) AS decoded",
-    )
-    parsed = materialize(files.selectExpr("file_name", "text", once("IF(decoded, geo_json_object(text), NULL)", "content")))
+    parsed = materialize(parse_json_documents(Tables(spark, source).feed_lines("fact_sheets")))
     code = "try_variant_get(try_parse_json(content), '$.code', 'variant')"
     sheets = parsed.selectExpr(
         "file_name",

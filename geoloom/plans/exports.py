@@ -16,7 +16,14 @@ from geoloom.operators.spatial_join import points_in_polygons, spatial_join
 from geoloom.operators.tables import aggregate, union_all
 from geoloom.plans.boundaries import LABELLED_AREAS
 from geoloom.session import materialize
-from geoloom.sources.exports import bundle, read_delimited, write_delimited, write_documents
+from geoloom.sources.exports import (
+    bundle,
+    read_delimited,
+    read_geojson_lines,
+    write_delimited,
+    write_documents,
+    write_geojson_lines,
+)
 from geoloom.sources.store import Store
 from geoloom.sources.tables import Tables
 
@@ -95,6 +102,15 @@ def export_geojson_by_county(spark: SparkSession, source: str, output: str | Non
     return files
 
 
+def export_geojson_areas(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Export all valid areas as ``area_geojson``, one Feature per line, for other tools, and read the files back."""
+    store = Store(spark, output)
+    areas = Tables(spark, source).valid("admin_areas", "true", "fid", "layer", "geoid", "name")
+    path = write_geojson_lines(store, "area_geojson", areas)
+    exported = read_geojson_lines(spark, path, "fid bigint, layer string, geoid string, name string")
+    return exported.selectExpr("* EXCEPT (geom, bbox)", "geo_wkt(geom) AS wkt")
+
+
 def export_svg_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Draw every named country, state and county as an SVG file of its own. Writes ``area_svg``."""
     areas = Tables(spark, source).valid("admin_areas", f"{LABELLED_AREAS} AND name IS NOT NULL")

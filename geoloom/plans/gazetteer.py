@@ -8,6 +8,7 @@ from geoloom.functions.projections import ProjectionRegistry
 from geoloom.operators import sampling
 from geoloom.operators.clustering import chain_clusters
 from geoloom.operators.layers import geocode, point_layer
+from geoloom.operators.medians import geometric_medians
 from geoloom.operators.ranking import add_rank, add_serial, top_per_group
 from geoloom.operators.rasters import zonal_statistics
 from geoloom.operators.spatial_join import points_in_polygons
@@ -105,6 +106,12 @@ def gazetteer_top_ranks(spark: SparkSession, source: str, output: str | None = N
     return stored.selectExpr("geonameid", "countrycode", "pop_rank", "mt_rank", "is_top")
 
 
+def province_height_ranks(spark: SparkSession, source: str) -> DataFrame:
+    """Rank all features by terrain height within their province, highest first. Unknown heights rank first."""
+    features = Tables(spark, source).read("gazetteer").selectExpr("geonameid", "countrycode", "admin1", "name", "dem")
+    return add_rank(features, "height_rank", "dem", ["countrycode", "admin1"])
+
+
 def country_highlights(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write each country's five largest towns and three highest peaks, ties included, as display text.
 
@@ -157,6 +164,11 @@ def gazetteer_clusters(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def feature_code_medians(spark: SparkSession, source: str) -> DataFrame:
+    """Count the located features of each code and find their geometric median, where a legend symbol can sit."""
+    return geometric_medians(Tables(spark, source).located("gazetteer"), ["featurecode"])
+
+
 def reproject_points(spark: SparkSession, source: str, registry: ProjectionRegistry | None = None) -> DataFrame:
     """Project every located feature into each coordinate system of the registry."""
     registry = registry or ProjectionRegistry()

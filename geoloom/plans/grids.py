@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from geoloom.functions import planar
+from geoloom.functions.geometry import circle
 from geoloom.functions.projections import MERCATOR, MERCATOR_SRID
 from geoloom.functions.sql import double
 from geoloom.operators import grids
 from geoloom.operators.grids import WORLD_GRID, Grid
 from geoloom.operators.layers import point_layer, with_shape
+from geoloom.operators.rasters import zonal_statistics
 from geoloom.operators.tables import aggregate, union_all
 from geoloom.plans.boundaries import LABELLED_AREAS
+from geoloom.session import materialize
 from geoloom.sources.store import Store
 from geoloom.sources.tables import Tables
 
@@ -35,6 +38,22 @@ def cells_without_rivers(spark: SparkSession, source: str, output: str | None =
     return Store(spark, output).write_layer("dry_cells", dry).selectExpr(*_CELL, "subunit_fid")
 
 
+def land_cell_terrain(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Give every land cell of the world grid its country, mean elevation and aspect, for relief maps made of cells.
+
+    Writes the polygon layer ``land_cells``.
+    """
+    tables = Tables(spark, source)
+    claims = grids.cells_of(tables.valid("admin_areas", "layer = 'subunit'", "fid"), WORLD_GRID)
+    owned = materialize(aggregate(claims, ["i", "j"], "min(fid) AS subunit_fid"))
+    land = grids.cell_layer(owned, WORLD_GRID).selectExpr(*_CELL, "subunit_fid", "geom", "bbox")
+    cell = ["cell_i", "cell_j"]
+    terrain = zonal_statistics(land, cell, tables.read("raster_strips"), ["dem"], ["aspect"])
+    cells = land.join(terrain.selectExpr(*cell, "dem_mean", "aspect_mean"), cell, "left")
+    stored = Store(spark, output).write_layer("land_cells", cells)
+    return stored.selectExpr(*cell, "subunit_fid", "dem_mean", "aspect_mean")
+
+
 def names_per_cell(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """List the place names in each cell of the world grid, most important first.
 
@@ -56,8 +75,7 @@ def place_ring_cells(spark: SparkSession, source: str) -> DataFrame:
     """List the world cells that each place name reaches with its point ('0') and with a 0.1-degree circle ('01')."""
     places = Tables(spark, source).located("places", "true", "name").distinct()
     rings = places.selectExpr("*", "explode(array('0', '01')) AS radius_label")
-    circle = planar.regular_polygon("x", "y", double(RING_DEGREES), 32)
-    shapes = with_shape(rings, f"IF(radius_label = '0', geo_point(x, y), {circle})")
+    shapes = with_shape(rings, f"IF(radius_label = '0', geo_point(x, y), {circle('x', 'y', double(RING_DEGREES))})")
     return grids.cells_near(shapes, WORLD_GRID, TOUCH_DEGREES).selectExpr("name", "radius_label", *_CELL).distinct()
 
 

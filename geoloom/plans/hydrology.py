@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from geoloom.functions.geometry import LINES, buffer
 from geoloom.functions.text import without_nan
 from geoloom.operators.dissolve import buffer_dissolve, dissolve_parts, erase
-from geoloom.operators.layers import points_at, valid_shapes, with_shape
+from geoloom.operators.layers import attributes, points_at, valid_shapes, with_shape
 from geoloom.operators.network import count_networks, edge_layer, merged_lines, node_lines
 from geoloom.operators.ranking import add_serial
 from geoloom.operators.rasters import zonal_statistics
-from geoloom.operators.spatial_join import overlay
+from geoloom.operators.spatial_join import overlay, transfer, untouched
 from geoloom.operators.tables import aggregate, assign, fan_out, join_groups, unpivot
 from geoloom.operators.triangulation import voronoi_cells
 from geoloom.sources.store import Store
@@ -111,6 +111,21 @@ def rivers_by_subunit(spark: SparkSession, source: str, output: str | None = Non
     )
 
 
+def basins_without_rivers(spark: SparkSession, source: str) -> DataFrame:
+    """Find the level-12 basins that no river touches, which points at dry land or at gaps in the river layer."""
+    tables = Tables(spark, source)
+    basins = tables.valid("world_layers", "layer = 'basin' AND basin_level = 12", "fid", "hybas_id")
+    dry = untouched(basins, tables.valid("world_layers", _RIVERS), "fid")
+    return dry.selectExpr("fid", "hybas_id", "geo_area(geom) AS area")
+
+
+def river_ecoregions(spark: SparkSession, source: str) -> DataFrame:
+    """Copy onto each river the name of an ecoregion that it runs through, the one with the lowest fid, to colour it."""
+    tables = Tables(spark, source)
+    ecoregions = tables.valid("world_layers", "layer = 'ecoregion'", "fid AS ecoregion_fid", "eco_name")
+    return attributes(transfer(tables.valid("world_layers", _RIVERS, "fid"), ecoregions, "fid"))
+
+
 def dissolve_rivers(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge rivers by basin, by habitat class and by stream order, and count the separate networks of each group.
 

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geoloom.functions import planar
 from geoloom.functions.geodesic import destination, geodesic_distance
-from geoloom.functions.geometry import LINES, POLYGONS, line_between, scale, shift
+from geoloom.functions.geometry import LINES, POLYGONS, line_between, regular_polygon, scale, shift
 from geoloom.functions.projections import VAN_DER_GRINTEN
 from geoloom.functions.sql import double, let, once
 from geoloom.functions.text import ascii_upper, letters, ordered_list, rounded
 from geoloom.operators.layers import group_centroids, point_layer, points_at, with_shape
 from geoloom.operators.nearest import with_nearest_vertex
 from geoloom.operators.ranking import add_serial
-from geoloom.operators.tables import aggregate, first_per_key, join_groups
+from geoloom.operators.skew import join_back
+from geoloom.operators.tables import aggregate, first_per_key
 from geoloom.plans.boundaries import LABELLED_AREAS
 from geoloom.sources.store import Store
 from geoloom.sources.tables import Tables
@@ -71,8 +72,9 @@ def guide_lines(spark: SparkSession, source: str) -> DataFrame:
 
 def _toward_ring(places: DataFrame, centres: DataFrame, key: str, radius: float) -> DataFrame:
     """Add ``step``, from each place to the closest point of the ring round the centre ``x, y`` with its key."""
-    paired = join_groups(places, centres.selectExpr(key, "x AS centre_x", "y AS centre_y"), [key])
-    return paired.selectExpr("*", once(planar.step_to_ring("x - centre_x", "y - centre_y", radius, RING_CORNERS), "step"))
+    paired = join_back(places, centres.selectExpr(key, "x AS centre_x", "y AS centre_y"), [key], "inner")
+    step = f"geo_step_to({regular_polygon(RING_CORNERS, radius)}, x - centre_x, y - centre_y, 1e-9)"
+    return paired.selectExpr("*", once(step, "step"))
 
 
 def leader_lines(spark: SparkSession, source: str) -> DataFrame:

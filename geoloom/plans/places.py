@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geoloom.functions import planar
+from geoloom.functions.geometry import circle
 from geoloom.functions.sql import double, quote
 from geoloom.functions.text import remove_first, whole_number
 from geoloom.operators.layers import geocode, point_layer, with_shape
@@ -12,7 +12,7 @@ from geoloom.operators.nearest import nearest, with_nearest_vertex
 from geoloom.operators.rasters import raster_grids, sample_raster
 from geoloom.operators.spatial_join import points_within
 from geoloom.operators.tables import aggregate, first_per_key, lookup, lookup_any
-from geoloom.operators.triangulation import delaunay_edges
+from geoloom.operators.triangulation import delaunay_edges, voronoi_cells
 from geoloom.plans.gazetteer import IS_TERRAIN, with_local_names
 from geoloom.session import concurrently, materialize
 from geoloom.sources.exports import write_json_arrays
@@ -103,7 +103,7 @@ def place_languages(spark: SparkSession, source: str, output: str | None = None)
     tables, store = Tables(spark, source), Store(spark, output)
     described = _with_languages(tables.lookup("country_info.txt"), tables.lookup("language_codes.tsv"))
     countries = store.write("countries", described)
-    write_json_arrays(store, "countries_json", countries, "line_id", stem="'countries'")
+    write_json_arrays(store, "countries_json", countries, "line_id", stem="'countries'", indented=True)
     places = tables.read("places")
     labels = ", ".join(f"{quote(column)}, {column}" for column in places.columns if column.startswith("name_"))
     spoken = lookup(places, countries, {"iso_a2": "iso"}, "languagenames", "lang1_label", first_by="line_id")
@@ -157,13 +157,20 @@ def place_delaunay_edges(spark: SparkSession, source: str, output: str | None =
     return Store(spark, output).write_layer("place_links", links).selectExpr("fid_a", "fid_b", "edge_length")
 
 
+def place_catchments(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Give each place its Voronoi cell, the area that is nearer to it than to any other. Writes ``place_cells``."""
+    cells = voronoi_cells(Tables(spark, source).located("places", "true", "fid", "name"))
+    stored = Store(spark, output).write_layer("place_cells", cells)
+    return stored.selectExpr("fid", "name", "x", "y", "geo_area(geom) AS cell_area", "geo_wkt(geom) AS wkt")
+
+
 def graduated_circles(spark: SparkSession, source: str) -> DataFrame:
     """Draw a circle of 32 vertices round each place, larger for more important places."""
     places = geocode(Tables(spark, source).read("places"), "longitude", "latitude")
     size_class = "IF(scalerank IS NULL, NULL, 11 - least(greatest(scalerank, 0), 11))"
     sized = places.selectExpr("*", f"{size_class} AS size_class", f"{size_class} * {double(CIRCLE_STEP_DEGREES)} AS radius")
-    circle = f"""CASE WHEN x IS NULL THEN NULL WHEN radius = 0 THEN geo_from_wkt('POLYGON EMPTY')
-        WHEN radius > 0 THEN {planar.regular_polygon('x', 'y', 'radius', 32)} END"""
-    return with_shape(sized, circle).selectExpr(
+    symbol = f"""CASE WHEN x IS NULL THEN NULL WHEN radius = 0 THEN geo_from_wkt('POLYGON EMPTY')
+        WHEN radius > 0 THEN {circle('x', 'y', 'radius')} END"""
+    return with_shape(sized, symbol).selectExpr(
         "fid", "size_class", "radius", "geo_area(geom) AS area", "bbox.xmax AS x_max", "geo_wkt(geom) AS wkt"
     )

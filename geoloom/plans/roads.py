@@ -45,7 +45,7 @@ def bearing_to_road(spark: SparkSession, source: str) -> DataFrame:
     roads = tables.valid("map_features", f"{_LINES} AND highway IS NOT NULL", "fid AS road_fid")
     points = with_nearest(point_layer(tables.street_points("true", "fid")), roads, ["fid"], tolerance=1e-6)
     beside = lookup(points, roads, {"road_fid": "road_fid"}, "geom AS road")
-    steps = beside.selectExpr("fid", "road_fid", once(planar.step_to_segments("x", "y", "geo_segments(road)"), "step"))
+    steps = beside.selectExpr("fid", "road_fid", once("geo_step_to(road, x, y, 0)", "step"))
     angle = f"IF(step.distance < 0.001D, NULL, {planar.azimuth('step.dx', 'step.dy')})"
     return steps.selectExpr("fid", "road_fid", "step.distance", f"{angle} AS road_angle")
 

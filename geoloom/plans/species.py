@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from geoloom.operators.clustering import chain_clusters
 from geoloom.operators.layers import geocode, point_layer
 from geoloom.operators.medians import geometric_medians
-from geoloom.operators.nearest import nearest
+from geoloom.operators.skew import join_back
 from geoloom.operators.spatial_join import points_in_polygons
-from geoloom.operators.tables import aggregate, first_per_key, join_groups, lookup
+from geoloom.operators.tables import aggregate, first_per_key, join_groups
+from geoloom.plans.contours import with_contour_shape, with_nearest_contour
 from geoloom.session import materialize
 from geoloom.sources.store import Store
 from geoloom.sources.tables import Tables
@@ -38,7 +39,8 @@ def occurrence_import(spark: SparkSession, source: str, output: str | None = Non
     taxon_names = store.write("taxon_names", aggregate(repeats, ["taxonid"], joined))
 
     surplus = aggregate(records, ["gbifid"], "count(*) - 1 AS n_set_aside")
-    kept = lookup(latest_versions(records).join(surplus, "gbifid"), taxon_names, {"taxonkey": "taxonid"}, "vernacularname")
+    latest = materialize(latest_versions(records).join(surplus, "gbifid"))
+    kept = join_back(latest, taxon_names.withColumnRenamed("taxonid", "taxonkey"), ["taxonkey"])
     stored = store.write_layer("occurrences", point_layer(geocode(kept, "decimallongitude", "decimallatitude")))
 
     winners = stored.where("n_set_aside > 0").selectExpr("gbifid", "lastinterpreted AS latest")
@@ -68,17 +70,10 @@ def occurrences_per_country(spark: SparkSession, source: str) -> DataFrame:
     return aggregate(points_in_polygons(positions, countries), ["fid", "name", "iso_a2"], "sum(n_rows) AS n_occurrences")
 
 
-def _with_nearest_contour(points: DataFrame, tables: Tables) -> DataFrame:
-    """Add ``contour_fid``, ``elev`` and ``distance``. Each distinct position is searched for once."""
-    contours = tables.valid("world_layers", "layer = 'contour'", "fid AS contour_fid", "elev")
-    found = nearest(point_layer(points.selectExpr("x", "y").distinct()), contours)
-    return join_groups(points, found, ["x", "y"], "left")
-
-
 def occurrence_nearest_contour(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Give every record its nearest contour line, however far. Writes the point layer ``occurrence_contours``."""
     tables = Tables(spark, source)
-    records = _with_nearest_contour(tables.located("occurrences", "true", "gbifid", *TAXONOMY), tables)
+    records = with_nearest_contour(tables.located("occurrences", "true", "gbifid", *TAXONOMY), tables)
     stored = Store(spark, output).write_layer("occurrence_contours", point_layer(records))
     return stored.selectExpr("gbifid", "x", "y", "contour_fid", "elev", "distance")
 
@@ -89,8 +84,9 @@ def species_contour_labels(spark: SparkSession, source: str, output: str | None
     Writes the line layer ``species_contour_labels`` with the scientific and the English name.
     """
     tables = Tables(spark, source)
-    english = preferred_vernacular(spark, source)
-    records = lookup(tables.located("occurrences"), english, {"taxonkey": "taxonid"}, "vernacularname")
+    english = preferred_vernacular(spark, source).withColumnRenamed("taxonid", "taxonkey")
+    records = tables.located("occurrences", "true", "gbifid", "datasetkey", "scientificname", "taxonkey")
+    records = join_back(records, english, ["taxonkey"])
     groups = aggregate(
         records,
         ["datasetkey", "scientificname"],
@@ -99,8 +95,7 @@ def species_contour_labels(spark: SparkSession, source: str, output: str | None
         "min(vernacularname) AS vname_en",
     )
     anchors = materialize(groups.selectExpr("* EXCEPT (earliest)", "earliest.x", "earliest.y"))
-    contours = tables.valid("world_layers", "layer = 'contour'")
-    labels = lookup(_with_nearest_contour(anchors, tables), contours, {"contour_fid": "fid"}, "geom", "bbox")
+    labels = with_contour_shape(with_nearest_contour(anchors, tables), tables)
     stored = Store(spark, output).write_layer("species_contour_labels", labels)
     return stored.selectExpr("datasetkey", "scientificname", "n_rows", "x", "y", "contour_fid", "distance", "vname_en")
 
@@ -114,7 +109,7 @@ def occurrence_clusters(spark: SparkSession, source: str) -> DataFrame:
 def species_medians(spark: SparkSession, source: str) -> DataFrame:
     """Find each species' geometric median, a centre that stray records hardly move, and the contour nearest to it."""
     tables = Tables(spark, source)
-    medians = _with_nearest_contour(geometric_medians(tables.located("occurrences"), ["species"]), tables)
+    medians = with_nearest_contour(geometric_medians(tables.located("occurrences"), ["species"]), tables)
     return medians.selectExpr("species", "n_rows", "total_distance", "x", "y", "contour_fid")
 
 

@@ -109,7 +109,7 @@ def extract_by_boundary(
 def polygon_self_overlaps(spark: SparkSession, source: str) -> DataFrame:
     """Find all pairs of polygons that touch or overlap, with what they share. Each pair is listed both ways."""
     polygons = Tables(spark, source).valid("map_features", "layer = 'polygons'", "fid")
-    pairs = box_self_join(polygons).where("fid < other_fid AND geo_intersects(geom, other_geom)")
+    pairs = box_self_join(polygons, ["fid"]).where("fid <> other_fid AND geo_intersects(geom, other_geom)")
     shared = pairs.selectExpr("fid", "other_fid", once("geo_intersection(geom, other_geom)", "shared"))
     measured = shared.selectExpr("fid", "other_fid", "geo_area(shared) AS overlap_area", "geo_wkt(shared) AS wkt")
     return measured.selectExpr("stack(2, fid, other_fid, other_fid, fid) AS (fid_a, fid_b)", "overlap_area", "wkt")

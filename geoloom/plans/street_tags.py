@@ -44,6 +44,13 @@ def tag_value_counts(spark: SparkSession, source: str) -> DataFrame:
     return aggregate(points.selectExpr("name", "explode(tags) AS (tag_key, tag_value)"), ["tag_key", "tag_value"], *_USAGE)
 
 
+def landuse_counts(spark: SparkSession, source: str) -> DataFrame:
+    """Count the polygons of each land use in each extract, most frequent first, to decide which ones get a colour."""
+    polygons = Tables(spark, source).read("map_features").where("layer = 'polygons' AND landuse IS NOT NULL")
+    counts = aggregate(polygons, ["extract_name", "landuse"], "count(*) AS n_polygons")
+    return counts.orderBy("extract_name", "n_polygons", "landuse", ascending=[True, False, True])
+
+
 def building_heights(spark: SparkSession, source: str) -> DataFrame:
     """Read whole-number heights and floor counts from the free text in the tags of buildings."""
     buildings = _with_tags(spark, source, "layer = 'polygons' AND building IS NOT NULL AND other_tags IS NOT NULL")

@@ -15,11 +15,13 @@ from geoloom.operators.layers import geocode, located_points, point_layer, with_
 from geoloom.operators.nearest import nearest
 from geoloom.operators.ranking import add_serial
 from geoloom.operators.tables import aggregate, first_per_key, lookup
-from geoloom.session import concurrently, materialize_counted
+from geoloom.plans.contours import with_nearest_contour
+from geoloom.session import concurrently, materialize, materialize_counted
 from geoloom.sources.schemas import DAYS
 from geoloom.sources.store import Store
 from geoloom.sources.tables import Tables
 
+CALLOUT_DEGREES = 0.1
 MISSING_VALUE = -9999
 UNKNOWN_ELEVATION = "-999.9D"
 LATEST_REPORT_FIRST = "observed_at DESC, line_id DESC"
@@ -56,6 +58,19 @@ def station_observations_import(spark: SparkSession, source: str, output: str |
     )
 
 
+def station_callouts(spark: SparkSession, source: str) -> DataFrame:
+    """Give each listed station a label, a short line eastwards to where the label sits, and its nearest contour."""
+    tables = Tables(spark, source)
+    stations = first_per_key(tables.feed("stations").records.where("id IS NOT NULL"), ["id"], "line_id")
+    parts = ", ".join(f"coalesce(string({name}), '')" for name in ("id", "name", "latitude", "longitude", "elevation"))
+    points = located_points(stations, "longitude", "latitude")
+    labelled = materialize(points.selectExpr("id AS station_id", f"concat_ws(';', {parts}) AS label", "x", "y"))
+    callout = line_between("x", "y", f"x + {double(CALLOUT_DEGREES)}", "y")
+    return with_nearest_contour(labelled, tables).selectExpr(
+        "station_id", "label", "contour_fid", "elev", f"geo_wkt({callout}) AS wkt"
+    )
+
+
 def place_weather_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Link each place to its nearest reporting station and export that station's latest weather as an HTML paragraph.
 

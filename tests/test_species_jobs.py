@@ -7,6 +7,7 @@ import pytest
 
 from geoloom.plans import species
 from tests import shapes
+from tests.checks import least_total_distance
 from tests.world import assert_rows, collect, fields, grouped, meeting, nearest
 
 
@@ -70,16 +71,6 @@ def test_occurrence_clusters(world, run):
     assert_rows(run(species.occurrence_clusters), "gbifid x y cluster_id cluster_size", expected)
 
 
-def least_total_distance(positions):
-    """By searching ever smaller grids round the best position so far."""
-    best, width, steps = positions.mean(axis=0), np.ptp(positions, axis=0).max(), np.linspace(-1, 1, 9)
-    for _ in range(40):
-        trials = best + width * np.array([(dx, dy) for dx in steps for dy in steps])
-        totals = np.linalg.norm(positions[None] - trials[:, None], axis=2).sum(axis=1)
-        best, width = trials[totals.argmin()], width * 0.6
-    return totals.min()
-
-
 def test_species_medians(world, run):
     groups, medians = grouped(world.located("occurrences"), "species"), run(species.species_medians)
     assert_rows(medians, "species n_rows", [(name, len(rows)) for name, rows in groups.items()])
