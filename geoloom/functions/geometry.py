@@ -116,6 +116,10 @@ FUNCTIONS = {
         ),
         Function("window_covers", "rings, x, y", "boolean", "Whether a position in a window is on or in the shape"),
     ],
+    "Geodesics": [
+        Function("geodesic_distance", "lon1, lat1, lon2, lat2", "double", "Metres on the WGS84 ellipsoid"),
+        Function("destination", "lon, lat, azimuth, metres", POSITION, "Where a geodesic on the WGS84 ellipsoid ends"),
+    ],
     "Documents": [
         Function("json_object", "text", "string", "The text on one line if it is exactly one JSON object, else null"),
         Function("json_indented", "json", "string", "JSON with line breaks and indents"),
@@ -166,14 +170,14 @@ def scale(shape: str, fx: str, fy: str) -> str:
 
 
 def regular_polygon(corners: int, radius: float = 1) -> str:
-    """A literal for the polygon with that many vertices on a circle round the origin, the first of them due east."""
+    """A literal for the polygon with that many vertices on a circle around the origin, the first of them due east."""
     angles = (math.tau * corner / corners for corner in (*range(corners), 0))
     ring = b"".join(struct.pack("<2d", radius * math.cos(angle), radius * math.sin(angle)) for angle in angles)
     return f"X'{(struct.pack('<BIII', 1, _WKB_POLYGON, 1, corners + 1) + ring).hex()}'"
 
 
 def circle(x: str, y: str, radius: str, corners: int = 32) -> str:
-    """A :func:`regular_polygon` round a position."""
+    """A :func:`regular_polygon` around a position."""
     return f"geo_affine({regular_polygon(corners)}, {radius}, {radius}, {x}, {y})"
 
 

@@ -91,7 +91,9 @@ def _squares(pixels: DataFrame) -> DataFrame:
 def _rectangle(grid: Grid, first: str, last: str) -> str:
     """A row of squares with a vertex at every pixel, so that its edges match those of the rows above and below."""
     upper, lower = (position(grid.x("_px + 0.5D"), grid.y(f"_sy + {offset}")) for offset in ("0.5D", "1.5D"))
-    sides = ((f"sequence({first}, {last} + 1)", upper), (f"sequence({last} + 1, {first})", lower), (f"array({first})", upper))
+    sides = (
+        (f"sequence({first}, {last} + 1)", upper), (f"sequence({last} + 1, {first})", lower), (f"array({first})", upper)
+    )
     return f"geo_polygon(concat({', '.join(f'transform({pixels}, _px -> {vertex})' for pixels, vertex in sides)}))"
 
 

@@ -10,7 +10,7 @@ from geoloom.functions.geometry import POLYGONS, SHAPE, buffer
 from geoloom.functions.planar import grow_box
 from geoloom.operators.layers import explode_members, points_at, with_shape
 from geoloom.operators.spatial_join import overlay, points_in_polygons
-from geoloom.operators.tables import aggregate, join_groups
+from geoloom.operators.tables import aggregate, assign, join_groups
 from geoloom.operators.tiling import settle_by_tiles
 from geoloom.session import materialize
 
@@ -69,12 +69,12 @@ def erase(polygons: DataFrame, erasers: DataFrame, key: str) -> DataFrame:
     return cut.selectExpr("* EXCEPT (_erasers, _area)", f"{lost} AS cut_area")
 
 
-def group_hulls(layer: DataFrame, by: Sequence[str]) -> DataFrame:
+def group_hulls(layer: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
     """The convex hull of each group, with ``n_features``. It is built as a hull of hulls over ever fewer shares."""
-    hulls = aggregate(layer.selectExpr(*by, "geo_convex_hull(geom) AS geom"), [*by, "geom"], "count(*) AS n_features")
+    hulls = layer.selectExpr(*by, "geo_convex_hull(geom) AS geom", "1L AS n_features", f"xxhash64({key}) AS _share")
     for shares in HULL_SHARES:
         hulls = aggregate(
-            hulls.selectExpr(*by, "geom", "n_features", f"pmod(xxhash64(geom), {shares}) AS _share"),
+            assign(hulls, _share=f"pmod(_share, {shares})"),
             [*by, "_share"],
             "geo_hull_of(flatten(collect_list(geo_vertices(geom)))) AS geom",
             "sum(n_features) AS n_features",

@@ -70,13 +70,17 @@ def _trace_ways(ways: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _node_features(nodes: DataFrame) -> DataFrame:
     problem = "IF(position IS NULL, 'unlocated node', NULL)"
-    return nodes.selectExpr("element_id", "tags", "'points'", problem, "geo_point(position.x, position.y)").toDF(*_FEATURE)
+    return nodes.selectExpr(
+        "element_id", "tags", "'points'", problem, "geo_point(position.x, position.y)"
+    ).toDF(*_FEATURE)
 
 
 def _way_features(ways: DataFrame) -> DataFrame:
     is_area = f"n_refs >= 4 AND first_node = last_node AND exists(map_keys(tags), key -> {one_of('key', AREA_KEYS)})"
     shape = f"IF({is_area}, geo_multi(geo_polygon(geo_vertices(line)), {POLYGONS}), line)"
-    return ways.selectExpr("element_id", "tags", f"IF({is_area}, 'polygons', 'lines')", "problem", shape).toDF(*_FEATURE)
+    return ways.selectExpr(
+        "element_id", "tags", f"IF({is_area}, 'polygons', 'lines')", "problem", shape
+    ).toDF(*_FEATURE)
 
 
 def _relation_features(relations: DataFrame, ways: DataFrame) -> DataFrame:

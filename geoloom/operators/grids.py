@@ -59,7 +59,9 @@ def all_cells(spark: SparkSession, grid: Grid) -> DataFrame:
     """``i`` and ``j`` of every cell of a bounded grid."""
     width = len(grid.columns)
     numbers = spark.range(width * len(grid.rows))
-    return numbers.selectExpr(f"int(id % {width}) + {grid.columns[0]} AS i", f"int(id div {width}) + {grid.rows[0]} AS j")
+    return numbers.selectExpr(
+        f"int(id % {width}) + {grid.columns[0]} AS i", f"int(id div {width}) + {grid.rows[0]} AS j"
+    )
 
 
 def fill_ranges(ranges: DataFrame) -> DataFrame:

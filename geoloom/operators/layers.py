@@ -15,7 +15,7 @@ from geoloom.operators.tables import aggregate
 
 
 def inspect_shapes(frame: DataFrame, dimension: int | str, column: str = "wkb_geometry") -> DataFrame:
-    """Rename a column of untrusted 2-D WKB to ``geom`` and add its ``status`` and ``bbox``.
+    """Rename a column of untrusted WKB to ``geom`` and add its ``status`` and ``bbox``.
 
     The status is the first that applies: missing, unreadable, empty, unclosed (a ring is open), wrong_kind (nothing
     of the layer's dimension), collection, self_crossing (repairable), invalid, valid.

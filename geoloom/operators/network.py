@@ -81,12 +81,16 @@ def polygonize(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
     faces = polygons.where("NOT is_island").drop("is_island")
     holes = _holes(polygons.where("is_island"), faces, by)
-    return faces.join(holes, "_id", "left").selectExpr(*by, "coalesce(geo_difference(geom, _holes), geom) AS geom", "bbox")
+    return faces.join(holes, "_id", "left").selectExpr(
+        *by, "coalesce(geo_difference(geom, _holes), geom) AS geom", "bbox"
+    )
 
 
 def _holes(islands: DataFrame, faces: DataFrame, by: Sequence[str]) -> DataFrame:
     """By the ``_id`` of a face, the ``_holes`` that it must get: the islands whose smallest surrounding face it is."""
-    shores = islands.selectExpr(*by, "geom AS _island", "bbox.xmin AS _shore", "inline(array(geo_interior_point(geom)))")
+    shores = islands.selectExpr(
+        *by, "geom AS _island", "bbox.xmin AS _shore", "inline(array(geo_interior_point(geom)))"
+    )
     around = points_in_polygons(shores, faces.selectExpr("*", "bbox.xmin AS _west"), by).where("_west < _shore")
     owners = aggregate(around, [*by, "_island"], "max_by(_id, _west) AS _id")
     return aggregate(owners, ["_id"], f"geo_collect(sort_array(collect_list(_island)), {POLYGONS}) AS _holes")

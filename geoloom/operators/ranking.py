@@ -19,11 +19,13 @@ def add_serial(
     """Number each group's rows from 1 without gaps: by ``order``, or as they come if there is none.
 
     Rows are range-partitioned, so a large group spans many tasks. Each task numbers its own rows, and the counts
-    of the tasks before it are added. The checkpoint in between keeps the numbers stable if a task is repeated.
+    of the tasks before it are added. Materializing in between keeps the numbers stable if a task is repeated.
     """
     if order or by:
         frame = frame.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    placed = materialize(frame.selectExpr("*", "spark_partition_id() AS _task", "monotonically_increasing_id() AS _row"))
+    placed = materialize(
+        frame.selectExpr("*", "spark_partition_id() AS _task", "monotonically_increasing_id() AS _row")
+    )
     stretch = ["_task", *by]
     shifts = aggregate(placed, stretch, "count(*) AS _rows", "min(_row) AS _first").selectExpr(
         *stretch, f"{_rows_before(by)} - _first + 1 AS _shift"

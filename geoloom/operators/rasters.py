@@ -66,7 +66,9 @@ def describe(strips: DataFrame) -> DataFrame:
 
 def require_disjoint(strips: DataFrame) -> None:
     """Raise ValueError if different strips of a raster share a pixel. A window holds one scan line."""
-    spans = strips.where("size(cells) > 0").selectExpr("raster", "py", "px0", "px0 + size(cells) AS stop", "hash(cells)")
+    spans = strips.where("size(cells) > 0").selectExpr(
+        "raster", "py", "px0", "px0 + size(cells) AS stop", "hash(cells)"
+    )
     following = "lead(px0) OVER (PARTITION BY raster, py ORDER BY px0) AS px"
     overlaps = spans.distinct().selectExpr("raster", "py", "stop", following).where("px < stop").drop("stop").take(3)
     if overlaps:
@@ -131,7 +133,9 @@ def zonal_statistics(
         return f"IF(raster = {quote(raster)}, double(value), NULL)"
 
     statistics = {"count": "count", "sum": "sum", "min": "min", "max": "max", "mean": "avg", "stddev": "stddev_pop"}
-    measures = [f"{function}({of(name)}) AS {name}_{label}" for name in linear for label, function in statistics.items()]
+    measures = [
+        f"{function}({of(name)}) AS {name}_{label}" for name in linear for label, function in statistics.items()
+    ]
     measures += [f"{circular_mean(of(name))} AS {name}_mean" for name in circular]
     return aggregate(union_all(*values).where(f"{without_nan('value')} IS NOT NULL"), keys, *measures)
 
@@ -168,7 +172,9 @@ def refine(coarse: DataFrame, strips: DataFrame, factor: int) -> DataFrame:
     pixels = pieces.join(patches.hint("shuffle_hash"), ["_cx", "_cy"], "left").selectExpr(
         "*", f"explode(sequence(greatest(px0, {start}), least(px1, {start} + {factor - 1}))) AS px"
     )
-    weights = (f"{_spline_weight(f'p{axis}', tap, factor)} AS _w{axis}{tap + 1}" for axis in "xy" for tap in SPLINE_TAPS)
+    weights = (
+        f"{_spline_weight(f'p{axis}', tap, factor)} AS _w{axis}{tap + 1}" for axis in "xy" for tap in SPLINE_TAPS
+    )
     terms = [(f"_wx{tx + 1} * _wy{ty + 1}", f"_v{slot}") for slot, (tx, ty) in enumerate(taps)]
     total = " + ".join(f"coalesce({weight} * {value}, 0)" for weight, value in terms)
     total_weight = " + ".join(f"IF({value} IS NULL, 0, {weight})" for weight, value in terms)

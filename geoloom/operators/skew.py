@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from geoloom.functions.sql import double, identifier
 from geoloom.operators.tables import aggregate, join_groups
-from geoloom.session import scanned_bytes
+from geoloom.session import scanned_bytes, will_broadcast
 
 ROWS_PER_SHARE = 10_000
 SAMPLE_FRACTION = 0.01
@@ -22,10 +22,15 @@ SAMPLE_FROM_BYTES = 4_000_000
 MAX_HOT_KEYS = 10_000
 
 
-def join_back(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join many rows to a table with one row per key, null matching null. ``rows`` should be cheap to read twice."""
+def join_back(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", sample_from: DataFrame | None = None
+) -> DataFrame:
+    """Join many rows to a table with one row per key, null matching null.
+
+    If ``rows`` is costly to compute twice, give a cheaper frame with about the same keys as ``sample_from``.
+    """
     key = f"xxhash64({', '.join(keys)})"
-    hot = _hot_keys(rows, key)
+    hot = None if will_broadcast(table) else _hot_keys(rows if sample_from is None else sample_from, key)
     if hot is None:
         return join_groups(rows, table, keys, how)
     salted = join_groups(_deal(rows, key, hot, "_salt"), _copy(table, key, hot, "_salt"), [*keys, "_salt"], how)

@@ -1,9 +1,4 @@
-"""Joins by position, run as equi-joins on grid cells (Patel and DeWitt 1996).
-
-Boxes of very different sizes do not suit one grid, so there are a few, chosen from the measured sizes. A pair
-meets on the grid of its larger box, and only in the cell that holds the lower left corner of the boxes' overlap
-(Dittrich and Seeger 2000), so no pair comes twice. A side is broadcast if its measured size is within the session's
-broadcast threshold; otherwise both are shuffled, with crowded cells salted.
+"""Joins by position. Candidates come from :mod:`geoloom.operators.cell_join`, and an exact test decides.
 
 The results hold the columns of both sides, so attribute names must differ. Rows without a shape match nothing.
 """
@@ -11,68 +6,36 @@ The results hold the columns of both sides, so attribute names must differ. Rows
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from geoloom.functions import planar
 from geoloom.functions.sql import double
+from geoloom.operators.cell_join import MeasuredBoxes
 from geoloom.operators.layers import with_shape
-from geoloom.operators.skew import salted_join
 from geoloom.operators.tables import aggregate, join_groups, other_columns
-from geoloom.session import broadcast_limit, concurrently, materialize
+from geoloom.session import concurrently
 
-SMALLEST_CLASS = -30
-FEW_BOXES = 32
-SPARE_BYTES = 1_000_000
 ROUNDING_MARGIN = 1 + 1e-9
 
 
-class _Load(NamedTuple):
-    rows: int
-    size: float
-
-
-class _Grid(NamedTuple):
-    """A cell size, and the size classes of each side that are joined on it."""
-
-    cell: float
-    left: list[int]
-    right: list[int]
-
-
-# The boxes of a side by size class: the longer side of a box in class c is at most 2**c.
-_Census = dict[int, _Load]
-_UNCOUNTED_POINTS: _Census = {SMALLEST_CLASS: _Load(FEW_BOXES + 1, 0)}
-_CELL_COLUMNS = ("_grid", "_size", "_i", "_j")
-_SIZE_CLASS = f"greatest(int(ceil(log2(greatest(bbox.xmax - bbox.xmin, bbox.ymax - bbox.ymin)))), {SMALLEST_CLASS})"
-
-
 def box_join(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Pairs of one group whose boxes meet. The right side's shape and box become ``other_geom`` and ``other_bbox``."""
-    (left, left_census), (right, right_census) = concurrently(
-        left.sparkSession, lambda: _measure(left), lambda: _measure(right)
-    )
-    return _join_on_cells(left, left_census, right, right_census, by)
+    first, second = concurrently(left.sparkSession, lambda: MeasuredBoxes(left), lambda: MeasuredBoxes(right))
+    return first.pairs_with(second, by)
 
 
 def box_self_join(layer: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Each unordered pair of a layer's rows whose boxes meet, and each row with itself. ``keys`` identify a row.
+    """Each unordered pair of a layer's rows whose boxes meet, and each row with itself.
 
-    The partner's columns have the prefix ``other_``. It is the row with the larger box, so half the grids suffice.
+    ``keys`` identify a row. The partner's columns have the prefix ``other_``.
     """
-    layer, census = _measure(layer.selectExpr("*", f"{_SIZE_CLASS} AS _rank"))
-    partners = layer.toDF(*(name if name in (*by, "geom", "bbox") else f"other_{name}" for name in layer.columns))
-    grids = [grid for grid in _choose_grids(census, census) if grid.left[-1] == grid.right[-1]]
-    own, other = (", ".join(f"{prefix}{name} AS {name}" for name in ("_rank", *keys)) for prefix in ("", "other_"))
-    pairs = _join_on_cells(layer, census, partners, census, by, grids)
-    return pairs.where(f"struct({own}) <= struct({other})").drop("_rank", "other__rank")
+    return MeasuredBoxes(layer).pairs_within(keys, by)
 
 
 def points_in_boxes(points: DataFrame, boxes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Pairs of a point and a closed box of its group that holds it. The points are never stored."""
-    return _probe(points, *_measure(boxes), by)
+    """Pairs of a point and a closed box of its group that holds it."""
+    return MeasuredBoxes(boxes).holding(points, by)
 
 
 class PolygonIndex:
@@ -82,11 +45,11 @@ class PolygonIndex:
     """
 
     def __init__(self, polygons: DataFrame):
-        windows = polygons.selectExpr("* EXCEPT (geom, bbox)", "inline(geo_windows(geom))")
-        self._windows, self._census = _measure(windows)
+        self._windows = MeasuredBoxes(polygons.selectExpr("* EXCEPT (geom, bbox)", "inline(geo_windows(geom))"))
 
     def locate(self, points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        candidates = _probe(points, self._windows, self._census, by)
+        """The same as :func:`points_in_polygons`."""
+        candidates = self._windows.holding(points, by)
         return candidates.where("other_geom IS NULL OR geo_window_covers(other_geom, x, y)").drop("other_geom")
 
 
@@ -136,114 +99,3 @@ def untouched(layer: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose shape meets none of the others."""
     touched = spatial_join(layer.select(key, "geom", "bbox"), others.select("geom", "bbox")).select(key)
     return join_groups(layer, touched.distinct(), [key], "left_anti")
-
-
-def _measure(layer: DataFrame) -> tuple[DataFrame, _Census]:
-    """Materialize the rows that have a box and count their rows and bytes per size class."""
-    stored = materialize(layer.where("bbox IS NOT NULL"))
-    widths = [str(80 + 8 * len(stored.columns))]
-    for name, kind in stored.dtypes:
-        if kind in ("string", "binary"):
-            widths.append(f"coalesce(octet_length(`{name}`), 0)")
-        elif "<" in kind and name != "bbox":
-            widths.append(f"coalesce(octet_length(string(`{name}`)), 0)")
-    sized = stored.selectExpr(f"{_SIZE_CLASS} AS size_class", f"{' + '.join(widths)} AS width")
-    loads = aggregate(sized, ["size_class"], "count(*)", "sum(width)").collect()
-    return stored, {size_class: _Load(rows, size) for size_class, rows, size in loads}
-
-
-def _probe(points: DataFrame, boxes: DataFrame, census: _Census, by: Sequence[str]) -> DataFrame:
-    positioned = points.where("x IS NOT NULL AND y IS NOT NULL")
-    as_boxes = positioned.selectExpr("*", f"{planar.box('x', 'y', 'x', 'y')} AS bbox")
-    return _join_on_cells(as_boxes, _UNCOUNTED_POINTS, boxes, census, by).drop("bbox", "other_bbox")
-
-
-def _copied_bytes(census: _Census, classes: Sequence[int], cell: float) -> float:
-    """An upper estimate of the bytes of those classes once each box is copied to all its cells."""
-    return sum(census[size_class].size * (1 + 2.0**size_class / cell) ** 2 for size_class in classes)
-
-
-def _first_crowded_class(census: _Census) -> int:
-    """The smallest class that needs cells of its size: smaller boxes are too few to crowd any cell."""
-    rows = 0
-    for size_class in sorted(census):
-        rows += census[size_class].rows
-        if rows > FEW_BOXES:
-            return size_class
-    return max(census, default=SMALLEST_CLASS)
-
-
-def _choose_grids(left: _Census, right: _Census) -> list[_Grid]:
-    """Sort the classes into levels. A class opens a coarser level only if copying it to fine cells costs too much."""
-    finest = max(_first_crowded_class(left), _first_crowded_class(right))
-    budget = SPARE_BYTES + sum(load.size for census in (left, right) for load in census.values())
-    levels: list[tuple[float, list[int]]] = [(2.0**finest, [])]
-    for size_class in sorted({*left, *right}):
-        cell, classes = levels[-1]
-        cost = sum(_copied_bytes(census, [size_class], cell) for census in (left, right) if size_class in census)
-        if 2.0**size_class <= 2 * cell or cost <= budget:
-            classes.append(size_class)
-        else:
-            levels.append((2.0 ** (size_class + 1), [size_class]))
-    grids, smaller = [], []
-    for cell, classes in levels:
-        for left_classes, right_classes in ((smaller + classes, classes), (classes, smaller)):
-            grids.append(_Grid(cell, [c for c in left_classes if c in left], [c for c in right_classes if c in right]))
-        smaller = smaller + classes
-    return [grid for grid in grids if grid.left and grid.right]
-
-
-def _on_cells(side: DataFrame, cells: list[float], classes: list[list[int]], by: Sequence[str]) -> DataFrame:
-    """One row per box, grid on which its class is joined, and cell of that grid that it meets."""
-    grids_of = {size_class: [] for members in classes for size_class in members}
-    for number, members in enumerate(classes):
-        for size_class in members:
-            grids_of[size_class].append(f"named_struct('_grid', {number}, '_size', {double(cells[number])})")
-    arrays = {size_class: f"array({', '.join(grids)})" for size_class, grids in grids_of.items()}
-    no_grid = "cast(NULL AS array<struct<_grid: int, _size: double>>)"
-    branches = " ".join(f"WHEN {size_class} THEN {grids}" for size_class, grids in arrays.items())
-    gridded = side.selectExpr("*", f"{_SIZE_CLASS} AS _class").selectExpr(
-        "* EXCEPT (_class)", f"inline({f'CASE _class {branches} END' if arrays else no_grid})"
-    )
-    celled = gridded.selectExpr(
-        "*",
-        "explode(sequence(floor(bbox.xmin / _size), floor(bbox.xmax / _size))) AS _i",
-        "explode(sequence(floor(bbox.ymin / _size), floor(bbox.ymax / _size))) AS _j",
-    )
-    return celled.selectExpr("*", f"xxhash64({', '.join([*by, '_grid', '_i', '_j'])}) AS _cell")
-
-
-def _join_on_cells(
-    left: DataFrame,
-    left_census: _Census,
-    right: DataFrame,
-    right_census: _Census,
-    by: Sequence[str],
-    grids: list[_Grid] | None = None,
-) -> DataFrame:
-    grids = grids or _choose_grids(left_census, right_census)
-    cells = [grid.cell for grid in grids]
-    left_cells = _on_cells(left, cells, [grid.left for grid in grids], by)
-    right_cells = _on_cells(right, cells, [grid.right for grid in grids], by)
-    address = [*by, *_CELL_COLUMNS]
-    renamed = {"geom": "other_geom", "bbox": "other_bbox"} | {name: f"_other_{name}" for name in address}
-    right_cells = right_cells.toDF(*(renamed.get(name, name) for name in right_cells.columns))
-
-    left_bytes = sum(_copied_bytes(left_census, grid.left, grid.cell) for grid in grids)
-    right_bytes = sum(_copied_bytes(right_census, grid.right, grid.cell) for grid in grids)
-    if left_census is _UNCOUNTED_POINTS:
-        left_bytes = float("inf")
-    if min(left_bytes, right_bytes) > broadcast_limit(left):
-        pairs = salted_join(left_cells, right_cells, "_cell")
-    elif right_bytes <= left_bytes:
-        pairs = left_cells.join(F.broadcast(right_cells), "_cell")
-    else:
-        pairs = F.broadcast(left_cells).join(right_cells, "_cell")
-
-    tests = [
-        planar.boxes_meet("bbox", "other_bbox"),
-        "floor(greatest(bbox.xmin, other_bbox.xmin) / _size) = _i",
-        "floor(greatest(bbox.ymin, other_bbox.ymin) / _size) = _j",
-        *(f"{name} <=> _other_{name}" for name in address if name != "_size"),
-    ]
-    return pairs.where(" AND ".join(tests)).drop("_cell", *_CELL_COLUMNS, *(f"_other_{name}" for name in address))

@@ -19,7 +19,7 @@ from geoloom.operators.tables import aggregate, union_all
 from geoloom.session import materialize, materialize_counted, parallelism
 
 ROWS_PER_TILE = 16_000
-MIN_ROWS_PER_TILE = 500
+MIN_ROWS_PER_TILE = 1_000
 SAMPLES_PER_TILE = 64
 MAX_SAMPLES = 16_000_000
 MAX_DEPTH = 20

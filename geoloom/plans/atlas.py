@@ -25,7 +25,9 @@ def _pages(tables: Tables) -> DataFrame:
     proper = f"x_min <= {without_nan('x_max')} AND y_min <= {without_nan('y_max')}"
     extent = f"IF({proper}, {planar.box('x_min', 'y_min', 'x_max', 'y_max')}, NULL) AS bbox"
     centre = {axis: without_nan(axis) for axis in ("longitude", "latitude")}
-    return materialize(lookup(pages.drop("line_id"), tables.lookup("atlas_extents.csv"), centre, extent, first_by="line_id"))
+    return materialize(
+        lookup(pages.drop("line_id"), tables.lookup("atlas_extents.csv"), centre, extent, first_by="line_id")
+    )
 
 
 def _on_pages(points: DataFrame, pages: DataFrame) -> DataFrame:

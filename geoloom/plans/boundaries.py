@@ -77,7 +77,7 @@ def close_outlines(spark: SparkSession, source: str) -> DataFrame:
 
 
 def mitred_buffers(spark: SparkSession, source: str) -> DataFrame:
-    """Draw a zone one degree wide, with sharp corners, round the convex hull of every town."""
+    """Draw a zone one degree wide, with sharp corners, around the convex hull of every town."""
     hulls = with_shape(Tables(spark, source).valid("admin_areas", "layer = 'town'", "fid"), "geo_convex_hull(geom)")
     zones = with_shape(hulls.selectExpr("*", "geo_area(geom) AS hull_area"), buffer("geom", "1", join="mitre"))
     return zones.selectExpr("fid", "hull_area", "geo_area(geom) AS buffer_area", "geo_wkt(geom) AS wkt")

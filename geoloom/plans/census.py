@@ -192,7 +192,9 @@ def quartile_regions(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def nearest_county_profile(spark: SparkSession, source: str, position: tuple[float, float] = PROFILE_POSITION) -> DataFrame:
+def nearest_county_profile(
+    spark: SparkSession, source: str, position: tuple[float, float] = PROFILE_POSITION
+) -> DataFrame:
     """Find the county whose centre is nearest to one longitude and latitude, and fetch the records of its blocks."""
     tables = Tables(spark, source)
     centres = points_at(tables.valid("admin_areas", "layer = 'county'", "fid", "geoid"), "geo_centroid(geom)")

@@ -83,7 +83,9 @@ def export_geojson_by_county(spark: SparkSession, source: str, output: str | Non
     amenities = move_points(linked.where("map_contains_key(tags, 'amenity')"), MERCATOR.inverse)
     feature = markup.geojson_feature("geo_point(x, y)", _PROPERTIES, "osm_id")
     contents = aggregate(
-        points_in_polygons(amenities, counties.drop("file_name")).selectExpr("fid", "point_fid", f"{feature} AS feature"),
+        points_in_polygons(amenities, counties.drop("file_name")).selectExpr(
+            "fid", "point_fid", f"{feature} AS feature"
+        ),
         ["fid"],
         "count(*) AS n_features",
         "sort_array(collect_list(point_fid)) AS point_fids",
@@ -126,8 +128,10 @@ def export_svg_features(spark: SparkSession, source: str, output: str | None = N
 def _continent_elements(features: DataFrame, land: DataFrame) -> DataFrame:
     """One SVG ``element`` per feature and continent that it meets. A river is the chord of its course there."""
     shared = spatial_join(features, land).selectExpr("*", once("geo_intersection(geom, other_geom)", "shared"))
+    paths = "flatten(geo_coordinates(IF(layer = 'ecoregion', NULL, shared)))"
+    ends = f"flatten(transform({paths}, path -> array(path[0], element_at(path, -1))))"
     along = "IF(layer = 'river', geo_distance_along(geom, vertex.x, vertex.y), 0)"
-    stops = f"transform(geo_vertices(IF(layer = 'ecoregion', NULL, shared)), vertex -> struct({along}, vertex AS at))"
+    stops = f"transform({ends}, vertex -> struct({along}, vertex AS at))"
     clipped = aggregate(
         shared.selectExpr("*", once(stops, "stops")),
         ["continent", "layer", "fid"],
@@ -174,7 +178,9 @@ def export_svg_continents(spark: SparkSession, source: str, output: str | None =
 def export_places_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Export the places as pipe-delimited ``places_csv``, with coordinates to two decimals, and read it back."""
     store = Store(spark, output)
-    coordinates = (f"IF(abs({axis}) <= 1e6, {rounded(axis, 2, 9)}, NULL) AS {axis}" for axis in ("longitude", "latitude"))
+    coordinates = (
+        f"IF(abs({axis}) <= 1e6, {rounded(axis, 2, 9)}, NULL) AS {axis}" for axis in ("longitude", "latitude")
+    )
     places = Tables(spark, source).read("places").selectExpr("fid", "scalerank", "name", "adm1name", *coordinates)
     write_delimited(store, "places_csv", places, "|")
     return read_delimited(store, "places_csv", places.schema, "|")

@@ -14,7 +14,7 @@ from geoloom.operators.rasters import zonal_statistics
 from geoloom.operators.spatial_join import points_in_polygons
 from geoloom.operators.tables import aggregate, assign, join_groups, lookup, require_key, union_all, unpivot
 from geoloom.operators.triangulation import delaunay_triangles
-from geoloom.session import concurrently, materialize
+from geoloom.session import concurrently, materialize, spread
 from geoloom.sources.store import Store
 from geoloom.sources.tables import Tables
 
@@ -173,7 +173,7 @@ def reproject_points(spark: SparkSession, source: str, registry: ProjectionRegis
     """Project every located feature into each coordinate system of the registry."""
     registry = registry or ProjectionRegistry()
     images = [f"{srid}, {registry[srid].forward('x', 'y')}" for srid in registry.srids()]
-    points = Tables(spark, source).located("gazetteer")
+    points = spread(Tables(spark, source).located("gazetteer"))
     projected = points.selectExpr("geonameid", f"stack({len(images)}, {', '.join(images)}) AS (srid, image)")
     return projected.selectExpr("geonameid", "srid", "image.x", "image.y")
 
@@ -183,7 +183,9 @@ def sample_exact(spark: SparkSession, source: str, seed: int = 0) -> DataFrame:
     features = Tables(spark, source).read("gazetteer").selectExpr("geonameid", "name", "lon", "lat")
     rows = features.count()
     samples = (
-        sampling.sample_exact(features, ["geonameid"], size, rows, seed + size).selectExpr(f"{size} AS sample_size", "*")
+        sampling.sample_exact(
+            features, ["geonameid"], size, rows, seed + size
+        ).selectExpr(f"{size} AS sample_size", "*")
         for size in SAMPLE_SIZES
     )
     return union_all(*samples)

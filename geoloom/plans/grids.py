@@ -131,14 +131,25 @@ def corner_grid(spark: SparkSession, source: str) -> DataFrame:
 
 def _store_redrawn(store: Store, name: str, tables: Tables, runs: DataFrame) -> DataFrame:
     """Store each area, with all its attributes, as the union of its runs of cells."""
-    redrawn = tables.read("admin_areas").drop("wkb_geometry").join(grids.union_of_runs(runs, ["fid"], WORLD_GRID), "fid")
+    redrawn = tables.read("admin_areas").drop("wkb_geometry").join(
+        grids.union_of_runs(runs, ["fid"], WORLD_GRID), "fid"
+    )
     return store.write_layer(name, redrawn).selectExpr(
-        "fid", "layer", "name", "n_cells", "geo_n_members(geom) AS n_polygons", "n_outline_edges", "geo_wkt(geom) AS wkt"
+        "fid",
+        "layer",
+        "name",
+        "n_cells",
+        "geo_n_members(geom) AS n_polygons",
+        "n_outline_edges",
+        "geo_wkt(geom) AS wkt",
     )
 
 
 def gridify_shared(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Redraw each area as the union of the world cells that it meets, so neighbours overlap. Writes ``areas_as_cells``."""
+    """Redraw each area as the union of the world cells that it meets, so neighbours overlap.
+
+    Writes the polygon layer ``areas_as_cells``.
+    """
     tables = Tables(spark, source)
     runs = grids.cell_runs(tables.valid("admin_areas", LABELLED_AREAS, "fid"), WORLD_GRID)
     return _store_redrawn(Store(spark, output), "areas_as_cells", tables, runs)

@@ -63,7 +63,7 @@ def river_terrain(spark: SparkSession, source: str, output: str | None = None) -
 def river_map(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Simplify the large rivers, widen them by size, merge them and cut them out of the top-level basins.
 
-    Writes each stage: ``rivers_simplified``, ``river_bands`` and ``basins_without_rivers``.
+    Writes each stage: ``rivers_simplified``, ``river_bands`` and ``basins_cut_by_rivers``.
     """
     tables, store = Tables(spark, source), Store(spark, output)
     rivers = tables.valid("world_layers", _draining_at_least(500), "fid", "upland_skm")
@@ -72,7 +72,7 @@ def river_map(spark: SparkSession, source: str, output: str | None = None) -> Da
     bands = store.write_layer("river_bands", dissolve_parts(widened))
     basins = tables.valid("world_layers", "layer = 'basin' AND basin_level = 1")
     cut = erase(basins.selectExpr("*", "geo_area(geom) AS area_before"), bands, "fid")
-    stored = store.write_layer("basins_without_rivers", cut)
+    stored = store.write_layer("basins_cut_by_rivers", cut)
     return stored.selectExpr("fid", "area_before", "cut_area", "geo_wkt(geom) AS wkt")
 
 
@@ -162,5 +162,11 @@ def basin_voronoi(spark: SparkSession, source: str, output: str | None = None) -
     basins = Tables(spark, source).valid("world_layers", "layer = 'basin' AND basin_level = 6")
     stored = Store(spark, output).write_layer("basin_cells", voronoi_cells(points_at(basins, "geo_centroid(geom)")))
     return stored.selectExpr(
-        "fid", "hybas_id", "up_area", "x AS site_x", "y AS site_y", "geo_area(geom) AS cell_area", "geo_wkt(geom) AS wkt"
+        "fid",
+        "hybas_id",
+        "up_area",
+        "x AS site_x",
+        "y AS site_y",
+        "geo_area(geom) AS cell_area",
+        "geo_wkt(geom) AS wkt",
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from geoloom.functions import planar
-from geoloom.functions.geodesic import destination, geodesic_distance
 from geoloom.functions.geometry import LINES, POLYGONS, line_between, regular_polygon, scale, shift
 from geoloom.functions.projections import VAN_DER_GRINTEN
 from geoloom.functions.sql import double, let, once
@@ -16,6 +15,7 @@ from geoloom.operators.ranking import add_serial
 from geoloom.operators.skew import join_back
 from geoloom.operators.tables import aggregate, first_per_key
 from geoloom.plans.boundaries import LABELLED_AREAS
+from geoloom.session import materialize, spread
 from geoloom.sources.store import Store
 from geoloom.sources.tables import Tables
 
@@ -66,19 +66,20 @@ def guide_lines(spark: SparkSession, source: str) -> DataFrame:
     """Draw an east-west line through each place with a vertex every degree, so that it bends when projected."""
     reach = GUIDE_HALF_LENGTH_DEGREES
     xs = f"transform(sequence(-{reach}, {reach}), step -> x + step) AS xs"
-    guides = Tables(spark, source).located("places").selectExpr("fid", "name", "scalerank", xs, "y")
+    guides = spread(Tables(spark, source).located("places")).selectExpr("fid", "name", "scalerank", xs, "y")
     return guides.selectExpr("*", "geo_wkt(geo_line(transform(xs, x -> struct(x, y)))) AS wkt")
 
 
 def _toward_ring(places: DataFrame, centres: DataFrame, key: str, radius: float) -> DataFrame:
-    """Add ``step``, from each place to the closest point of the ring round the centre ``x, y`` with its key."""
-    paired = join_back(places, centres.selectExpr(key, "x AS centre_x", "y AS centre_y"), [key], "inner")
+    """Add ``step``, from each place to the closest point of the ring around the centre ``x, y`` with its key."""
+    rings = materialize(centres.selectExpr(key, "x AS centre_x", "y AS centre_y"))
+    paired = join_back(spread(places), rings, [key], "inner")
     step = f"geo_step_to({regular_polygon(RING_CORNERS, radius)}, x - centre_x, y - centre_y, 1e-9)"
     return paired.selectExpr("*", once(step, "step"))
 
 
 def leader_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Draw a line from each place to a ring round the centre of its country's places, where its label will sit."""
+    """Draw a line from each place to a ring around the centre of its country's places, where its label will sit."""
     places = Tables(spark, source).located("places", "adm0name IS NOT NULL", "fid", "adm0name")
     centres = aggregate(places, ["adm0name"], "avg(x) AS x", "avg(y) AS y")
     return _toward_ring(places, centres, "adm0name", PLACE_RING_DEGREES).selectExpr(
@@ -91,7 +92,7 @@ def leader_lines(spark: SparkSession, source: str) -> DataFrame:
 
 
 def geodesic_leader_lines(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Lead from each place towards a ring round its country and go twice as far, measured on the ellipsoid.
+    """Lead from each place towards a ring around its country and go twice as far, measured on the ellipsoid.
 
     This moves labels clear of the country. Writes the line layer ``geodesic_leader_lines``.
     """
@@ -99,13 +100,15 @@ def geodesic_leader_lines(spark: SparkSession, source: str, output: str | None =
     countries = tables.valid("admin_areas", "layer = 'subunit' AND adm0_a3 IS NOT NULL")
     centres = group_centroids(countries, ["adm0_a3"], POLYGONS)
     aimed = _toward_ring(tables.located("places", "true", "fid", "adm0_a3"), centres, "adm0_a3", COUNTRY_RING_DEGREES)
-    leader = let(
-        f"struct(_metres AS metres, _azimuth AS azimuth, {destination('x', 'y', '_azimuth', '2 * _metres')} AS tip)",
-        _metres=geodesic_distance("x", "y", "x + step.dx", "y + step.dy"),
-        _azimuth=planar.azimuth("step.dx", "step.dy"),
+    has_target = "step.distance > 0 AND abs(y + step.dy) <= 90"
+    measured = aimed.selectExpr(
+        "fid",
+        "x",
+        "y",
+        f"IF({has_target}, geo_geodesic_distance(x, y, x + step.dx, y + step.dy), NULL) AS metres",
+        f"IF({has_target}, {planar.azimuth('step.dx', 'step.dy')}, NULL) AS azimuth",
     )
-    led = aimed.selectExpr("fid", "x", "y", once(f"IF(step.distance > 0 AND abs(y + step.dy) <= 90, {leader}, NULL)", "led"))
-    ends = led.selectExpr("fid", "x", "y", "led.metres", "led.azimuth", "led.tip.x AS end_x", "led.tip.y AS end_y")
+    ends = measured.selectExpr("*", "inline(array(geo_destination(x, y, azimuth, 2 * metres))) AS (end_x, end_y)")
     lines = with_shape(ends, f"IF(metres IS NULL, NULL, {line_between('x', 'y', 'end_x', 'end_y')})")
     stored = Store(spark, output).write_layer("geodesic_leader_lines", lines)
     return stored.selectExpr("fid", "metres", "azimuth", "end_x", "end_y")
@@ -143,7 +146,9 @@ def text_shapes(spark: SparkSession, source: str, output: str | None = None) ->
         "geo_centroid(geom) AS anchor",
         "0.005D * least(6, floor(geo_area(geom) / 60) + 1) AS size",
     )
-    typed = spelled.selectExpr("*", f"posexplode({letters(ascii_upper('name'))}) AS (slot, letter)").join(font, "letter")
+    typed = spelled.selectExpr(
+        "*", f"posexplode({letters(ascii_upper('name'))}) AS (slot, letter)"
+    ).join(font, "letter")
     indented = typed.selectExpr("*", "sum(advance) OVER (PARTITION BY fid ORDER BY slot) - advance AS indent")
     line = f"geo_collect({ordered_list(shift('glyph', 'indent', '0'), 'slot')}, {POLYGONS})"
     lines = aggregate(

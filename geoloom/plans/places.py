@@ -14,7 +14,7 @@ from geoloom.operators.spatial_join import points_within
 from geoloom.operators.tables import aggregate, first_per_key, lookup, lookup_any
 from geoloom.operators.triangulation import delaunay_edges, voronoi_cells
 from geoloom.plans.gazetteer import IS_TERRAIN, with_local_names
-from geoloom.session import concurrently, materialize
+from geoloom.session import concurrently, materialize, spread
 from geoloom.sources.exports import write_json_arrays
 from geoloom.sources.store import Store
 from geoloom.sources.tables import Tables
@@ -92,7 +92,9 @@ def _with_languages(countries: DataFrame, codes: DataFrame) -> DataFrame:
         "concat('name_', max(IF(slot = 0, code.iso_639_1, NULL))) AS lang1_label",
     )
     names = ", ".join(f"name{slot}" for slot in slots)
-    return countries.join(spoken, "line_id", "left").selectExpr(f"* EXCEPT ({names})", f"array({names}) AS languagenames")
+    return countries.join(spoken, "line_id", "left").selectExpr(
+        f"* EXCEPT ({names})", f"array({names}) AS languagenames"
+    )
 
 
 def place_languages(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -165,10 +167,12 @@ def place_catchments(spark: SparkSession, source: str, output: str | None = None
 
 
 def graduated_circles(spark: SparkSession, source: str) -> DataFrame:
-    """Draw a circle of 32 vertices round each place, larger for more important places."""
-    places = geocode(Tables(spark, source).read("places"), "longitude", "latitude")
+    """Draw a circle of 32 vertices around each place, larger for more important places."""
+    places = geocode(spread(Tables(spark, source).read("places")), "longitude", "latitude")
     size_class = "IF(scalerank IS NULL, NULL, 11 - least(greatest(scalerank, 0), 11))"
-    sized = places.selectExpr("*", f"{size_class} AS size_class", f"{size_class} * {double(CIRCLE_STEP_DEGREES)} AS radius")
+    sized = places.selectExpr(
+        "*", f"{size_class} AS size_class", f"{size_class} * {double(CIRCLE_STEP_DEGREES)} AS radius"
+    )
     symbol = f"""CASE WHEN x IS NULL THEN NULL WHEN radius = 0 THEN geo_from_wkt('POLYGON EMPTY')
         WHEN radius > 0 THEN {circle('x', 'y', 'radius')} END"""
     return with_shape(sized, symbol).selectExpr(

@@ -89,7 +89,9 @@ def clip_raster(spark: SparkSession, source: str, output: str | None = None) ->
     cropped = pixels.selectExpr(
         "px", "py", f"px - ({first_px}) AS crop_px", f"py - ({first_py}) AS crop_py", "value AS pixel_value"
     )
-    placed = cropped.selectExpr("*", *_georeference(grid, first_px, first_py), f"{width} AS width", f"{height} AS height")
+    placed = cropped.selectExpr(
+        "*", *_georeference(grid, first_px, first_py), f"{width} AS width", f"{height} AS height"
+    )
     return Store(spark, output).write("dem_clipped", placed).selectExpr(*cropped.columns)
 
 

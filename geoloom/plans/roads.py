@@ -99,7 +99,8 @@ def highway_buffer_dissolve(spark: SparkSession, source: str, output: str | None
 def street_spans(spark: SparkSession, source: str) -> DataFrame:
     """Draw one straight line across each named street, from its northern to its southern end, and measure its hull."""
     street = ["extract_name", "name"]
-    hulls = group_hulls(Tables(spark, source).valid("map_features", f"{_LINES} AND name IS NOT NULL"), street)
+    named = Tables(spark, source).valid("map_features", f"{_LINES} AND name IS NOT NULL")
+    hulls = group_hulls(named, "fid", street)
     northward = "transform(geo_vertices(geom), vertex -> struct(vertex.y AS y, -vertex.x AS westward, vertex.x AS x))"
     ends = hulls.selectExpr("*", f"array_max({northward}) AS north", f"array_min({northward}) AS south")
     return ends.selectExpr(
@@ -118,7 +119,9 @@ def road_offsets(spark: SparkSession, source: str) -> DataFrame:
         fan_out(roads, "offset_value", "-100", "100", 20),
         "IF(offset_value = 0, geom, geo_offset_curve(geom, offset_value))",
     )
-    return curves.selectExpr("fid", "offset_value", "highway", "geo_length(geom) AS curve_length", "geo_wkt(geom) AS wkt")
+    return curves.selectExpr(
+        "fid", "offset_value", "highway", "geo_length(geom) AS curve_length", "geo_wkt(geom) AS wkt"
+    )
 
 
 def street_blocks(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -39,8 +39,8 @@ def occurrence_import(spark: SparkSession, source: str, output: str | None = Non
     taxon_names = store.write("taxon_names", aggregate(repeats, ["taxonid"], joined))
 
     surplus = aggregate(records, ["gbifid"], "count(*) - 1 AS n_set_aside")
-    latest = materialize(latest_versions(records).join(surplus, "gbifid"))
-    kept = join_back(latest, taxon_names.withColumnRenamed("taxonid", "taxonkey"), ["taxonkey"])
+    latest = latest_versions(records).join(surplus, "gbifid")
+    kept = join_back(latest, taxon_names.withColumnRenamed("taxonid", "taxonkey"), ["taxonkey"], sample_from=records)
     stored = store.write_layer("occurrences", point_layer(geocode(kept, "decimallongitude", "decimallatitude")))
 
     winners = stored.where("n_set_aside > 0").selectExpr("gbifid", "lastinterpreted AS latest")
@@ -67,7 +67,9 @@ def occurrences_per_country(spark: SparkSession, source: str) -> DataFrame:
     tables = Tables(spark, source)
     positions = aggregate(tables.located("occurrences"), ["x", "y"], "count(*) AS n_rows")
     countries = tables.valid("admin_areas", "layer = 'subunit'", "fid", "name", "iso_a2")
-    return aggregate(points_in_polygons(positions, countries), ["fid", "name", "iso_a2"], "sum(n_rows) AS n_occurrences")
+    return aggregate(
+        points_in_polygons(positions, countries), ["fid", "name", "iso_a2"], "sum(n_rows) AS n_occurrences"
+    )
 
 
 def occurrence_nearest_contour(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -41,7 +41,9 @@ def tag_key_counts(spark: SparkSession, source: str, output: str | None = None)
 def tag_value_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count the values of every tag key on points, such as cuisines or kinds of amenity."""
     points = _with_tags(spark, source, "layer = 'points' AND other_tags IS NOT NULL")
-    return aggregate(points.selectExpr("name", "explode(tags) AS (tag_key, tag_value)"), ["tag_key", "tag_value"], *_USAGE)
+    return aggregate(
+        points.selectExpr("name", "explode(tags) AS (tag_key, tag_value)"), ["tag_key", "tag_value"], *_USAGE
+    )
 
 
 def landuse_counts(spark: SparkSession, source: str) -> DataFrame:

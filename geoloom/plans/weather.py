@@ -111,8 +111,8 @@ def _monthly_highs(tables: Tables) -> DataFrame:
         *site,
         first_by="line_id",
     )
-    known = f"{located('longitude', 'latitude')} AND elevation <> {UNKNOWN_ELEVATION} AND abs(elevation) < double('inf')"
-    return sited.where(f"size(good_days) > 0 AND {known}").selectExpr(
+    has_height = f"elevation <> {UNKNOWN_ELEVATION} AND abs(elevation) < double('inf')"
+    return sited.where(f"size(good_days) > 0 AND {located('longitude', 'latitude')} AND {has_height}").selectExpr(
         "line_id",
         "right(id, 1) IN ('0', '5') AS is_test",
         "try_divide(aggregate(good_days, 0L, (total, value) -> total + value), size(good_days)) / 10 AS observed",

@@ -94,6 +94,11 @@ def broadcast_limit(frame: DataFrame) -> int:
     return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def will_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark knows the frame to be small enough to broadcast it of its own accord."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= broadcast_limit(frame)
+
+
 def scanned_bytes(frame: DataFrame) -> int:
     """The size of the tables that a frame reads, as far as Spark knows it."""
     scans = frame._jdf.queryExecution().analyzed().collectLeaves()

@@ -18,6 +18,8 @@ from geoloom.functions.text import guarded_cast
 from geoloom.operators.ranking import add_serial
 from geoloom.operators.tables import aggregate, lookup
 
+MAX_COLUMNS = 2_000
+
 _TIMESTAMP = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)"
 
 
@@ -65,7 +67,7 @@ class Delimited:
 
 @dataclass(frozen=True)
 class FixedWidth:
-    """Fields at (start, length) positions from 1. They are trimmed of spaces, empty is null, and lines may end early."""
+    """Fields at (start, length) positions from 1, trimmed of spaces. Empty is null, and lines may end early."""
 
     columns: Mapping[str, str]
     spans: Sequence[tuple[int, int]]
@@ -82,22 +84,28 @@ def parse_by_header(lines: DataFrame, delimiter: str, expected: Sequence[str] =
     """
     fields = _split(delimiter, quoting=True)
     headers = lines.where("line_no = 1").selectExpr("file_name", "line_id", f"{fields} AS _header")
-    named = headers.selectExpr("explode(_header) AS name").where("name <> ''").distinct()
-    names = {name.lower(): name for name in ("line_id", *expected)}
-    for (name,) in sorted(named.collect()):
-        names.setdefault(name.lower(), name)
     body = lookup(lines.where("line_no > 1"), headers, {"file_name": "file_name"}, "_header", first_by="line_id")
     problem = """CASE WHEN line_text IS NULL THEN 'encoding' WHEN _header IS NULL THEN 'no header'
         WHEN _fields IS NULL THEN 'quoting' WHEN size(_fields) <> size(_header) THEN 'field count' END"""
     checked = body.selectExpr("*", once(fields, "_fields")).selectExpr("*", f"{problem} AS problem")
     columns = [
         f"nullif(get(_fields, int(array_position(_header, {quote(name)})) - 1), '') AS {identifier(name)}"
-        for name in names.values()
-        if name != "line_id"
+        for name in _column_names(headers, expected)
     ]
     return Parsed(checked, columns)
 
 
+def _column_names(headers: DataFrame, expected: Sequence[str]) -> list[str]:
+    """The expected names and all others in the headers, each once whatever its case, as Spark requires."""
+    found = headers.selectExpr("explode(_header) AS name").where("name <> ''").distinct().take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"The headers name over {MAX_COLUMNS} columns; some files probably have no header")
+    names = {}
+    for name in (*expected, *sorted(row.name for row in found)):
+        names.setdefault(name.lower(), name)
+    return [name for folded, name in names.items() if folded != "line_id"]
+
+
 def parse_json_documents(lines: DataFrame) -> DataFrame:
     """One row per file: its whole ``text``, and as ``content`` the same on one line if it is one JSON object."""
     files = aggregate(

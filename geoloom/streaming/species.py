@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from geoloom.operators.layers import geocode, point_layer
-from geoloom.operators.skew import join_back
 from geoloom.operators.spatial_join import PolygonIndex
 from geoloom.operators.tables import aggregate
 from geoloom.plans.species import latest_versions
@@ -27,9 +26,11 @@ def stream_occurrence_upsert(
 
     def with_country(records: DataFrame) -> DataFrame:
         points = geocode(records, "decimallongitude", "decimallatitude")
-        inside = subunits.locate(points.selectExpr("x", "y").distinct())
-        countries = aggregate(inside, ["x", "y"], "min(subunit_fid) AS subunit_fid")
-        return point_layer(join_back(points, countries, ["x", "y"]))
+        # Both sides end up partitioned by gbifid, so the wide records are shuffled only once.
+        newest_hit = "max(struct(lastinterpreted, ~subunit_fid, subunit_fid)) AS hit"
+        hits = aggregate(subunits.locate(points), ["gbifid"], newest_hit)
+        country = "IF(hit.lastinterpreted <=> lastinterpreted, hit.subunit_fid, NULL) AS subunit_fid"
+        return point_layer(latest_versions(points).join(hits, "gbifid", "left").selectExpr("* EXCEPT (hit)", country))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         layer.upsert(with_country(batch), batch_id)

@@ -93,7 +93,9 @@ def stream_weather_by_subunit(
 
     def reports_of(parsed: Parsed) -> DataFrame:
         timed = parsed.records.where("observed_at IS NOT NULL").drop("line_id")
-        return located_points(timed.dropDuplicates(), "longitude", "latitude").selectExpr("observed_at", "temp", "x", "y")
+        return located_points(timed.dropDuplicates(), "longitude", "latitude").selectExpr(
+            "observed_at", "temp", "x", "y"
+        )
 
     def contributions(reports: DataFrame) -> DataFrame:
         temp, second = without_nan("temp"), "unix_seconds(observed_at)"

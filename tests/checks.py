@@ -54,7 +54,9 @@ def assert_buffers(polygons, lines, width_of, slack, count_column):
         own = meeting(polygon.shape, lines)
         assert (polygon.first_fid, getattr(polygon, count_column)) == (own[0].fid, len(own))
         assert (polygon.shape.kind, polygon.area) == ("POLYGON", pytest.approx(polygon.shape.area))
-        reach = np.min([shapes.distances_to(polygon.shape.vertices, line.shape) / width_of(line) for line in own], axis=0)
+        reach = np.min(
+            [shapes.distances_to(polygon.shape.vertices, line.shape) / width_of(line) for line in own], axis=0
+        )
         assert np.abs(reach - 1).max() <= slack
         for line in own:
             for path in (path for path in line.shape.paths if shapes.inside(path[0], polygon.shape)):
@@ -64,7 +66,9 @@ def assert_buffers(polygons, lines, width_of, slack, count_column):
 
 
 def brute_force_dbscan(keys, positions, radius, min_points):
-    near = {key: keys[np.sqrt(((positions - at) ** 2).sum(axis=1)) <= radius] for key, at in zip(keys.tolist(), positions)}
+    near = {
+        key: keys[np.sqrt(((positions - at) ** 2).sum(axis=1)) <= radius] for key, at in zip(keys.tolist(), positions)
+    }
     core = {key for key in near if len(near[key]) >= min_points}
     clusters = shapes.components(core, ((key, other) for key in core for other in near[key] if other in core))
     names = {key: min(cluster) for key, cluster in clusters.items()}
@@ -74,7 +78,7 @@ def brute_force_dbscan(keys, positions, radius, min_points):
 
 
 def least_total_distance(positions):
-    """By searching ever smaller grids round the best position so far."""
+    """By searching ever smaller grids around the best position so far."""
     best, width, steps = positions.mean(axis=0), np.ptp(positions, axis=0).max(), np.linspace(-1, 1, 9)
     for _ in range(40):
         trials = best + width * np.array([(dx, dy) for dx in steps for dy in steps])

@@ -120,7 +120,9 @@ def places() -> list[dict]:
         ("Beyond", "Beyond", "Aland", "AAA", "AA", None, 1, None, None, 2e6, 95.005),
         (None, None, None, None, None, None, None, None, None, None, None),
     )
-    return _numbered("fid", [row | {"name_en": "English", "name_qa": row["nameascii"], "adm1name": "#é"} for row in rows])
+    return _numbered(
+        "fid", [row | {"name_en": "English", "name_qa": row["nameascii"], "adm1name": "#é"} for row in rows]
+    )
 
 
 def occurrences() -> list[dict]:
@@ -239,7 +241,10 @@ def world_layers() -> list[dict]:
     )
     rows += _rows(
         "elev shape",
-        *((height, "LINESTRING (-81 43.4, -80 43.4, -80 44, -81 44, -81 43.4)") for height in (100.0, 100.0, None, None)),
+        *(
+            (height, "LINESTRING (-81 43.4, -80 43.4, -80 44, -81 44, -81 43.4)")
+            for height in (100.0, 100.0, None, None)
+        ),
         (0.0, "MULTILINESTRING ((-79 43, -78 44, -78 43, -79 44, -79 43), EMPTY, (-77 43, -77 43, -76 43))"),
         (-100.0, "LINESTRING (-81.4 44.1, -81.1 44.1, -81.4 44.1)"),
         (NAN, "LINESTRING (-80.55 43.5, -80.55 43.6)"),
@@ -266,7 +271,9 @@ def raster_strips() -> list[dict]:
             for px0 in range(int(94 / size), int(104 / size), 7):
                 cells = [draw.choice([None, NAN]) if draw.random() < 0.04 else value(px0 + k, py) for k in range(7)]
                 strip = (raster, f"{raster}.tif", size, py, px0, cells)
-                rows += _rows("raster file_name pixel_size py px0 cells", strip) * draw.choices([0, 1, 2], [1, 20, 3])[0]
+                rows += _rows(
+                    "raster file_name pixel_size py px0 cells", strip
+                ) * draw.choices([0, 1, 2], [1, 20, 3])[0]
     return [*rows, rows[0] | {"px0": 0, "cells": []}]
 
 
@@ -350,7 +357,9 @@ def feed_lines() -> list[dict]:
 
     sites = [(f"S{k:02}", 2.5 * k - 50, 7.0 * k - 140, 90.0 * (k % 9)) for k in range(44)]
     stations = [f"{name:12}{lat:8.4f} {lon:9.4f} {height:6.1f} XB NAME OF {name}" for name, lat, lon, height in sites]
-    stations += [stations[1].replace("NAME", "COPY"), "S98          unknown", "S97           1.0000    2.0000 -999.9", ""]
+    stations += [
+        stations[1].replace("NAME", "COPY"), "S98          unknown", "S97           1.0000    2.0000 -999.9", ""
+    ]
     daily = [",".join(schemas.FEEDS["daily"].columns)]
     for name, lat, _, height in sites:
         for number in (1, 4, 7):
@@ -413,7 +422,9 @@ def lookup_lines() -> list[dict]:
         return ["\t".join(columns), *("\t".join([country, *[value] * (len(columns) - 1)]) for country, value in rows)]
 
     files = {
-        "feature_codes.txt": ["P.PPL\ttown\t\\N", "P.PPL\tlater\t", "T.MT\t peak \t", "T.\tland\tx", ".MT\tbare\t", "T.HLL"],
+        "feature_codes.txt": [
+            "P.PPL\ttown\t\\N", "P.PPL\tlater\t", "T.MT\t peak \t", "T.\tland\tx", ".MT\tbare\t", "T.HLL"
+        ],
         "country_info.txt": [
             "#AA\tcomment",
             country("AA", "BAD", "en", area="n/a"),
@@ -432,7 +443,9 @@ def lookup_lines() -> list[dict]:
             "frx\t\tfr\t",
         ],
         "basic_indicators.tsv": figures(
-            "basic_indicators.tsv", ("A", "n/a"), ("A", "1.2345"), ("B", ""), ("C", "1.2345"), ("D", "-0.0005"), ("", "1")
+            "basic_indicators.tsv", ("A", "n/a"), ("A", "1.2345"), ("B", ""), ("C", "1.2345"), (
+                "D", "-0.0005"
+            ), ("", "1")
         ),
         "macro_indicators.tsv": figures("macro_indicators.tsv", *zip("ABCDAE", "123456"), ("", "1")),
         "climate_legend.txt": ["x\tBad\tBad", "101\tVa\t Dry ", "101\tVb\tLater"],

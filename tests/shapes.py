@@ -314,7 +314,7 @@ def convex_hull(positions: np.ndarray) -> Shape:
 
 
 def cells_meeting(shape: Shape, x0: float, y0: float, dx: float, dy: float) -> set[tuple[int, int]]:
-    """The closed grid cells that a shape meets, by testing every cell round its box."""
+    """The closed grid cells that a shape meets, by testing every cell around its box."""
     xmin, ymin, xmax, ymax = shape.bounds
     columns = np.arange(math.floor((xmin - x0) / dx) - 1, math.floor((xmax - x0) / dx) + 2)
     low, high = sorted(math.floor((y - y0) / dy) for y in (ymin, ymax))

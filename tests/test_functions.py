@@ -3,7 +3,7 @@ import math
 
 import pytest
 
-from geoloom.functions import geodesic, geometry, markup, planar, tags, text, vertices
+from geoloom.functions import geometry, markup, planar, tags, text, vertices
 from geoloom.functions.projections import MERCATOR, EquidistantConic, LambertConic, ProjectionRegistry, VanDerGrinten
 from geoloom.functions.sql import quote
 
@@ -62,6 +62,8 @@ def test_expression(value, expression, expected):
     ("wkb", "status"),
     [
         (SQUARE, "valid"),
+        (f"geo_with_z({SQUARE}, 1)", "valid"),
+        (f"concat(X'0103000020e6100000', substring({SQUARE}, 6))", "valid"),
         (BOW_TIE, "self_crossing"),
         (f"geo_collect(array({SQUARE}, {OTHER_SQUARE}), 2)", "invalid"),
         (f"geo_collect(array({SQUARE}, {BOW_TIE}), 2)", "invalid"),
@@ -124,7 +126,9 @@ def test_circular_mean(spark):
     ],
 )
 def test_projection(value, projection, position, expected, within):
-    assert tuple(value(projection.forward(*(f"({degrees}D)" for degrees in position)))) == pytest.approx(expected, abs=within)
+    assert tuple(
+        value(projection.forward(*(f"({degrees}D)" for degrees in position)))
+    ) == pytest.approx(expected, abs=within)
 
 
 def test_the_registry_can_be_listed_and_extended(spark):
@@ -146,4 +150,4 @@ def test_the_registry_can_be_listed_and_extended(spark):
     ],
 )
 def test_geodesic_distance(value, ends, metres):
-    assert value(geodesic.geodesic_distance(*(f"({degrees}D)" for degrees in ends))) == pytest.approx(metres, abs=0.01)
+    assert value(f"geo_geodesic_distance{ends}") == pytest.approx(metres, abs=0.01)

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from geoloom.functions.planar import fixed_box
+from geoloom.operators import cell_join, tiling
 from geoloom.operators import spatial_join as joins
-from geoloom.operators import tiling
 from geoloom.operators.clustering import chain_clusters, dbscan
 from geoloom.operators.components import connected_components
 from geoloom.operators.dissolve import dissolve_parts, erase
@@ -28,7 +28,7 @@ from tests.world import assert_rows, collect, grouped
 def either_path(request, monkeypatch):
     if request.param == "large":
         request.getfixturevalue("at_scale")
-        monkeypatch.setattr(joins, "SPARE_BYTES", 0)
+        monkeypatch.setattr(cell_join, "SPARE_BYTES", 0)
 
 
 @pytest.mark.parametrize("distance", [0, 0.5])
@@ -48,7 +48,9 @@ def test_self_join_lists_each_pair_of_a_group_once(spark, either_path):
     members, groups = mixed_shapes(180, 3), [None, "a", "a"] * 60
     candidates = combinations_with_replacement(range(180), 2)
     expected = [
-        (i, j) for i, j in candidates if groups[i] == groups[j] and not shapes.box_gap(members[i].bounds, members[j].bounds)
+        (i, j) for i, j in candidates if groups[i] == groups[j] and not shapes.box_gap(
+            members[i].bounds, members[j].bounds
+        )
     ]
     pairs = joins.box_self_join(layer(spark, members, kind=groups), ["id"], ["kind"])
     assert sorted(tuple(sorted((row.id, row.other_id))) for row in collect(pairs)) == expected
@@ -124,7 +126,11 @@ def test_a_chessboard_stays_apart_and_a_frame_keeps_its_hole(spark, either_path)
 def test_erase(spark):
     polygons = layer(spark, [shapes.box(0, 0, 4, 4), shapes.box(3, 3, 4, 4), shapes.box(6, 0, 9, 2)])
     erased = erase(polygons, layer(spark, [shapes.box(2, 2, 6, 6), shapes.box(0, 0, 1, 1)]), "id")
-    assert_rows(collect(erased.selectExpr("*", "geo_area(geom) AS area")), "id area cut_area", [(0, 11, 5), (1, 0, 1), (2, 6, 0)])
+    assert_rows(
+        collect(erased.selectExpr("*", "geo_area(geom) AS area")),
+        "id area cut_area",
+        [(0, 11, 5), (1, 0, 1), (2, 6, 0)],
+    )
 
 
 def towns(count: int) -> list[shapes.Shape]:

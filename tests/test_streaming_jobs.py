@@ -49,7 +49,9 @@ def run_in_instalments(spark, world, store, tmp_path, monkeypatch):
 
 def test_stream_latest_weather(world, run_in_instalments):
     expected = []
-    for station, rows in grouped((r for r in world.records("reports") if r.station_id and r.observed_at), "station_id").items():
+    for station, rows in grouped(
+        (r for r in world.records("reports") if r.station_id and r.observed_at), "station_id"
+    ).items():
         latest = max(rows, key=lambda row: (row.observed_at, row.line_id))
         report = fields(latest, "observed_at", "latitude", "longitude", "temp", "wind_sp", "sky")
         expected.append((station, *report, len({row.observed_at for row in rows})))

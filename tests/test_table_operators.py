@@ -10,7 +10,9 @@ from tests.world import assert_rows, collect, falling
 
 @pytest.fixture
 def codes(spark):
-    return frame(spark, line=[1, 2, 3, 4], code=["a", "a", "b", None], alias=["x", "b", "y", "z"], name=[None, "A", "B", "N"])
+    return frame(
+        spark, line=[1, 2, 3, 4], code=["a", "a", "b", None], alias=["x", "b", "y", "z"], name=[None, "A", "B", "N"]
+    )
 
 
 @pytest.fixture
@@ -86,8 +88,12 @@ def test_serial_numbers_run_across_tasks(skewed, settings):
 def test_ranks_put_nulls_first_and_share_ties(spark, settings, dense):
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
     values = [None, None, *np.random.default_rng(0).integers(0, 60, 200).tolist()]
-    expected = [(value, 1 + sum(falling(o) < falling(value) for o in (set(values) if dense else values))) for value in values]
-    assert_rows(collect(ranking.add_rank(frame(spark, value=values), "place", "value", dense=dense)), "value place", expected)
+    expected = [
+        (value, 1 + sum(falling(o) < falling(value) for o in (set(values) if dense else values))) for value in values
+    ]
+    assert_rows(
+        collect(ranking.add_rank(frame(spark, value=values), "place", "value", dense=dense)), "value place", expected
+    )
 
 
 def test_top_with_ties(spark):
