@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from geoloom.functions.planar import fixed_box
+from geoloom.functions.vertices import snap_to_grid
 from geoloom.operators import cell_join, tiling
 from geoloom.operators import spatial_join as joins
 from geoloom.operators.clustering import chain_clusters, dbscan
@@ -216,3 +217,29 @@ def test_geometric_medians_of_awkward_groups(spark):
     medians = collect(geometric_medians(members, ["kind"]))
     assert sorted(row.kind for row in medians) == sorted(groups)
     assert all(row.total_distance <= 1.0001 * least_total_distance(groups[row.kind]) for row in medians)
+
+
+def lattice_rings(count: int) -> list[shapes.Shape]:
+    """Tangles whose edges cross, touch and retrace each other around the origin, where zero has two signs."""
+    draw, angles = np.random.default_rng(16), np.linspace(0, math.tau, 150, endpoint=False)
+    circle = np.column_stack([np.cos(angles), np.sin(angles)])
+    ragged = [circle * draw.normal(2.5, 0.3, (len(angles), 1)) for _ in range(count // 10)]
+    return [shapes.polygon(*corners) for corners in (*ragged, *draw.uniform(-3.4, 3.4, (count, 9, 2)))]
+
+
+def test_repair_covers_what_a_snapped_ring_winds_around(spark):
+    rings = lattice_rings(300)
+    snapped = [shapes.polygon(*np.rint(ring.vertices)) for ring in rings]
+    expected = [(k, shapes.region([ring], lambda flags: flags[:, 0], winding=True)[0]) for k, ring in enumerate(snapped)]
+    repaired = layer(spark, rings).selectExpr("id", f"geo_repair({snap_to_grid('geom', 1)}) AS geom")
+    areas = repaired.where("geo_is_valid(geom)").selectExpr("id", "geo_area(geom) AS area")
+    assert_rows(collect(areas), "id area", expected)
+
+
+def test_polygonize_lines_that_overlap_and_meet_three_at_a_time(spark, either_path):
+    lines = [shapes.line(*np.rint(ring.vertices)) for ring in lattice_rings(60)]
+    groups = [number // 3 for number in range(len(lines))]
+    expected = [(k, *face) for k in set(groups) for face in networks.faces_of(lines[3 * k : 3 * k + 3])]
+    faces = polygonize(layer(spark, lines, kind=groups), ["kind"])
+    measures = faces.selectExpr("kind", "geo_area(geom) AS area", "geo_length(geom) AS perimeter")
+    assert_rows(collect(measures), "kind area perimeter", expected)
