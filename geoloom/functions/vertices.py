@@ -44,10 +44,36 @@ def cut_corners(polygons: str) -> str:
     return map_paths(polygons, let("concat(_ring, slice(_ring, 1, 1))", _ring=quarters))
 
 
+def corridor(lines: str, width: float) -> str:
+    """An array of convex pieces that reach ``width`` to each side of lines, with flat ends and bevelled bends.
+
+    A buffer in that style is only approximate where segments are shorter than the width.
+    """
+    reach = f"{double(width)} / hypot(_s.x2 - _s.x1, _s.y2 - _s.y1)"
+    leg = f"struct(_s.x1, _s.y1, _s.x2, _s.y2, (_s.y1 - _s.y2) * {reach} AS dx, (_s.x2 - _s.x1) * {reach} AS dy)"
+
+    def beside(leg: str, end: int, side: int | str) -> str:
+        return position(f"{leg}.x{end} + {side} * {leg}.dx", f"{leg}.y{end} + {side} * {leg}.dy")
+
+    rectangle = ", ".join(beside("_a", end, side) for end in (1, 2) for side in (1, -1))
+    outer_side = "sign(_a.dy * _b.dx - _a.dx * _b.dy)"
+    bevel = ", ".join([beside("_a", 2, 0), beside("_a", 2, outer_side), beside("_b", 1, outer_side)])
+    pieces = let(
+        f"""concat(transform(_legs, _a -> geo_hull_of(array({rectangle}))),
+            zip_with({_starts_and_ends('_legs')}, (_a, _b) -> geo_hull_of(array({bevel}))))""",
+        _legs=f"transform(geo_segments(_line), _s -> {leg})",
+    )
+    return f"flatten(transform(filter(geo_members({lines}), _line -> geo_length(_line) > 0), _line -> {pieces}))"
+
+
 def _per_segment(positions: str) -> str:
     """The arrays ``positions`` of all segments of ``_path``, joined. A segment runs from ``_a`` to ``_b``."""
-    starts, ends = "slice(_path, 1, size(_path) - 1)", "slice(_path, 2, size(_path) - 1)"
-    return f"flatten(zip_with({starts}, {ends}, (_a, _b) -> {positions}))"
+    return f"flatten(zip_with({_starts_and_ends('_path')}, (_a, _b) -> {positions}))"
+
+
+def _starts_and_ends(array: str) -> str:
+    """Two arguments for ``zip_with`` that pair each element of an array with the next."""
+    return f"slice({array}, 1, size({array}) - 1), slice({array}, 2, size({array}) - 1)"
 
 
 def _along(fraction: str) -> str:

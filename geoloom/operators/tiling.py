@@ -25,8 +25,9 @@ MAX_SAMPLES = 16_000_000
 MAX_DEPTH = 20
 LEVELS_PER_MERGE = 4
 
-# Cuts fall at an irrational share of the gap between two samples, so they miss round coordinates.
-_CUT_SHARE = math.sqrt(2) - 1
+# Cuts fall at a transcendental share of the gap between two samples, so they graze neither the points of a lattice
+# nor the circles through them.
+_CUT_SHARE = 1 / math.e
 
 
 class Tiling:

@@ -8,7 +8,7 @@ from geoloom.functions import planar
 from geoloom.functions.geometry import buffer, line_between
 from geoloom.functions.projections import MERCATOR_SRID
 from geoloom.functions.sql import once, one_of
-from geoloom.functions.vertices import densify, drop_repeats, snap_to_grid
+from geoloom.functions.vertices import corridor, densify, drop_repeats, snap_to_grid
 from geoloom.operators.dissolve import buffer_dissolve, group_hulls
 from geoloom.operators.layers import point_layer, with_line_ends, with_shape
 from geoloom.operators.nearest import with_nearest
@@ -57,8 +57,7 @@ def roads_by_neighbourhood(spark: SparkSession, source: str, output: str | None
     ``neighbourhood_roads``.
     """
     tables = Tables(spark, source)
-    lines = tables.valid("map_features", _LINES, "fid AS line_fid", "name", "highway", "geom AS line")
-    corridors = with_shape(lines, buffer("line", str(CORRIDOR_METRES), cap="flat", join="bevel"))
+    lines = tables.valid("map_features", _LINES, "fid AS line_fid", "name", "highway")
     areas = tables.valid(
         "map_features",
         "layer = 'polygons' AND admin_level = '9'",
@@ -66,7 +65,9 @@ def roads_by_neighbourhood(spark: SparkSession, source: str, output: str | None
         "name AS neighbourhood",
         f"{buffer('geom', str(CORRIDOR_METRES))} AS surroundings",
     )
-    clipped = with_shape(spatial_join(corridors, areas), "geo_intersection(line, surroundings)")
+    beside = f"exists({corridor('geom', CORRIDOR_METRES)}, piece -> geo_intersects(piece, other_geom))"
+    pairs = spatial_join(lines, areas, distance=CORRIDOR_METRES).where(f"geo_intersects(geom, other_geom) OR {beside}")
+    clipped = with_shape(pairs, "geo_intersection(geom, surroundings)")
     columns = ("line_fid", "area_fid", "name", "highway", "neighbourhood")
     roads = clipped.selectExpr(*columns, "geom", "bbox")
     stored = Store(spark, output).write_layer("neighbourhood_roads", roads, MERCATOR_SRID)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests import shapes
-from tests.world import meeting
+from tests.world import is_number, meeting
 
 
 def van_der_grinten(longitude, latitude):
@@ -85,3 +85,65 @@ def least_total_distance(positions):
         totals = np.linalg.norm(positions[None] - trials[:, None], axis=2).sum(axis=1)
         best, width = trials[totals.argmin()], width * 0.6
     return totals.min()
+
+
+def left_normals(segments):
+    return (segments[:, 2:] - segments[:, :2])[:, ::-1] * [-1, 1] / shapes.lengths(segments)[:, None]
+
+
+def corridor(line, width):
+    """A rectangle along each segment and a bevel on the outside of each bend."""
+    segments = line.segments[shapes.lengths(line.segments) > 0]
+    starts, ends, sides = segments[:, :2], segments[:, 2:], width * left_normals(segments)
+    pieces = [shapes.polygon(a + side, b + side, b - side, a - side) for a, b, side in zip(starts, ends, sides)]
+    for corner, before, after in zip(ends, sides, sides[1:]):
+        outer = -np.sign(shapes.cross(before, after))
+        pieces.append(shapes.polygon(corner, corner + outer * before, corner + outer * after))
+    return pieces
+
+
+def samples(segments, spacing):
+    """The midpoints of short pieces of the segments, with the pieces' lengths and their segments' numbers."""
+    counts = np.ceil(shapes.lengths(segments) / spacing).astype(int)
+    owners = np.repeat(np.arange(len(segments)), counts)
+    shares = np.concatenate([[], *((np.arange(count) + 0.5) / max(count, 1) for count in counts)])[:, None]
+    positions = segments[owners, :2] + shares * (segments[owners, 2:] - segments[owners, :2])
+    return positions, shapes.lengths(segments)[owners] / counts[owners], owners
+
+
+def offset_length(line, offset):
+    """Samples the shifted segments and the arcs at outer corners, and keeps what is no nearer to the line."""
+    segments = line.segments[shapes.lengths(line.segments) > 0]
+    sides = offset * left_normals(segments)
+    positions, lengths, owners = samples(segments, max(2, line.length / 500))
+    positions, lengths = [positions + sides[owners]], [lengths]
+    for corner, before, after in zip(segments[:, 2:], sides, sides[1:]):
+        turn = math.atan2(shapes.cross(before, after), before @ after)
+        if turn * offset < 0:
+            angles = math.atan2(before[1], before[0]) + turn * (np.arange(16) + 0.5) / 16
+            positions.append(corner + abs(offset) * np.column_stack([np.cos(angles), np.sin(angles)]))
+            lengths.append(np.full(16, abs(turn * offset) / 16))
+    return np.concatenate(lengths)[shapes.distances_to(np.concatenate(positions), line) > abs(offset) - 1e-6].sum()
+
+
+def pixel_centre(size, px, py):
+    return -180 + (px + 0.5) * size, 90 - (py + 0.5) * size
+
+
+def squares(size, pixels):
+    for px, py in pixels:
+        corners = [(px, py), (px + 1, py), (px + 1, py + 1), (px, py + 1)]
+        if all(is_number(pixels.get(corner)) for corner in corners):
+            yield [np.array(pixel_centre(size, *corner)) for corner in corners], [pixels[corner] for corner in corners]
+
+
+def at_or_above(corners, values, level):
+    """Walks around the square and notes high corners and crossings."""
+    outline = []
+    for a, b, here, there in zip(corners, corners[1:] + corners[:1], values, values[1:] + values[:1]):
+        outline += [a] if here >= level else []
+        outline += [a + (b - a) * (level - here) / (there - here)] if (here >= level) != (there >= level) else []
+    if len(outline) == 6 and sum(values) / 4 < level:
+        outline = outline[-1:] + outline[:-1] if values[0] >= level else outline
+        return [shapes.polygon(*outline[:3]), shapes.polygon(*outline[3:])]
+    return [shapes.polygon(*outline)] if outline else []

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 import geoloom
-from geoloom.operators import components, nearest, skew, tiling
+from geoloom.operators import cell_join, components, nearest, skew, tiling
 from geoloom.sources.store import Store
 from tests.odd_world import write_world
 from tests.world import World, collect
@@ -98,3 +98,11 @@ def at_scale(monkeypatch, settings):
     monkeypatch.setattr(nearest, "TARGETS_PER_TILE", 8)
     monkeypatch.setattr(nearest, "PROBES_PER_BATCH", 16)
     monkeypatch.setattr(components, "EDGES_PER_TASK", 50)
+    monkeypatch.setattr(cell_join, "SPARE_BYTES", 0)
+
+
+@pytest.fixture(params=["small", "large"])
+def either_path(request):
+    """Repeats a test with and without ``at_scale``."""
+    if request.param == "large":
+        request.getfixturevalue("at_scale")
