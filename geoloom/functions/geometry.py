@@ -78,7 +78,7 @@ FUNCTIONS = {
             "struct<distance: double, dx: double, dy: double>",
             "The step from a position to the closest of its lines or rings; of tied segments, to the first",
         ),
-        Function("crossings", "segment, segment", f"array<{POSITION}>", "Where they cross, or their overlap's ends"),
+        Function("crossings", "a, b, precision", f"array<{POSITION}>", "Where segments meet; see network.node_lines"),
         Function("intersection", "a, b", SHAPE, "The points that both share"),
         Function("difference", "a, b", SHAPE, "a without b"),
         Function("union_all", "shapes", SHAPE, "The union of an array of shapes"),

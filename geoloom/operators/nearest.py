@@ -61,7 +61,8 @@ def nearest(
     probe_type, target_type = dict(probe_pieces.dtypes)["_probe"], dict(target_pieces.dtypes)["_target"]
     returns = f"array<struct<_probe: {probe_type}, _target: {target_type}, distance: double>>"
     search = _BATCHES.call("nearest", returns, "_probes", "_targets", double(max_distance), double(tolerance))
-    matches = _batches(visits, residents, [*by, "_tile"], probe_count).select(F.inline(search))
+    tile = [*by, "_tile"] if tiling.depth else by
+    matches = _batches(visits, residents, tile, probe_count).select(F.inline(search))
     winner = let(
         f"array_min(filter(_matches, _match -> _match.distance <= _least + {double(tolerance)}))",
         _least="array_min(_matches.distance)",
@@ -120,14 +121,22 @@ def _with_reach(
 
 
 def _batches(visits: DataFrame, residents: DataFrame, tile: Sequence[str], probe_count: int) -> DataFrame:
-    """Rows of ``_probes``, a bounded share of a tile's visitors, and ``_targets``, all that the tile holds."""
+    """Rows of ``_probes``, a bounded share of a tile's visitors, and ``_targets``, all that the tile holds.
+
+    ``tile`` names the columns that tell tiles apart; there are none if all targets fit into one.
+    """
     cores = parallelism(visits)
     per_batch = min(PROBES_PER_BATCH, max(MIN_PROBES_PER_BATCH, probe_count // cores))
-    shares = aggregate(visits, tile, f"int(ceil(count(*) / {per_batch})) AS _shares")
-    probes = join_groups(visits, shares, tile).selectExpr(
+    if tile:
+        shares = aggregate(visits, tile, f"int(ceil(count(*) / {per_batch})) AS _shares")
+        visits, residents = (join_groups(side, shares, tile) for side in (visits, residents))
+    else:
+        shares = f"{max(1, math.ceil(probe_count / per_batch))} AS _shares"
+        visits, residents = (side.selectExpr("*", shares) for side in (visits, residents))
+    probes = visits.selectExpr(
         *tile, "int(pmod(xxhash64(_probe, geom), _shares)) AS _share", "struct(_probe, geom) AS _probe"
     )
-    targets = join_groups(residents, shares, tile).selectExpr(
+    targets = residents.selectExpr(
         *tile, "explode(sequence(0, _shares - 1)) AS _share", "struct(_target, geom) AS _target"
     )
     both = probes.unionByName(targets, allowMissingColumns=True)

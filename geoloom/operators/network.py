@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from geoloom.functions import planar
 from geoloom.functions.geometry import LINES, POLYGONS, SHAPE, line_between, position
-from geoloom.functions.sql import let
+from geoloom.functions.sql import double, let
 from geoloom.operators.components import connected_components
 from geoloom.operators.dissolve import collect_shapes
 from geoloom.operators.spatial_join import box_self_join, points_in_polygons
@@ -20,17 +20,20 @@ _ENDS = ("x1", "y1", "x2", "y2")
 _BOTH_SIDES_OPEN = 3
 
 
-def node_lines(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def node_lines(lines: DataFrame, by: Sequence[str] = (), precision: float = 0) -> DataFrame:
     """The union of each group's lines as edges ``x1, y1, x2, y2`` that meet only at their ends.
 
     Repeated segments count once. A join finds where two segments cross, touch or overlap, and both are cut there.
+
+    By default coordinates are taken as exact. If lines are meant to coincide but differ by rounding noise, give a
+    ``precision`` well above that noise: vertices that near to a segment then cut it, and crossings are multiples of it.
     """
     segments = _undirected(lines.selectExpr(*by, "inline(geo_segments(geom))"), by)
     own, other = _segment(*_ENDS), _segment(*(f"other_{end}" for end in _ENDS))
     pairs = box_self_join(segments.selectExpr("*", f"{planar.segment_box(*_ENDS)} AS bbox"), _ENDS, by)
     # Every segment is also paired with itself, which supplies its start.
     start, end = position("x1", "y1"), position("x2", "y2")
-    crossings = f"IF({own} = {other}, array({start}), geo_crossings({own}, {other}))"
+    crossings = f"IF({own} = {other}, array({start}), geo_crossings({own}, {other}, {double(precision)}))"
     cuts = pairs.selectExpr("*", f"explode({crossings}) AS _cut").selectExpr(
         *by, "_cut", f"{own} = {other} AS _itself", f"inline(array({own}, {other}))"
     )
@@ -65,14 +68,14 @@ def count_networks(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     return aggregate(labels.where("node = component").selectExpr("node.*"), by, "count(*) AS n_networks")
 
 
-def polygonize(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def polygonize(lines: DataFrame, by: Sequence[str] = (), precision: float = 0) -> DataFrame:
     """The layer of the bounded regions into which each group's lines cut the plane.
 
     Dead ends are left out, and a network inside a region makes a hole in it. Each tile closes the regions that lie
     within it and passes on only the edges that lead out of it. Networks that do not are set aside as islands, and
-    a join then finds the region around each.
+    a join then finds the region around each. For ``precision`` see :func:`node_lines`.
     """
-    items = node_lines(lines, by).selectExpr(
+    items = node_lines(lines, by, precision).selectExpr(
         *by, f"struct(x1, y1, x2, y2, {_BOTH_SIDES_OPEN} AS sides) AS item", f"{planar.segment_box(*_ENDS)} AS bbox"
     )
     settled = settle_by_tiles(items, by, "close_faces", f"struct<geom: {SHAPE}, is_island: boolean>")

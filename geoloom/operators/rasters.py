@@ -1,7 +1,8 @@
 """Rasters as tables.
 
 *Strips* are pieces of scan lines: ``raster, pixel_size, py, px0`` and the array ``cells``, in which null is nodata.
-*Pixels* have one row each: ``px, py, value``. Joins move whole strips and unpack them only afterwards.
+*Pixels* have one row each: ``px, py, value``. Joins move whole strips and unpack them only afterwards. They are
+hinted as merge joins, because Spark underestimates exploded rows and might otherwise broadcast them.
 """
 
 from __future__ import annotations
@@ -101,7 +102,7 @@ def clip_raster(strips: DataFrame, grid: Grid, polygons: DataFrame) -> DataFrame
     low, high = f"greatest(i_first - _chunk * {CHUNK}, 0)", f"least(i_last - _chunk * {CHUNK}, {CHUNK - 1})"
     bits = f"shiftleft(-1L, {low}) & shiftrightunsigned(-1L, {CHUNK - 1} - {high})"
     masks = aggregate(runs, ["py", "_chunk"], f"bit_or({bits}) AS _mask")
-    pixels = explode_pixels(_chunked_strips(strips).join(masks.hint("shuffle_hash"), ["py", "_chunk"]))
+    pixels = explode_pixels(_chunked_strips(strips).join(masks.hint("merge"), ["py", "_chunk"]))
     kept = pixels.where(f"{_chunk('px')} = _chunk AND bit_get(_mask, pmod(px, {CHUNK})) = 1")
     return kept.selectExpr("px", "py", "value")
 
@@ -121,7 +122,7 @@ def zonal_statistics(
     values = []
     for grid in dict.fromkeys(grids.values()) or [raster_grid(1)]:
         on_grid = strips.where(strips["raster"].isin([name for name in grids if grids[name] == grid]))
-        chunks = _chunked_strips(on_grid).hint("shuffle_hash")
+        chunks = _chunked_strips(on_grid).hint("merge")
         overlaps = _chunked_runs(cell_runs(shapes, grid)).join(chunks, ["py", "_chunk"])
         values.append(
             overlaps.where(f"{first} <= {last} AND {_chunk(first)} = _chunk").selectExpr(
@@ -169,7 +170,7 @@ def refine(coarse: DataFrame, strips: DataFrame, factor: int) -> DataFrame:
         f"{_coarse_before('py', factor)} AS _cy",
     )
     start = f"_cx * {factor} + {factor // 2}"
-    pixels = pieces.join(patches.hint("shuffle_hash"), ["_cx", "_cy"], "left").selectExpr(
+    pixels = pieces.join(patches.hint("merge"), ["_cx", "_cy"], "left").selectExpr(
         "*", f"explode(sequence(greatest(px0, {start}), least(px1, {start} + {factor - 1}))) AS px"
     )
     weights = (

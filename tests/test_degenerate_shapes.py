@@ -38,13 +38,16 @@ def test_repair_covers_what_a_snapped_ring_winds_around(spark):
     assert_rows(collect(areas), "id area", expected)
 
 
-def test_polygonize_lines_that_overlap_and_meet_three_at_a_time(spark, either_path):
+@pytest.mark.parametrize(("step", "precision"), [(1, 0), (0.1, 1e-10)])
+def test_polygonize_lines_that_overlap_and_meet_three_at_a_time(spark, either_path, step, precision):
     lines = [shapes.line(*np.rint(ring.vertices)) for ring in lattice_rings(60)]
     groups = [number // 3 for number in range(len(lines))]
-    expected = [(k, *face) for k in set(groups) for face in networks.faces_of(lines[3 * k : 3 * k + 3])]
-    faces = polygonize(layer(spark, lines, kind=groups), ["kind"])
-    measures = faces.selectExpr("kind", "geo_area(geom) AS area", "geo_length(geom) AS perimeter")
-    assert_rows(collect(measures), "kind area perimeter", expected)
+    exact = [(k, *face) for k in set(groups) for face in networks.faces_of(lines[3 * k : 3 * k + 3])]
+    scaled = [line.moved(lambda x, y: (x * step, y * step)) for line in lines]
+    measures = polygonize(layer(spark, scaled, kind=groups), ["kind"], precision).selectExpr(
+        "kind", f"geo_area(geom) / {step**2} AS area", f"geo_length(geom) / {step} AS perimeter"
+    )
+    assert_rows(collect(measures), "kind perimeter area", [(k, length, area) for k, area, length in exact], within=1e-7)
 
 
 def test_unions_that_touch_themselves_can_be_cut_up_again(spark, at_scale):

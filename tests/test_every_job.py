@@ -1,22 +1,21 @@
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
-import pytest
 
 from geoloom import cli, register
 from tests.odd_world import write_world
 
 
-@pytest.fixture(scope="module")
-def empty_tables(tmp_path_factory):
-    return str(write_world(tmp_path_factory.mktemp("empty"), empty=True))
+def test_empty_tables_give_empty_results(spark, tmp_path):
+    source, jobs = str(write_world(tmp_path, empty=True)), cli.find_jobs()
 
+    def result(name):
+        writes = "output" in inspect.signature(jobs[name]).parameters
+        return jobs[name](spark, source, **({"output": str(tmp_path / name)} if writes else {})).collect()
 
-@pytest.mark.parametrize("name", sorted(cli.find_jobs()))
-def test_empty_tables_give_an_empty_result(spark, store, empty_tables, name):
-    job = cli.find_jobs()[name]
-    options = {"output": store.folder} if "output" in inspect.signature(job).parameters else {}
-    assert job(spark, empty_tables, **options).collect() == []
+    with ThreadPoolExecutor(6) as pool:
+        assert dict(zip(jobs, pool.map(result, jobs))) == dict.fromkeys(jobs, [])
 
 
 def test_functions_work_in_a_second_session(spark):
