@@ -66,6 +66,9 @@ def row_json(*columns: str) -> str:
 
 
 def ordered_list(value: str, *order: str) -> str:
-    """An aggregate: all values, nulls included, sorted by the ``order`` expressions, ascending with nulls first."""
+    """An aggregate: all values, nulls included, sorted by the ``order`` expressions, ascending with nulls first.
+
+    ``~n`` sorts by an integer in descending order, nulls still first, and cannot overflow as ``-n`` can.
+    """
     keys = ", ".join(f"'key{number}', {expression}" for number, expression in enumerate(order))
     return f"sort_array(collect_list(named_struct({keys}, 'value', {value}))).value"

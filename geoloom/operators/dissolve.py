@@ -11,7 +11,7 @@ from geoloom.functions.planar import grow_box
 from geoloom.operators.layers import explode_members, points_at, with_shape
 from geoloom.operators.spatial_join import overlay, points_in_polygons
 from geoloom.operators.tables import aggregate, assign, join_groups
-from geoloom.operators.tiling import settle_by_tiles
+from geoloom.operators.tiling import settle_by_tiles, shape_load
 from geoloom.session import materialize
 
 HULL_SHARES = (65_536, 256, 1)
@@ -24,7 +24,7 @@ def dissolve_parts(polygons: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     polygons along the seams between tiles.
     """
     items = explode_members(polygons.selectExpr(*by, "geom", "bbox")).selectExpr(*by, "geom AS item", "bbox")
-    merged = settle_by_tiles(items.distinct(), by, "merge_polygons", SHAPE)
+    merged = settle_by_tiles(items.distinct(), by, "merge_polygons", SHAPE, shape_load("item"))
     return merged.selectExpr(*by, "result AS geom", "geo_bounds(result) AS bbox")
 
 

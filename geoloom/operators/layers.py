@@ -11,7 +11,7 @@ from geoloom.functions.geometry import LINES, POLYGONS
 from geoloom.functions.projections import MERCATOR, Projection
 from geoloom.functions.sql import once
 from geoloom.functions.vertices import map_vertices
-from geoloom.operators.tables import aggregate
+from geoloom.operators.tables import aggregate, other_columns
 
 
 def inspect_shapes(frame: DataFrame, dimension: int | str, column: str = "wkb_geometry") -> DataFrame:
@@ -47,9 +47,16 @@ def with_shape(frame: DataFrame, shape: str) -> DataFrame:
 
 
 def attributes(layer: DataFrame) -> DataFrame:
+    """A layer without its shapes."""
     return layer.drop("geom", "bbox")
 
 
+def distinct_shapes(layer: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per group and shape: of copies, the one with the least attributes, column by column."""
+    least = f"min(struct({', '.join(other_columns(layer, 'geom', 'bbox', *by))})) AS _least"
+    return aggregate(layer, [*by, "geom", "bbox"], least).selectExpr(*by, "_least.*", "geom", "bbox")
+
+
 def geocode(frame: DataFrame, longitude: str, latitude: str) -> DataFrame:
     """Add ``x`` and ``y``, which are both null unless the row is located."""
     located = planar.located(longitude, latitude)

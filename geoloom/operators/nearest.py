@@ -18,7 +18,7 @@ from geoloom.functions.sql import double, let
 from geoloom.jvm import Kernel
 from geoloom.operators.layers import attributes, point_layer
 from geoloom.operators.tables import aggregate, join_groups, other_columns
-from geoloom.operators.tiling import Tiling
+from geoloom.operators.tiling import Tiling, shape_load
 from geoloom.session import concurrently, materialize_counted, parallelism
 
 TARGETS_PER_TILE = 8_000
@@ -28,6 +28,7 @@ SEGMENTS_PER_PIECE = 12
 ANCHORS_PER_TILE = 12
 
 _BATCHES = Kernel("Batches")
+_LOAD = shape_load("geom")
 
 
 def nearest(
@@ -48,12 +49,14 @@ def nearest(
     preference = ", ".join(other_columns(targets, "geom", "bbox", *by))
     distinct_targets = aggregate(targets, [*by, "geom"], f"min(struct({preference})) AS _target")
     in_pieces = f"inline(geo_stretches(geom, {SEGMENTS_PER_PIECE}))"
+    probe_pieces = probes.selectExpr(*by, f"struct({', '.join(identity)}) AS _probe", in_pieces)
+    target_pieces = distinct_targets.selectExpr(*by, "_target", in_pieces)
     (probe_pieces, probe_count), (target_pieces, target_count) = concurrently(
         probes.sparkSession,
-        lambda: materialize_counted(probes.selectExpr(*by, f"struct({', '.join(identity)}) AS _probe", in_pieces)),
-        lambda: materialize_counted(distinct_targets.selectExpr(*by, "_target", in_pieces)),
+        lambda: materialize_counted(probe_pieces, _LOAD),
+        lambda: materialize_counted(target_pieces, _LOAD),
     )
-    tiling = Tiling.fit(target_pieces.selectExpr("x", "y"), target_count, TARGETS_PER_TILE)
+    tiling = Tiling.fit(target_pieces, target_count, TARGETS_PER_TILE, _LOAD)
     bounded = _with_reach(probe_pieces, target_pieces, tiling, by, max_distance, tolerance)
     visits = bounded.select("*", F.explode(tiling.tiles_near("bbox", "_reach")).alias("_tile"))
     residents = target_pieces.select("*", F.explode(tiling.tiles_near("bbox")).alias("_tile"))
@@ -128,7 +131,7 @@ def _batches(visits: DataFrame, residents: DataFrame, tile: Sequence[str], probe
     cores = parallelism(visits)
     per_batch = min(PROBES_PER_BATCH, max(MIN_PROBES_PER_BATCH, probe_count // cores))
     if tile:
-        shares = aggregate(visits, tile, f"int(ceil(count(*) / {per_batch})) AS _shares")
+        shares = aggregate(visits, tile, f"int(ceil(sum({_LOAD}) / {per_batch})) AS _shares")
         visits, residents = (join_groups(side, shares, tile) for side in (visits, residents))
     else:
         shares = f"{max(1, math.ceil(probe_count / per_batch))} AS _shares"

@@ -12,7 +12,7 @@ from geoloom.functions.sql import double, let
 from geoloom.operators.components import connected_components
 from geoloom.operators.dissolve import collect_shapes
 from geoloom.operators.spatial_join import box_self_join, points_in_polygons
-from geoloom.operators.tables import aggregate
+from geoloom.operators.tables import aggregate, union_all
 from geoloom.operators.tiling import ROWS_PER_TILE, Tiling, settle_by_tiles
 from geoloom.session import materialize
 
@@ -62,7 +62,7 @@ def merged_lines(edges: DataFrame, by: Sequence[str]) -> DataFrame:
 def count_networks(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     """``n_networks``, the number of connected pieces of each group's edges, which should be stored or materialized."""
     src, dst = (f"struct({', '.join([*by, f'x{end} AS _x', f'y{end} AS _y'])})" for end in (1, 2))
-    tiles = Tiling.fit(edges.selectExpr("x1", "y1"), edges.count(), ROWS_PER_TILE)
+    tiles = Tiling.fit(edges.selectExpr("x1 AS x", "y1 AS y"), edges.count(), ROWS_PER_TILE)
     links = edges.withColumn("block", tiles.tile_at("x1", "y1")).selectExpr(f"{src} AS src", f"{dst} AS dst", "block")
     labels = connected_components(links, block="block")
     return aggregate(labels.where("node = component").selectExpr("node.*"), by, "count(*) AS n_networks")
@@ -79,13 +79,14 @@ def polygonize(lines: DataFrame, by: Sequence[str] = (), precision: float = 0) -
         *by, f"struct(x1, y1, x2, y2, {_BOTH_SIDES_OPEN} AS sides) AS item", f"{planar.segment_box(*_ENDS)} AS bbox"
     )
     settled = settle_by_tiles(items, by, "close_faces", f"struct<geom: {SHAPE}, is_island: boolean>")
-    polygons = materialize(
-        settled.selectExpr(*by, "result.*", "geo_bounds(result.geom) AS bbox", "monotonically_increasing_id() AS _id")
-    )
-    faces = polygons.where("NOT is_island").drop("is_island")
-    holes = _holes(polygons.where("is_island"), faces, by)
-    return faces.join(holes, "_id", "left").selectExpr(
-        *by, "coalesce(geo_difference(geom, _holes), geom) AS geom", "bbox"
+    polygons = settled.selectExpr(*by, "on_seam", "result.*", "geo_bounds(result.geom) AS bbox")
+    polygons = materialize(polygons.selectExpr("*", "monotonically_increasing_id() AS _id"))
+    # A face that was closed in one of the smallest tiles has seen all its islands.
+    complete, spanning = (polygons.where(f"NOT is_island AND on_seam = {flag}") for flag in (False, True))
+    pierced = spanning.join(_holes(polygons.where("is_island"), spanning, by), "_id", "left")
+    return union_all(
+        complete.selectExpr(*by, "geom", "bbox"),
+        pierced.selectExpr(*by, "coalesce(geo_difference(geom, _holes), geom) AS geom", "bbox"),
     )
 
 

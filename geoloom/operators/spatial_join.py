@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from geoloom.functions import planar
 from geoloom.functions.sql import double
 from geoloom.operators.cell_join import MeasuredBoxes
-from geoloom.operators.layers import with_shape
+from geoloom.operators.layers import distinct_shapes, with_shape
 from geoloom.operators.tables import aggregate, join_groups, other_columns
 from geoloom.session import concurrently
 
@@ -58,6 +58,13 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame, by: Sequence[str]
     return PolygonIndex(polygons).locate(points, by)
 
 
+def count_in_polygons(points: DataFrame, polygons: DataFrame, name: str) -> DataFrame:
+    """The attributes of each polygon that meets a point, with the number of such points. A position is tested once."""
+    positions = aggregate(points, ["x", "y"], "count(*) AS _points")
+    inside = points_in_polygons(positions, polygons)
+    return aggregate(inside, other_columns(polygons, "geom", "bbox"), f"sum(_points) AS {name}")
+
+
 def points_within(points: DataFrame, others: DataFrame, distance: float, by: Sequence[str] = ()) -> DataFrame:
     """Pairs of points at most ``distance`` apart, with ``other_x``, ``other_y`` and ``distance``."""
     reach = planar.grow_box(planar.box("x", "y", "x", "y"), double(distance * ROUNDING_MARGIN))
@@ -90,12 +97,12 @@ def overlay(left: DataFrame, right: DataFrame, dimension: int | None = None) ->
 def transfer(layer: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Add the attributes of one source shape that each shape meets: the least, column by column, or nulls."""
     values = ", ".join(other_columns(source, "geom", "bbox"))
-    pairs = spatial_join(layer.select(key, "geom", "bbox"), source)
+    pairs = spatial_join(layer.select(key, "geom", "bbox"), distinct_shapes(source))
     chosen = aggregate(pairs, [key], f"min(struct({values})) AS _source")
     return join_groups(layer, chosen.select(key, "_source.*"), [key], "left")
 
 
 def untouched(layer: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose shape meets none of the others."""
-    touched = spatial_join(layer.select(key, "geom", "bbox"), others.select("geom", "bbox")).select(key)
+    touched = spatial_join(layer.select(key, "geom", "bbox"), others.select("geom", "bbox").distinct()).select(key)
     return join_groups(layer, touched.distinct(), [key], "left_anti")

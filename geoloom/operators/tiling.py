@@ -30,6 +30,11 @@ LEVELS_PER_MERGE = 4
 _CUT_SHARE = 1 / math.e
 
 
+def shape_load(shape: str) -> str:
+    """For how many rows a shape counts: one more per kilobyte, so that tiles are bounded in bytes too."""
+    return f"int(1 + octet_length({shape}) div 1024)"
+
+
 class Tiling:
     """The plane halved ``depth`` times. Tile 1 is the plane, and tile t has the halves 2t and 2t + 1."""
 
@@ -48,12 +53,13 @@ class Tiling:
         self.kernel = Kernel("Tiles", cuts.astype(">f8").tobytes() + axes.tobytes())
 
     @classmethod
-    def fit(cls, points: DataFrame, rows: int, rows_per_tile: int) -> Tiling:
-        """Tiles for a frame of just ``x`` and ``y`` with that many rows."""
+    def fit(cls, points: DataFrame, rows: int, rows_per_tile: int, load: str = "1") -> Tiling:
+        """Tiles for points that each count for ``load`` rows, and for ``rows`` in all."""
         if rows <= rows_per_tile:
             return cls(np.empty((0, 2)), 0)
         depth = min(math.ceil(math.log2(rows / rows_per_tile)), MAX_DEPTH)
-        sample = points.sample(min(1.0, min(SAMPLES_PER_TILE * 2**depth, MAX_SAMPLES) / rows), seed=0).toArrow()
+        repeated = points.selectExpr(f"inline(array_repeat(struct(x, y), {load}))")
+        sample = repeated.sample(min(1.0, min(SAMPLES_PER_TILE * 2**depth, MAX_SAMPLES) / rows), seed=0).toArrow()
         return cls(np.column_stack([column.to_numpy() for column in sample.columns]), depth)
 
     def tile_at(self, x: str, y: str) -> Column:
@@ -75,18 +81,18 @@ def _median_cut(values: np.ndarray) -> float:
     return max(below + (above - below) * _CUT_SHARE, math.nextafter(below, math.inf))
 
 
-def settle_by_tiles(items: DataFrame, by: Sequence[str], step: str, result_type: str) -> DataFrame:
+def settle_by_tiles(items: DataFrame, by: Sequence[str], step: str, result_type: str, load: str = "1") -> DataFrame:
     """Build a structure that spans the whole plane without gathering it: first in small tiles, then along seams.
 
     ``items`` has the ``by`` columns, ``item`` and ``bbox``. Each item goes to the tiles that its box meets, the first
     of which is its home. The Java function ``step`` returns the results that are certain within one tile and group,
     and the items near the tile's edge. Only those move on to larger tiles, until one tile is left. Returns the
-    ``by`` columns and ``result``.
+    ``by`` columns, ``result`` and ``on_seam``, which is false for the results of the smallest tiles.
     """
-    items, rows = materialize_counted(items)
+    items, rows = materialize_counted(items, load)
     cores = parallelism(items)
     per_tile = min(ROWS_PER_TILE, max(MIN_ROWS_PER_TILE, math.ceil(rows / (2 * cores))))
-    tiling = Tiling.fit(items.selectExpr("bbox.xmin", "bbox.ymin"), rows, per_tile)
+    tiling = Tiling.fit(items.selectExpr("*", "bbox.xmin AS x", "bbox.ymin AS y"), rows, per_tile, load)
     returns = f"array<struct<result: {result_type}, item: {dict(items.dtypes)['item']}, bbox: {BOX}>>"
     entries = "sort_array(collect_list(struct(item, bbox, _visit = 0))) AS _entries"
 
@@ -99,6 +105,7 @@ def settle_by_tiles(items: DataFrame, by: Sequence[str], step: str, result_type:
         solved = gathered.select(*by, F.inline(outcome))
         if depth > 0:
             solved = materialize(solved)
-        results.append(solved.where("result IS NOT NULL").drop("item", "bbox"))
+        settled = solved.where("result IS NOT NULL")
+        results.append(settled.selectExpr(*by, "result", f"{depth < tiling.depth} AS on_seam"))
         items, smaller_depth = solved.where("item IS NOT NULL").drop("result"), depth
     return union_all(*results)

@@ -12,9 +12,9 @@ from geoloom.functions.sql import double, once
 from geoloom.functions.tags import tag
 from geoloom.functions.text import guarded_cast, ordered_list, whole_number
 from geoloom.operators.dissolve import dissolve
-from geoloom.operators.layers import move_points, point_layer, points_at, reproject
+from geoloom.operators.layers import distinct_shapes, move_points, point_layer, points_at, reproject
 from geoloom.operators.ranking import add_rank, exact_quantiles, top_per_group, top_with_ties
-from geoloom.operators.spatial_join import points_in_polygons
+from geoloom.operators.spatial_join import count_in_polygons, points_in_polygons
 from geoloom.operators.tables import aggregate, assign, first_per_key, join_groups, lookup
 from geoloom.session import concurrently, materialize
 from geoloom.sources.store import Store
@@ -141,7 +141,7 @@ def brands_by_county(spark: SparkSession, source: str, output: str | None = None
     tagged = tables.street_points("other_tags IS NOT NULL")
     branded = tagged.selectExpr("fid", "x", "y", once(tag("other_tags", "brand"), "brand")).where("brand IS NOT NULL")
     blocks = tables.valid("admin_areas", "layer = 'block'", "fid AS block_fid", "geoid")
-    inside = points_in_polygons(move_points(branded, MERCATOR.inverse), blocks)
+    inside = points_in_polygons(move_points(branded, MERCATOR.inverse), distinct_shapes(blocks))
     outlets = aggregate(inside, ["fid", "brand"], "left(min_by(geoid, block_fid), 5) AS geoid")
     tallies = aggregate(outlets, ["geoid", "brand"], "count(*) AS n")
     ranking = aggregate(tallies, ["geoid"], f"{ordered_list('struct(brand, n)', '-n')} AS ranking")
@@ -160,10 +160,10 @@ def worship_counts(spark: SparkSession, source: str, output: str | None = None)
     """
     tables = Tables(spark, source)
     wanted = "layer IN ('state', 'county', 'town', 'district')"
-    sites = aggregate(tables.street_points("contains(other_tags, 'place_of_worship')"), ["x", "y"], "count(*) AS n")
-    inside = points_in_polygons(move_points(sites, MERCATOR.inverse), tables.repaired("admin_areas", wanted, "fid"))
+    sites = move_points(tables.street_points("contains(other_tags, 'place_of_worship')"), MERCATOR.inverse)
+    totals = count_in_polygons(sites, tables.repaired("admin_areas", wanted, "fid"), "worship_count")
     areas = tables.read("admin_areas").where(wanted)
-    counts = areas.selectExpr("fid").join(aggregate(inside, ["fid"], "sum(n) AS worship_count"), "fid", "left")
+    counts = areas.selectExpr("fid").join(totals, "fid", "left")
     stored = Store(spark, output).merge("census_geographies", areas, counts, "fid")
     return stored.selectExpr("fid", "layer", "geoid", "worship_count")
 

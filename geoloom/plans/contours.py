@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from geoloom.functions.sql import one_of
 from geoloom.functions.text import without_nan
 from geoloom.operators import sampling
-from geoloom.operators.layers import explode_members, explode_vertices, point_layer, points_at, with_line_ends
+from geoloom.operators.layers import (
+    distinct_shapes,
+    explode_members,
+    explode_vertices,
+    point_layer,
+    points_at,
+    with_line_ends,
+)
 from geoloom.operators.nearest import nearest
 from geoloom.operators.network import edge_layer, node_lines
 from geoloom.operators.skew import join_back
@@ -30,9 +37,9 @@ def _contours(spark: SparkSession, source: str) -> DataFrame:
     return Tables(spark, source).valid("world_layers", _CONTOURS, "fid", "elev")
 
 
-def _without_repeats(contours: DataFrame) -> DataFrame:
+def _distinct_contours(spark: SparkSession, source: str) -> DataFrame:
     """Contours of equal height and shape once, under their lowest fid."""
-    return aggregate(contours, ["elev", "geom"], "min(fid) AS fid", "geo_bounds(geom) AS bbox")
+    return distinct_shapes(_contours(spark, source), ["elev"])
 
 
 def with_nearest_contour(points: DataFrame, tables: Tables) -> DataFrame:
@@ -49,7 +56,7 @@ def with_contour_shape(rows: DataFrame, tables: Tables) -> DataFrame:
 
 def contour_vertices(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Turn contours into three-dimensional points, dropping repeated lines first. Writes ``contour_points``."""
-    vertices = explode_vertices(_without_repeats(_contours(spark, source)))
+    vertices = explode_vertices(_distinct_contours(spark, source))
     points = vertices.selectExpr("fid", "member_no", "vertex_no", "x", "y", f"coalesce({without_nan('elev')}, 0) AS z")
     lifted = assign(point_layer(points), geom="geo_with_z(geom, z)")
     return Store(spark, output).write_layer("contour_points", lifted).selectExpr(*points.columns)
@@ -57,13 +64,13 @@ def contour_vertices(spark: SparkSession, source: str, output: str | None = None
 
 def contour_midpoints(spark: SparkSession, source: str) -> DataFrame:
     """Place a label point halfway along every line of every distinct contour."""
-    lines = explode_members(_without_repeats(_contours(spark, source)))
+    lines = explode_members(_distinct_contours(spark, source))
     return points_at(lines, "geo_point_along(geom, 0.5)").selectExpr("fid", "member_no", "elev", "x", "y")
 
 
 def contour_centres(spark: SparkSession, source: str) -> DataFrame:
     """Place a height label at the centre of every distinct contour, simplified first so that wiggles do not pull."""
-    contours = _without_repeats(_contours(spark, source))
+    contours = _distinct_contours(spark, source)
     return points_at(contours, "geo_centroid(geo_simplify(geom, 0.1D))").selectExpr("fid", "elev", "x", "y")
 
 

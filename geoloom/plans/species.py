@@ -8,7 +8,7 @@ from geoloom.operators.clustering import chain_clusters
 from geoloom.operators.layers import geocode, point_layer
 from geoloom.operators.medians import geometric_medians
 from geoloom.operators.skew import join_back
-from geoloom.operators.spatial_join import points_in_polygons
+from geoloom.operators.spatial_join import count_in_polygons
 from geoloom.operators.tables import aggregate, first_per_key, join_groups
 from geoloom.plans.contours import with_contour_shape, with_nearest_contour
 from geoloom.session import materialize
@@ -65,11 +65,8 @@ def preferred_vernacular(spark: SparkSession, source: str) -> DataFrame:
 def occurrences_per_country(spark: SparkSession, source: str) -> DataFrame:
     """Count the records that fall in each country polygon, by position and not by their stated country."""
     tables = Tables(spark, source)
-    positions = aggregate(tables.located("occurrences"), ["x", "y"], "count(*) AS n_rows")
     countries = tables.valid("admin_areas", "layer = 'subunit'", "fid", "name", "iso_a2")
-    return aggregate(
-        points_in_polygons(positions, countries), ["fid", "name", "iso_a2"], "sum(n_rows) AS n_occurrences"
-    )
+    return count_in_polygons(tables.located("occurrences"), countries, "n_occurrences")
 
 
 def occurrence_nearest_contour(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -15,8 +15,8 @@ from geoloom.operators.elements import assemble_features
 from geoloom.operators.layers import group_centroids, move_points, point_layer, repaired_shapes, with_line_ends
 from geoloom.operators.ranking import add_serial
 from geoloom.operators.sampling import uniform
-from geoloom.operators.spatial_join import box_self_join, overlay, points_in_polygons
-from geoloom.operators.tables import aggregate, assign, require_key, union_all
+from geoloom.operators.spatial_join import box_self_join, count_in_polygons, overlay
+from geoloom.operators.tables import assign, require_key, union_all
 from geoloom.session import concurrently, materialize
 from geoloom.sources.store import Store
 from geoloom.sources.tables import LAYER_DIMENSION, Tables
@@ -132,10 +132,9 @@ def amenity_counts(spark: SparkSession, source: str, output: str | None = None)
     """
     tables = Tables(spark, source)
     administrative = "layer = 'polygons' AND admin_level IS NOT NULL"
-    sites = aggregate(tables.street_points(_MENTIONS_AMENITY), ["x", "y"], "count(*) AS n")
-    inside = points_in_polygons(sites, tables.valid("map_features", administrative, "fid"))
+    areas = tables.valid("map_features", administrative, "fid")
+    totals = count_in_polygons(tables.street_points(_MENTIONS_AMENITY), areas, "amenity_count")
     polygons = tables.read("map_features").where("layer = 'polygons'")
-    totals = aggregate(inside, ["fid"], "sum(n) AS amenity_count")
     counts = polygons.where(administrative).selectExpr("fid").join(totals, "fid", "left")
     stored = Store(spark, output).merge("street_polygons", polygons, counts, "fid")
     return stored.where(administrative).selectExpr("fid", "name", "admin_level", "amenity_count")

@@ -72,10 +72,10 @@ def _work_folder(context: SparkContext, shared: str) -> str:
     return FileSystem(SparkSession.active(), shared).new_temporary_folder(shared, "geoloom-work")
 
 
-def materialize_counted(frame: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """Materialize a frame and, in the same pass, count its rows that meet a condition."""
+def materialize_counted(frame: DataFrame, counts_as: str = "1") -> tuple[DataFrame, int]:
+    """Materialize a frame and count its rows in the same pass. ``counts_as`` is each row's weight, or a condition."""
     tally = Observation()
-    stored = materialize(frame.observe(tally, F.expr(f"count_if({condition}) AS n")))
+    stored = materialize(frame.observe(tally, F.expr(f"coalesce(sum(bigint({counts_as})), 0) AS n")))
     return stored, tally.get["n"]
 
 

@@ -26,9 +26,10 @@ def stream_occurrence_upsert(
 
     def with_country(records: DataFrame) -> DataFrame:
         points = geocode(records, "decimallongitude", "decimallatitude")
-        # Both sides end up partitioned by gbifid, so the wide records are shuffled only once.
+        # Countries are found on a few columns and joined back by gbifid, so the wide records are shuffled only once.
         newest_hit = "max(struct(lastinterpreted, ~subunit_fid, subunit_fid)) AS hit"
-        hits = aggregate(subunits.locate(points), ["gbifid"], newest_hit)
+        versions = points.selectExpr("gbifid", "lastinterpreted", "x", "y").distinct()
+        hits = aggregate(subunits.locate(versions), ["gbifid"], newest_hit)
         country = "IF(hit.lastinterpreted <=> lastinterpreted, hit.subunit_fid, NULL) AS subunit_fid"
         return point_layer(latest_versions(points).join(hits, "gbifid", "left").selectExpr("* EXCEPT (hit)", country))
 
