@@ -21,7 +21,7 @@ from geoloom.functions import planar
 from geoloom.functions.sql import double, identifier
 from geoloom.operators.skew import salted_join
 from geoloom.operators.tables import aggregate
-from geoloom.session import broadcast_limit, materialize
+from geoloom.session import broadcast_limit
 
 SMALLEST_CLASS = -30
 FEW_BOXES = 32
@@ -48,10 +48,13 @@ _Histogram = dict[int, _Load]
 
 
 class MeasuredBoxes:
-    """The rows of a frame that have a ``bbox``, materialized, with their number and bytes per size class."""
+    """The rows of a frame that have a ``bbox``, with their number and bytes per size class.
+
+    The frame is read again for the join and must give the same rows then.
+    """
 
     def __init__(self, frame: DataFrame):
-        self._rows = materialize(frame.where("bbox IS NOT NULL"))
+        self._rows = frame.where("bbox IS NOT NULL")
         sized = self._rows.selectExpr(f"{_size_class('bbox')} AS size_class", f"{_row_bytes(self._rows)} AS width")
         loads = aggregate(sized, ["size_class"], "count(*)", "sum(width)").collect()
         self._sizes = {size_class: _Load(rows, total) for size_class, rows, total in loads}
@@ -71,7 +74,7 @@ class MeasuredBoxes:
         return pairs.where(f"IF({growth} = 0, struct({own}) <= struct({other}), {growth} > 0)")
 
     def holding(self, points: DataFrame, by: Sequence[str]) -> DataFrame:
-        """The points are neither stored nor measured. They are taken to be many, and are never broadcast."""
+        """The points are not measured. They are taken to be many, and are never broadcast."""
         as_boxes = points.where("x IS NOT NULL AND y IS NOT NULL").selectExpr(
             "*", f"{planar.box('x', 'y', 'x', 'y')} AS bbox"
         )

@@ -40,7 +40,9 @@ def geometric_medians(points: DataFrame, by: Sequence[str], tolerance: float = 8
     certain = f"total_distance <= guess.bound * {double(1 + tolerance)}"
     settled, fineness, uncertain = [], PATCHES_PER_DISTANCE, True
     while uncertain:
-        solved = _patches(join_back(sites, guesses, by, "inner"), by, fineness).select(*by, solve)
+        # Sums of doubles may differ when a task is repeated, so positions are fixed before rows are grouped by them.
+        pooled = _patches(join_back(sites, materialize(guesses), by, "inner"), by, fineness)
+        solved = materialize(pooled.select(*by, solve))
         checked = aggregate(join_back(sites, solved, by, "inner"), [*by, "guess"], "sum(weight) AS n_rows", total)
         checked, uncertain = materialize_counted(checked, f"NOT {certain}")
         settled.append(checked.where(certain))

@@ -28,7 +28,7 @@ def node_lines(lines: DataFrame, by: Sequence[str] = (), precision: float = 0) -
     By default coordinates are taken as exact. If lines are meant to coincide but differ by rounding noise, give a
     ``precision`` well above that noise: vertices that near to a segment then cut it, and crossings are multiples of it.
     """
-    segments = _undirected(lines.selectExpr(*by, "inline(geo_segments(geom))"), by)
+    segments = materialize(_undirected(lines.selectExpr(*by, "inline(geo_segments(geom))"), by))
     own, other = _segment(*_ENDS), _segment(*(f"other_{end}" for end in _ENDS))
     pairs = box_self_join(segments.selectExpr("*", f"{planar.segment_box(*_ENDS)} AS bbox"), _ENDS, by)
     # Every segment is also paired with itself, which supplies its start.

@@ -1,6 +1,9 @@
 """Joins by position. Candidates come from :mod:`geoloom.operators.cell_join`, and an exact test decides.
 
 The results hold the columns of both sides, so attribute names must differ. Rows without a shape match nothing.
+
+A side is read more than once, first to measure it. That is cheaper than copying a large table, but a side that is
+costly to compute, or not repeatable, should go through :func:`geoloom.session.materialize` first.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from geoloom.functions.sql import double
 from geoloom.operators.cell_join import MeasuredBoxes
 from geoloom.operators.layers import distinct_shapes, with_shape
 from geoloom.operators.tables import aggregate, join_groups, other_columns
-from geoloom.session import concurrently
+from geoloom.session import concurrently, materialize
 
 ROUNDING_MARGIN = 1 + 1e-9
 
@@ -45,7 +48,8 @@ class PolygonIndex:
     """
 
     def __init__(self, polygons: DataFrame):
-        self._windows = MeasuredBoxes(polygons.selectExpr("* EXCEPT (geom, bbox)", "inline(geo_windows(geom))"))
+        windows = polygons.selectExpr("* EXCEPT (geom, bbox)", "inline(geo_windows(geom))")
+        self._windows = MeasuredBoxes(materialize(windows))
 
     def locate(self, points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """The same as :func:`points_in_polygons`."""

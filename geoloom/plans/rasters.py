@@ -128,7 +128,7 @@ def elevation_bands_by_subunit(spark: SparkSession, source: str, output: str | N
     tables = Tables(spark, source)
     strips = tables.strips("dem")
     pixels = rasters.explode_pixels(rasters.distinct_strips(strips))
-    patches = band_patches(pixels, rasters.grid_of(strips, "dem"), ELEVATION_LEVELS)
+    patches = materialize(band_patches(pixels, rasters.grid_of(strips, "dem"), ELEVATION_LEVELS))
     pieces = overlay(patches, tables.repaired("admin_areas", "layer = 'subunit'", "fid"), POLYGONS)
     bands = dissolve(pieces, ["fid", "band"]).selectExpr("fid", *ELEVATION_LEVELS.limits("band"), "geom", "bbox")
     subunits = tables.read("admin_areas").where("layer = 'subunit'").drop("wkb_geometry")

@@ -15,6 +15,7 @@ from geoloom.operators.nearest import with_nearest
 from geoloom.operators.network import merged_lines, node_lines, polygonize
 from geoloom.operators.spatial_join import spatial_join
 from geoloom.operators.tables import aggregate, fan_out, join_groups, lookup, union_all
+from geoloom.session import materialize
 from geoloom.sources.store import Store
 from geoloom.sources.tables import Tables
 
@@ -66,7 +67,8 @@ def roads_by_neighbourhood(spark: SparkSession, source: str, output: str | None
         f"{buffer('geom', str(CORRIDOR_METRES))} AS surroundings",
     )
     beside = f"exists({corridor('geom', CORRIDOR_METRES)}, piece -> geo_intersects(piece, other_geom))"
-    pairs = spatial_join(lines, areas, distance=CORRIDOR_METRES).where(f"geo_intersects(geom, other_geom) OR {beside}")
+    nearby = spatial_join(lines, materialize(areas), distance=CORRIDOR_METRES)
+    pairs = nearby.where(f"geo_intersects(geom, other_geom) OR {beside}")
     clipped = with_shape(pairs, "geo_intersection(geom, surroundings)")
     columns = ("line_fid", "area_fid", "name", "highway", "neighbourhood")
     roads = clipped.selectExpr(*columns, "geom", "bbox")

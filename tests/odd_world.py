@@ -203,7 +203,7 @@ def world_layers() -> list[dict]:
         *((level, level, 10.0, ring) for level in (1, 6, 8, 12)),
         *((level, level + 100, None, (-79.5, 42.1, -77.2, 44.9)) for level in (1, 6, 6, 12)),
         (6, 7, NAN, (-78.6, 45.05, -78.55, 45.1)),
-        (1, 2, 1.0, (-90, 44, -89, 45)),
+        *((level, 2, 1.0, (-90, 44, -89, 45)) for level in (1, 12)),
         (8, 9, 1.0, _bow_tie(-79.2, 42.2, -77.9, 43.1)),
         (None, None, None, None),
         layer="basin",
@@ -322,6 +322,7 @@ def map_features() -> list[dict]:
         layer="polygons",
     )
     rows = [row | {"extract_name": "town", "osm_id": number % 80 or None} for number, row in enumerate(rows)]
+    rows = [row | {"landuse": (None, "park", "Park")[number % 3]} for number, row in enumerate(rows)]
     rows += _rows("extract_name layer highway shape", ("Flat", "lines", "trunk", "LINESTRING (-20 0, 200 0, 420 0)"))
     return _layers(rows, TOWN_CENTRE)
 
