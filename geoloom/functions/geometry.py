@@ -153,14 +153,17 @@ def buffer(
 
 
 def line_between(x1: str, y1: str, x2: str, y2: str) -> str:
+    """The straight line between two positions."""
     return f"geo_line(array({position(x1, y1)}, {position(x2, y2)}))"
 
 
 def position(x: str, y: str) -> str:
+    """struct<x, y> of doubles."""
     return f"named_struct('x', double({x}), 'y', double({y}))"
 
 
 def shift(shape: str, dx: str, dy: str) -> str:
+    """The shape moved by a step."""
     return f"geo_affine({shape}, 1, 1, {dx}, {dy})"
 
 

@@ -68,6 +68,7 @@ def svg_document(elements: str, width: int, height: int) -> str:
 
 
 def svg_circle(element_id: str, x: str, y: str) -> str:
+    """A dot at a position."""
     return _element("circle", POINT_STYLE, id=element_id, cx=_numbers(x), cy=_numbers(f"-{y}"))
 
 

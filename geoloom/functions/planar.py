@@ -14,6 +14,7 @@ def located(longitude: str, latitude: str) -> str:
 
 
 def distance(x1: str, y1: str, x2: str, y2: str) -> str:
+    """The straight distance between two positions."""
     dx, dy = f"(({x2}) - ({x1}))", f"(({y2}) - ({y1}))"
     return f"sqrt({dx} * {dx} + {dy} * {dy})"
 
@@ -30,26 +31,32 @@ def circular_mean(angle: str) -> str:
 
 
 def box(xmin: str, ymin: str, xmax: str, ymax: str) -> str:
+    """struct<xmin, ymin, xmax, ymax>, the form of every ``bbox``."""
     return f"named_struct('xmin', {xmin}, 'ymin', {ymin}, 'xmax', {xmax}, 'ymax', {ymax})"
 
 
 def fixed_box(xmin: float, ymin: float, xmax: float, ymax: float) -> str:
+    """A :func:`box` literal."""
     return box(double(xmin), double(ymin), double(xmax), double(ymax))
 
 
 def segment_box(x1: str, y1: str, x2: str, y2: str) -> str:
+    """The box with two opposite corners, given in any order."""
     return box(f"least({x1}, {x2})", f"least({y1}, {y2})", f"greatest({x1}, {x2})", f"greatest({y1}, {y2})")
 
 
 def grow_box(bbox: str, margin: str) -> str:
+    """The box with a margin on every side."""
     return box(*(f"{bbox}.{side} ({margin})" for side in ("xmin -", "ymin -", "xmax +", "ymax +")))
 
 
 def boxes_meet(a: str, b: str) -> str:
+    """True if two boxes share a point, borders included."""
     return f"({a}.xmin <= {b}.xmax AND {a}.xmax >= {b}.xmin AND {a}.ymin <= {b}.ymax AND {a}.ymax >= {b}.ymin)"
 
 
 def box_covers(a: str, b: str) -> str:
+    """True if no point of ``b`` lies outside ``a``."""
     return f"({a}.xmin <= {b}.xmin AND {a}.xmax >= {b}.xmax AND {a}.ymin <= {b}.ymin AND {a}.ymax >= {b}.ymax)"
 
 

@@ -154,6 +154,7 @@ class ProjectionRegistry:
         self._projections = dict(STANDARD_PROJECTIONS)
 
     def add(self, srid: int, projection: Projection) -> None:
+        """Register a projection. Raises ValueError if the SRID is taken."""
         if srid in self._projections or srid == DEGREES_SRID:
             raise ValueError(f"SRID {srid} is already registered")
         self._projections[srid] = projection

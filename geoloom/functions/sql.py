@@ -22,6 +22,7 @@ def identifier(name: str) -> str:
 
 
 def one_of(expression: str, texts: Iterable[str]) -> str:
+    """True if the expression equals one of the texts."""
     return f"{expression} IN ({', '.join(map(quote, texts))})"
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from geoloom.functions.sql import one_of, quote
+from geoloom.functions.sql import let, one_of, quote
 from geoloom.functions.text import ascii_lower
 
 # Possessive quantifiers keep the regular expression engine from recursing on very long values.
 _QUOTED = r'"((?:[^"\\]++|\\.)*+)"'
 _PAIR = f"{_QUOTED}=>{_QUOTED}"
 _TAG_TEXT = quote(rf"(?s)\A{_PAIR}(?:,{_PAIR})*+\z")
+_BACKSLASH = quote("\\")
 _ESCAPED = quote(r"(?s)\\(.)")
 _NEEDS_ESCAPE = quote(r'(["\\])')
 _WITH_ESCAPE = quote(r"\\$1")
@@ -22,15 +23,15 @@ def parse_tags(text: str) -> str:
 
     Null text, and text that is not wholly of this form, gives an empty map.
     """
-    keys, values = (
-        f"transform(regexp_extract_all({text}, {quote('(?s)' + _PAIR)}, {group}),"
-        f" _part -> regexp_replace(_part, {_ESCAPED}, '$1'))"
-        for group in (1, 2)
-    )
-    pairs = f"zip_with({keys}, {values}, (_key, _value) -> named_struct('key', _key, 'value', _value))"
-    add = "IF(map_contains_key(_tags, _pair.key), _tags, map_concat(_tags, map(_pair.key, _pair.value)))"
-    none = "cast(map() AS map<string, string>)"
-    return f"IF({text} RLIKE {_TAG_TEXT}, aggregate({pairs}, {none}, (_tags, _pair) -> {add}), {none})"
+
+    def parts(group: int) -> str:
+        escaped = f"regexp_extract_all({text}, {quote('(?s)' + _PAIR)}, {group})"
+        unescaped = f"transform({escaped}, _part -> regexp_replace(_part, {_ESCAPED}, '$1'))"
+        return f"IF(contains({text}, {_BACKSLASH}), {unescaped}, {escaped})"
+
+    first_values = "filter(_values, (_value, _k) -> array_position(_keys, _keys[_k]) = _k + 1)"
+    tags = let(f"map_from_arrays(array_distinct(_keys), {first_values})", _keys=parts(1), _values=parts(2))
+    return f"IF({text} RLIKE {_TAG_TEXT}, {tags}, cast(map() AS map<string, string>))"
 
 
 def tag(text: str, key: str) -> str:
@@ -51,4 +52,5 @@ def tag_number(value: str) -> str:
 
 
 def tag_is_true(value: str) -> str:
+    """True if the value is one of the TRUE_WORDS, whatever its case and surrounding spaces."""
     return one_of(ascii_lower(f"trim({value})"), TRUE_WORDS)

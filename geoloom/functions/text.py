@@ -30,10 +30,12 @@ def rounded(number: str, decimals: int, precision: int) -> str:
 
 
 def ascii_upper(text: str) -> str:
+    """Upper case for A to Z only; other letters stay as they are."""
     return f"translate({text}, '{ascii_lowercase}', '{ascii_uppercase}')"
 
 
 def ascii_lower(text: str) -> str:
+    """Lower case for A to Z only; other letters stay as they are."""
     return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
 
 

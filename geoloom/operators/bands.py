@@ -32,6 +32,7 @@ class Levels:
     highest: int | None = None
 
     def band(self, value: str) -> str:
+        """The number of the band that holds a value."""
         lowest, highest = ("NULL" if band is None else band for band in (self.lowest, self.highest))
         return f"int(least(greatest(floor({value} / {self.step}), {lowest}), {highest}))"
 
@@ -91,10 +92,9 @@ def _squares(pixels: DataFrame) -> DataFrame:
 def _rectangle(grid: Grid, first: str, last: str) -> str:
     """A row of squares with a vertex at every pixel, so that its edges match those of the rows above and below."""
     upper, lower = (position(grid.x("_px + 0.5D"), grid.y(f"_sy + {offset}")) for offset in ("0.5D", "1.5D"))
-    sides = (
-        (f"sequence({first}, {last} + 1)", upper), (f"sequence({last} + 1, {first})", lower), (f"array({first})", upper)
-    )
-    return f"geo_polygon(concat({', '.join(f'transform({pixels}, _px -> {vertex})' for pixels, vertex in sides)}))"
+    eastward = f"transform(sequence({first}, {last} + 1), _px -> {upper})"
+    westward = f"transform(sequence({last} + 1, {first}), _px -> {lower})"
+    return let("geo_polygon(concat(_ring, slice(_ring, 1, 1)))", _ring=f"concat({eastward}, {westward})")
 
 
 def _at_or_above(grid: Grid, level: str) -> str:

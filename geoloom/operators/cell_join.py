@@ -60,6 +60,7 @@ class MeasuredBoxes:
         self._sizes = {size_class: _Load(rows, total) for size_class, rows, total in loads}
 
     def pairs_with(self, other: MeasuredBoxes, by: Sequence[str]) -> DataFrame:
+        """The other side's shape and box become ``other_geom`` and ``other_bbox``."""
         grids = _choose_grids(self._sizes, other._sizes)
         return _join(self._rows, self._sizes, other._rows, other._sizes, grids, by)
 

@@ -17,8 +17,6 @@ AREA_KEYS = ("building", "landuse", "amenity")
 AREA_RELATIONS = ("multipolygon", "boundary")
 ROUTE_RELATIONS = ("route",)
 
-_FEATURE = ("element_id", "tags", "layer", "problem", "geom")
-
 
 def assemble_features(elements: DataFrame) -> DataFrame:
     """One row per tagged element: ``element_id``, its ``tags`` as a map, its ``layer`` and its Mercator ``geom``.
@@ -69,18 +67,24 @@ def _trace_ways(ways: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _node_features(nodes: DataFrame) -> DataFrame:
-    problem = "IF(position IS NULL, 'unlocated node', NULL)"
     return nodes.selectExpr(
-        "element_id", "tags", "'points'", problem, "geo_point(position.x, position.y)"
-    ).toDF(*_FEATURE)
+        "element_id",
+        "tags",
+        "'points' AS layer",
+        "IF(position IS NULL, 'unlocated node', NULL) AS problem",
+        "geo_point(position.x, position.y) AS geom",
+    )
 
 
 def _way_features(ways: DataFrame) -> DataFrame:
     is_area = f"n_refs >= 4 AND first_node = last_node AND exists(map_keys(tags), key -> {one_of('key', AREA_KEYS)})"
-    shape = f"IF({is_area}, geo_multi(geo_polygon(geo_vertices(line)), {POLYGONS}), line)"
     return ways.selectExpr(
-        "element_id", "tags", f"IF({is_area}, 'polygons', 'lines')", "problem", shape
-    ).toDF(*_FEATURE)
+        "element_id",
+        "tags",
+        f"IF({is_area}, 'polygons', 'lines') AS layer",
+        "problem",
+        f"IF({is_area}, geo_multi(geo_polygon(geo_vertices(line)), {POLYGONS}), line) AS geom",
+    )
 
 
 def _relation_features(relations: DataFrame, ways: DataFrame) -> DataFrame:

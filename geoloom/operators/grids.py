@@ -45,9 +45,11 @@ class Grid:
         return f"({double(self.y0)} + ({j}) * {double(self.dy)})"
 
     def box(self, i: str, j: str) -> str:
+        """The box of a cell."""
         return planar.segment_box(self.x(i), self.y(j), self.x(f"{i} + 1"), self.y(f"{j} + 1"))
 
     def holds(self, i: str, j: str) -> str:
+        """True if a cell is within the grid's columns and rows."""
         limits = ((i, self.columns), (j, self.rows))
         return " AND ".join(f"{index} BETWEEN {span[0]} AND {span[-1]}" for index, span in limits if span) or "true"
 
@@ -102,6 +104,7 @@ def cell_runs(layer: DataFrame, grid: Grid, by_centre: bool = False) -> DataFram
 
 
 def explode_runs(runs: DataFrame) -> DataFrame:
+    """One row with ``i`` per cell of each run."""
     return runs.selectExpr("* EXCEPT (i_first, i_last)", "explode(sequence(i_first, i_last)) AS i")
 
 

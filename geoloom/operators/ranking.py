@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,12 +28,9 @@ def add_serial(
         frame.selectExpr("*", "spark_partition_id() AS _task", "monotonically_increasing_id() AS _row")
     )
     stretch = ["_task", *by]
-    shifts = aggregate(placed, stretch, "count(*) AS _rows", "min(_row) AS _first").selectExpr(
-        *stretch, f"{_rows_before(by)} - _first + 1 AS _shift"
-    )
-    # Without groups there is one shift per task, which is safe to broadcast.
-    numbered = join_groups(placed, shifts if by else F.broadcast(shifts), stretch, "left")
-    return numbered.selectExpr("* EXCEPT (_task, _row, _shift)", f"_row + _shift AS {name}")
+    shifts = _with_rows_before(aggregate(placed, stretch, "count(*) AS _rows", "min(_row) AS _first"), by)
+    numbered = join_groups(placed, shifts, stretch, "left")
+    return numbered.selectExpr("* EXCEPT (_task, _row, _first, _before)", f"_before + _row - _first + 1 AS {name}")
 
 
 def add_rank(frame: DataFrame, name: str, value: str, by: Sequence[str] = (), dense: bool = False) -> DataFrame:
@@ -44,9 +42,9 @@ def add_rank(frame: DataFrame, name: str, value: str, by: Sequence[str] = (), de
     ranged = counts.repartitionByRange(*by, F.desc_nulls_first(value))
     placed = materialize(ranged.selectExpr("*", "spark_partition_id() AS _task"))
     stretch = ["_task", *by]
-    shifts = aggregate(placed, stretch, "sum(_ties) AS _rows").selectExpr(*stretch, f"{_rows_before(by)} AS _shift")
+    shifts = _with_rows_before(aggregate(placed, stretch, "sum(_ties) AS _rows"), by)
     within = f"sum(_ties) OVER (PARTITION BY {', '.join(stretch)} ORDER BY {value} DESC NULLS FIRST)"
-    ranks = join_groups(placed, shifts, stretch).selectExpr(*by, value, f"_shift + {within} - _ties + 1 AS {name}")
+    ranks = join_groups(placed, shifts, stretch).selectExpr(*by, value, f"_before + {within} - _ties + 1 AS {name}")
     return join_back(frame, ranks, [*by, value])
 
 
@@ -76,7 +74,12 @@ def exact_quantiles(frame: DataFrame, value: str, key: str, shares: Sequence[flo
     return [at[math.floor(p)] + (at[math.ceil(p)] - at[math.floor(p)]) * (p % 1) for p in positions]
 
 
-def _rows_before(by: Sequence[str]) -> str:
-    """The group's ``_rows`` in earlier tasks. This window sees one row per task, not the rows themselves."""
-    partition = f"PARTITION BY {', '.join(by)}" if by else ""
-    return f"sum(_rows) OVER ({partition} ORDER BY _task) - _rows"
+def _with_rows_before(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Replace ``_rows``, counted per task and group, by ``_before``: the group's rows in all earlier tasks."""
+    if by:
+        so_far = f"sum(_rows) OVER (PARTITION BY {', '.join(by)} ORDER BY _task)"
+        return counts.selectExpr("* EXCEPT (_rows)", f"{so_far} - _rows AS _before")
+    # Without groups there is one row per task, which is safe to collect and to broadcast.
+    tasks = counts.toArrow().sort_by("_task")
+    before = pc.subtract(pc.cumulative_sum(tasks["_rows"]), tasks["_rows"])
+    return F.broadcast(counts.sparkSession.createDataFrame(tasks.append_column("_before", before)).drop("_rows"))

@@ -21,7 +21,10 @@ from geoloom.operators.tables import aggregate, union_all
 
 WEST, NORTH = -180, 90
 CHUNK = 64
-SPLINE_TAPS = (-1, 0, 1, 2)
+
+# A raster without strips has no pixels to place, so any grid serves for it.
+_ANY_GRID = Grid(WEST, NORTH, 1, -1)
+_STATISTICS = {"count": "count", "sum": "sum", "min": "min", "max": "max", "mean": "avg", "stddev": "stddev_pop"}
 
 
 def raster_grid(pixel_size: float) -> Grid:
@@ -41,8 +44,8 @@ def raster_grids(strips: DataFrame, rasters: Sequence[str]) -> dict[str, Grid]:
 
 
 def grid_of(strips: DataFrame, raster: str) -> Grid:
-    """The grid of one raster. A raster without strips has no pixels to place, so any grid serves."""
-    return raster_grids(strips, [raster]).get(raster, raster_grid(1))
+    """The grid of one raster."""
+    return raster_grids(strips, [raster]).get(raster, _ANY_GRID)
 
 
 def describe(strips: DataFrame) -> DataFrame:
@@ -118,90 +121,26 @@ def zonal_statistics(
     """
     grids = raster_grids(strips, [*linear, *circular])
     shapes = zones.selectExpr(*keys, "geom", "bbox")
-    first, last = "greatest(i_first, px0)", "least(i_last, px0 + size(cells) - 1)"
-    values = []
-    for grid in dict.fromkeys(grids.values()) or [raster_grid(1)]:
-        on_grid = strips.where(strips["raster"].isin([name for name in grids if grids[name] == grid]))
-        chunks = _chunked_strips(on_grid).hint("merge")
-        overlaps = _chunked_runs(cell_runs(shapes, grid)).join(chunks, ["py", "_chunk"])
-        values.append(
-            overlaps.where(f"{first} <= {last} AND {_chunk(first)} = _chunk").selectExpr(
-                *keys, "raster", f"explode(slice(cells, {first} - px0 + 1, {last} - {first} + 1)) AS value"
-            )
-        )
-
-    def of(raster: str) -> str:
-        return f"IF(raster = {quote(raster)}, double(value), NULL)"
-
-    statistics = {"count": "count", "sum": "sum", "min": "min", "max": "max", "mean": "avg", "stddev": "stddev_pop"}
-    measures = [
-        f"{function}({of(name)}) AS {name}_{label}" for name in linear for label, function in statistics.items()
+    values = [
+        _values_under(shapes, strips.where(strips["raster"].isin([r for r in grids if grids[r] == grid])), grid)
+        for grid in dict.fromkeys(grids.values()) or [_ANY_GRID]
     ]
-    measures += [f"{circular_mean(of(name))} AS {name}_mean" for name in circular]
-    return aggregate(union_all(*values).where(f"{without_nan('value')} IS NOT NULL"), keys, *measures)
-
-
-def coarsen(pixels: DataFrame, factor: int) -> DataFrame:
-    """Resample to pixels ``factor`` times as wide, each the cubic B-spline weighted mean of the data around it."""
-    taps = f"explode(array({', '.join(map(str, SPLINE_TAPS))}))"
-    spread = pixels.where(f"{without_nan('value')} IS NOT NULL").selectExpr("*", f"{taps} AS _tx", f"{taps} AS _ty")
-    weighted = spread.selectExpr(
-        f"{_coarse_before('px', factor)} + _tx AS px",
-        f"{_coarse_before('py', factor)} + _ty AS py",
-        "value",
-        f"{_spline_weight('px', '_tx', factor)} * {_spline_weight('py', '_ty', factor)} AS _weight",
-    )
-    return aggregate(weighted.where("_weight > 0"), ["px", "py"], "sum(_weight * value) / sum(_weight) AS value")
+    value_of = {raster: f"IF(raster = {quote(raster)}, value, NULL)" for raster in (*linear, *circular)}
+    measures = [f"{circular_mean(value_of[raster])} AS {raster}_mean" for raster in circular]
+    for raster in linear:
+        measures += [f"{function}({value_of[raster]}) AS {raster}_{name}" for name, function in _STATISTICS.items()]
+    return aggregate(union_all(*values), keys, *measures)
 
 
-def refine(coarse: DataFrame, strips: DataFrame, factor: int) -> DataFrame:
-    """Resample coarse pixels back onto every pixel of the strips by the cubic B-spline; null far from any data."""
-    taps = [(tx, ty) for tx in SPLINE_TAPS for ty in SPLINE_TAPS]
-    offers = ", ".join(f"{slot}, px - {tx}, py - {ty}" for slot, (tx, ty) in enumerate(taps))
-    patches = aggregate(
-        coarse.selectExpr("value", f"stack({len(taps)}, {offers}) AS (_slot, _cx, _cy)"),
-        ["_cx", "_cy"],
-        *(f"max(IF(_slot = {slot}, value, NULL)) AS _v{slot}" for slot in range(len(taps))),
-    )
-    spans = strips.where("size(cells) > 0").selectExpr("py", "px0", "px0 + size(cells) - 1 AS px1")
-    pieces = spans.selectExpr(
-        "*",
-        f"explode(sequence({_coarse_before('px0', factor)}, {_coarse_before('px1', factor)})) AS _cx",
-        f"{_coarse_before('py', factor)} AS _cy",
-    )
-    start = f"_cx * {factor} + {factor // 2}"
-    pixels = pieces.join(patches.hint("merge"), ["_cx", "_cy"], "left").selectExpr(
-        "*", f"explode(sequence(greatest(px0, {start}), least(px1, {start} + {factor - 1}))) AS px"
-    )
-    weights = (
-        f"{_spline_weight(f'p{axis}', tap, factor)} AS _w{axis}{tap + 1}" for axis in "xy" for tap in SPLINE_TAPS
+def _values_under(zones: DataFrame, strips: DataFrame, grid: Grid) -> DataFrame:
+    """The zones' attributes with the ``raster`` and ``value`` of every pixel with data that they meet."""
+    overlaps = _chunked_runs(cell_runs(zones, grid)).join(_chunked_strips(strips).hint("merge"), ["py", "_chunk"])
+    first, last = "greatest(i_first, px0)", "least(i_last, px0 + size(cells) - 1)"
+    # A run and a strip may share several chunks; their overlap counts in the one where it starts.
+    shared = overlaps.where(f"{first} <= {last} AND {_chunk(first)} = _chunk").selectExpr(
+        "* EXCEPT (cells)", f"explode(slice(cells, {first} - px0 + 1, {last} - {first} + 1)) AS _cell"
     )
-    terms = [(f"_wx{tx + 1} * _wy{ty + 1}", f"_v{slot}") for slot, (tx, ty) in enumerate(taps)]
-    total = " + ".join(f"coalesce({weight} * {value}, 0)" for weight, value in terms)
-    total_weight = " + ".join(f"IF({value} IS NULL, 0, {weight})" for weight, value in terms)
-    return pixels.selectExpr("*", *weights).selectExpr("px", "py", f"try_divide({total}, {total_weight}) AS value")
-
-
-def smooth(strips: DataFrame, factor: int) -> DataFrame:
-    """The pixels of one raster after resampling it to a coarser grid and back, which also fills gaps near data."""
-    strips = distinct_strips(strips)
-    return refine(coarsen(explode_pixels(strips), factor), strips, factor)
-
-
-def _coarse_before(index: str, factor: int) -> str:
-    """The last coarse pixel whose centre is not beyond the centre of a fine pixel."""
-    return f"int(floor(({index} - {factor // 2}) / {factor}))"
-
-
-def _spline_weight(index: str, tap: int | str, factor: int) -> str:
-    """The weight between a fine pixel and the coarse pixel ``tap`` steps after :func:`_coarse_before`."""
-
-    def spline(t: float) -> float:
-        return (4 - 6 * t**2 + 3 * t**3) / 6 if t < 1 else max(2 - t, 0) ** 3 / 6
-
-    offsets = [(phase + factor // 2 + 0.5) / factor - 0.5 for phase in range(factor)]
-    table = ", ".join(f"{spline(abs(offset - step))!r}D" for offset in offsets for step in SPLINE_TAPS)
-    return f"array({table})[pmod({index} - {factor // 2}, {factor}) * {len(SPLINE_TAPS)} + {tap} + 1]"
+    return shared.where(f"{without_nan('_cell')} IS NOT NULL").selectExpr("*", "double(_cell) AS value")
 
 
 def _chunk(px: str) -> str:

@@ -16,6 +16,7 @@ from geoloom.functions.sql import identifier, quote
 
 
 def other_columns(frame: DataFrame, *names: str) -> list[str]:
+    """The names of all columns but those given, in order."""
     return [column for column in frame.columns if column not in names]
 
 
@@ -33,6 +34,7 @@ def aggregate(frame: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
+    """All rows of frames with the same columns, matched by name."""
     return reduce(lambda first, second: first.unionByName(second), frames)
 
 

@@ -63,6 +63,7 @@ class Tiling:
         return cls(np.column_stack([column.to_numpy() for column in sample.columns]), depth)
 
     def tile_at(self, x: str, y: str) -> Column:
+        """The smallest tile that holds a position."""
         return self.kernel.call("tile_at", "int", x, y, str(self.depth))
 
     def tiles_near(self, bbox: str, distance: str = "0", depth: int | None = None) -> Column:

@@ -144,10 +144,10 @@ def gazetteer_subsets(spark: SparkSession, source: str, output: str | None = Non
     gazetteer = Tables(spark, source).read("gazetteer")
     split = unpivot(gazetteer, ["*"], ["countrycode", "featureclass"], "split_by", "subset", "string")
     numbered = add_serial(split.where("subset IS NOT NULL"), "new_fid", ["geonameid"], ["split_by", "subset"])
+    require_key(numbered, "new_fid", ["split_by", "subset"])
     # A folder name cannot tell empty text from null, so the exact value also stays in the files.
     foldered = numbered.selectExpr("*", "subset AS folder")
     stored = Store(spark, output).write("gazetteer_subsets", foldered, ["split_by", "folder"])
-    require_key(stored, "new_fid", ["split_by", "subset"])
     return stored.selectExpr("split_by", "geonameid", "subset", "new_fid", "name")
 
 

@@ -12,6 +12,7 @@ from geoloom.operators import rasters
 from geoloom.operators.bands import Levels, band_patches
 from geoloom.operators.dissolve import dissolve
 from geoloom.operators.grids import Grid
+from geoloom.operators.resampling import smooth
 from geoloom.operators.spatial_join import overlay
 from geoloom.operators.tables import aggregate, join_groups
 from geoloom.session import concurrently, materialize
@@ -98,7 +99,7 @@ def clip_raster(spark: SparkSession, source: str, output: str | None = None) ->
 def _store_smoothed(tables: Tables, store: Store) -> tuple[DataFrame, Grid]:
     strips = tables.strips("population")
     grid = rasters.grid_of(strips, "population")
-    pixels = rasters.smooth(strips, SMOOTHING_FACTOR).selectExpr("*", *_georeference(grid))
+    pixels = smooth(strips, SMOOTHING_FACTOR).selectExpr("*", *_georeference(grid))
     return store.write("population_smoothed", pixels), grid
 
 

@@ -63,8 +63,8 @@ def merge_regional_layers(spark: SparkSession, source: str, output: str | None =
     """
     features = Tables(spark, source).inspected("map_features").withColumnRenamed("fid", "source_fid")
     numbered = add_serial(features, "new_fid", ["extract_name", "source_fid"], ["layer"])
+    require_key(numbered, "new_fid", ["layer"])
     stored = Store(spark, output).write_layer("merged_layers", numbered, MERCATOR_SRID, ["layer"], "new_fid")
-    require_key(stored, "new_fid", ["layer"])
     return stored.selectExpr("source_fid", "layer", "extract_name", "osm_id", "name", "new_fid")
 
 

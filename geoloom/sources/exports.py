@@ -61,7 +61,7 @@ def bundle(frame: DataFrame, by: Sequence[str], text: str, order: str) -> DataFr
 
     A group too large for one document is dealt out to several, numbered by ``part``, which is null for all others.
     """
-    texts = frame.selectExpr(*by, f"{text} AS _text", f"{order} AS _order")
+    texts = materialize(frame.selectExpr(*by, f"{text} AS _text", f"{order} AS _order"))
     parts = aggregate(texts, by, f"int(ceil(sum(octet_length(_text)) / {MAX_BUNDLE_BYTES})) AS _parts")
     dealt = join_groups(texts, parts, by).selectExpr("*", "IF(_parts > 1, pmod(hash(_order), _parts), NULL) AS part")
     return aggregate(dealt, [*by, "part"], "listagg(_text, ',') WITHIN GROUP (ORDER BY _order) AS items")
@@ -82,7 +82,7 @@ def write_json_arrays(
     Its elements are the JSON texts ``document``, by default whole rows with their nulls.
     """
     stems = frame.selectExpr("*", f"{stem or quote(name)} AS _stem")
-    arrays = materialize(bundle(stems, ["_stem"], document or row_json(*frame.columns), order))
+    arrays = bundle(stems, ["_stem"], document or row_json(*frame.columns), order)
     file_name = "concat(concat_ws('-', coalesce(_stem, 'null'), part), '.json')"
     text = "concat('[', items, ']')"
     content = f"geo_json_indented({text})" if indented else text

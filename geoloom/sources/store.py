@@ -55,6 +55,7 @@ class Store:
         return self._storage.names(f"{self.folder}/{name}")
 
     def read(self, name: str) -> DataFrame:
+        """The current version of a table. Raises FileNotFoundError if there is none."""
         path = self.location(name)
         if path is None:
             raise FileNotFoundError(f"{self.folder} holds no table {name}")

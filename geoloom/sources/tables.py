@@ -70,6 +70,7 @@ class Tables:
         return points_at(layer, "geo_first_vertex(geom)")
 
     def strips(self, raster: str) -> DataFrame:
+        """The scan lines of one raster, repeats included."""
         return self.read("raster_strips").where(f"raster = {quote(raster)}")
 
     def feed_lines(self, feed: str, lines: DataFrame | None = None) -> DataFrame:
@@ -79,9 +80,11 @@ class Tables:
         return lines.selectExpr("*", f"{decode('line_bytes', schemas.FEED_ENCODINGS.get(feed, 'UTF-8'))} AS line_text")
 
     def feed(self, feed: str, lines: DataFrame | None = None) -> Parsed:
+        """A feed parsed in its declared format."""
         return schemas.FEEDS[feed].parse(self.feed_lines(feed, lines))
 
     def lookup_file(self, file_name: str) -> Parsed:
+        """A lookup file parsed in its declared format."""
         return schemas.LOOKUPS[file_name].parse(self.read("lookup_lines").where(f"file_name = {quote(file_name)}"))
 
     def lookup(self, file_name: str) -> DataFrame:
