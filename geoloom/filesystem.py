@@ -34,6 +34,10 @@ class FileSystem:
         self._hadoop.deleteOnExit(self._path(folder))
         return folder
 
+    def remove(self, folder: str) -> None:
+        """Remove a folder that this application made."""
+        self._hadoop.delete(self._path(folder), True)
+
     def read(self, path: str) -> bytes:
         stream = self._hadoop.open(self._path(path))
         try:

@@ -48,6 +48,15 @@ def add_rank(frame: DataFrame, name: str, value: str, by: Sequence[str] = (), de
     return join_back(frame, ranks, [*by, value])
 
 
+def add_total_before(frame: DataFrame, name: str, value: str, order: Sequence[str]) -> DataFrame:
+    """Add the sum of a bigint column over all earlier rows. ``order`` must not have ties."""
+    placed = materialize(frame.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS _task"))
+    shifts = _with_rows_before(aggregate(placed, ["_task"], f"sum({value}) AS _rows"), by=())
+    within = f"sum({value}) OVER (PARTITION BY _task ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING)"
+    totals = placed.join(shifts, "_task")
+    return totals.selectExpr("* EXCEPT (_task, _before)", f"_before + {within} - {value} AS {name}")
+
+
 def top_per_group(frame: DataFrame, name: str, order: str, by: Sequence[str], k: int) -> DataFrame:
     """The rows whose rank in their group is at most ``k``. Each task drops all but its own top before the shuffle."""
     rank = f"rank() OVER (PARTITION BY {', '.join(by)} ORDER BY {order})"

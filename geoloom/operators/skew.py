@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from geoloom.functions.sql import double, identifier
 from geoloom.operators.tables import aggregate, join_groups
-from geoloom.session import scanned_bytes, will_broadcast
+from geoloom.session import scanned_bytes, shuffle_partitions, will_broadcast
 
 ROWS_PER_SHARE = 10_000
 SAMPLE_FRACTION = 0.01
@@ -50,11 +50,12 @@ def salted_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
-    """The hottest keys with their ``_shares``, if there are any. MAX_HOT_KEYS bounds what is broadcast."""
+    """The hottest keys with their ``_shares``, at most one per partition. MAX_HOT_KEYS bounds what is broadcast."""
     if scanned_bytes(rows) < SAMPLE_FROM_BYTES:
         return None
     sample = rows.selectExpr(f"{key} AS _hot_key").sample(SAMPLE_FRACTION, seed=0)
-    shares = f"int(ceil(count(*) / {double(ROWS_PER_SHARE * SAMPLE_FRACTION)})) AS _shares"
+    wanted = f"ceil(count(*) / {double(ROWS_PER_SHARE * SAMPLE_FRACTION)})"
+    shares = f"int(least({wanted}, {shuffle_partitions(rows)})) AS _shares"
     crowded = aggregate(sample, ["_hot_key"], shares).where("_shares > 1")
     hottest = crowded.orderBy(F.desc("_shares")).limit(MAX_HOT_KEYS).toArrow()
     return F.broadcast(rows.sparkSession.createDataFrame(hottest)) if len(hottest) else None

@@ -5,10 +5,13 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,11 +20,15 @@ from pyspark.sql import functions as F
 from geoloom.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SPREAD_FROM_BYTES = 2_000_000
 SPLIT_BYTES = 16_000_000
 
 T = TypeVar("T")
 _CHOOSING_FOLDER = threading.Lock()
+_COUNTING_WRITES = threading.Lock()
+_RUNNING_WRITES: Counter[SparkSession] = Counter()
+_WORK_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def build_session(name: str = "geoloom") -> SparkSession:
@@ -55,15 +62,47 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a frame once into a work table in the shared folder, where it outlives any executor.
 
     Unlike a checkpoint, a table tells Spark its true size, so later joins are not planned on piled-up estimates.
     """
     spark = frame.sparkSession
-    path = f"{_work_folder(spark.sparkContext, shared_folder(spark))}/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    path = work_path(spark)
+    with _short_lived_shuffles(spark):
+        frame.write.parquet(path, compression=compression)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _WORK_TABLES[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove work tables that nothing will read again. Frames that :func:`materialize` did not return are skipped."""
+    for table in tables:
+        if path := _WORK_TABLES.pop(table, None):
+            FileSystem(table.sparkSession, path).remove(path)
+
+
+def work_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder. What is written there is removed when the application ends."""
+    return f"{_work_folder(spark.sparkContext, shared_folder(spark))}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files as it ends, unless the session has made its own choice."""
+    with _COUNTING_WRITES:
+        ours = _RUNNING_WRITES[spark] > 0 or spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+        if ours:
+            _RUNNING_WRITES[spark] += 1
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        with _COUNTING_WRITES:
+            _RUNNING_WRITES[spark] -= ours
+            if ours and _RUNNING_WRITES[spark] == 0:
+                spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
 
 
 @cache
