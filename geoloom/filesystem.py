@@ -27,10 +27,17 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files below a folder."""
+        return self._hadoop.getContentSummary(self._path(folder)).getLength()
+
+    def make_folder(self, folder: str) -> None:
+        self._hadoop.mkdirs(self._path(folder))
+
     def new_temporary_folder(self, parent: str, prefix: str) -> str:
         """Create a folder with a name that nothing else can have. It is removed again when the JVM exits."""
         folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-        self._hadoop.mkdirs(self._path(folder))
+        self.make_folder(folder)
         self._hadoop.deleteOnExit(self._path(folder))
         return folder
 
