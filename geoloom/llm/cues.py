@@ -1,4 +1,4 @@
-"""Token labels from document labels: the word forms that best explain why documents were marked."""
+"""Token labels from document labels: the words that explain why documents were marked."""
 
 from __future__ import annotations
 
@@ -6,62 +6,59 @@ import numpy as np
 
 from geoloom.llm.words import Words, shingles
 
-MIN_PRECISION = 0.9
+MIN_ODDS_RATIO = 10
+MIN_FAMILY_TEXTS = 3
+INNOCENT_MARGIN = 3
 
 
-def label_tokens(words: Words, forms: np.ndarray, marked: np.ndarray) -> np.ndarray:
-    """Which words of the ``marked`` texts have a cue among their ``forms``.
+def label_tokens(words: Words, prefixes: np.ndarray, marked: np.ndarray) -> np.ndarray:
+    """Which words are cues: far more common in ``marked`` texts than the best of so many words would be by chance.
 
-    ``forms`` has a row of hashes per kind of form, the whole word first and then ever less specific ones. Cues are
-    picked greedily by how many still unexplained texts they explain, while that is more than the best of so many
-    forms would by chance. Whole words that pass this test on their own are cues even if others explain their texts.
+    Words too rare to tell are judged as families that share a prefix; ``prefixes`` has a row of hashes for each
+    length, longest first. Texts that have a cue are then set aside, so that the cues of the others stand out.
     """
-    counted = _unlike_earlier(words, marked)
-    sizes = np.diff(words.bounds) * counted
-    tables = [_candidates(row, words.owners, counted, marked) for row in forms]
-    by_chance = np.log1p(sum(tested for *_, tested in tables))
-    kinds = np.repeat(np.arange(len(forms)), [len(table[0]) for table in tables])
-    values, hits, misses, texts = (np.concatenate([table[part] for table in tables]) for part in range(4))
-    holders = np.repeat(np.arange(len(values)), hits)
-
-    def evidence(unexplained: np.ndarray) -> np.ndarray:
-        share = (sizes[unexplained].sum() + 1) / (sizes[unexplained | ~marked].sum() + 2)
-        return _log_likelihood_ratio(np.bincount(holders, unexplained[texts], len(values)), misses, share)
-
-    unexplained = marked.copy()
-    scores = evidence(unexplained)
-    chosen = (kinds == 0) & (scores > by_chance)
-    while scores.max(initial=0) > (by_chance if chosen.any() else 0):
-        chosen[scores.argmax()] = True
-        unexplained[texts[holders == scores.argmax()]] = False
-        scores = evidence(unexplained)
-    cued = [np.isin(row, values[chosen & (kinds == kind)]) for kind, row in enumerate(forms)]
-    return np.any(cued, axis=0) & marked[words.owners]
-
-
-def _candidates(
-    forms: np.ndarray, owners: np.ndarray, counted: np.ndarray, marked: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]:
-    """The forms of one kind that nearly only marked texts have.
-
-    Also gives in how many marked and other texts each is, those marked texts form by form, and the number of forms
-    that are in more than one text.
-    """
-    used = counted[owners]
-    values, numbers = np.unique(forms[used], return_inverse=True)
-    pairs = np.sort(numbers * len(marked) + owners[used])
-    numbers, texts = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(len(marked), 1))
-    totals = np.bincount(numbers, minlength=len(values))
-    hits = np.bincount(numbers[marked[texts]], minlength=len(values))
-    precise = (hits > 1) & (hits >= MIN_PRECISION * totals)
-    holders = texts[precise[numbers] & marked[texts]]
-    return values[precise], hits[precise], (totals - hits)[precise], holders, int((totals > 1).sum())
+    _, examples, numbers = np.unique(words.hashes, return_index=True, return_inverse=True)
+    families = [np.unique(row[examples], return_inverse=True)[1] for row in prefixes]
+    counted, cues = _unlike_earlier(words, marked), np.zeros(len(examples), bool)
+    holdings = _distinct_pairs(numbers, words.owners)
+    while True:
+        holdings = holdings[:, counted[holdings[1]] & ~cues[holdings[0]]]
+        found = _cues(holdings, families, marked, at_least_one=not cues.any())
+        if not found.any():
+            return cues[numbers]
+        cues |= found
+        explained = holdings[1, found[holdings[0]]]
+        counted[explained] = ~marked[explained]
+
+
+def _cues(holdings: np.ndarray, families: list[np.ndarray], marked: np.ndarray, at_least_one: bool) -> np.ndarray:
+    """One round over the distinct (word, text) pairs in ``holdings``."""
+    is_hit, count = marked[holdings[1]], len(families[0])
+    hits, misses = (np.bincount(holdings[0, side], minlength=count) for side in (is_hit, ~is_hit))
+    share, by_chance = (is_hit.sum() + 1) / (len(is_hit) + 2), np.log1p(count * (1 + len(families)))
+    evidence = _evidence(hits, misses, share) * (hits > 1)
+    cues = evidence > (min(by_chance, 0.8 * evidence.max(initial=0)) if at_least_one else by_chance)
+    undecided = ~cues & (misses < hits + INNOCENT_MARGIN)
+    for family in families:
+        pooled = (np.bincount(family, counts * undecided, count) for counts in (hits, misses))
+        word, text = holdings[:, is_hit & undecided[holdings[0]]]
+        texts = np.bincount(_distinct_pairs(family[word], text)[0], minlength=count)
+        guilty = ((_evidence(*pooled, share) > by_chance) & (texts >= MIN_FAMILY_TEXTS))[family]
+        cues |= guilty & undecided & (hits > 0) & (hits >= misses)
+        undecided &= ~guilty
+    return cues
+
+
+def _evidence(hits: np.ndarray, misses: np.ndarray, share: float) -> np.ndarray:
+    """The log-likelihood ratio of an own rate of hits to the general ``share``; zero below MIN_ODDS_RATIO."""
+    rate = np.clip(hits / np.maximum(hits + misses, 1), share, 1 - 1e-12)
+    ratio = hits * np.log(rate / share) + misses * np.log((1 - rate) / (1 - share))
+    return ratio * (hits * (1 - share) >= MIN_ODDS_RATIO * share * misses)
 
 
-def _log_likelihood_ratio(hits: np.ndarray, misses: np.ndarray, share: float) -> np.ndarray:
-    """How much better a form's own rate of hits explains them than the general ``share``; zero if it is lower."""
-    rate = np.clip(hits / np.maximum(hits + misses, 1), share, 1 - 1e-12)
-    return hits * np.log(rate / share) + misses * np.log((1 - rate) / (1 - share))
+def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    pairs = np.sort(first << 32 | second)
+    return np.array(np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32))
 
 
 def _unlike_earlier(words: Words, marked: np.ndarray) -> np.ndarray:

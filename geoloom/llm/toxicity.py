@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,17 @@ from geoloom.llm.words import MULTIPLIER, Words, letters, mix, ranges, split_wor
 from geoloom.llm.workers import lists, map_texts, structs
 from geoloom.operators.tables import aggregate, union_all
 
-PREFIX_LENGTHS = (6, 5, 4, 3)
+PREFIX_LENGTHS = (7, 6, 5, 4, 3)
 SUFFIX_LENGTH = 3
-TRAINING_STEPS = 300
+TRAINING_STEPS = 200
 PASSAGES_PER_STEP = 256
 PASSAGE_WORDS = 24
 CHUNK_BYTES = 250_000
 
+# Weights of a text's summary, as they are until the labels say otherwise: its most toxic word decides.
+PRIOR_WEIGHTS = np.array([-6.0, 12, 0, 0, 0, 0])
+PRIOR_STRENGTH = 0.1
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -40,14 +45,16 @@ class SampleBound:
 class ToxicityTagger:
     """A CRF whose features are a word, its prefixes, its suffix and its two neighbours.
 
-    A tagger that saw no toxic word, as when there are no labels, finds nothing toxic.
+    ``weights`` turn a text's three greatest marginals and its length into a score, so a word that is innocent on
+    its own may count only among others. A tagger that saw no toxic word, as without labels, finds nothing toxic.
     """
 
     crf: ChainCrf
+    weights: np.ndarray
 
     @classmethod
     def from_spans(cls, docs: DataFrame, bound: SampleBound = SampleBound()) -> ToxicityTagger:
-        """Fit on texts with a list ``spans`` of toxic (``start``, ``end``) offsets. Rows with a null list are unused."""
+        """Fit on texts with a list ``spans`` of toxic (``start``, ``end``). Rows with a null list are unused."""
         labelled = docs.where("spans IS NOT NULL").selectExpr(f"{TEXT} AS text", "spans", "size(spans) > 0 AS toxic")
         drawn = _draw(labelled.selectExpr("*", "xxhash64(text, spans) AS draw").dropDuplicates(["draw"]), bound)
         sample = _collect(drawn, bound)
@@ -57,7 +64,7 @@ class ToxicityTagger:
             for span in spans:
                 start, end = origin + max(span["start"], 0), min(origin + span["end"], limit)
                 states[np.searchsorted(words.ends, start, "right") : np.searchsorted(words.starts, end)] = True
-        return cls(ChainCrf().fit(_batches(_chain(words, _forms(words)), states, np.ones_like(states))))
+        return cls._fit(words, _forms(words), states, np.array(sample["toxic"].to_pylist(), bool))
 
     @classmethod
     def from_labels(cls, docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()) -> ToxicityTagger:
@@ -71,17 +78,26 @@ class ToxicityTagger:
         sample = _collect(docs.selectExpr("doc_id", f"{TEXT} AS text").join(drawn, "doc_id").distinct(), bound)
         words = split_words(sample["text"].to_pylist(), letters())
         forms, toxic = _forms(words), np.array(sample["toxic"].to_pylist(), bool)
-        states = label_tokens(words, forms[: 1 + len(PREFIX_LENGTHS)], toxic)
-        # A toxic text without a cue has toxic words that nobody pointed out, so it must not teach that they are clean.
-        trusted = ~toxic | (np.bincount(words.owners[states], minlength=len(toxic)) > 0)
-        return cls(ChainCrf().fit(_batches(_chain(words, forms), states, trusted[words.owners])))
+        return cls._fit(words, forms, label_tokens(words, forms[1:-1], toxic), toxic)
+
+    @classmethod
+    def _fit(cls, words: Words, forms: np.ndarray, states: np.ndarray, toxic: np.ndarray) -> ToxicityTagger:
+        """The CRF learns from the texts whose words agree with their label, and the weights from all."""
+        agrees = toxic == (np.bincount(words.owners[states], minlength=len(toxic)) > 0)
+        if not (agrees & toxic).any():
+            return cls(ChainCrf(), PRIOR_WEIGHTS)
+        chain = _chain(words, forms)
+        crf = ChainCrf().fit(_batches(chain, states, agrees[words.owners]))
+        cuts = np.append(words.bounds[::50], len(states))
+        marginals = [crf.marginals(Chain(chain.features[:, a:b], chain.first[a:b])) for a, b in pairwise(cuts)]
+        return cls(crf, _regress(_summaries(words, np.concatenate(marginals)), toxic))
 
     def tag(self, text: Column | str, threshold: float = 0.5) -> Column:
         """A struct of ``score``, ``expected_words`` and ``spans``. Nothing is shuffled.
 
-        The score is the greatest marginal of any word, which does not drift with a text's length, and 0 for a text
-        without words or a null. ``expected_words`` is the sum of the marginals. Spans are the (``start``, ``end``), in
-        code points, of the runs of words whose marginals reach ``threshold``.
+        The score is the probability that the text is toxic, and 0 for a text without words or a null.
+        ``expected_words`` is the sum of the marginals. Spans are the (``start``, ``end``), in code points, of the runs
+        of words whose marginals reach ``threshold``.
         """
         returns = "struct<score: double, expected_words: double, spans: array<struct<start: bigint, end: bigint>>>"
         return map_texts(text, lambda texts: self._tag(texts, threshold), returns, CHUNK_BYTES)
@@ -94,14 +110,12 @@ class ToxicityTagger:
         words = split_words(texts, letters())
         chain = _chain(words, _forms(words))
         marginals = self.crf.marginals(chain)
-        scores = np.zeros(len(texts))
-        scores[np.diff(words.bounds) > 0] = np.maximum.reduceat(marginals, np.flatnonzero(chain.first))
         toxic = marginals >= threshold
         continues = toxic & np.roll(toxic, 1) & ~chain.first
         firsts, lasts = np.flatnonzero(toxic & ~continues), np.flatnonzero(toxic & ~np.roll(continues, -1))
         starts, ends = words.span(firsts, lasts + 1)
         return structs(
-            score=scores,
+            score=_logistic(_summaries(words, marginals) @ self.weights) * (np.diff(words.bounds) > 0),
             expected_words=np.bincount(words.owners, marginals, len(texts)).astype(float),
             spans=lists(words.owners[firsts], len(texts), structs(start=starts, end=ends)),
         )
@@ -143,10 +157,35 @@ def _chain(words: Words, forms: np.ndarray) -> Chain:
 
 def _batches(chain: Chain, states: np.ndarray, trusted: np.ndarray) -> Iterator[tuple[Chain, np.ndarray]]:
     """Random passages of the trusted words. Toxic words are rare, so an eighth of the passages is centred on one."""
-    usable, toxic, random = np.flatnonzero(trusted), np.flatnonzero(states), np.random.default_rng(0)
-    for _ in range(TRAINING_STEPS if len(toxic) else 0):
+    usable, toxic, random = np.flatnonzero(trusted), np.flatnonzero(states & trusted), np.random.default_rng(0)
+    for _ in range(TRAINING_STEPS):
         centres = np.append(random.choice(usable, PASSAGES_PER_STEP), random.choice(toxic, PASSAGES_PER_STEP // 8))
         taken = ranges(centres - PASSAGE_WORDS // 2, np.full(len(centres), PASSAGE_WORDS)) % len(states)
         taken = taken[trusted[taken]]
         first = chain.first[taken] | (np.diff(taken, prepend=-2) != 1)
         yield Chain(chain.features[:, taken], first), states[taken].astype(np.int64)
+
+
+def _summaries(words: Words, marginals: np.ndarray) -> np.ndarray:
+    """For each text: 1, its three greatest marginals, and the first two of them times its scaled log length."""
+    greatest = np.zeros((len(words.bounds) - 1, 3))
+    for row, (first, stop) in zip(greatest, pairwise(words.bounds)):
+        row[: stop - first] = np.sort(marginals[first:stop])[:-4:-1]
+    size = np.log10(np.maximum(np.diff(words.bounds), 1) / 100)[:, None]
+    return np.hstack([np.ones_like(size), greatest, greatest[:, :2] * size])
+
+
+def _regress(summaries: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Logistic regression that is drawn towards PRIOR_WEIGHTS, by Newton steps of bounded length."""
+    weights = PRIOR_WEIGHTS.copy()
+    for _ in range(50):
+        chances = _logistic(summaries @ weights)
+        slope = summaries.T @ (toxic - chances) - PRIOR_STRENGTH * (weights - PRIOR_WEIGHTS)
+        curvature = summaries.T * (chances * (1 - chances)) @ summaries + PRIOR_STRENGTH * np.eye(len(weights))
+        step = np.linalg.solve(curvature, slope)
+        weights += step / max(1, np.abs(step).max())
+    return weights
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(log_odds / 2)
