@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, DataFrame
 
@@ -56,11 +56,10 @@ def secret_spans(text: Column | str, vocabulary: str, max_ratio: float = 1.9, mi
     candidate = re.compile(rf"[A-Za-z0-9+/_-]{{{min_length},}}")
 
     def scan(texts: list[str]) -> pa.Array:
-        encoding, found = _encoding(ranks), []
-        for text in texts:
-            spans = list(_known_spans(text))
+        encoding, found = _encoding(ranks), _known_spans(texts)
+        for text, spans in zip(texts, found):
             spans += _random_spans(text, spans, candidate, encoding, max_ratio)
-            found.append(sorted(spans, key=lambda span: span[1]))
+            spans.sort(key=lambda span: span[1])
         return pa.array(found, _SPANS)
 
     return map_texts(text, scan, "array<struct<kind: string, start: bigint, end: bigint>>")
@@ -71,9 +70,15 @@ def find_secrets(docs: DataFrame, vocabulary: str, max_ratio: float = 1.9, min_l
     return docs.withColumn("secrets", secret_spans("text", vocabulary, max_ratio, min_length))
 
 
-def _known_spans(text: str) -> Iterator[tuple[str, int, int]]:
+def _known_spans(texts: list[str]) -> list[list[tuple[str, int, int]]]:
+    """Arrow's automaton picks out the few texts that have a form, far faster than ``re`` can search them all."""
+    column, found = pa.array(texts, pa.large_string()), [[] for _ in texts]
     for kind, (pattern, least) in KNOWN_FORMS.items():
-        yield from ((kind, *match.span()) for match in pattern.finditer(text) if len(match[pattern.groups]) >= least)
+        has_form = pc.match_substring_regex(column, pattern.pattern, ignore_case=bool(pattern.flags & re.I))
+        for row in pc.indices_nonzero(has_form).to_pylist():
+            matches = pattern.finditer(texts[row])
+            found[row] += [(kind, *match.span()) for match in matches if len(match[pattern.groups]) >= least]
+    return found
 
 
 def _random_spans(
