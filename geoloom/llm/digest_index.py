@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +14,9 @@ from geoloom.llm.rows import IDENTITY, TEXT, identified, keep_one
 from geoloom.operators.skew import join_back
 from geoloom.operators.tables import aggregate
 from geoloom.session import materialize, release, shuffle_partitions, work_path
+from geoloom.sources.buckets import Buckets
+
+_ENTRY = [("digest", "binary"), ("keep_id", "bigint"), ("attempt", "string")]
 
 
 class DigestIndex:
@@ -32,13 +33,14 @@ class DigestIndex:
         self._storage = FileSystem(spark, folder)
         self.folder = self._storage.qualified(folder)
         commits = self._commits()
-        self.buckets = commits[0]["buckets"] if commits else buckets or shuffle_partitions(spark.range(0))
+        count = commits[0]["buckets"] if commits else buckets or shuffle_partitions(spark.range(0))
+        self.buckets = Buckets(["digest"], count)
 
     def entries(self) -> DataFrame:
         """The ``digest`` of every text, the ``keep_id`` of the row that holds it and the ``attempt`` that added it."""
         committed = [commit["attempt"] for commit in self._commits()]
-        with self._table() as table:
-            return self._spark.table(table).where(F.col("attempt").isin(committed))
+        self._storage.make_folder(f"{self.folder}/entries")
+        return self.buckets.read(self._spark, f"{self.folder}/entries", _ENTRY).where(F.col("attempt").isin(committed))
 
     def add(self, docs: DataFrame, batch: str) -> DataFrame:
         """Append the texts that are new, and tell for every row what becomes of it.
@@ -67,31 +69,16 @@ class DigestIndex:
 
     def _append(self, groups: DataFrame, batch: str) -> str:
         attempt = uuid.uuid4().hex
-        new = self._merge_join(groups, "left_anti").selectExpr("digest", "bigint(last.doc_id)", quote(attempt))
-        with self._table() as table:
-            new.repartition(self.buckets, "digest").write.insertInto(table)
-        commit = json.dumps({"batch": batch, "attempt": attempt, "buckets": self.buckets})
+        new = self._merge_join(groups, "left_anti")
+        entries = new.selectExpr("digest", "bigint(last.doc_id) AS keep_id", f"{quote(attempt)} AS attempt")
+        self.buckets.append(entries, f"{self.folder}/entries")
+        commit = json.dumps({"batch": batch, "attempt": attempt, "buckets": self.buckets.count})
         self._storage.publish(f"{self.folder}/commits/{len(self._commits()):08}", commit.encode())
         return attempt
 
     def _merge_join(self, groups: DataFrame, how: str) -> DataFrame:
-        return groups.repartition(self.buckets, "digest").join(self.entries().hint("merge"), "digest", how)
+        return self.buckets.deal(groups).join(self.entries().hint("merge"), "digest", how)
 
     def _commits(self) -> list[dict]:
         names = filter(str.isdigit, self._storage.names(f"{self.folder}/commits"))
         return [json.loads(self._storage.read(f"{self.folder}/commits/{name}")) for name in names]
-
-    @contextmanager
-    def _table(self) -> Iterator[str]:
-        """A passing name for the files, since Spark learns of buckets only from its catalog. The files outlive it."""
-        name, location = f"digest_index_{uuid.uuid4().hex}", f"{self.folder}/entries"
-        if not self._storage.exists(location):
-            self._storage.publish(f"{location}/_CREATED", b"")
-        self._spark.sql(
-            f"""CREATE TABLE {name} (digest binary, keep_id bigint, attempt string) USING parquet
-            CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION {quote(location)}"""
-        )
-        try:
-            yield name
-        finally:
-            self._spark.sql(f"DROP TABLE {name}")

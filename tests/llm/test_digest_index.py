@@ -44,7 +44,8 @@ def test_later_batches_lose_to_earlier_ones_and_a_repeated_batch_changes_nothing
             (6, 6, 2, True),
         ]
     reopened = DigestIndex(spark, tmp_path, buckets=99)
-    assert reopened.buckets == 4 and sorted(row.keep_id for row in reopened.entries().collect()) == [2, 3, 6]
+    assert reopened.buckets.count == 4
+    assert sorted(row.keep_id for row in reopened.entries().collect()) == [2, 3, 6]
 
 
 def test_an_interrupted_batch_leaves_no_entries(spark, tmp_path, monkeypatch):
