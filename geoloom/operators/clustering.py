@@ -131,11 +131,14 @@ def _linked_cells(cells: DataFrame, members: DataFrame, radius: float, by: Seque
     ends = pairs.where("NOT linked").selectExpr(
         "src", "dst", "stack(2, src, other_bbox, dst, bbox) AS (_cell, facing)"
     )
+    # A cell has at most 24 neighbours, so its undecided pairs fit in one row.
+    open_pairs = aggregate(ends, ["_cell"], "collect_list(struct(src, dst, facing)) AS pairs")
+    positions = members.selectExpr("_cell", "x", "y").distinct()
     in_reach = materialize(
-        join_groups(members.selectExpr("_cell", "x", "y"), ends, ["_cell"])
+        join_back(positions, open_pairs, ["_cell"], "inner", sample_from=members)
+        .selectExpr("_cell", "x", "y", "inline(pairs)")
         .where(f"{_gap(planar.box('x', 'y', 'x', 'y'), 'facing')} <= {limit}")
         .selectExpr("src", "dst", "_cell = src AS in_src", "x", "y")
-        .distinct()
     )
     probes = point_layer(in_reach.where("in_src")).drop("in_src")
     targets = point_layer(in_reach.where("NOT in_src")).drop("x", "y")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoloom.jvm import Kernel
-from geoloom.operators.tables import aggregate, lookup
-from geoloom.session import materialize, materialize_counted
+from geoloom.operators.skew import join_back
+from geoloom.operators.tables import aggregate
+from geoloom.session import materialize, materialize_counted, release
 
 EDGES_PER_TASK = 200_000
 
@@ -37,17 +38,20 @@ def connected_components(edges: DataFrame, block: str | None = None) -> DataFram
     edges, remaining = materialize_counted(edges.selectExpr("src", "dst"))
     while remaining > EDGES_PER_TASK:
         leaders = materialize(_leaders(edges, seed=len(passes)))
+        merged = edges
         for end in ("src", "dst"):
-            edges = lookup(edges, leaders, {end: "node"}, f"leader AS {end}_leader")
-        merged = edges.where("src_leader <> dst_leader").selectExpr(
+            named = leaders.selectExpr(f"node AS {end}", f"leader AS {end}_leader")
+            merged = join_back(merged, named, [end], sample_from=edges)
+        merged = merged.where("src_leader <> dst_leader").selectExpr(
             "least(src_leader, dst_leader) AS src", "greatest(src_leader, dst_leader) AS dst"
         )
-        edges, remaining = materialize_counted(merged.distinct())
+        consumed, (edges, remaining) = edges, materialize_counted(merged.distinct())
+        release(consumed)
         passes.append(leaders)
 
     labels = edges.selectExpr(gather).select(solve)
     for leaders in reversed(passes):
-        inherited = lookup(leaders, labels, {"leader": "node"}, "component")
+        inherited = join_back(leaders, labels.withColumnRenamed("node", "leader"), ["leader"])
         labels = inherited.selectExpr("node", "coalesce(component, leader) AS component")
     return labels
 

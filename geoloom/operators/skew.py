@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoloom.functions.sql import double, identifier
-from geoloom.operators.tables import aggregate, join_groups
+from geoloom.functions.sql import double
+from geoloom.operators.tables import aggregate, join_groups, row_hash
 from geoloom.session import scanned_bytes, shuffle_partitions, will_broadcast
 
 ROWS_PER_SHARE = 10_000
@@ -25,7 +25,7 @@ MAX_HOT_KEYS = 10_000
 def join_back(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", sample_from: DataFrame | None = None
 ) -> DataFrame:
-    """Join many rows to a table with one row per key, null matching null.
+    """Join many rows to a table with one row per key, null matching null. Keys must be of one type on both sides.
 
     If ``rows`` is costly to compute twice, give a cheaper frame with about the same keys as ``sample_from``.
     """
@@ -62,8 +62,7 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
 
 
 def _deal(rows: DataFrame, key: str, hot: DataFrame, salt: str) -> DataFrame:
-    hashable = ", ".join(identifier(name) for name, kind in rows.dtypes if "map<" not in kind)
-    return _with_salt(rows, key, hot, f"int(pmod(xxhash64({hashable}), coalesce(_shares, 1))) AS {salt}")
+    return _with_salt(rows, key, hot, f"int(pmod({row_hash(rows)}, coalesce(_shares, 1))) AS {salt}")
 
 
 def _copy(rows: DataFrame, key: str, hot: DataFrame, salt: str) -> DataFrame:

@@ -5,7 +5,7 @@ Conditions, orders and new values are SQL text.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
 from functools import reduce
 
@@ -56,20 +56,34 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Mapping[str, str], *values: str, first_by: str | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    on: Mapping[str, str],
+    *values: str,
+    first_by: str | None = None,
+    join: Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame] = join_groups,
 ) -> DataFrame:
     """Add the select items ``values`` from each row's match in a table, or nulls. A null key matches nothing.
 
     ``on`` maps expressions on the rows to expressions on the table. Of several matches the first by ``first_by``
-    counts; leave it out if the table's keys are unique.
+    counts; leave it out if the table's keys are unique. Rows with a null key are spread over all tasks. Where other
+    keys may be hot as well, pass :func:`geoloom.operators.skew.join_back` as ``join``.
     """
     keys = [f"_key{number}" for number in range(len(on))]
     entries = table.where(" AND ".join(f"({key}) IS NOT NULL" for key in on.values()))
     if first_by is not None:
         entries = first_per_key(entries, list(on.values()), first_by)
-    entries = entries.selectExpr(*(f"{value} AS {key}" for key, value in zip(keys, on.values())), *values)
-    condition = " AND ".join(f"({value}) <=> {key}" for key, value in zip(keys, on))
-    return rows.join(entries, F.expr(condition), "left").drop(*keys)
+    # Spark would turn a plain zero into a filter, and no longer shuffle by it.
+    zero = f"xxhash64({', '.join(on.values())}) * 0 AS _spread"
+    entries = entries.selectExpr(*(f"{value} AS {key}" for key, value in zip(keys, on.values())), zero, *values)
+    spread = f"IF({' OR '.join(f'({key}) IS NULL' for key in on)}, {row_hash(rows)}, 0) AS _spread"
+    keyed = rows.selectExpr("*", *(f"{value} AS {key}" for key, value in zip(keys, on)), spread)
+    return join(keyed, entries, [*keys, "_spread"], "left").drop(*keys, "_spread")
+
+
+def row_hash(frame: DataFrame) -> str:
+    """A hash of a row's columns, maps aside. Unlike a random number, it is the same when a task is repeated."""
+    return f"xxhash64({', '.join(identifier(name) for name, kind in frame.dtypes if 'map<' not in kind)})"
 
 
 def lookup_any(

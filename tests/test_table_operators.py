@@ -73,7 +73,24 @@ def test_adaptive_execution_can_split_a_hot_key_of_a_lookup(skewed, settings):
     settings("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
     settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000)
     settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
-    assert "skew=true" in final_plan(tables.lookup(skewed, skewed, {"key": "key"}, "id AS first_id", first_by="id"))
+    hot = skewed.fillna(-1)
+    assert "skew=true" in final_plan(tables.lookup(hot, hot, {"key": "key"}, "id AS first_id", first_by="id"))
+
+
+@pytest.mark.parametrize(("hot_key", "join"), [("NULL", tables.join_groups), ("7", skew.join_back)])
+def test_a_lookup_spreads_null_and_hot_keys_by_itself(spark, skewed, settings, monkeypatch, hot_key, join):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    settings("spark.sql.adaptive.enabled", False)
+    monkeypatch.setattr(skew, "SAMPLE_FROM_BYTES", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_SHARE", 500)
+    rows = skewed.selectExpr("id", f"coalesce(key, {hot_key}) AS key")
+    found = tables.lookup(rows, spark.range(5000), {"key": "id"}, "id AS match", join=join)
+    assert largest_partition(found) < 12_000 and found.where("match <=> key").count() == 60_000
+
+
+def test_totals_run_across_tasks(skewed, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    assert ranking.add_total_before(skewed, "total", "id", ["id"]).where("2 * total = id * (id - 1)").count() == 60_000
 
 
 def test_serial_numbers_run_across_tasks(skewed, settings):
