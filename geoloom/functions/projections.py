@@ -20,6 +20,9 @@ class Projection(Protocol):
     def forward(self, longitude: str, latitude: str) -> str:
         """struct<x, y> in metres; null where the projection is not defined."""
 
+    def inverse(self, x: str, y: str) -> str:
+        """struct<x, y> in degrees."""
+
 
 @dataclass(frozen=True)
 class Mercator:
@@ -33,7 +36,6 @@ class Mercator:
         return f"IF(abs({latitude}) < 90, {image}, NULL)"
 
     def inverse(self, x: str, y: str) -> str:
-        """struct<x, y> in degrees."""
         radius = double(self.radius)
         return position(f"degrees(({x}) / {radius})", f"degrees(atan(sinh(({y}) / {radius})))")
 
@@ -50,7 +52,8 @@ class LambertConic:
     false_easting: float = 0
     false_northing: float = 0
 
-    def forward(self, longitude: str, latitude: str) -> str:
+    def _constants(self) -> tuple[float, float, float, float]:
+        """The eccentricity, the cone's constant, and the radii of the equator and of the origin's parallel on it."""
         e = math.sqrt(self.flattening * (2 - self.flattening))
 
         def isometric(phi: float) -> float:
@@ -64,7 +67,10 @@ class LambertConic:
         if first != second:
             cone = math.log(parallel_radius(first) / parallel_radius(second)) / (isometric(second) - isometric(first))
         at_equator = parallel_radius(first) / cone * math.exp(cone * isometric(first))
-        at_origin = at_equator * math.exp(-cone * isometric(math.radians(self.origin_latitude)))
+        return e, cone, at_equator, at_equator * math.exp(-cone * isometric(math.radians(self.origin_latitude)))
+
+    def forward(self, longitude: str, latitude: str) -> str:
+        e, cone, at_equator, at_origin = self._constants()
         phi = f"radians({latitude})"
         stretched = f"sign({phi}) * asinh(tan(abs({phi}))) - {double(e)} * atanh({double(e)} * sin({phi}))"
         image = _on_cone(
@@ -75,6 +81,17 @@ class LambertConic:
         )
         return f"IF({latitude} = {double(math.copysign(90, -cone))}, NULL, {image})"
 
+    def inverse(self, x: str, y: str) -> str:
+        e, cone, at_equator, at_origin = self._constants()
+        # Each pass brings the latitude nearer by the factor e squared.
+        nearer = f"_stretched + {double(e)} * atanh({double(e)} * tanh(_guess))"
+        latitude = let(
+            f"degrees(atan(sinh(aggregate(sequence(1, 7), _stretched, (_guess, _pass) -> {nearer}))))",
+            _stretched=f"ln(greatest(_radius / {double(at_equator)}, 1e-300)) / {double(-cone)}",
+        )
+        tip = (self.false_easting, self.false_northing + at_origin)
+        return _off_cone(x, y, *tip, cone, self.origin_longitude, latitude)
+
 
 @dataclass(frozen=True)
 class EquidistantConic:
@@ -85,16 +102,22 @@ class EquidistantConic:
     origin_longitude: float = 0
     origin_latitude: float = 0
 
-    def forward(self, longitude: str, latitude: str) -> str:
+    def _constants(self) -> tuple[float, float, float]:
+        """The cone's constant, and the latitude in radians and the northing of its tip."""
         first, second = map(math.radians, self.parallels)
         cone = math.sin(first) if first == second else (math.cos(first) - math.cos(second)) / (second - first)
         tip = math.cos(first) / cone + first
-        return _on_cone(
-            f"{double(self.radius)} * ({double(tip)} - radians({latitude}))",
-            f"{double(cone)} * {_east_of(longitude, self.origin_longitude)}",
-            0,
-            self.radius * (tip - math.radians(self.origin_latitude)),
-        )
+        return cone, tip, self.radius * (tip - math.radians(self.origin_latitude))
+
+    def forward(self, longitude: str, latitude: str) -> str:
+        cone, tip, tip_y = self._constants()
+        radius = f"{double(self.radius)} * ({double(tip)} - radians({latitude}))"
+        return _on_cone(radius, f"{double(cone)} * {_east_of(longitude, self.origin_longitude)}", 0, tip_y)
+
+    def inverse(self, x: str, y: str) -> str:
+        cone, tip, tip_y = self._constants()
+        latitude = f"degrees({double(tip)} - _radius / {double(self.radius)})"
+        return _off_cone(x, y, 0, tip_y, cone, self.origin_longitude, latitude)
 
 
 @dataclass(frozen=True)
@@ -109,7 +132,8 @@ class VanDerGrinten:
             ELSE (_p * _p - _g * _g)
                 / (_a * (_p * _p - _g) + sqrt(pow(_a * (_g - _p * _p), 2) - _d * (_g * _g - _p * _p))) END"""
         up = """CASE WHEN _east < 1e-12 OR _north >= 1 THEN _north / (1 + _cos) WHEN _north < 1e-12 THEN 0
-            ELSE (_p * (_a * _a + _g) - _a * sqrt(greatest(0, (_a * _a + 1) * _d - pow(_a * _a + _g, 2)))) / _d END"""
+            ELSE (_a * _a * (2 * _g - 1) + _g * _g) / (_p * (_a * _a + _g)
+                + _a * sqrt(greatest(0, _a * _a * (_p * _p + 1 - 2 * _g) + _p * _p - _g * _g))) END"""
         rim = double(math.pi * self.radius)
         return let(
             position(f"sign(_turn) * {rim} * {across}", f"sign({latitude}) * {rim} * {up}"),
@@ -123,6 +147,20 @@ class VanDerGrinten:
             _d="_p * _p + _a * _a",
         )
 
+    def inverse(self, x: str, y: str) -> str:
+        """The meridian is the circle through the point and both poles. The latitude on it is found by bisection."""
+        rim = double(math.pi * self.radius)
+        below = f"{self.forward('_longitude', '(_low + _step)')}.y <= abs({y})"
+        halving = "transform(sequence(1, 50), _pass -> 90 / pow(2, _pass))"
+        latitude = f"sign({y}) * aggregate({halving}, 0D, (_low, _step) -> _low + IF({below}, _step, 0))"
+        return let(
+            position(f"degrees({_east_of('_longitude', 0)})", latitude),
+            _across=f"2 * ({x}) / {rim}",
+            _inside=f"1 - pow(hypot({x}, {y}) / {rim}, 2)",
+            _share="coalesce(try_divide(_across, _inside + hypot(_inside, _across)), 0)",
+            _longitude=f"{double(self.origin_longitude)} + 180 * greatest(-1, least(1, _share))",
+        )
+
 
 def _east_of(longitude: str, meridian: float) -> str:
     """Radians east of a meridian, within ±π."""
@@ -135,6 +173,17 @@ def _on_cone(radius: str, angle: str, tip_x: float, tip_y: float) -> str:
     return let(image, _radius=radius, _angle=angle)
 
 
+def _off_cone(x: str, y: str, tip_x: float, tip_y: float, cone: float, meridian: float, latitude: str) -> str:
+    """The position in degrees, given its ``latitude`` as an expression of the ``_radius`` from the tip."""
+    sign = double(math.copysign(1, cone))
+    return let(
+        position(f"degrees({_east_of(f'degrees(atan2(_right, _down)) / {double(cone)}', -meridian)})", latitude),
+        _right=f"{sign} * ({x} - {double(tip_x)})",
+        _down=f"{sign} * ({double(tip_y)} - ({y}))",
+        _radius=f"{sign} * hypot(_right, _down)",
+    )
+
+
 MERCATOR = Mercator(6_378_137)
 VAN_DER_GRINTEN = VanDerGrinten(6_371_000)
 
