@@ -175,7 +175,7 @@ def medial_axes(spark: SparkSession, source: str) -> DataFrame:
     """
     areas = Tables(spark, source).valid("admin_areas", "layer IN ('subunit', 'county')", "fid", "layer", "name")
     axis = let(
-        "geo_medial_axis(polygon, greatest(_outline / 20000, least(_outline / 120, _width / 4)), _shortest_arc)",
+        "geo_medial_axis(polygon, least(_outline / 120, _width / 4), _shortest_arc)",
         _outline="geo_length(polygon)",
         _width="try_divide(2 * geo_area(polygon), _outline)",
         _shortest_arc="least(_outline / 7, 3 * _width)",
