@@ -69,16 +69,13 @@ FUNCTIONS = {
         Function("distance_along", "line, x, y", "double", "How far along the line it comes closest to a position"),
         Function("intersects", "a, b", "boolean", "Whether they share a point, borders included"),
         Function("contains", "a, b", "boolean", "Whether b lies in a, and not only on its border"),
-        Function("covers_point", "shape, x, y", "boolean", "Whether the position is on or in the shape"),
         Function("distance", "a, b", "double", "The least distance; 0 if they meet"),
-        Function("closest_point", "a, b", POSITION, "The position on a that is closest to b"),
         Function(
             "step_to",
             "shape, x, y, tolerance",
             "struct<distance: double, dx: double, dy: double>",
             "The step from a position to the closest of its lines or rings; of tied segments, to the first",
         ),
-        Function("crossings", "a, b, precision", f"array<{POSITION}>", "Where segments meet; see network.node_lines"),
         Function("intersection", "a, b", SHAPE, "The points that both share"),
         Function("difference", "a, b", SHAPE, "a without b"),
         Function("union_all", "shapes", SHAPE, "The union of an array of shapes"),
@@ -93,6 +90,7 @@ FUNCTIONS = {
     ],
     "Validity": [
         Function("inspect", "bytes, dimension", f"struct<status: string, bbox: {BOX}>", "See layers.inspect_shapes"),
+        Function("try_bounds", "bytes", BOX, "The bounding box of untrusted WKB; null if it is unreadable or empty"),
         Function("repair", "polygons", SHAPE, "A valid MultiPolygon with every lobe of rings that cross themselves"),
     ],
     "Polygons": [
@@ -114,6 +112,12 @@ FUNCTIONS = {
             f"array<struct<geom: {SHAPE}, bbox: {BOX}>>",
             "Disjoint boxes that cover it, each with the nearby rings; these are null if the box is wholly inside",
         ),
+        Function(
+            "excerpts",
+            "shape, margin",
+            f"array<struct<geom: {SHAPE}, bbox: {BOX}>>",
+            "Disjoint boxes, each with a part that equals the shape there and for the margin to the east and north",
+        ),
         Function("window_covers", "rings, x, y", "boolean", "Whether a position in a window is on or in the shape"),
     ],
     "Geodesics": [

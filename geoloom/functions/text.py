@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from string import ascii_lowercase, ascii_uppercase
 
 from geoloom.functions.sql import quote
@@ -50,12 +49,6 @@ def remove_first(text: str, pattern: str) -> str:
     return f"regexp_replace({text}, {first_match}, '$1')"
 
 
-def recode(code: str, names: Mapping[int, str], default: str = "") -> str:
-    """The name of a numeric code."""
-    branches = " ".join(f"WHEN {number} THEN {quote(name)}" for number, name in names.items())
-    return f"CASE {code} {branches} ELSE {quote(default)} END"
-
-
 def coordinate_label(longitude: str, latitude: str) -> str:
     """Text such as ``79.4W/43.7N``."""
     return f"""concat({rounded(f'abs({longitude})', 1, 4)}, IF({longitude} < 0, 'W', 'E'), '/',

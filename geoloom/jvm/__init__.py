@@ -35,13 +35,14 @@ class Kernel:
 
     def call(self, name: str, returns: str, *args: str) -> Column:
         """The function ``name`` of the SQL expressions ``args``; null if any of them is."""
-        return Column(self._instance().column(name, returns, [F.expr(arg)._jc for arg in args]))
+        return Column(self.instance().column(name, returns, [F.expr(arg)._jc for arg in args]))
 
     def register(self, spark: SparkSession, name: str, returns: str, arity: int) -> None:
         """Make a function available to SQL as ``geo_<name>``."""
-        self._instance().register(spark._jsparkSession, name, returns, arity)
+        self.instance().register(spark._jsparkSession, name, returns, arity)
 
-    def _instance(self) -> JavaObject:
+    def instance(self) -> JavaObject:
+        """The Java object in the current application."""
         context = SparkContext.getOrCreate()
         with _LOADING:
             if self._loaded is None or self._loaded[0] is not context:

@@ -11,7 +11,10 @@ The longer side of a box in *size class* c is at most 2**c.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Sequence
+from copy import copy
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 
 from geoloom.functions import planar
 from geoloom.functions.sql import double, identifier
+from geoloom.operators.layers import require_same_srid, srid_of
 from geoloom.operators.skew import salted_join
 from geoloom.operators.tables import aggregate
 from geoloom.session import broadcast_limit
@@ -55,9 +59,23 @@ class MeasuredBoxes:
 
     def __init__(self, frame: DataFrame):
         self._rows = frame.where("bbox IS NOT NULL")
-        sized = self._rows.selectExpr(f"{_size_class('bbox')} AS size_class", f"{_row_bytes(self._rows)} AS width")
-        loads = aggregate(sized, ["size_class"], "count(*)", "sum(width)").collect()
-        self._sizes = {size_class: _Load(rows, total) for size_class, rows, total in loads}
+        sized = self._rows.selectExpr(f"{size_class_of('bbox')} AS size_class", f"{_row_bytes(self._rows)} AS width")
+        loads = aggregate(sized, ["size_class"], "count(*)", "sum(width)", "max(width) AS widest").collect()
+        self._sizes = {size_class: _Load(rows, total) for size_class, rows, total, _ in loads}
+        self.count = sum(load.rows for load in self._sizes.values())
+        self.largest_row_bytes = max((load.widest for load in loads), default=0)
+
+    def side_of(self, share: float) -> float:
+        """A length that the sides of at least that share of the boxes do not exceed."""
+        classes = sorted(self._sizes) or [SMALLEST_CLASS]
+        totals = accumulate(self._sizes[size_class].rows for size_class in sorted(self._sizes))
+        return 2.0 ** classes[bisect_left(list(totals), share * self.count)]
+
+    def with_column(self, item: str) -> MeasuredBoxes:
+        """The same boxes with one more narrow select item, without measuring them again."""
+        extended = copy(self)
+        extended._rows = self._rows.selectExpr("*", item)
+        return extended
 
     def pairs_with(self, other: MeasuredBoxes, by: Sequence[str]) -> DataFrame:
         """The other side's shape and box become ``other_geom`` and ``other_bbox``."""
@@ -88,7 +106,8 @@ def _longer_side(bbox: str) -> str:
     return f"greatest({bbox}.xmax - {bbox}.xmin, {bbox}.ymax - {bbox}.ymin)"
 
 
-def _size_class(bbox: str) -> str:
+def size_class_of(bbox: str) -> str:
+    """The size class of a box."""
     return f"greatest(int(ceil(log2({_longer_side(bbox)}))), {SMALLEST_CLASS})"
 
 
@@ -152,7 +171,7 @@ def _on_cells(side: DataFrame, grids: list[tuple[float, list[int]]], by: Sequenc
             visits.setdefault(size_class, []).append(f"named_struct('_grid', {number}, '_size', {double(cell)})")
     branches = " ".join(f"WHEN {size_class} THEN array({', '.join(visit)})" for size_class, visit in visits.items())
     visited = f"CASE _class {branches} END" if visits else "cast(NULL AS array<struct<_grid: int, _size: double>>)"
-    classed = side.selectExpr("*", f"{_size_class('bbox')} AS _class")
+    classed = side.selectExpr("*", f"{size_class_of('bbox')} AS _class")
     celled = classed.selectExpr("* EXCEPT (_class)", f"inline({visited})").selectExpr(
         "*",
         "explode(sequence(floor(bbox.xmin / _size), floor(bbox.xmax / _size))) AS _i",
@@ -170,6 +189,7 @@ def _join(
     by: Sequence[str],
 ) -> DataFrame:
     """Join on the hash of group and cell, and check both exactly afterwards."""
+    require_same_srid(srid_of(left), srid_of(right))
     address = [*by, *_CELL_COLUMNS]
     renamed = {"geom": "other_geom", "bbox": "other_bbox"} | {name: f"_other_{name}" for name in address}
     left_cells = _on_cells(left, [(grid.cell, grid.left) for grid in grids], by)

@@ -5,27 +5,65 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from geoloom.functions.geometry import POLYGONS, SHAPE, buffer
+from geoloom.functions.geometry import BOX, POLYGONS, SHAPE, buffer
 from geoloom.functions.planar import grow_box
+from geoloom.jvm import Kernel
+from geoloom.operators.components import connected_components
 from geoloom.operators.layers import explode_members, points_at, with_shape
-from geoloom.operators.spatial_join import overlay, points_in_polygons
-from geoloom.operators.tables import aggregate, assign, join_groups
-from geoloom.operators.tiling import settle_by_tiles, shape_load
-from geoloom.session import materialize
+from geoloom.operators.spatial_join import LARGE_SHAPE_BYTES, overlay, points_in_polygons
+from geoloom.operators.tables import aggregate, assign, join_groups, lookup, union_all
+from geoloom.operators.tiling import Tiling, shape_load
+from geoloom.session import materialize, materialize_counted
 
 HULL_SHARES = (65_536, 256, 1)
 
+_SEAMS = Kernel("Seams")
+_PIECE = f"geom: {SHAPE}, _tile_box: {BOX}, _seams: array<struct<axis: int, cut: double, low: double, high: double>>"
+
+
+def dissolve_pieces(polygons: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The union of each group as polygons that do not overlap, but are cut at the seams between tiles.
+
+    This is the only overlay in a dissolve, and it never sees more than one tile. Areas and centroids need no more.
+    """
+    members = explode_members(polygons.selectExpr(*by, "geom", "bbox")).selectExpr(*by, "geom AS item", "bbox")
+    items, rows = materialize_counted(members.distinct(), shape_load("item"))
+    tiling = Tiling.for_items(items, rows, shape_load("item"))
+    trimmed = F.when(F.octet_length("item") > LARGE_SHAPE_BYTES, tiling.kernel.call("trim", SHAPE, "_tile", "item"))
+    visits = tiling.visits(items).withColumn("item", trimmed.otherwise(F.col("item")))
+    return tiling.solve(visits, by, "merge_polygons", _PIECE).selectExpr("*", "geo_bounds(geom) AS bbox")
+
 
 def dissolve_parts(polygons: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The union of each group as a layer with one row per connected polygon.
 
-    Shapes are merged tile by tile and are never cut, so no task sees more of a group than one tile, or the merged
-    polygons along the seams between tiles.
+    The :func:`dissolve_pieces` that share a stretch of a seam are linked, and the outlines of each connected set are
+    joined end to end. So a task holds no more than a tile, or one polygon of the result.
     """
-    items = explode_members(polygons.selectExpr(*by, "geom", "bbox")).selectExpr(*by, "geom AS item", "bbox")
-    merged = settle_by_tiles(items.distinct(), by, "merge_polygons", SHAPE, shape_load("item"))
-    return merged.selectExpr(*by, "result AS geom", "geo_bounds(result) AS bbox")
+    pieces = dissolve_pieces(polygons, by).selectExpr("*", "monotonically_increasing_id() AS _piece")
+    pieces, on_seams = materialize_counted(pieces, "size(_seams) > 0")
+    whole = pieces.where("size(_seams) = 0").selectExpr(*by, "geom", "bbox")
+    if not on_seams:
+        return whole
+    cut = pieces.where("size(_seams) > 0")
+    labelled = lookup(cut, connected_components(_seam_links(cut, by)), {"_piece": "node"}, "component")
+    parts = aggregate(
+        labelled.selectExpr("*", "coalesce(component, _piece) AS _part"),
+        [*by, "_part"],
+        "sort_array(collect_list(struct(geom, _tile_box))) AS _pieces",
+    )
+    stitched = parts.select(*by, F.explode(_SEAMS.call("stitch", f"array<{SHAPE}>", "_pieces")).alias("geom"))
+    return union_all(whole, stitched.selectExpr("*", "geo_bounds(geom) AS bbox"))
+
+
+def _seam_links(pieces: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Edges between pieces whose stretches of a seam overlap. A window holds one cut, and no shapes."""
+    along = f"PARTITION BY {', '.join([*by, '_seam.axis', '_seam.cut'])} ORDER BY _seam.low, _piece"
+    furthest = f"max(struct(_seam.high, _piece)) OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    seams = pieces.selectExpr(*by, "_piece", "explode(_seams) AS _seam").selectExpr("*", f"{furthest} AS _earlier")
+    return seams.where("_earlier.high > _seam.low").selectExpr("_piece AS src", "_earlier._piece AS dst")
 
 
 def dissolve(polygons: DataFrame, by: Sequence[str] = ()) -> DataFrame:

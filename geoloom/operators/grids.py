@@ -82,16 +82,16 @@ def cell_layer(cells: DataFrame, grid: Grid) -> DataFrame:
     return cells.selectExpr("*", f"geo_rectangle({grid.box('i', 'j')}) AS geom", f"{grid.box('i', 'j')} AS bbox")
 
 
-def cell_runs(layer: DataFrame, grid: Grid, by_centre: bool = False) -> DataFrame:
+def cell_runs(layer: DataFrame, grid: Grid, by_centre: bool = False, margin: float = 0) -> DataFrame:
     """The cells that each shape meets, or whose centre it meets, as runs ``j, i_first, i_last`` with its attributes.
 
-    The work grows with a shape's outline, not with its area.
+    The work grows with a shape's outline, not with its area. A ``margin`` smaller than a cell widens every cell.
     """
     ends = f"{grid.row('bbox.ymin')}, {grid.row('bbox.ymax')}"
     bands = layer.where("bbox IS NOT NULL").selectExpr(
         "*", f"explode(sequence(least({ends}) - 1, greatest({ends}) + 1, {ROWS_PER_BAND})) AS _band"
     )
-    spec = f"struct({', '.join(map(double, (grid.x0, grid.y0, grid.dx, grid.dy)))})"
+    spec = f"struct({', '.join(map(double, (grid.x0, grid.y0, grid.dx, grid.dy, margin)))})"
     traced = f"geo_cell_runs(geom, {spec}, _band, _band + {ROWS_PER_BAND - 1}, {by_centre})"
     runs = bands.selectExpr("* EXCEPT (geom, bbox, _band)", f"inline({traced})")
     if grid.columns:
@@ -128,6 +128,12 @@ def runs_of(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     return aggregate(numbered, [*by, "j", "_run"], "min(i) AS i_first", "max(i) AS i_last").drop("_run")
 
 
+def run_layer(runs: DataFrame, grid: Grid) -> DataFrame:
+    """Runs as a layer of rectangles."""
+    box = planar.segment_box(grid.x("i_first"), grid.y("j"), grid.x("i_last + 1"), grid.y("j + 1"))
+    return runs.selectExpr("* EXCEPT (j, i_first, i_last)", f"geo_rectangle({box}) AS geom", f"{box} AS bbox")
+
+
 def union_of_runs(runs: DataFrame, by: Sequence[str], grid: Grid) -> DataFrame:
     """The layer of each group's cells, merged, with ``n_cells`` and ``n_outline_edges``.
 

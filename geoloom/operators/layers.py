@@ -8,12 +8,31 @@ from pyspark.sql import DataFrame
 
 from geoloom.functions import planar
 from geoloom.functions.geometry import LINES, POLYGONS
-from geoloom.functions.projections import MERCATOR, Projection
+from geoloom.functions.projections import DEGREES_SRID, MERCATOR_SRID, ProjectionRegistry
 from geoloom.functions.sql import once
 from geoloom.functions.vertices import map_vertices
 from geoloom.operators.tables import aggregate, other_columns
 
 
+def srid_of(frame: DataFrame) -> int | None:
+    """The coordinate system of a layer or of points, if the metadata of ``geom`` or ``x`` tells it."""
+    fields = (field for field in frame.schema if field.name in ("geom", "x"))
+    return next((field.metadata["srid"] for field in fields if "srid" in field.metadata), None)
+
+
+def with_srid(frame: DataFrame, srid: int | None) -> DataFrame:
+    """Declare the coordinate system of a layer or of points, without moving anything. None leaves it as it is."""
+    for name in {"geom", "x"}.intersection(frame.columns) if srid else ():
+        frame = frame.withMetadata(name, {"srid": srid})
+    return frame
+
+
+def require_same_srid(first: int | None, second: int | None) -> None:
+    """Raise ValueError if both coordinate systems are known and differ."""
+    if None not in (first, second) and first != second:
+        raise ValueError(f"SRID {first} cannot be mixed with SRID {second}; reproject one side first")
+
+
 def inspect_shapes(frame: DataFrame, dimension: int | str, column: str = "wkb_geometry") -> DataFrame:
     """Rename a column of untrusted WKB to ``geom`` and add its ``status`` and ``bbox``.
 
@@ -37,13 +56,15 @@ def repaired_shapes(inspected: DataFrame) -> DataFrame:
 
 def _usable(inspected: DataFrame, condition: str, shape: str) -> DataFrame:
     """The shape must depend on the status: Spark could otherwise move a later test on it ahead of the condition."""
-    return inspected.where(condition).selectExpr("* EXCEPT (geom, status)", f"{shape} AS geom")
+    usable = inspected.where(condition).selectExpr("* EXCEPT (geom, status)", f"{shape} AS geom")
+    return with_srid(usable, srid_of(inspected))
 
 
 def with_shape(frame: DataFrame, shape: str) -> DataFrame:
     """The layer whose shapes are given by an expression, which may use the old ``geom``."""
     shaped = frame.selectExpr("*", once(shape, "_shape")).drop("geom", "bbox")
-    return shaped.selectExpr("* EXCEPT (_shape)", "_shape AS geom", "geo_bounds(_shape) AS bbox")
+    layer = shaped.selectExpr("* EXCEPT (_shape)", "_shape AS geom", "geo_bounds(_shape) AS bbox")
+    return with_srid(layer, srid_of(frame))
 
 
 def attributes(layer: DataFrame) -> DataFrame:
@@ -60,12 +81,14 @@ def distinct_shapes(layer: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def geocode(frame: DataFrame, longitude: str, latitude: str) -> DataFrame:
     """Add ``x`` and ``y``, which are both null unless the row is located."""
     located = planar.located(longitude, latitude)
-    return frame.selectExpr("*", f"IF({located}, {longitude}, NULL) AS x", f"IF({located}, {latitude}, NULL) AS y")
+    points = frame.selectExpr("*", f"IF({located}, {longitude}, NULL) AS x", f"IF({located}, {latitude}, NULL) AS y")
+    return with_srid(points, DEGREES_SRID)
 
 
 def located_points(frame: DataFrame, longitude: str, latitude: str) -> DataFrame:
     """The located rows, with ``x`` and ``y``."""
-    return frame.where(planar.located(longitude, latitude)).selectExpr("*", f"{longitude} AS x", f"{latitude} AS y")
+    points = frame.where(planar.located(longitude, latitude)).selectExpr("*", f"{longitude} AS x", f"{latitude} AS y")
+    return with_srid(points, DEGREES_SRID)
 
 
 def point_layer(points: DataFrame) -> DataFrame:
@@ -76,32 +99,38 @@ def point_layer(points: DataFrame) -> DataFrame:
 
 def points_at(layer: DataFrame, position: str) -> DataFrame:
     """Replace each shape by one position, such as ``geo_centroid(geom)``."""
-    return layer.selectExpr("* EXCEPT (geom, bbox)", f"inline(array({position}))")
+    return with_srid(layer.selectExpr("* EXCEPT (geom, bbox)", f"inline(array({position}))"), srid_of(layer))
+
+
+def explode_points(layer: DataFrame) -> DataFrame:
+    """A layer of points and multi-points as ``x, y``, with one row per member."""
+    return with_srid(layer.selectExpr("* EXCEPT (geom, bbox)", "inline(geo_vertices(geom))"), srid_of(layer))
 
 
 def move_points(points: DataFrame, move: Callable[[str, str], str]) -> DataFrame:
-    """Move points to the position ``move(x, y)``, such as ``MERCATOR.forward``."""
+    """Move points to the position ``move(x, y)``, such as ``MERCATOR.forward``. Their SRID becomes unknown."""
     return points.selectExpr("* EXCEPT (x, y)", f"inline(array({move('x', 'y')}))")
 
 
-def reproject(layer: DataFrame, projection: Projection = MERCATOR) -> DataFrame:
-    """Move a layer from degrees into a projection, vertex by vertex.
+def reproject(layer: DataFrame, srid: int = MERCATOR_SRID, registry: ProjectionRegistry | None = None) -> DataFrame:
+    """Move a layer from its coordinate system, or from degrees if that is unknown, to another, vertex by vertex.
 
-    A shape with a vertex that has no image, such as a pole in Mercator, becomes null: clip such layers first.
+    No datum is shifted. A shape with a vertex that has no image, such as a pole in Mercator, becomes null: clip such
+    layers first.
     """
-    return with_shape(layer, map_vertices("geom", projection.forward))
-
-
-def to_degrees(layer: DataFrame) -> DataFrame:
-    """Move a layer from Mercator metres to degrees."""
-    return with_shape(layer, map_vertices("geom", MERCATOR.inverse))
+    source, registry = srid_of(layer) or DEGREES_SRID, registry or ProjectionRegistry()
+    if source not in (srid, DEGREES_SRID):
+        layer = with_shape(layer, map_vertices("geom", registry[source].inverse))
+    if srid not in (source, DEGREES_SRID):
+        layer = with_shape(layer, map_vertices("geom", registry[srid].forward))
+    return with_srid(layer, srid)
 
 
 def explode_members(layer: DataFrame) -> DataFrame:
     """One row per non-empty single shape, with ``member_no``, its stored position from 1."""
     members = layer.selectExpr("* EXCEPT (geom, bbox)", "posexplode(geo_members(geom)) AS (_member, geom)")
     bounded = members.selectExpr("* EXCEPT (_member)", "_member + 1 AS member_no", once("geo_bounds(geom)", "bbox"))
-    return bounded.where("bbox IS NOT NULL")
+    return with_srid(bounded.where("bbox IS NOT NULL"), srid_of(layer))
 
 
 def explode_vertices(layer: DataFrame) -> DataFrame:
@@ -125,11 +154,6 @@ def filter_box(layer: DataFrame, box: str) -> DataFrame:
     return layer.where(planar.boxes_meet("bbox", box))
 
 
-def filter_within(layer: DataFrame, shape: str) -> DataFrame:
-    """The rows that lie in a shape, and not only on its border."""
-    return filter_box(layer, f"geo_bounds({shape})").where(f"geo_contains({shape}, geom)")
-
-
 def clip_to_box(layer: DataFrame, box: str, dimension: int) -> DataFrame:
     """Cut shapes to a box and add ``was_clipped``. A shape outside the box stays, empty."""
     marked = layer.selectExpr("*", f"NOT {planar.box_covers(box, 'bbox')} AS was_clipped")

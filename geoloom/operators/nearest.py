@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from geoloom.functions import planar
 from geoloom.functions.sql import double, let
 from geoloom.jvm import Kernel
-from geoloom.operators.layers import attributes, point_layer
+from geoloom.operators.layers import attributes, point_layer, require_same_srid, srid_of
 from geoloom.operators.tables import aggregate, join_groups, other_columns
 from geoloom.operators.tiling import Tiling, shape_load
 from geoloom.session import concurrently, materialize_counted, parallelism
@@ -45,6 +45,7 @@ def nearest(
     Of targets tied within ``tolerance``, the one with the least attributes wins, column by column. Probes with
     no target within ``max_distance`` give no row.
     """
+    require_same_srid(srid_of(probes), srid_of(targets))
     identity = other_columns(probes, "geom", "bbox")
     preference = ", ".join(other_columns(targets, "geom", "bbox", *by))
     distinct_targets = aggregate(targets, [*by, "geom"], f"min(struct({preference})) AS _target")

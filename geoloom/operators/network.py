@@ -7,77 +7,90 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from geoloom.functions import planar
-from geoloom.functions.geometry import LINES, POLYGONS, SHAPE, line_between, position
-from geoloom.functions.sql import double, let
+from geoloom.functions.geometry import LINES, POLYGONS, POSITION, SEGMENT, SHAPE, line_between
+from geoloom.functions.sql import double
 from geoloom.operators.components import connected_components
 from geoloom.operators.dissolve import collect_shapes
-from geoloom.operators.spatial_join import box_self_join, points_in_polygons
+from geoloom.operators.layers import with_line_ends
+from geoloom.operators.spatial_join import points_in_polygons
 from geoloom.operators.tables import aggregate, union_all
 from geoloom.operators.tiling import ROWS_PER_TILE, Tiling, settle_by_tiles
-from geoloom.session import materialize
+from geoloom.session import materialize, materialize_counted, release
+
+# About 256 and 16 units in the last place of a double: on Earth a micrometre or so, and a sixteenth of that.
+SNAP = 2.0**-44
+NOISE = 2.0**-48
 
 _ENDS = ("x1", "y1", "x2", "y2")
 _BOTH_SIDES_OPEN = 3
 
 
-def node_lines(lines: DataFrame, by: Sequence[str] = (), precision: float = 0) -> DataFrame:
-    """The union of each group's lines as edges ``x1, y1, x2, y2`` that meet only at their ends.
-
-    Repeated segments count once. A join finds where two segments cross, touch or overlap, and both are cut there.
+def node_lines(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The union of each group's lines as a layer of lines that meet only at their ends. Repeats count once.
 
-    By default coordinates are taken as exact. If lines are meant to coincide but differ by rounding noise, give a
-    ``precision`` well above that noise: vertices that near to a segment then cut it, and crossings are multiples of it.
+    Segments are cut tile by tile, where they cross, touch or overlap. Points that differ only by rounding, less than
+    the share SNAP of their coordinates, are one node, and a vertex that near to a segment cuts it. Should that bend
+    a segment by more than NOISE, so that it may cross another, the result is noded again with half the tolerance.
     """
-    segments = materialize(_undirected(lines.selectExpr(*by, "inline(geo_segments(geom))"), by))
-    own, other = _segment(*_ENDS), _segment(*(f"other_{end}" for end in _ENDS))
-    pairs = box_self_join(segments.selectExpr("*", f"{planar.segment_box(*_ENDS)} AS bbox"), _ENDS, by)
-    # Every segment is also paired with itself, which supplies its start.
-    start, end = position("x1", "y1"), position("x2", "y2")
-    crossings = f"IF({own} = {other}, array({start}), geo_crossings({own}, {other}, {double(precision)}))"
-    cuts = pairs.selectExpr("*", f"explode({crossings}) AS _cut").selectExpr(
-        *by, "_cut", f"{own} = {other} AS _itself", f"inline(array({own}, {other}))"
-    )
-    inner = cuts.where(f"_itself OR _cut <> {start} AND _cut <> {end}")
-    along = "IF(_itself, -1, (_cut.x - x1) * (x2 - x1) + (_cut.y - y1) * (y2 - y1))"
-    stops = aggregate(inner, [*by, *_ENDS], f"sort_array(collect_set(struct({along}, _cut)))._cut AS _starts")
-    pieces = let(
-        f"zip_with(_starts, _stops, (_a, _b) -> {_segment('_a.x', '_a.y', '_b.x', '_b.y')})",
-        _stops=f"concat(slice(_starts, 2, size(_starts)), array({end}))",
-    )
-    return _undirected(stops.selectExpr(*by, f"inline({pieces})"), by)
-
-
-def edge_layer(edges: DataFrame) -> DataFrame:
-    """Edges as a layer of two-point lines."""
+    segments, tolerance = lines.selectExpr(*by, "inline(geo_segments(geom))"), SNAP
+    fields = f"geom: {SHAPE}, segment: {SEGMENT}, along: double, stop: {POSITION}, bent: boolean"
+    while True:
+        margin = f"{double(8 * tolerance)} * greatest(1, {', '.join(f'abs({end})' for end in _ENDS)})"
+        boxed = _undirected(segments, by).selectExpr("*", f"{planar.segment_box(*_ENDS)} AS bbox")
+        items, rows = materialize_counted(
+            boxed.selectExpr(*by, f"{_segment(*_ENDS)} AS item", f"{planar.grow_box('bbox', margin)} AS bbox")
+        )
+        tiling = Tiling.for_items(items, rows)
+        cut = tiling.solve(tiling.visits(items), by, "cut_segments", fields, double(tolerance), double(NOISE))
+        cut, bent = materialize_counted(cut, "bent")
+        release(items)
+        noded = cut.where("geom IS NOT NULL").selectExpr(*by, "geom")
+        if tiling.depth:
+            noded = union_all(noded, _bridges(cut.where("stop IS NOT NULL"), by, tiling))
+        if not bent or tolerance <= NOISE:
+            return noded.selectExpr("*", "geo_bounds(geom) AS bbox")
+        segments, tolerance = noded.selectExpr(*by, "inline(geo_segments(geom))"), tolerance / 2
+
+
+def _bridges(stops: DataFrame, by: Sequence[str], tiling: Tiling) -> DataFrame:
+    """The two-point lines between those neighbouring stops of a segment that lie in different tiles."""
+    placed = stops.withColumn("tile", tiling.tile_at("stop.x", "stop.y"))
+    following = f"lead(struct(stop, tile)) OVER (PARTITION BY {', '.join([*by, 'segment'])} ORDER BY along, stop)"
+    crossing = placed.selectExpr("*", f"{following} AS next").where("next.tile <> tile")
+    ends = crossing.selectExpr(*by, "stop.x AS x1", "stop.y AS y1", "next.stop.x AS x2", "next.stop.y AS y2")
+    return _undirected(ends, by).selectExpr(*by, f"{line_between(*_ENDS)} AS geom")
+
+
+def edge_layer(lines: DataFrame) -> DataFrame:
+    """The segments of lines as a layer of two-point lines, with their ends ``x1, y1, x2, y2``."""
+    edges = lines.selectExpr("* EXCEPT (geom, bbox)", "inline(geo_segments(geom))")
     return edges.selectExpr("*", f"{line_between(*_ENDS)} AS geom", f"{planar.segment_box(*_ENDS)} AS bbox")
 
 
-def merged_lines(edges: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each group's edges as one MultiLineString, with its ``total_length`` and its centroid ``x, y``."""
-    length = planar.distance(*_ENDS)
-    centre = (f"try_divide(sum({length} * ({axis}1 + {axis}2) / 2), sum({length})) AS {axis}" for axis in "xy")
-    return collect_shapes(edge_layer(edges), by, LINES, f"sum({length}) AS total_length", *centre)
+def merged_lines(noded: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's noded lines as one MultiLineString, with its ``total_length`` and its centroid ``x, y``."""
+    merged = collect_shapes(noded, by, LINES)
+    return merged.selectExpr("*", "geo_length(geom) AS total_length", "inline(array(geo_centroid(geom)))")
 
 
-def count_networks(edges: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``n_networks``, the number of connected pieces of each group's edges, which should be stored or materialized."""
-    src, dst = (f"struct({', '.join([*by, f'x{end} AS _x', f'y{end} AS _y'])})" for end in (1, 2))
-    tiles = Tiling.fit(edges.selectExpr("x1 AS x", "y1 AS y"), edges.count(), ROWS_PER_TILE)
-    links = edges.withColumn("block", tiles.tile_at("x1", "y1")).selectExpr(f"{src} AS src", f"{dst} AS dst", "block")
-    labels = connected_components(links, block="block")
+def count_networks(noded: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``n_networks``, the number of connected pieces of each group's noded lines, which should be stored."""
+    src, dst = (f"struct({', '.join([*by, f'{end}_vertex AS _at'])})" for end in ("first", "last"))
+    tiles = Tiling.fit(noded.selectExpr("bbox.xmin AS x", "bbox.ymin AS y"), noded.count(), ROWS_PER_TILE)
+    blocked = with_line_ends(noded).withColumn("block", tiles.tile_at("bbox.xmin", "bbox.ymin"))
+    labels = connected_components(blocked.selectExpr(f"{src} AS src", f"{dst} AS dst", "block"), block="block")
     return aggregate(labels.where("node = component").selectExpr("node.*"), by, "count(*) AS n_networks")
 
 
-def polygonize(lines: DataFrame, by: Sequence[str] = (), precision: float = 0) -> DataFrame:
+def polygonize(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The layer of the bounded regions into which each group's lines cut the plane.
 
     Dead ends are left out, and a network inside a region makes a hole in it. Each tile closes the regions that lie
     within it and passes on only the edges that lead out of it. Networks that do not are set aside as islands, and
-    a join then finds the region around each. For ``precision`` see :func:`node_lines`.
+    a join then finds the region around each.
     """
-    items = node_lines(lines, by, precision).selectExpr(
-        *by, f"struct(x1, y1, x2, y2, {_BOTH_SIDES_OPEN} AS sides) AS item", f"{planar.segment_box(*_ENDS)} AS bbox"
-    )
+    edges = edge_layer(node_lines(lines, by))
+    items = edges.selectExpr(*by, f"struct(x1, y1, x2, y2, {_BOTH_SIDES_OPEN} AS sides) AS item", "bbox")
     settled = settle_by_tiles(items, by, "close_faces", f"struct<geom: {SHAPE}, is_island: boolean>")
     polygons = settled.selectExpr(*by, "on_seam", "result.*", "geo_bounds(result.geom) AS bbox")
     polygons = materialize(polygons.selectExpr("*", "monotonically_increasing_id() AS _id"))

@@ -111,9 +111,14 @@ def clip_raster(strips: DataFrame, grid: Grid, polygons: DataFrame) -> DataFrame
 
 
 def zonal_statistics(
-    zones: DataFrame, keys: Sequence[str], strips: DataFrame, linear: Sequence[str] = (), circular: Sequence[str] = ()
+    zones: DataFrame,
+    keys: Sequence[str],
+    strips: DataFrame,
+    linear: Sequence[str] = (),
+    circular: Sequence[str] = (),
+    margin: float = 0,
 ) -> DataFrame:
-    """Statistics of the pixels whose squares meet each zone's shape, for several rasters in one join.
+    """Statistics of the pixels whose squares, widened by ``margin``, meet each zone, for several rasters in one join.
 
     A ``linear`` raster r gives ``r_count``, ``r_sum``, ``r_min``, ``r_max``, ``r_mean`` and ``r_stddev``. A
     ``circular`` one, of angles in degrees, gives the circular ``r_mean``. Nodata is ignored, and a zone without any
@@ -122,7 +127,7 @@ def zonal_statistics(
     grids = raster_grids(strips, [*linear, *circular])
     shapes = zones.selectExpr(*keys, "geom", "bbox")
     values = [
-        _values_under(shapes, strips.where(strips["raster"].isin([r for r in grids if grids[r] == grid])), grid)
+        _values_under(shapes, strips.where(strips["raster"].isin([r for r in grids if grids[r] == grid])), grid, margin)
         for grid in dict.fromkeys(grids.values()) or [_ANY_GRID]
     ]
     value_of = {raster: f"IF(raster = {quote(raster)}, value, NULL)" for raster in (*linear, *circular)}
@@ -132,9 +137,10 @@ def zonal_statistics(
     return aggregate(union_all(*values), keys, *measures)
 
 
-def _values_under(zones: DataFrame, strips: DataFrame, grid: Grid) -> DataFrame:
+def _values_under(zones: DataFrame, strips: DataFrame, grid: Grid, margin: float) -> DataFrame:
     """The zones' attributes with the ``raster`` and ``value`` of every pixel with data that they meet."""
-    overlaps = _chunked_runs(cell_runs(zones, grid)).join(_chunked_strips(strips).hint("merge"), ["py", "_chunk"])
+    runs = _chunked_runs(cell_runs(zones, grid, margin=margin))
+    overlaps = runs.join(_chunked_strips(strips).hint("merge"), ["py", "_chunk"])
     first, last = "greatest(i_first, px0)", "least(i_last, px0 + size(cells) - 1)"
     # A run and a strip may share several chunks; their overlap counts in the one where it starts.
     shared = overlaps.where(f"{first} <= {last} AND {_chunk(first)} = _chunk").selectExpr(

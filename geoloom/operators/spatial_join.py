@@ -1,6 +1,7 @@
 """Joins by position. Candidates come from :mod:`geoloom.operators.cell_join`, and an exact test decides.
 
 The results hold the columns of both sides, so attribute names must differ. Rows without a shape match nothing.
+Sides that are known to be in different coordinate systems raise ValueError.
 
 A side is read more than once, first to measure it. That is cheaper than copying a large table, but a side that is
 costly to compute, or not repeatable, should go through :func:`geoloom.session.materialize` first.
@@ -14,12 +15,16 @@ from pyspark.sql import DataFrame
 
 from geoloom.functions import planar
 from geoloom.functions.sql import double
-from geoloom.operators.cell_join import MeasuredBoxes
-from geoloom.operators.layers import distinct_shapes, with_shape
+from geoloom.operators.cell_join import MeasuredBoxes, size_class_of
+from geoloom.operators.layers import distinct_shapes, explode_points, srid_of, with_shape, with_srid
 from geoloom.operators.tables import aggregate, join_groups, other_columns
 from geoloom.session import concurrently, materialize
 
 ROUNDING_MARGIN = 1 + 1e-9
+LARGE_SHAPE_BYTES = 16_000
+# Carrying the largest shape whole into one pair per row may cost so many bytes before it is cut into excerpts.
+MAX_CARRIED_BYTES = 1_000_000_000
+SHARE_SERVED_BY_EXCERPTS = 0.99
 
 
 def box_join(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -49,7 +54,7 @@ class PolygonIndex:
 
     def __init__(self, polygons: DataFrame):
         windows = polygons.selectExpr("* EXCEPT (geom, bbox)", "inline(geo_windows(geom))")
-        self._windows = MeasuredBoxes(materialize(windows))
+        self._windows = MeasuredBoxes(with_srid(materialize(windows), srid_of(polygons)))
 
     def locate(self, points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """The same as :func:`points_in_polygons`."""
@@ -69,6 +74,15 @@ def count_in_polygons(points: DataFrame, polygons: DataFrame, name: str) -> Data
     return aggregate(inside, other_columns(polygons, "geom", "bbox"), f"sum(_points) AS {name}")
 
 
+def count_features_in_polygons(features: DataFrame, polygons: DataFrame, key: str, name: str) -> DataFrame:
+    """Like :func:`count_in_polygons`, for a layer of points in which a multi-point counts once per polygon."""
+    members = explode_points(features.selectExpr(f"IF(geo_n_members(geom) > 1, {key}, NULL) AS _multi", "geom", "bbox"))
+    inside = points_in_polygons(aggregate(members, ["x", "y", "_multi"], "count(*) AS _points"), polygons)
+    zone = other_columns(polygons, "geom", "bbox")
+    once_each = aggregate(inside, [*zone, "_multi"], "IF(_multi IS NULL, sum(_points), 1) AS _features")
+    return aggregate(once_each, zone, f"sum(_features) AS {name}")
+
+
 def points_within(points: DataFrame, others: DataFrame, distance: float, by: Sequence[str] = ()) -> DataFrame:
     """Pairs of points at most ``distance`` apart, with ``other_x``, ``other_y`` and ``distance``."""
     reach = planar.grow_box(planar.box("x", "y", "x", "y"), double(distance * ROUNDING_MARGIN))
@@ -91,11 +105,36 @@ def spatial_join(left: DataFrame, right: DataFrame, by: Sequence[str] = (), dist
 
 
 def overlay(left: DataFrame, right: DataFrame, dimension: int | None = None) -> DataFrame:
-    """The layer of what each pair of shapes shares; with a ``dimension``, only the shared parts of that dimension."""
+    """The layer of what each pair of shapes shares; with a ``dimension``, only the shared parts of that dimension.
+
+    Put detailed polygons on the right. Small shapes are then paired with just the excerpt of a polygon around them.
+    """
+    first, second = concurrently(left.sparkSession, lambda: MeasuredBoxes(left), lambda: MeasuredBoxes(right))
+    if second.largest_row_bytes > max(LARGE_SHAPE_BYTES, MAX_CARRIED_BYTES / max(first.count, 1)):
+        pairs = _pairs_with_excerpts(first, right)
+    else:
+        pairs = first.pairs_with(second, ())
     shared = "geo_intersection(geom, other_geom)"
     if dimension is not None:
         shared = f"geo_multi({shared}, {dimension})"
-    return with_shape(spatial_join(left, right), shared).drop("other_geom").where("bbox IS NOT NULL")
+    meeting = pairs.where("geo_intersects(geom, other_geom)").drop("other_bbox")
+    return with_shape(meeting, shared).drop("other_geom").where("bbox IS NOT NULL")
+
+
+def _pairs_with_excerpts(left: MeasuredBoxes, right: DataFrame) -> DataFrame:
+    """A small shape takes the excerpt whose box holds the lower left corner of what it shares with the whole box."""
+    margin = double(left.side_of(SHARE_SERVED_BY_EXCERPTS))
+    cut = f"geo_excerpts(geom, {margin} * {double(ROUNDING_MARGIN)})"
+    versions = f"transform({cut}, _excerpt -> struct(true, _excerpt.geom AS geom, _excerpt.bbox AS bbox))"
+    if left.side_of(1) > left.side_of(SHARE_SERVED_BY_EXCERPTS):
+        versions = f"array_append({versions}, struct(false, geom, bbox))"
+    excerpts = right.selectExpr(
+        "* EXCEPT (geom, bbox)", "bbox AS _whole", f"inline({versions}) AS (_small, geom, bbox)"
+    )
+    measured = MeasuredBoxes(with_srid(materialize(excerpts), srid_of(right)))
+    pairs = left.with_column(f"pow(2, {size_class_of('bbox')}) <= {margin} AS _small").pairs_with(measured, ["_small"])
+    corner = " AND ".join(f"greatest(bbox.{axis}min, _whole.{axis}min) >= other_bbox.{axis}min" for axis in "xy")
+    return pairs.where(corner).drop("_small", "_whole")
 
 
 def transfer(layer: DataFrame, source: DataFrame, key: str) -> DataFrame:

@@ -28,6 +28,8 @@ LEVELS_PER_MERGE = 4
 # Cuts fall at a transcendental share of the gap between two samples, so they graze neither the points of a lattice
 # nor the circles through them.
 _CUT_SHARE = 1 / math.e
+# Samples closer than this share of their coordinates differ only by rounding, and no cut falls between them.
+_LEAST_GAP = 1e-11
 
 
 def shape_load(shape: str) -> str:
@@ -62,6 +64,24 @@ class Tiling:
         sample = repeated.sample(min(1.0, min(SAMPLES_PER_TILE * 2**depth, MAX_SAMPLES) / rows), seed=0).toArrow()
         return cls(np.column_stack([column.to_numpy() for column in sample.columns]), depth)
 
+    @classmethod
+    def for_items(cls, items: DataFrame, rows: int, load: str = "1") -> Tiling:
+        """Tiles for stored rows with a ``bbox``: of at most ROWS_PER_TILE, and enough of them to use every core."""
+        per_tile = min(ROWS_PER_TILE, max(MIN_ROWS_PER_TILE, math.ceil(rows / (2 * parallelism(items)))))
+        return cls.fit(items.selectExpr("*", "bbox.xmin AS x", "bbox.ymin AS y"), rows, per_tile, load)
+
+    def visits(self, items: DataFrame, depth: int | None = None) -> DataFrame:
+        """Each row once for every ``_tile`` that its box meets. ``_visit`` is 0 in the first, its home."""
+        return items.select("*", F.posexplode(self.tiles_near("bbox", depth=depth)).alias("_visit", "_tile"))
+
+    def solve(self, visits: DataFrame, by: Sequence[str], step: str, fields: str, *arguments: str) -> DataFrame:
+        """The ``by`` columns and ``fields`` that the Java function ``step`` gives for each group's items in a tile."""
+        if self.depth:
+            visits = visits.repartition(max(2 * parallelism(visits), 2**self.depth // 4), *by, "_tile")
+        entries = "sort_array(collect_list(struct(item, bbox, _visit = 0))) AS _entries"
+        outcome = self.kernel.call(step, f"array<struct<{fields}>>", "_tile", "_entries", *arguments)
+        return aggregate(visits, [*by, "_tile"], entries).select(*by, F.inline(outcome))
+
     def tile_at(self, x: str, y: str) -> Column:
         """The smallest tile that holds a position."""
         return self.kernel.call("tile_at", "int", x, y, str(self.depth))
@@ -74,15 +94,14 @@ class Tiling:
 def _median_cut(values: np.ndarray) -> float:
     """A cut between two different values, as near to the middle as possible; infinity if all are equal."""
     ordered = np.sort(values)
-    gaps = np.flatnonzero(ordered[1:] > ordered[:-1])
+    gaps = np.flatnonzero(np.diff(ordered) > _LEAST_GAP * np.maximum(np.abs(ordered[1:]), 1))
     if len(gaps) == 0:
         return math.inf
     gap = gaps[np.abs(gaps + 1 - len(ordered) / 2).argmin()]
-    below, above = ordered[gap], ordered[gap + 1]
-    return max(below + (above - below) * _CUT_SHARE, math.nextafter(below, math.inf))
+    return ordered[gap] + (ordered[gap + 1] - ordered[gap]) * _CUT_SHARE
 
 
-def settle_by_tiles(items: DataFrame, by: Sequence[str], step: str, result_type: str, load: str = "1") -> DataFrame:
+def settle_by_tiles(items: DataFrame, by: Sequence[str], step: str, result_type: str) -> DataFrame:
     """Build a structure that spans the whole plane without gathering it: first in small tiles, then along seams.
 
     ``items`` has the ``by`` columns, ``item`` and ``bbox``. Each item goes to the tiles that its box meets, the first
@@ -90,20 +109,13 @@ def settle_by_tiles(items: DataFrame, by: Sequence[str], step: str, result_type:
     and the items near the tile's edge. Only those move on to larger tiles, until one tile is left. Returns the
     ``by`` columns, ``result`` and ``on_seam``, which is false for the results of the smallest tiles.
     """
-    items, rows = materialize_counted(items, load)
-    cores = parallelism(items)
-    per_tile = min(ROWS_PER_TILE, max(MIN_ROWS_PER_TILE, math.ceil(rows / (2 * cores))))
-    tiling = Tiling.fit(items.selectExpr("*", "bbox.xmin AS x", "bbox.ymin AS y"), rows, per_tile, load)
-    returns = f"array<struct<result: {result_type}, item: {dict(items.dtypes)['item']}, bbox: {BOX}>>"
-    entries = "sort_array(collect_list(struct(item, bbox, _visit = 0))) AS _entries"
+    items, rows = materialize_counted(items)
+    tiling = Tiling.for_items(items, rows)
+    fields = f"result: {result_type}, item: {dict(items.dtypes)['item']}, bbox: {BOX}"
 
     results, smaller_depth = [], -1
     for depth in [*range(tiling.depth, 0, -LEVELS_PER_MERGE), 0]:
-        visits = items.select("*", F.posexplode(tiling.tiles_near("bbox", depth=depth)).alias("_visit", "_tile"))
-        shuffled = visits.repartition(max(2 * cores, 2**depth // 4), *by, "_tile") if tiling.depth else visits
-        gathered = aggregate(shuffled, [*by, "_tile"], entries)
-        outcome = tiling.kernel.call(step, returns, "_tile", "_entries", str(smaller_depth))
-        solved = gathered.select(*by, F.inline(outcome))
+        solved = tiling.solve(tiling.visits(items, depth), by, step, fields, str(smaller_depth))
         if depth > 0:
             solved = materialize(solved)
         settled = solved.where("result IS NOT NULL")

@@ -9,7 +9,7 @@ from geoloom.functions.geometry import POLYGONS, buffer
 from geoloom.functions.projections import MERCATOR_SRID
 from geoloom.functions.sql import double
 from geoloom.functions.vertices import snap_to_grid
-from geoloom.operators.dissolve import dissolve_parts
+from geoloom.operators.dissolve import dissolve_pieces
 from geoloom.operators.layers import clip_to_box, group_centroids, reproject, with_shape
 from geoloom.operators.tables import aggregate, join_groups
 from geoloom.session import materialize
@@ -40,7 +40,7 @@ def subregion_centres(spark: SparkSession, source: str, output: str | None = Non
     The rounded centres are exported as the tab-separated ``subregion_centres``.
     """
     subunits = Tables(spark, source).valid("admin_areas", "layer = 'subunit'", "subregion")
-    land = group_centroids(dissolve_parts(subunits, ["subregion"]), ["subregion"], POLYGONS)
+    land = group_centroids(dissolve_pieces(subunits, ["subregion"]), ["subregion"], POLYGONS)
     counted = join_groups(aggregate(subunits, ["subregion"], "count(*) AS n_subunits"), land, ["subregion"])
     centres = materialize(counted.selectExpr("*", "int(rint(x)) AS lon_0", "int(rint(y)) AS lat_0"))
     write_delimited(Store(spark, output), "subregion_centres", centres.selectExpr("subregion", "lon_0", "lat_0"), "\t")

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from geoloom.functions import planar
 from geoloom.functions.geometry import POLYGONS, empty
-from geoloom.functions.projections import MERCATOR, MERCATOR_SRID
+from geoloom.functions.projections import DEGREES_SRID, MERCATOR, MERCATOR_SRID
 from geoloom.functions.sql import double, once
 from geoloom.functions.tags import tag
 from geoloom.functions.text import guarded_cast, ordered_list, whole_number
 from geoloom.operators.dissolve import dissolve
-from geoloom.operators.layers import distinct_shapes, move_points, point_layer, points_at, reproject
+from geoloom.operators.layers import distinct_shapes, explode_points, move_points, points_at, reproject, with_shape
 from geoloom.operators.ranking import add_rank, exact_quantiles, top_per_group, top_with_ties
-from geoloom.operators.spatial_join import count_in_polygons, points_in_polygons
+from geoloom.operators.spatial_join import count_features_in_polygons, points_in_polygons
 from geoloom.operators.tables import aggregate, assign, first_per_key, join_groups, lookup
 from geoloom.session import concurrently, materialize
 from geoloom.sources.store import Store
@@ -69,7 +69,9 @@ def census_point_tagging(spark: SparkSession, source: str, output: str | None =
     areas = _census_areas(tables).selectExpr(
         "layer AS census_layer", "geoid", "POPCTRRANAME_CTRPOPRRNOM AS city", "geom", "bbox"
     )
-    tagged = point_layer(points_in_polygons(tables.street_points(), areas.where("city IS NOT NULL")))
+    members = explode_points(tables.street_points().selectExpr("*", "geom AS shape"))
+    inside = points_in_polygons(members, areas.where("city IS NOT NULL")).drop("x", "y")
+    tagged = with_shape(inside.distinct(), "shape").drop("shape")
     stored = Store(spark, output).write_layer("census_points", tagged, MERCATOR_SRID, ["census_layer"])
     return stored.selectExpr("fid", "census_layer AS layer", "geoid", "osm_id", "city")
 
@@ -138,7 +140,7 @@ def brands_by_county(spark: SparkSession, source: str, output: str | None = None
     A point's county is that of its census block. ``brand_json`` is merged into the stored table ``counties``.
     """
     tables = Tables(spark, source)
-    tagged = tables.street_points("other_tags IS NOT NULL")
+    tagged = explode_points(tables.street_points("other_tags IS NOT NULL"))
     branded = tagged.selectExpr("fid", "x", "y", once(tag("other_tags", "brand"), "brand")).where("brand IS NOT NULL")
     blocks = tables.valid("admin_areas", "layer = 'block'", "fid AS block_fid", "geoid")
     inside = points_in_polygons(move_points(branded, MERCATOR.inverse), distinct_shapes(blocks))
@@ -160,8 +162,8 @@ def worship_counts(spark: SparkSession, source: str, output: str | None = None)
     """
     tables = Tables(spark, source)
     wanted = "layer IN ('state', 'county', 'town', 'district')"
-    sites = move_points(tables.street_points("contains(other_tags, 'place_of_worship')"), MERCATOR.inverse)
-    totals = count_in_polygons(sites, tables.repaired("admin_areas", wanted, "fid"), "worship_count")
+    sites = reproject(tables.street_points("contains(other_tags, 'place_of_worship')", "fid"), DEGREES_SRID)
+    totals = count_features_in_polygons(sites, tables.repaired("admin_areas", wanted, "fid"), "fid", "worship_count")
     areas = tables.read("admin_areas").where(wanted)
     counts = areas.selectExpr("fid").join(totals, "fid", "left")
     stored = Store(spark, output).merge("census_geographies", areas, counts, "fid")

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geoloom.functions import markup, planar
 from geoloom.functions.geometry import POLYGONS
-from geoloom.functions.projections import MERCATOR
-from geoloom.functions.sql import double, once, quote
+from geoloom.functions.projections import DEGREES_SRID, MERCATOR
+from geoloom.functions.sql import double, let, once, quote
 from geoloom.functions.tags import parse_tags
 from geoloom.functions.text import rounded, row_json, whole_number
 from geoloom.operators.dissolve import dissolve_parts
-from geoloom.operators.layers import filter_box, move_points, point_layer, to_degrees
+from geoloom.operators.layers import explode_points, point_layer, reproject
 from geoloom.operators.spatial_join import points_in_polygons, spatial_join
 from geoloom.operators.tables import aggregate, union_all
 from geoloom.plans.boundaries import LABELLED_AREAS
 from geoloom.session import materialize
 from geoloom.sources.exports import (
-    bundle,
+    FEATURE_COLLECTION,
     read_delimited,
     read_geojson_lines,
     write_delimited,
@@ -40,14 +40,15 @@ def export_geojson_window(
 ) -> DataFrame:
     """Export the named, tagged street-map polygons that meet a window as GeoJSON, whole and in degrees.
 
-    Writes ``window_geojson``: FeatureCollection files of bounded size.
+    Writes ``window_geojson``, which holds the FeatureCollection ``window.geojson``.
     """
     west, south, east, north = map(double, window)
     low, high = MERCATOR.forward(west, south), MERCATOR.forward(east, north)
     box = planar.box(f"{low}.x", f"{low}.y", f"{high}.x", f"{high}.y")
     described = "layer = 'polygons' AND name IS NOT NULL AND other_tags IS NOT NULL"
-    nearby = filter_box(Tables(spark, source).valid("map_features", described), box)
-    polygons = to_degrees(nearby.where(f"geo_intersects(geom, geo_rectangle({box}))"))
+    near_window = let(planar.boxes_meet("_bounds", box), _bounds="geo_try_bounds(wkb_geometry)")
+    nearby = Tables(spark, source).valid("map_features", f"{described} AND {near_window}")
+    polygons = reproject(nearby.where(f"geo_intersects(geom, geo_rectangle({box}))"), DEGREES_SRID)
     features = materialize(
         polygons.selectExpr("*", once(parse_tags("other_tags"), "tags")).selectExpr(
             "fid",
@@ -58,9 +59,8 @@ def export_geojson_window(
             f"{markup.geojson_feature('geom', _PROPERTIES)} AS feature",
         )
     )
-    files = bundle(features.selectExpr("*", "'window' AS stem"), ["stem"], "feature", "fid")
-    file_name, collection = "concat(concat_ws('-', stem, part), '.geojson')", markup.feature_collection("items")
-    write_documents(Store(spark, output), "window_geojson", files, file_name, collection, "part")
+    store = Store(spark, output)
+    write_documents(store, "window_geojson", features, "'window.geojson'", "feature", "0", "fid", FEATURE_COLLECTION)
     return features
 
 
@@ -78,14 +78,13 @@ def export_geojson_by_county(spark: SparkSession, source: str, output: str | Non
         f"concat({geoid}, '_', {name}, '_amenity_wikipedia.geojson') AS file_name",
     )
     linked = tables.street_points("other_tags RLIKE '(?i)wikipedia'").selectExpr(
-        "fid AS point_fid", "osm_id", "name", "x", "y", once(parse_tags("other_tags"), "tags")
+        "fid AS point_fid", "osm_id", "name", "geom", once(parse_tags("other_tags"), "tags")
     )
-    amenities = move_points(linked.where("map_contains_key(tags, 'amenity')"), MERCATOR.inverse)
-    feature = markup.geojson_feature("geo_point(x, y)", _PROPERTIES, "osm_id")
+    amenities = reproject(linked.where("map_contains_key(tags, 'amenity')"), DEGREES_SRID)
+    feature = f"{markup.geojson_feature('geom', _PROPERTIES, 'osm_id')} AS feature"
+    members = explode_points(amenities.selectExpr("point_fid", feature, "geom", "bbox"))
     contents = aggregate(
-        points_in_polygons(amenities, counties.drop("file_name")).selectExpr(
-            "fid", "point_fid", f"{feature} AS feature"
-        ),
+        points_in_polygons(members, counties.drop("file_name")).select("fid", "point_fid", "feature").distinct(),
         ["fid"],
         "count(*) AS n_features",
         "sort_array(collect_list(point_fid)) AS point_fids",

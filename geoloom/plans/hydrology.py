@@ -10,7 +10,7 @@ from geoloom.functions.geometry import LINES, buffer
 from geoloom.functions.text import without_nan
 from geoloom.operators.dissolve import buffer_dissolve, dissolve_parts, erase
 from geoloom.operators.layers import attributes, points_at, valid_shapes, with_shape
-from geoloom.operators.network import count_networks, edge_layer, merged_lines, node_lines
+from geoloom.operators.network import count_networks, merged_lines, node_lines
 from geoloom.operators.ranking import add_serial
 from geoloom.operators.rasters import zonal_statistics
 from geoloom.operators.spatial_join import overlay, transfer, untouched
@@ -134,10 +134,9 @@ def dissolve_rivers(spark: SparkSession, source: str, output: str | None = None)
     group = ["grouped_by", "group_value"]
     rivers = Tables(spark, source).valid("world_layers", _RIVERS)
     grouped = unpivot(rivers, ["geom", "bbox"], RIVER_GROUPINGS, *group, "bigint")
-    pieces = edge_layer(node_lines(grouped, group))
-    edges = Store(spark, output).write_layer("river_pieces", pieces, partition_by=["grouped_by"]).drop("geom", "bbox")
-    counts = join_groups(aggregate(grouped, group, "count(*) AS n_rivers"), count_networks(edges, group), group)
-    return join_groups(merged_lines(edges, group), counts, group, "left").selectExpr(
+    pieces = Store(spark, output).write_layer("river_pieces", node_lines(grouped, group), partition_by=["grouped_by"])
+    counts = join_groups(aggregate(grouped, group, "count(*) AS n_rivers"), count_networks(pieces, group), group)
+    return join_groups(merged_lines(pieces, group), counts, group, "left").selectExpr(
         *group, "n_rivers", "total_length", "n_networks", "geo_wkt(geom) AS wkt"
     )
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from geoloom.functions import planar
+from geoloom.functions.projections import DEGREES_SRID
 from geoloom.functions.sql import quote
 from geoloom.functions.text import whole_number
-from geoloom.operators.layers import explode_members, filter_box, valid_shapes, with_shape
+from geoloom.operators.layers import explode_members, filter_box, reproject, valid_shapes, with_shape, with_srid
 from geoloom.operators.tables import assign, delete, key_problems, other_columns, union_all, unpivot, update_from
 from geoloom.session import concurrently, materialize
 from geoloom.sources.store import Store
@@ -26,19 +27,26 @@ CANDIDATE_KEYS = {
 }
 
 
-def vector_layer_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def vector_layer_ingest(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    source_srid: int = DEGREES_SRID,
+    target_srid: int = DEGREES_SRID,
+) -> DataFrame:
     """Load the physical layers into tables of one shape kind each, skipping what cannot be loaded.
 
-    Single shapes become multi shapes, and collections keep their members of the layer's kind. Writes
-    ``vector_layers``, with a folder per layer, and ``vector_layers_skipped`` with each row's status.
+    Single shapes become multi shapes, collections keep their members of the layer's kind, and all are moved from
+    ``source_srid`` to ``target_srid``. Writes ``vector_layers``, with a folder per layer, and
+    ``vector_layers_skipped`` with each row's status.
     """
     store = Store(spark, output)
-    rows = materialize(Tables(spark, source).inspected("world_layers"))
+    rows = materialize(with_srid(Tables(spark, source).inspected("world_layers"), source_srid))
     loadable = "status IN ('valid', 'self_crossing', 'invalid', 'collection')"
     promoted = with_shape(rows.where(loadable).drop("status"), f"geo_multi(geom, {LAYER_DIMENSION})")
     loaded, skipped = concurrently(
         spark,
-        lambda: store.write_layer("vector_layers", promoted, partition_by=["layer"]),
+        lambda: store.write_layer("vector_layers", reproject(promoted, target_srid), target_srid, ["layer"]),
         lambda: store.write("vector_layers_skipped", rows.where(f"NOT {loadable}")),
     )
     return loaded.selectExpr(

@@ -10,12 +10,14 @@ from geoloom.functions.text import remove_first, whole_number
 from geoloom.operators.layers import geocode, point_layer, with_shape
 from geoloom.operators.nearest import nearest, with_nearest_vertex
 from geoloom.operators.rasters import raster_grids, sample_raster
+from geoloom.operators.skew import join_back
 from geoloom.operators.spatial_join import points_within
 from geoloom.operators.tables import aggregate, first_per_key, lookup, lookup_any
 from geoloom.operators.triangulation import delaunay_edges, voronoi_cells
 from geoloom.plans.gazetteer import IS_TERRAIN, with_local_names
 from geoloom.session import concurrently, materialize, spread
 from geoloom.sources.exports import write_json_arrays
+from geoloom.sources.schemas import ARTICLE_COLUMNS
 from geoloom.sources.store import Store
 from geoloom.sources.tables import Tables
 from geoloom.sources.text import parse_by_header
@@ -34,7 +36,7 @@ def article_links_import(spark: SparkSession, source: str, output: str | None =
     Writes ``articles``, ``articles_bad_lines`` and ``places_with_articles``.
     """
     tables, store = Tables(spark, source), Store(spark, output)
-    parsed = parse_by_header(tables.feed_lines("articles"), "\t", ["item", "article_title", "article_offset", "label"])
+    parsed = parse_by_header(tables.feed_lines("articles"), "\t", ARTICLE_COLUMNS)
     articles, _ = concurrently(
         spark,
         lambda: store.write("articles", parsed.records),
@@ -67,9 +69,9 @@ def enrich_places(spark: SparkSession, source: str, output: str | None = None) -
     subunits = tables.read("admin_areas").where("layer = 'subunit'")
     by_name = {"nameascii": "asciiname", "iso_a2": "countrycode"}
 
-    added = lookup(places, named, {"geonamesid": "geonameid"}, "localname AS by_id")
+    added = lookup(places, subunits, {"adm0_a3": "adm0_a3"}, "continent", first_by="fid", join=join_back)
+    added = lookup(added, named, {"geonamesid": "geonameid"}, "localname AS by_id", join=join_back)
     added = lookup(added, named, by_name, "localname AS by_name", first_by="geonameid")
-    added = lookup(added, subunits, {"adm0_a3": "adm0_a3"}, "continent", first_by="fid")
     added = lookup(added, in_ecoregion, {"fid": "fid"}, "eco_name AS ecoregion")
     added = lookup(added, in_basin, {"fid": "fid"}, "hybas_id")
     added = added.selectExpr("fid", "coalesce(by_id, by_name) AS localname", "continent", "ecoregion", "hybas_id")

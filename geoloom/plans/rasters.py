@@ -25,7 +25,7 @@ DENSITY_LEVELS = Levels(step=100, lowest=0, highest=10)
 ELEVATION_LEVELS = Levels(step=1000)
 
 
-def _georeference(grid: Grid, first_px: int = 0, first_py: int = 0) -> list[str]:
+def georeference(grid: Grid, first_px: int = 0, first_py: int = 0) -> list[str]:
     """Select items that place a stored raster: the north-west corner of its first pixel, the pixel size and SRID."""
     return [
         f"{grid.x(str(first_px))} AS origin_x",
@@ -91,7 +91,7 @@ def clip_raster(spark: SparkSession, source: str, output: str | None = None) ->
         "px", "py", f"px - ({first_px}) AS crop_px", f"py - ({first_py}) AS crop_py", "value AS pixel_value"
     )
     placed = cropped.selectExpr(
-        "*", *_georeference(grid, first_px, first_py), f"{width} AS width", f"{height} AS height"
+        "*", *georeference(grid, first_px, first_py), f"{width} AS width", f"{height} AS height"
     )
     return Store(spark, output).write("dem_clipped", placed).selectExpr(*cropped.columns)
 
@@ -99,7 +99,7 @@ def clip_raster(spark: SparkSession, source: str, output: str | None = None) ->
 def _store_smoothed(tables: Tables, store: Store) -> tuple[DataFrame, Grid]:
     strips = tables.strips("population")
     grid = rasters.grid_of(strips, "population")
-    pixels = smooth(strips, SMOOTHING_FACTOR).selectExpr("*", *_georeference(grid))
+    pixels = smooth(strips, SMOOTHING_FACTOR).selectExpr("*", *georeference(grid))
     return store.write("population_smoothed", pixels), grid
 
 

@@ -10,7 +10,7 @@ from geoloom.functions.projections import MERCATOR_SRID
 from geoloom.functions.sql import once, one_of
 from geoloom.functions.vertices import corridor, densify, drop_repeats, snap_to_grid
 from geoloom.operators.dissolve import buffer_dissolve, group_hulls
-from geoloom.operators.layers import point_layer, with_line_ends, with_shape
+from geoloom.operators.layers import with_line_ends, with_shape
 from geoloom.operators.nearest import with_nearest
 from geoloom.operators.network import merged_lines, node_lines, polygonize
 from geoloom.operators.spatial_join import spatial_join
@@ -44,9 +44,10 @@ def bearing_to_road(spark: SparkSession, source: str) -> DataFrame:
     """Give every point the distance and compass angle to its nearest road, so that its symbol can face the road."""
     tables = Tables(spark, source)
     roads = tables.valid("map_features", f"{_LINES} AND highway IS NOT NULL", "fid AS road_fid")
-    points = with_nearest(point_layer(tables.street_points("true", "fid")), roads, ["fid"], tolerance=1e-6)
+    points = with_nearest(tables.street_points("true", "fid"), roads, ["fid"], tolerance=1e-6)
     beside = lookup(points, roads, {"road_fid": "road_fid"}, "geom AS road")
-    steps = beside.selectExpr("fid", "road_fid", once("geo_step_to(road, x, y, 0)", "step"))
+    shortest = "array_min(transform(geo_vertices(geom), member -> geo_step_to(road, member.x, member.y, 0)))"
+    steps = beside.selectExpr("fid", "road_fid", once(shortest, "step"))
     angle = f"IF(step.distance < 0.001D, NULL, {planar.azimuth('step.dx', 'step.dy')})"
     return steps.selectExpr("fid", "road_fid", "step.distance", f"{angle} AS road_angle")
 

@@ -12,10 +12,17 @@ from geoloom.functions.tags import format_tags
 from geoloom.functions.text import rounded
 from geoloom.operators.clustering import dbscan
 from geoloom.operators.elements import assemble_features
-from geoloom.operators.layers import group_centroids, move_points, point_layer, repaired_shapes, with_line_ends
+from geoloom.operators.layers import (
+    group_centroids,
+    move_points,
+    point_layer,
+    points_at,
+    repaired_shapes,
+    with_line_ends,
+)
 from geoloom.operators.ranking import add_serial
 from geoloom.operators.sampling import uniform
-from geoloom.operators.spatial_join import box_self_join, count_in_polygons, overlay
+from geoloom.operators.spatial_join import box_self_join, count_features_in_polygons, overlay
 from geoloom.operators.tables import assign, require_key, union_all
 from geoloom.session import concurrently, materialize
 from geoloom.sources.store import Store
@@ -25,6 +32,7 @@ HOTSPOT_RADIUS_METRES = 100
 HOTSPOT_MIN_POINTS = 5
 CITY_BOUNDARY = """contains(other_tags, '"border_type"=>"city"')"""
 
+_CENTRE = "geo_centroid(geom)"
 _MENTIONS_AMENITY = "contains(other_tags, 'amenity')"
 _MEASURE = "CASE layer WHEN 'polygons' THEN geo_area(geom) ELSE geo_length(geom) END AS measure"
 
@@ -99,9 +107,10 @@ def extract_by_boundary(
 
     Writes ``boundary_extracts``, with a folder per layer.
     """
-    tables = Tables(spark, source)
-    boundaries = tables.valid("map_features", f"layer = 'polygons' AND ({boundary})", "fid AS boundary_fid")
-    clipped = overlay(tables.valid("map_features"), boundaries)
+    features = materialize(Tables(spark, source).valid("map_features"))
+    limits = features.where(f"layer = 'polygons' AND ({boundary})")
+    boundaries = limits.selectExpr("fid AS boundary_fid", "geom", "bbox")
+    clipped = overlay(features, boundaries)
     stored = Store(spark, output).write_layer("boundary_extracts", clipped, MERCATOR_SRID, ["layer"])
     return stored.selectExpr("boundary_fid", "fid", "layer", "osm_id", "name", _MEASURE, "geo_wkt(geom) AS wkt")
 
@@ -133,7 +142,7 @@ def amenity_counts(spark: SparkSession, source: str, output: str | None = None)
     tables = Tables(spark, source)
     administrative = "layer = 'polygons' AND admin_level IS NOT NULL"
     areas = tables.valid("map_features", administrative, "fid")
-    totals = count_in_polygons(tables.street_points(_MENTIONS_AMENITY), areas, "amenity_count")
+    totals = count_features_in_polygons(tables.street_points(_MENTIONS_AMENITY), areas, "fid", "amenity_count")
     polygons = tables.read("map_features").where("layer = 'polygons'")
     counts = polygons.where(administrative).selectExpr("fid").join(totals, "fid", "left")
     stored = Store(spark, output).merge("street_polygons", polygons, counts, "fid")
@@ -141,9 +150,12 @@ def amenity_counts(spark: SparkSession, source: str, output: str | None = None)
 
 
 def night_light_markers(spark: SparkSession, source: str, output: str | None = None, seed: int = 0) -> DataFrame:
-    """Make the point layer ``night_lights`` from amenities and the ends of lines, with random sizes and colours."""
+    """Make the point layer ``night_lights`` from amenities and the ends of lines, with random sizes and colours.
+
+    An amenity of several points gets one marker, at their centroid.
+    """
     tables = Tables(spark, source)
-    amenities = tables.street_points(_MENTIONS_AMENITY, "fid", "'amenity' AS kind", "highway")
+    amenities = points_at(tables.street_points(_MENTIONS_AMENITY, "fid", "'amenity' AS kind", "highway"), _CENTRE)
     lines = with_line_ends(tables.valid("map_features", "layer = 'lines'"))
     ends = lines.selectExpr("fid", "highway", "stack(2, 'start', first_vertex, 'end', last_vertex) AS (kind, vertex)")
     markers = union_all(amenities, ends.selectExpr("fid", "kind", "highway", "vertex.*")).selectExpr(
@@ -160,6 +172,9 @@ def night_light_markers(spark: SparkSession, source: str, output: str | None = N
 
 
 def point_hotspots(spark: SparkSession, source: str) -> DataFrame:
-    """Find groups of at least five points within 100 metres, telling core points from border points and noise."""
-    points = materialize(Tables(spark, source).street_points("true", "fid"))
+    """Find groups of at least five points within 100 metres, telling core points from border points and noise.
+
+    A feature of several points counts once, at their centroid.
+    """
+    points = materialize(points_at(Tables(spark, source).street_points("true", "fid"), _CENTRE))
     return dbscan(points, "fid", HOTSPOT_RADIUS_METRES, HOTSPOT_MIN_POINTS).selectExpr("fid", "kind", "cluster_id")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,15 +13,13 @@ from geoloom.functions.sql import quote
 from geoloom.functions.text import row_json
 from geoloom.jvm import Kernel
 from geoloom.operators.layers import with_shape
-from geoloom.operators.tables import aggregate, join_groups, other_columns
-from geoloom.session import materialize
-from geoloom.sources.store import Store
+from geoloom.operators.tables import join_groups, other_columns
+from geoloom.session import concurrently, materialize, shuffle_partitions
+from geoloom.sources.store import COMMIT_FILE, Store
 
-MAX_BUNDLE_BYTES = 64_000_000
-MAX_FILE_NAME_BYTES = 240
+MANIFEST = "_manifest"
+MAX_FILE_NAME_BYTES = 255
 
-# Characters that some file system refuses or gives a meaning, and a leading dot, which hides a file.
-_UNSAFE_IN_NAMES = quote(r"[/\\:\p{Cntrl}]|\A\.")
 _CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -37,34 +35,68 @@ def read_delimited(store: Store, name: str, schema: StructType, delimiter: str)
     return store.spark.read.schema(schema).options(sep=delimiter, **options).csv(store.location(name))
 
 
-def write_documents(store: Store, name: str, documents: DataFrame, file_name: str, content: str, key: str) -> str:
-    """Write one file per row, given expressions for its name, its text and a unique number.
+class Framing(NamedTuple):
+    """What a file holds before, between and after the contents of its rows."""
 
-    Of rows whose names clash, even only by case, the one with the least key keeps the plain name and the others go
-    to a subfolder named after their key. Characters that are unsafe in file names become underscores.
+    head: str = ""
+    separator: str = ""
+    tail: str = ""
+
+
+JSON_ARRAY = Framing("[", ",\n", "]")
+FEATURE_COLLECTION = Framing('{"type":"FeatureCollection","features":[', ",\n", "]}")
+TEXT_LINES = Framing("", "\n", "\n")
+
+
+def write_documents(
+    store: Store,
+    name: str,
+    rows: DataFrame,
+    file_name: str,
+    content: str,
+    key: str,
+    order: str = "0",
+    framing: Framing = Framing(),
+) -> str:
+    """Write one file per name and number ``key``, given expressions for these and for the rows' text or bytes.
+
+    The rows of a file are sorted by ``order`` and streamed into it, so it may be of any size. A file lies under
+    exactly its name wherever the file system allows that. If names clash, even only by case, the least key keeps
+    the name; the others, and names that must be escaped or cut into folders, go to a folder named after their key.
+    :func:`read_manifest` tells where each file is.
     """
-    safe = f"regexp_replace({file_name}, {_UNSAFE_IN_NAMES}, '_')"
-    short = f"IF(octet_length({safe}) > {MAX_FILE_NAME_BYTES}, right({safe}, {MAX_FILE_NAME_BYTES // 4}), {safe})"
-    files = documents.selectExpr(f"{short} AS file", f"lower({short}) AS slot", f"{content} AS text", f"{key} AS key")
-    placed = join_groups(files, aggregate(files, ["slot"], "min(key) AS owner"), ["slot"], "left")
+    parts = rows.selectExpr(key, file_name, f"binary({content})", order).toDF("key", "file_name", "content", "place")
+    manifest = materialize(_with_paths(parts.select("key", "file_name").distinct(), store.folder.startswith("file:")))
+    head, separator, tail = (f"binary({quote(text)})" for text in framing)
 
     def write(folder: str) -> None:
-        path = f"concat_ws('/', {quote(folder)}, nullif(key, owner), file)"
-        written = Kernel("Documents", hadoop_settings(store.spark)).call("write_file", "int", path, "text")
-        placed.select(written).write.format("noop").mode("append").save()
+        placed = join_groups(parts, manifest, ["key", "file_name"]).repartition(shuffle_partitions(parts), "path")
+        in_order = placed.sortWithinPartitions("path", "place").selectExpr(
+            f"concat({quote(folder)}, '/', path)", head, "coalesce(content, X'')", separator, tail
+        )
+        writer = Kernel("Documents", hadoop_settings(store.spark)).instance()
+        concurrently(
+            store.spark, lambda: writer.writeAll(in_order._jdf), lambda: manifest.write.parquet(f"{folder}/{MANIFEST}")
+        )
 
     return store.publish(name, write)
 
 
-def bundle(frame: DataFrame, by: Sequence[str], text: str, order: str) -> DataFrame:
-    """Each group's texts, ordered and joined by commas, as ``items``.
+def read_manifest(store: Store, name: str) -> DataFrame:
+    """The ``key``, ``file_name`` and relative ``path`` of every file that :func:`write_documents` wrote."""
+    return store.spark.read.parquet(f"{store.location(name)}/{MANIFEST}/*.parquet")
 
-    A group too large for one document is dealt out to several, numbered by ``part``, which is null for all others.
-    """
-    texts = materialize(frame.selectExpr(*by, f"{text} AS _text", f"{order} AS _order"))
-    parts = aggregate(texts, by, f"int(ceil(sum(octet_length(_text)) / {MAX_BUNDLE_BYTES})) AS _parts")
-    dealt = join_groups(texts, parts, by).selectExpr("*", "IF(_parts > 1, pmod(hash(_order), _parts), NULL) AS part")
-    return aggregate(dealt, [*by, "part"], "listagg(_text, ',') WITHIN GROUP (ORDER BY _order) AS items")
+
+def _with_paths(files: DataFrame, allows_colons: bool) -> DataFrame:
+    """Add ``path``. Numbers are kept free for the folders. An escaped name is URL-encoded, each part after a tilde."""
+    refused = quote(r"[/\x00" + ("]" if allows_colons else ":]") + r"|\A\.{0,2}\z")
+    legal = f"(file_name NOT RLIKE {refused} AND octet_length(file_name) <= {MAX_FILE_NAME_BYTES})"
+    free = f"lower(file_name) NOT RLIKE {quote(rf'\A(-?[0-9]+|{MANIFEST}|{COMMIT_FILE.lower()})\z')}"
+    first = "key = min(key) OVER (PARTITION BY lower(file_name))"
+    full = f"(.{{{MAX_FILE_NAME_BYTES - 1}}})(?=.)"
+    escaped = f"concat('~', regexp_replace(url_encode(coalesce(file_name, '')), '{full}', '$1/~'))"
+    path = f"IF({legal} AND {free} AND {first}, file_name, concat(key, '/', IF({legal}, file_name, {escaped})))"
+    return files.selectExpr("*", f"{path} AS path")
 
 
 def write_json_arrays(
@@ -81,12 +113,10 @@ def write_json_arrays(
 
     Its elements are the JSON texts ``document``, by default whole rows with their nulls.
     """
-    stems = frame.selectExpr("*", f"{stem or quote(name)} AS _stem")
-    arrays = bundle(stems, ["_stem"], document or row_json(*frame.columns), order)
-    file_name = "concat(concat_ws('-', coalesce(_stem, 'null'), part), '.json')"
-    text = "concat('[', items, ']')"
-    content = f"geo_json_indented({text})" if indented else text
-    return write_documents(store, name, arrays, file_name, content, "xxhash64(_stem, _stem IS NULL, part)")
+    stem, element = stem or quote(name), document or row_json(*frame.columns)
+    file_name, key = f"concat(coalesce({stem}, 'null'), '.json')", f"xxhash64({stem}, {stem} IS NULL)"
+    content = f"geo_json_indented({element})" if indented else element
+    return write_documents(store, name, frame, file_name, content, key, order, JSON_ARRAY)
 
 
 def write_geojson_lines(store: Store, name: str, layer: DataFrame) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from geoloom.functions.projections import DEGREES_SRID, MERCATOR_SRID
 from geoloom.sources.text import Delimited, FixedWidth
 
 
@@ -52,6 +53,8 @@ TABLES = {
     "lookup_lines": _columns("line_id:bigint file_name line_no:int line_text"),
 }
 
+LAYER_SRIDS = {"admin_areas": DEGREES_SRID, "world_layers": DEGREES_SRID, "map_features": MERCATOR_SRID}
+
 # The layers that do not hold polygons.
 POINT_LAYERS = ("points",)
 LINE_LAYERS = ("lines", "river", "contour", "railroad")
@@ -60,6 +63,8 @@ DAYS = range(1, 32)
 INDICATOR_TYPE = "decimal(28,8)"
 
 FEED_ENCODINGS = {"attributes": "ISO-8859-1"}
+# The files of the feed "articles" name their own columns; these are always among them.
+ARTICLE_COLUMNS = ("item", "article_title", "article_offset", "label")
 FEEDS = {
     "stations": FixedWidth(
         _columns("id latitude:double longitude:double elevation:double state name gsn_flag hcn_flag wmo_id"),

@@ -19,7 +19,9 @@ from pyspark.sql.types import StructType
 from geoloom.filesystem import FileSystem
 from geoloom.functions.planar import z_order
 from geoloom.functions.projections import DEGREES_SRID
-from geoloom.operators.tables import other_columns, update_from
+from geoloom.functions.sql import identifier
+from geoloom.operators.layers import require_same_srid, srid_of, with_srid
+from geoloom.operators.tables import lookup, other_columns, update_from
 from geoloom.session import shared_folder
 
 COMMIT_FILE = "_COMMITTED"
@@ -59,12 +61,18 @@ class Store:
         path = self.location(name)
         if path is None:
             raise FileNotFoundError(f"{self.folder} holds no table {name}")
-        schema = StructType.fromJson(json.loads(self._storage.read(f"{path}/{COMMIT_FILE}")))
-        return self.spark.read.schema(schema).parquet(path)
+        note = self.note(path)
+        reader = self.spark.read.schema(StructType.fromJson(note))
+        earlier = (f"{self.folder}/{name}/{version}" for version in note.get("extends", ()))
+        return reader.parquet(*earlier, path)
+
+    def note(self, version: str) -> dict:
+        """What was committed with a version of a table: its schema, and the earlier versions that it ``extends``."""
+        return json.loads(self._storage.read(f"{version}/{COMMIT_FILE}"))
 
-    def read_or(self, name: str, initial: DataFrame) -> DataFrame:
-        """The stored table, or ``initial`` if it has not been written yet."""
-        return self.read(name) if self.location(name) else initial
+    def size(self, name: str) -> int:
+        """The bytes in the folder of the current version."""
+        return self._storage.size(self.location(name))
 
     def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a Parquet table and return it, read back. Each value of ``partition_by`` gets a folder."""
@@ -72,6 +80,22 @@ class Store:
         path = self.publish(name, frame.write.partitionBy(*partition_by).parquet, schema.json())
         return self.spark.read.schema(schema).parquet(path)
 
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table without partitions, wholly or not at all, and return it. Old files stay as they are.
+
+        Raises ValueError if the rows have other columns than the table, or are in another coordinate system.
+        """
+        current = self.location(name)
+        if current is None:
+            return self.write(name, rows)
+        table, note = self.read(name), self.note(current)
+        require_same_srid(srid_of(rows), srid_of(table))
+        if dict(rows.dtypes) != dict(table.dtypes) or any("=" in child for child in self._storage.names(current)):
+            raise ValueError(f"Can append to {name} only if it has no partitions and the columns {rows.dtypes}")
+        note["extends"] = [*note.get("extends", ()), current.rsplit("/", 1)[1]]
+        self.publish(name, rows.write.parquet, json.dumps(note))
+        return self.read(name)
+
     def write_layer(
         self,
         name: str,
@@ -80,12 +104,13 @@ class Store:
         partition_by: Sequence[str] = (),
         cluster_key: str | None = None,
     ) -> DataFrame:
-        """Replace a layer, recording its ``srid`` in a column.
+        """Replace a layer, recording its ``srid`` in a column. Raises ValueError if it is known to have another.
 
         With a ``cluster_key``, nearby shapes are stored together, so that Parquet's statistics on ``bbox`` let a
         window read skip the rest. The key spreads rows that share a position over several files.
         """
-        layer = layer.selectExpr("*", f"{srid} AS srid")
+        require_same_srid(srid_of(layer), srid)
+        layer = with_srid(layer, srid).selectExpr("*", f"{srid} AS srid")
         if cluster_key:
             half_width = WORLD_HALF_WIDTH_DEGREES if srid == DEGREES_SRID else WORLD_HALF_WIDTH_METRES
             order = [*partition_by, "_curve", cluster_key]
@@ -93,13 +118,17 @@ class Store:
             layer = curved.repartitionByRange(*order).sortWithinPartitions(*order).drop("_curve")
         return self.write(name, layer, partition_by)
 
-    def merge(self, name: str, initial: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-        """Set the columns of ``changes``, which has one row per key, in a stored table that starts as ``initial``.
+    def merge(self, name: str, rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+        """Store a table's current ``rows``, with the columns of ``changes``, which has one row per key, set in them.
 
-        Other rows and other columns stay as they are, so merging the same changes again changes nothing.
+        Rows keep whatever else earlier jobs added to them, so merging the same changes again changes nothing.
         """
+        if self.location(name):
+            stored = self.read(name)
+            added = map(identifier, other_columns(stored, *rows.columns))
+            rows = lookup(rows, stored, {key: key}, *added)
         values = {column: column for column in other_columns(changes, key)}
-        return self.write(name, update_from(self.read_or(name, initial), changes, {key: key}, values))
+        return self.write(name, update_from(rows, changes, {key: key}, values))
 
     def _versions(self, name: str) -> list[int]:
         return [int(match[1]) for match in map(_VERSION.fullmatch, self.children(name)) if match]

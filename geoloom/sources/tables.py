@@ -4,16 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geoloom.filesystem import FileSystem
 from geoloom.functions.geometry import LINES, POINTS, POLYGONS, register
 from geoloom.functions.sql import one_of, quote
-from geoloom.operators.layers import inspect_shapes, located_points, points_at, repaired_shapes, valid_shapes
+from geoloom.operators.layers import inspect_shapes, located_points, repaired_shapes, valid_shapes, with_srid
 from geoloom.session import spread
 from geoloom.sources import schemas
-from geoloom.sources.text import Parsed, decode
+from geoloom.sources.text import Parsed, decode, read_lines
 
 LAYER_DIMENSION = f"""CASE WHEN {one_of('layer', schemas.POINT_LAYERS)} THEN {POINTS}
     WHEN {one_of('layer', schemas.LINE_LAYERS)} THEN {LINES} ELSE {POLYGONS} END"""
 
+# With Spark's default null marker, the empty text, a quoted empty field would also be read as null.
+_WITH_HEADER = {"header": True, "enforceSchema": False, "escape": '"', "nullValue": "\0\0"}
+_TEXT_FORMATS = {
+    "csv": _WITH_HEADER,
+    "tsv": _WITH_HEADER | {"sep": "\t"},
+    "txt": {"sep": "\t", "quote": "", "nullValue": r"\N"},
+}
 _COORDINATES = {
     "gazetteer": ("lon", "lat"),
     "places": ("longitude", "latitude"),
@@ -24,22 +32,32 @@ _COORDINATES = {
 class Tables:
     """The tables ``<folder>/<name>.parquet``, each a file or a folder, read with their declared schemas.
 
+    Where Parquet is absent, text files serve instead: ``<name>.csv`` or ``<name>.tsv`` with a header, or a database
+    dump ``<name>.txt``, for tables of plain columns; the files in ``feeds/<feed>/`` for ``feed_lines``; and those in
+    ``lookups/`` for ``lookup_lines``.
+
     Where a method takes ``columns``, these are the select items to keep as attributes; none keeps all.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = register(spark)
         self._folder = str(folder).rstrip("/")
+        self._storage = FileSystem(spark, self._folder)
 
     def read(self, name: str) -> DataFrame:
-        return self._spark.read.schema(_ddl(name)).parquet(self._path(name))
+        """A table. A text file has one record per line, and one that does not fit the schema fails the job."""
+        reader, suffix = self._spark.read.schema(_ddl(name)), self._suffix(name)
+        if suffix == "parquet":
+            return reader.parquet(self._path(name))
+        return reader.csv(f"{self._folder}/{name}.{suffix}", mode="FAILFAST", **_TEXT_FORMATS[suffix])
 
     def read_checked(self, name: str) -> DataFrame:
         """Like :meth:`read`, but raises ValueError if a declared column is absent or has another type."""
-        stored = dict(self._spark.read.parquet(self._path(name)).dtypes)
-        wrong = {column: kind for column, kind in schemas.TABLES[name].items() if stored.get(column) != kind}
-        if wrong:
-            raise ValueError(f"Table {name} lacks the declared columns {wrong}")
+        if self._suffix(name) == "parquet":
+            stored = dict(self._spark.read.parquet(self._path(name)).dtypes)
+            wrong = {column: kind for column, kind in schemas.TABLES[name].items() if stored.get(column) != kind}
+            if wrong:
+                raise ValueError(f"Table {name} lacks the declared columns {wrong}")
         return self.read(name)
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
@@ -50,7 +68,8 @@ class Tables:
 
     def inspected(self, name: str, where: str = "true") -> DataFrame:
         """Rows of a table of layers with the ``status`` of their shapes; see :func:`inspect_shapes`."""
-        return inspect_shapes(spread(self.read(name).where(where)), LAYER_DIMENSION)
+        rows = inspect_shapes(spread(self.read(name).where(where)), LAYER_DIMENSION)
+        return with_srid(rows, schemas.LAYER_SRIDS[name])
 
     def valid(self, name: str, where: str = "true", *columns: str) -> DataFrame:
         """The layer of the rows that meet a condition and have a valid shape."""
@@ -65,19 +84,22 @@ class Tables:
         return _keeping(located_points(self.read(name).where(where), *_COORDINATES[name]), columns, "x", "y")
 
     def street_points(self, where: str = "true", *columns: str) -> DataFrame:
-        """The valid features of the street map's point layer, as points in Mercator metres."""
-        layer = self.valid("map_features", f"layer = 'points' AND ({where})", *columns)
-        return points_at(layer, "geo_first_vertex(geom)")
+        """The street map's layer of valid points and multi-points, in Mercator metres."""
+        return self.valid("map_features", f"layer = 'points' AND ({where})", *columns)
 
     def strips(self, raster: str) -> DataFrame:
         """The scan lines of one raster, repeats included."""
         return self.read("raster_strips").where(f"raster = {quote(raster)}")
 
     def feed_lines(self, feed: str, lines: DataFrame | None = None) -> DataFrame:
-        """The decoded lines of one feed, from the table or from a stream of it."""
+        """The decoded lines of one feed, from the table or from a stream of it, or else from its files."""
+        encoding = schemas.FEED_ENCODINGS.get(feed, "UTF-8")
+        if lines is None and not self._storage.exists(self._path("feed_lines")):
+            files = read_lines(self._spark, f"{self._folder}/feeds/{feed}", encoding)
+            return files.selectExpr("*", f"{quote(feed)} AS feed")
         wanted = f"feed = {quote(feed)}"
         lines = spread(self.read("feed_lines").where(wanted)) if lines is None else lines.where(wanted)
-        return lines.selectExpr("*", f"{decode('line_bytes', schemas.FEED_ENCODINGS.get(feed, 'UTF-8'))} AS line_text")
+        return lines.selectExpr("*", f"{decode('line_bytes', encoding)} AS line_text")
 
     def feed(self, feed: str, lines: DataFrame | None = None) -> Parsed:
         """A feed parsed in its declared format."""
@@ -85,12 +107,20 @@ class Tables:
 
     def lookup_file(self, file_name: str) -> Parsed:
         """A lookup file parsed in its declared format."""
-        return schemas.LOOKUPS[file_name].parse(self.read("lookup_lines").where(f"file_name = {quote(file_name)}"))
+        if self._storage.exists(self._path("lookup_lines")):
+            lines = self.read("lookup_lines").where(f"file_name = {quote(file_name)}")
+        else:
+            lines = read_lines(self._spark, f"{self._folder}/lookups/{file_name}").drop("line_bytes")
+        return schemas.LOOKUPS[file_name].parse(lines)
 
     def lookup(self, file_name: str) -> DataFrame:
         """The records of a lookup file. The first record of a key is the one with the lowest ``line_id``."""
         return self.lookup_file(file_name).records
 
+    def _suffix(self, name: str) -> str:
+        suffixes = ("parquet", *_TEXT_FORMATS)
+        return next((end for end in suffixes if self._storage.exists(f"{self._folder}/{name}.{end}")), "parquet")
+
     def _path(self, name: str) -> str:
         return f"{self._folder}/{name}.parquet"
 

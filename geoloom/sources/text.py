@@ -10,13 +10,16 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geoloom.functions.sql import identifier, once, quote
+from geoloom.functions.sql import identifier, let, once, quote
 from geoloom.functions.text import guarded_cast
 from geoloom.operators.ranking import add_serial
+from geoloom.operators.skew import join_back
 from geoloom.operators.tables import aggregate, lookup
+from geoloom.session import materialize
 
 MAX_COLUMNS = 2_000
 
@@ -40,6 +43,12 @@ class Parsed:
         """The other lines as they came, with their ``problem``."""
         return self.checked.where("problem IS NOT NULL").drop("_fields", "_header")
 
+    @property
+    def account(self) -> DataFrame:
+        """Every line's ``file_name``, ``line_no`` and ``problem``, and a record's ``field_values`` as text or null."""
+        values = "IF(problem IS NULL, transform(_fields, _field -> nullif(_field, '')), NULL) AS field_values"
+        return self.checked.selectExpr("file_name", "line_no", "problem", values)
+
 
 @dataclass(frozen=True)
 class Delimited:
@@ -80,30 +89,38 @@ class FixedWidth:
 def parse_by_header(lines: DataFrame, delimiter: str, expected: Sequence[str] = ()) -> Parsed:
     """Delimited files that name their own columns, all as text. A column that a file lacks is null.
 
-    The records have the ``expected`` columns and then all others that any header names.
+    The records have the ``expected`` columns and then all others that any header names. A name that is empty, is
+    ``line_id``, repeats, or differs from another only by case gets a number, as in ``Label_2``, so no column is lost.
     """
     fields = _split(delimiter, quoting=True)
-    headers = lines.where("line_no = 1").selectExpr("file_name", "line_id", f"{fields} AS _header")
-    body = lookup(lines.where("line_no > 1"), headers, {"file_name": "file_name"}, "_header", first_by="line_id")
+    nth = "size(filter(slice(_names, 1, _at), _other -> _other = _name))"
+    header = let(f"transform(_names, (_name, _at) -> concat({nth}, ':', _name))", _names=fields)
+    headers = lines.where("line_no = 1").selectExpr("file_name", "line_id", f"{header} AS _header")
+    body = lookup(
+        lines.where("line_no > 1"), headers, {"file_name": "file_name"}, "_header", first_by="line_id", join=join_back
+    )
     problem = """CASE WHEN line_text IS NULL THEN 'encoding' WHEN _header IS NULL THEN 'no header'
         WHEN _fields IS NULL THEN 'quoting' WHEN size(_fields) <> size(_header) THEN 'field count' END"""
     checked = body.selectExpr("*", once(fields, "_fields")).selectExpr("*", f"{problem} AS problem")
     columns = [
-        f"nullif(get(_fields, int(array_position(_header, {quote(name)})) - 1), '') AS {identifier(name)}"
-        for name in _column_names(headers, expected)
+        f"nullif(get(_fields, int(array_position(_header, {quote(heading)})) - 1), '') AS {identifier(name)}"
+        for heading, name in _column_names(headers, expected).items()
     ]
     return Parsed(checked, columns)
 
 
-def _column_names(headers: DataFrame, expected: Sequence[str]) -> list[str]:
-    """The expected names and all others in the headers, each once whatever its case, as Spark requires."""
-    found = headers.selectExpr("explode(_header) AS name").where("name <> ''").distinct().take(MAX_COLUMNS + 1)
+def _column_names(headers: DataFrame, expected: Sequence[str]) -> dict[str, str]:
+    """A column name of its own for each heading, which is the number of equal names before it, a colon and a name."""
+    found = headers.selectExpr("explode(_header) AS heading").distinct().take(MAX_COLUMNS + 1)
     if len(found) > MAX_COLUMNS:
         raise ValueError(f"The headers name over {MAX_COLUMNS} columns; some files probably have no header")
-    names = {}
-    for name in (*expected, *sorted(row.name for row in found)):
-        names.setdefault(name.lower(), name)
-    return [name for folded, name in names.items() if folded != "line_id"]
+    names, taken = {}, {"", "line_id"}
+    for heading in dict.fromkeys([*(f"0:{name}" for name in expected), *sorted(row.heading for row in found)]):
+        plain = heading.partition(":")[2]
+        candidates = chain([plain], (f"{plain}_{number}" for number in count(2)))
+        names[heading] = next(name for name in candidates if name.lower() not in taken)
+        taken.add(names[heading].lower())
+    return names
 
 
 def parse_json_documents(lines: DataFrame) -> DataFrame:
@@ -123,17 +140,22 @@ def decode(line_bytes: str, encoding: str = "UTF-8") -> str:
 
 
 def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """The lines of text files, ready for the parsers. Large files are read and numbered in parallel."""
-    scanned = spark.read.text(path).selectExpr(
+    """The lines of text files, ready for the parsers, with their ``line_bytes``. ``file_name`` is the file's URI.
+
+    Large files are read and numbered in parallel. A line ends at a line feed, with or without a carriage return.
+    """
+    raw = "binary(value)"
+    scanned = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS _block",
         "monotonically_increasing_id() AS _order",
-        f"{decode('binary(value)', encoding)} AS line_text",
+        f"IF(endswith({raw}, X'0D'), substring({raw}, 1, octet_length(value) - 1), {raw}) AS line_bytes",
     )
     numbered = add_serial(scanned, "line_id", ["file_name", "_block", "_order"])
-    starts = aggregate(numbered, ["file_name"], "min(line_id) AS _start")
-    return lookup(numbered, starts, {"file_name": "file_name"}, "_start").selectExpr(
-        "line_id", "file_name", "line_id - _start + 1 AS line_no", "line_text"
+    starts = materialize(aggregate(numbered, ["file_name"], "min(line_id) AS _start"))
+    text = f"{decode('line_bytes', encoding)} AS line_text"
+    return join_back(numbered, starts, ["file_name"]).selectExpr(
+        "line_id", "file_name", "line_id - _start + 1 AS line_no", "line_bytes", text
     )
 
 

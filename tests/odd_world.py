@@ -279,6 +279,7 @@ def raster_strips() -> list[dict]:
 
 def map_features() -> list[dict]:
     draw = random.Random(4)
+    several = '"amenity"=>"place_of_worship","brand"=>"Bell","wikipedia"=>"qa:B"'
     rows = _rows(
         "name place other_tags shape",
         ("Café", None, '"amenity"=>"cafe","brand"=>"Ulda","brand"=>"Other","Wikipedia"=>"qa:C"', "POINT (50 50)"),
@@ -290,6 +291,7 @@ def map_features() -> list[dict]:
         ("Nowhere", None, '"amenity"=>"cafe"', None),
         *((None, None, None, f"POINT ({x} 900)") for x in (0, 1, 2, 3, 50, 150, 250, 297, 298, 299, 300, 400)),
         *((None, None, "", f"POINT ({draw.randrange(600)} {draw.randrange(500)})") for _ in range(40)),
+        ("Chapels", None, several, "MULTIPOINT ((-900000 70), (30 41), (60 70), (60 70), (2010 2010))"),
         layer="points",
     )
     rows += _rows(
@@ -398,6 +400,7 @@ def feed_lines() -> list[dict]:
             'E2\t"The ""Gap"""\t1234567890123456789\t',
         ],
         "articles.2.tsv": ["article_title\textra\titem", "Ford\tx\tE3", "Offsetless\t\tE4", "\t\tE5"],
+        "articles.3.tsv": ["article_title\tLabel\tline_id\textra\textra\t", "Clash\ta\tb\tc\td\te"],
         "fact_sheets.1.json": ["{", ' "code": "AA", "b": null, "B": {"x": [1, 2.50, null]},', ' "\\u00e9": 1, "b": 2}'],
         "fact_sheets.2.json": ['{"code": 7}'],
         "fact_sheets.3.json": ['{"code": "AA"} trailing'],

@@ -11,13 +11,18 @@ from geoloom.functions.geometry import buffer
 from geoloom.operators.bands import Levels, band_patches
 from geoloom.operators.dissolve import dissolve
 from geoloom.operators.layers import explode_members
-from geoloom.operators.network import polygonize
+from geoloom.operators.network import edge_layer, node_lines, polygonize
 from geoloom.operators.rasters import raster_grid
+from geoloom.operators.tables import aggregate
 from geoloom.operators.triangulation import delaunay_triangles
+from geoloom.plans import labels, roads
 from tests import checks, networks, shapes
 from tests.frames import frame, layer, points
+from tests.odd_world import write_table
 from tests.world import assert_rows, collect, grouped
 
+HARD_NETWORK = "56-43 31-01 20-56 11-65 11-44 30-06 14-25 51-26 00-21 36-62 41-21 26-40"
+
 
 def lattice_rings(count: int) -> list[shapes.Shape]:
     """Tangles whose edges cross, touch and retrace each other around the origin, where zero has two signs."""
@@ -38,18 +43,61 @@ def test_repair_covers_what_a_snapped_ring_winds_around(spark):
     assert_rows(collect(areas), "id area", expected)
 
 
-@pytest.mark.parametrize(("step", "precision"), [(1, 0), (0.1, 1e-10)])
-def test_polygonize_lines_that_overlap_and_meet_three_at_a_time(spark, either_path, step, precision):
+@pytest.mark.parametrize("step", [1, 0.1])
+def test_polygonize_lines_that_overlap_and_meet_three_at_a_time(spark, either_path, step):
     lines = [shapes.line(*np.rint(ring.vertices)) for ring in lattice_rings(60)]
     groups = [number // 3 for number in range(len(lines))]
     exact = [(k, *face) for k in set(groups) for face in networks.faces_of(lines[3 * k : 3 * k + 3])]
     scaled = [line.moved(lambda x, y: (x * step, y * step)) for line in lines]
-    measures = polygonize(layer(spark, scaled, kind=groups), ["kind"], precision).selectExpr(
+    measures = polygonize(layer(spark, scaled, kind=groups), ["kind"]).selectExpr(
         "kind", f"geo_area(geom) / {step**2} AS area", f"geo_length(geom) / {step} AS perimeter"
     )
     assert_rows(collect(measures), "kind perimeter area", [(k, length, area) for k, area, length in exact], within=1e-7)
 
 
+def lattice_roads(count: int) -> list[list[np.ndarray]]:
+    """Networks of twelve straight roads between the points of a lattice, where many overlap or share a crossing."""
+    known = [np.array(list(map(int, road.replace("-", "")))).reshape(2, 2) for road in HARD_NETWORK.split()]
+    drawn = np.random.default_rng(21).integers(0, 7, (count, 12, 2, 2))
+    return [known, *([road for road in network if (road[0] != road[1]).any()] for network in drawn)]
+
+
+def test_districts_and_blocks_fill_their_box_with_decimal_coordinates(spark, either_path, tmp_path):
+    rows, expected = [], []
+    for number, network in enumerate(lattice_roads(300)):
+        lines = [shapes.line(*np.round(100.1 * road + (1000 * number, 0), 2)) for road in network]
+        box = shapes.box(*shapes.gathered(lines).bounds)
+        on_lattice = [shapes.line(*road) for road in network]
+        faces = networks.faces_of([*on_lattice, shapes.box(*shapes.gathered(on_lattice).bounds)])
+        expected.append((number, len(faces), box.area))
+        for highway, line in [*(("primary", line) for line in lines), ("residential", shapes.line(*box.vertices))]:
+            feature = {"extract_name": str(number), "layer": "lines", "highway": highway}
+            rows.append(feature | {"fid": len(rows), "wkb_geometry": shapes.to_wkb(line)})
+    write_table(tmp_path / "map_features.parquet", "map_features", rows)
+    for job, network in ((roads.split_extent_by_roads, "extract_name"), (roads.street_blocks, "x_min / 1000")):
+        regions = job(spark, str(tmp_path)).selectExpr(f"int({network}) AS network", "area")
+        totals = aggregate(regions, ["network"], "count(*) AS n", "sum(area) AS area")
+        assert_rows(collect(totals), "network n area", expected)
+
+
+def test_lines_that_miss_each_other_by_about_the_tolerance_are_noded_until_none_cross(spark):
+    draw, lines, groups = np.random.default_rng(22), [], []
+    for number, network in enumerate(lattice_roads(60)):
+        lines += [shapes.line(*(1e7 + 100 * road + draw.normal(0, 1e-6, (2, 2)))) for road in network]
+        groups += [number] * len(network)
+    edges = collect(edge_layer(node_lines(layer(spark, lines, kind=groups), ["kind"])))
+    for rows in grouped(edges, "kind").values():
+        assert len(networks.edges_of(shapes.from_wkb(row.geom) for row in rows)) == len(rows)
+
+
+def test_a_long_thin_strip_keeps_its_centre_line(spark, tmp_path):
+    bank = np.array([(x, math.sin(x)) for x in np.linspace(0, 20, 200)])
+    outline = shapes.polygon(*bank, *(bank[::-1] + (0, 0.001)))
+    strip = {"fid": 1, "layer": "county", "wkb_geometry": shapes.to_wkb(outline)}
+    write_table(tmp_path / "admin_areas.parquet", "admin_areas", [strip])
+    assert labels.medial_axes(spark, str(tmp_path)).select("axis_length").first()[0] > 0.49 * outline.length
+
+
 def test_unions_that_touch_themselves_can_be_cut_up_again(spark, at_scale):
     draw = np.random.default_rng(17)
     triangles = [shapes.polygon(*corners) for corners in draw.integers(-4, 5, (500, 3, 2))]

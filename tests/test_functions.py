@@ -33,8 +33,7 @@ STICK = shape("LINESTRING (0 0, 10 0)")
         (f"geo_area({geometry.buffer(STICK, '1', cap='square')})", 24),
         (f"geo_area({geometry.buffer(SQUARE, '-1')})", 4),
         (f"geo_area({geometry.scale(SQUARE, '2', '3')})", 96),
-        (f"geo_covers_point({SQUARE}, 4, 2) AND NOT geo_contains({SQUARE}, geo_point(4, 2))", True),
-        (f"geo_closest_point({STICK}, geo_point(3, 4)).x", 3),
+        (f"geo_intersects({SQUARE}, geo_point(4, 2)) AND NOT geo_contains({SQUARE}, geo_point(4, 2))", True),
         (f"geo_n_vertices({vertices.densify(STICK, 4)})", 4),
         (f"geo_n_vertices({vertices.densify(STICK, 5)})", 3),
         (f"geo_wkt(geo_with_z({STICK}, 7))", "LINESTRING Z(0 0 7, 10 0 7)"),
@@ -46,8 +45,6 @@ STICK = shape("LINESTRING (0 0, 10 0)")
         (planar.azimuth("-1e-300", "1"), 0),
         (planar.azimuth("0", "0"), None),
         (text.remove_first("'a-b-c'", "-"), "ab-c"),
-        (text.recode("2", {1: "one", 2: "it's two"}), "it's two"),
-        (text.recode("3", {1: "one"}), ""),
         (text.whole_number(quote("12\n")), None),
         (text.coordinate_label("-0.04D", "0.35D"), "0.0W/0.4N"),
         (tags.tag_number("'12,5'"), 125),

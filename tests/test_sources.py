@@ -1,5 +1,6 @@
 import json
 from pathlib import Path
+from urllib.parse import unquote_plus
 
 import pyarrow.parquet as pq
 import pytest
@@ -7,8 +8,9 @@ from pyspark.errors import PySparkException
 
 from geoloom.functions.planar import fixed_box
 from geoloom.operators.layers import filter_box, point_layer
+from geoloom.session import SHUFFLE_CLEANUP_SETTING, materialize, release
 from geoloom.sources import exports
-from geoloom.sources.text import Delimited, read_lines
+from geoloom.sources.text import Delimited, parse_by_header, read_lines
 from tests.frames import final_plan, frame
 from tests.world import assert_rows, collect, exported
 
@@ -51,17 +53,53 @@ def test_text_files_are_numbered_in_order_and_bad_lines_are_explained(spark, tmp
     assert_rows(collect(parsed.bad_lines), "line_no problem", problems)
 
 
-def test_documents_stay_in_their_folder_and_none_is_lost(spark, store):
-    names = ["a.svg", "A.svg", "a.svg", "../up.svg", "x" * 300 + ".svg"]
-    documents = frame(spark, id=[1, 2, 3, 4, 5], name=names)
+def test_documents_keep_every_legal_name_and_the_manifest_finds_all(spark, store):
+    legal = ["a.svg", "North:_East 100%.svg", ".svg", "é" * 125 + ".svg"]
+    illegal = ["../up.svg", "..", "", "é" * 300 + ".svg"]
+    names = [*legal, "A.svg", "a.svg", "4", "_COMMITTED", *illegal]
+    documents = frame(spark, id=list(range(len(names))), name=names)
     exports.write_documents(store, "drawings", documents, "name", "string(id)", "id")
-    expected = {"a.svg": "1", "2/A.svg": "2", "3/a.svg": "3", "_._up.svg": "4", "x" * 56 + ".svg": "5"}
-    assert exported(store, "drawings") == expected
+    folder = Path(store.location("drawings").removeprefix("file:"))
+    manifest = sorted(exports.read_manifest(store, "drawings").collect())
+    assert [(row.file_name, (folder / row.path).read_text()) for row in manifest] == [
+        (name, str(key)) for key, name in enumerate(names)
+    ]
+    assert [row.path for row in manifest[:8]] == [*legal, "4/A.svg", "5/a.svg", "6/4", "7/_COMMITTED"]
+    assert [unquote_plus("".join(row.path.split("/~")[1:])) for row in manifest[8:]] == illegal
 
 
-def test_a_large_group_is_exported_as_several_arrays(spark, store, monkeypatch):
-    monkeypatch.setattr(exports, "MAX_BUNDLE_BYTES", 400)
-    exports.write_json_arrays(store, "arrays", spark.range(100), "id", stem="IF(id < 3, 'few', 'many')")
-    arrays = {name: json.loads(content) for name, content in exported(store, "arrays").items()}
-    assert sorted(arrays) == ["few.json", "many-0.json", "many-1.json", "many-2.json"]
-    assert sorted(item["id"] for items in arrays.values() for item in items) == list(range(100))
+def test_a_group_of_any_size_is_one_ordered_array(spark, store):
+    rows = spark.range(0, 70_000, 1, 8).selectExpr("id", "repeat('x', 1000) AS filler")
+    exports.write_json_arrays(store, "arrays", rows, "-id", stem="IF(id < 3, 'few', 'many')")
+    arrays = {name: [item["id"] for item in json.loads(text)] for name, text in exported(store, "arrays").items()}
+    assert arrays == {"few.json": [2, 1, 0], "many.json": list(range(69_999, 2, -1))}
+
+
+def test_columns_whose_names_clash_are_all_kept(spark, tmp_path):
+    (tmp_path / "a.tsv").write_bytes(b"Label\tline_id\tx\tx\t\r\na\tb\tc\td\te\r\n")
+    record = parse_by_header(read_lines(spark, str(tmp_path)), "\t", ["label"]).records.first().asDict()
+    assert record == {"line_id": 2, "label": None, "Label_2": "a", "line_id_2": "b", "x": "c", "x_2": "d", "_2": "e"}
+
+
+def test_an_append_is_whole_or_absent_and_rewrites_nothing(spark, store):
+    before = set(store.append("numbers", spark.range(3)).inputFiles())
+    with pytest.raises(PySparkException):
+        store.append("numbers", spark.range(9).selectExpr("IF(id < 8, id, raise_error('stop')) AS id"))
+    with pytest.raises(ValueError, match="columns"):
+        store.append("numbers", spark.range(1).selectExpr("id AS other"))
+    table = store.append("numbers", spark.range(3, 5))
+    assert sorted(row.id for row in table.collect()) == [0, 1, 2, 3, 4] and before < set(table.inputFiles())
+
+
+def test_a_merge_follows_the_source_and_keeps_what_other_jobs_added(spark, store):
+    store.merge("towns", frame(spark, id=[1, 2], name=["A", "B"]), frame(spark, id=[1, 2], rank=[7, 8]), "id")
+    merged = store.merge("towns", frame(spark, id=[2, 3], name=["b", "C"]), frame(spark, id=[3], size=[9]), "id")
+    assert_rows(collect(merged), "id name rank size", [(2, "b", 8, None), (3, "C", None, 9)])
+
+
+def test_only_work_tables_are_released_and_no_setting_stays_changed(spark, store):
+    work, stored = materialize(spark.range(3)), store.write("numbers", spark.range(3))
+    paths = [Path(table.inputFiles()[0].removeprefix("file://")) for table in (work, stored)]
+    release(work, stored)
+    assert [path.exists() for path in paths] == [False, True]
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None

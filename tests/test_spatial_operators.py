@@ -7,13 +7,13 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
-from geoloom.functions.planar import fixed_box
 from geoloom.operators import spatial_join as joins
 from geoloom.operators import tiling
+from geoloom.operators.cell_join import MeasuredBoxes
 from geoloom.operators.clustering import chain_clusters, dbscan
 from geoloom.operators.components import connected_components
 from geoloom.operators.dissolve import dissolve_parts, erase
-from geoloom.operators.layers import filter_within, point_layer
+from geoloom.operators.layers import located_points, point_layer, points_at, reproject, with_srid
 from geoloom.operators.medians import geometric_medians
 from geoloom.operators.nearest import nearest
 from geoloom.operators.network import polygonize
@@ -70,11 +70,6 @@ def test_only_a_side_of_measured_size_is_broadcast(spark, settings):
     assert "Broadcast" not in plan()
 
 
-def test_filter_within_leaves_out_shapes_on_the_border(spark):
-    candidates = layer(spark, ["POINT (2 2)", "POINT (4 2)", "LINESTRING (0 0, 4 4)", "LINESTRING (1 1, 5 1)"])
-    assert_rows(collect(filter_within(candidates, f"geo_rectangle({fixed_box(0, 0, 4, 4)})")), "id", [(0,), (2,)])
-
-
 @pytest.mark.parametrize("limit", [math.inf, 1.5])
 def test_nearest(spark, either_path, limit):
     probes = [*mixed_shapes(90, 6), shapes.point(900, -700), shapes.point(0.5, 0.5)]
@@ -116,6 +111,71 @@ def test_a_chessboard_stays_apart_and_a_frame_keeps_its_hole(spark, either_path)
     assert_rows(measures, "kind area perimeter", [("board", 1, 4)] * 72 + [("frame", 44, 88)])
 
 
+def street_grid(size: int) -> list[shapes.Shape]:
+    blocks = list(product(range(size), range(size + 1)))
+    return [shapes.box(*box) for a, b in blocks for box in ((a, b, a + 1.25, b + 0.25), (b, a, b + 0.25, a + 1.25))]
+
+
+def winding_band(size: int) -> list[shapes.Shape]:
+    return [shapes.polygon((k, k % 2), (k + 1, 1 - k % 2), (k + 1, 3 - k % 2), (k, 2 + k % 2)) for k in range(size**2)]
+
+
+@pytest.mark.parametrize("build", [street_grid, winding_band])
+def test_no_overlay_of_one_connected_shape_grows_with_its_area(spark, monkeypatch, build):
+    largest, solve = [], tiling.Tiling.solve
+
+    def measuring(self, visits, *arguments):
+        largest.append(visits.groupBy("_tile").count().selectExpr("max(count)").first()[0])
+        return solve(self, visits, *arguments)
+
+    (in_one_tile,) = collect(dissolve_parts(layer(spark, build(20))))
+    monkeypatch.setattr(tiling, "ROWS_PER_TILE", 100)
+    monkeypatch.setattr(tiling.Tiling, "solve", measuring)
+    (stitched,), (_,) = (collect(dissolve_parts(layer(spark, build(size)))) for size in (20, 60))
+    assert len(largest) == 2 and max(largest) < 250
+    # An overlay of the pieces would have kept the vertices on the seams.
+    first, second = (shapes.from_wkb(row.geom) for row in (in_one_tile, stitched))
+    assert set(map(tuple, first.vertices)) == set(map(tuple, second.vertices)) and first.area == second.area
+
+
+def wavy_disc(vertices: int) -> shapes.Shape:
+    angles = np.linspace(0, math.tau, vertices, endpoint=False)
+    return shapes.polygon(*np.column_stack([np.cos(angles), np.sin(angles)]) * (30 + 9 * np.sin(7 * angles))[:, None])
+
+
+def test_a_detailed_polygon_is_trimmed_to_each_tile_that_it_visits(spark, monkeypatch):
+    members = layer(spark, [wavy_disc(3000), *(shapes.box(k, -0.5, k + 1.5, 0.5) for k in range(-60, 60))])
+    measures = ("geo_area(geom)", "geo_length(geom)", "geo_n_vertices(geom)")
+    (whole,) = dissolve_parts(members).selectExpr(*measures).collect()
+    monkeypatch.setattr(tiling, "ROWS_PER_TILE", 10)
+    assert dissolve_parts(members).selectExpr(*measures).collect() == [pytest.approx(tuple(whole), rel=1e-12)]
+
+
+def test_overlay_with_excerpts_is_exact_and_carries_few_vertices(spark, monkeypatch):
+    disc = wavy_disc(30_000)
+    on_border = [shapes.line(*disc.vertices[k : k + 40]) for k in range(0, 30_000, 300)]
+    across = [shapes.line(0.995 * vertex, 1.005 * vertex) for vertex in disc.vertices[::100]]
+    others = [shapes.box(*at, *(at + 0.4)) for at in crowded_positions(300, 16)]
+    left = layer(spark, [*on_border, *across, *others, shapes.line((-50, 1), (50, 2))])
+    right = layer(spark, [disc, "LINESTRING (-9 -9, 9 9)"], "zone")
+    measures = ("id", "zone", "geo_length(geom) AS length", "geo_n_vertices(geom) AS n")
+    whole = joins.overlay(left, right).selectExpr(*measures).collect()
+    monkeypatch.setattr(joins, "MAX_CARRIED_BYTES", 0)
+    assert_rows(collect(joins.overlay(left, right).selectExpr(*measures)), "id zone length n", whole)
+    pairs = joins._pairs_with_excerpts(MeasuredBoxes(left), right)
+    assert pairs.selectExpr("avg(geo_n_vertices(other_geom))").first()[0] < 500
+
+
+def test_layers_in_different_coordinate_systems_are_not_joined(spark):
+    degrees = with_srid(layer(spark, [shapes.box(0, 0, 4, 4)], "zone"), 4326)
+    metres = reproject(point_layer(located_points(frame(spark, lon=[1.0], lat=[1.0]), "lon", "lat")).drop("x", "y"))
+    centres = points_at(metres, "geo_centroid(geom)")
+    for join in (joins.spatial_join, joins.overlay, nearest, joins.points_in_polygons):
+        with pytest.raises(ValueError, match="SRID 3857 .* SRID 4326"):
+            join(centres if join is joins.points_in_polygons else metres, degrees)
+    assert joins.spatial_join(metres, reproject(degrees)).count() == 1
+
+
 def test_erase(spark):
     polygons = layer(spark, [shapes.box(0, 0, 4, 4), shapes.box(3, 3, 4, 4), shapes.box(6, 0, 9, 2)])
     erased = erase(polygons, layer(spark, [shapes.box(2, 2, 6, 6), shapes.box(0, 0, 1, 1)]), "id")

@@ -245,5 +245,5 @@ def assert_rows(rows: Iterable, columns: str, expected: Iterable[tuple], within:
 def exported(store: Store, name: str) -> dict[str, str]:
     """The text of each file of an export, by its path within the export."""
     folder = Path(store.location(name).removeprefix("file:"))
-    files = (path for path in folder.rglob("*") if path.is_file() and path.suffix not in ("", ".crc"))
+    files = (path for path in folder.rglob("*.*") if path.suffix not in (".crc", ".parquet"))
     return {str(path.relative_to(folder)): path.read_bytes().decode() for path in files}
