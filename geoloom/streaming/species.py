@@ -22,7 +22,7 @@ def stream_occurrence_upsert(
     """
     tables, store = Tables(spark, source), Store(spark, output)
     subunits = PolygonIndex(tables.valid("admin_areas", "layer = 'subunit'", "fid AS subunit_fid"))
-    layer = UpsertTable(store, "current_occurrences", latest_versions)
+    layer = UpsertTable(store, "current_occurrences", ["gbifid"], latest_versions)
 
     def with_country(records: DataFrame) -> DataFrame:
         points = geocode(records, "decimallongitude", "decimallatitude")

@@ -2,52 +2,95 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from geoloom.operators.tables import union_all
+from geoloom.session import shuffle_partitions
+from geoloom.sources.buckets import Buckets
 from geoloom.sources.store import Store
 
 FILES_PER_BATCH = 1000
-BATCHES_PER_SNAPSHOT = 16
+MAX_PARTS = 16
 
 
 class UpsertTable:
-    """A table kept as a snapshot and the changes of the batches since then.
+    """A table kept as parts, each with the changes of a range of batches, all bucketed alike by ``keys``.
 
-    A batch writes only its own changes, so its cost does not grow with the table; now and then they are folded into
-    a new snapshot. ``combine`` reduces rows to one per key. It must give the same result however its input is split
-    up and combined again, which makes the table independent of how the stream is cut into batches.
+    A batch shuffles and writes only its own rows. Parts are read and merged bucket by bucket, without a shuffle, and
+    a large old part is rewritten only once the newer ones have grown to half its size. ``combine`` reduces rows to
+    one per key. It must give the same result however its input is split up and combined again, which makes the table
+    independent of how the stream is cut into batches.
     """
 
-    def __init__(self, store: Store, name: str, combine: Callable[[DataFrame], DataFrame]):
-        self._store = store
-        self._snapshots, self._changes = f"{name}/snapshots", f"{name}/changes"
-        self._combine = combine
+    def __init__(
+        self,
+        store: Store,
+        name: str,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self._store, self._folder = store, f"{name}/parts"
+        self._keys, self._combine = keys, combine
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Apply a batch. One that is delivered again after a stop has already been committed, and is skipped."""
-        name = f"{self._changes}/{batch_id:012}"
-        if self._store.location(name):
+        parts = self._parts()
+        if parts and parts[-1].stop > batch_id:
             return
-        self._store.write(name, self._combine(rows))
-        if len(self._parts()) > BATCHES_PER_SNAPSHOT:
-            self._store.write(f"{self._snapshots}/{batch_id:012}", self.read())
+        buckets = self._buckets(parts) or Buckets(self._keys, shuffle_partitions(rows))
+        parts.append(range(batch_id, batch_id + 1))
+        self._write(parts[-1], buckets.deal(self._combine(rows)), buckets)
+        if len(parts) > MAX_PARTS:
+            merging = self._worth_merging(parts)
+            self._write(range(merging[0].start, batch_id + 1), self._merged(merging), buckets)
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """One of the rows for each key that the table lacks. Keys must not be null."""
+        fresh, parts = rows.dropDuplicates(list(self._keys)), self._parts()
+        if not parts:
+            return fresh
+        return self._buckets(parts).deal(fresh).join(self._merged(parts).hint("merge"), list(self._keys), "left_anti")
 
     def read(self, when_empty: Callable[[], DataFrame] | None = None) -> DataFrame:
         """The current table. Before the first batch it has the columns of ``when_empty()`` and no rows."""
-        parts = [self._store.read(name) for name in self._parts()]
-        if not parts and when_empty:
-            return self._combine(when_empty()).limit(0)
-        return parts[0] if len(parts) == 1 else self._combine(union_all(*parts))
-
-    def _parts(self) -> list[str]:
-        """The latest committed snapshot, if any, and the committed changes after it."""
-        snapshots = reversed(self._store.children(self._snapshots))
-        latest = next((batch for batch in snapshots if self._store.location(f"{self._snapshots}/{batch}")), "")
-        changes = [f"{self._changes}/{batch}" for batch in self._store.children(self._changes) if batch > latest]
-        return ([f"{self._snapshots}/{latest}"] if latest else []) + list(filter(self._store.location, changes))
+        parts = self._parts()
+        return self._merged(parts) if parts or not when_empty else self._combine(when_empty()).limit(0)
+
+    def _parts(self) -> list[range]:
+        """The batches of each committed part that has not been merged into a larger one, oldest first."""
+        ranges = [range(*map(int, name.split("-"))) for name in self._store.children(self._folder)]
+        parts = []
+        for part in sorted(ranges, key=lambda batches: (batches.start, -batches.stop)):
+            if (not parts or part.start >= parts[-1].stop) and self._store.location(self._name(part)):
+                parts.append(part)
+        return parts
+
+    def _worth_merging(self, parts: list[range]) -> list[range]:
+        sizes = [self._store.size(self._name(part)) for part in parts]
+        first = next((k for k in range(len(parts)) if sizes[k] <= 2 * sum(sizes[k + 1 :])), len(parts) - 2)
+        return parts[first:]
+
+    def _name(self, part: range) -> str:
+        return f"{self._folder}/{part.start:012}-{part.stop:012}"
+
+    def _buckets(self, parts: list[range]) -> Buckets | None:
+        return Buckets(self._keys, self._note(parts[0])["buckets"]) if parts else None
+
+    def _note(self, part: range) -> dict:
+        return self._store.note(self._store.location(self._name(part)))
+
+    def _write(self, part: range, rows: DataFrame, buckets: Buckets) -> None:
+        note = json.dumps({"buckets": buckets.count, "columns": rows.dtypes})
+        self._store.publish(self._name(part), lambda folder: buckets.append(rows, folder), note)
+
+    def _merged(self, parts: list[range]) -> DataFrame:
+        # One scan of all parts: Spark 4.1 takes a union of bucketed scans to be bucketed, but does not execute it so.
+        versions = (self._store.location(self._name(part)).removeprefix(f"{self._store.folder}/") for part in parts)
+        pattern = f"{self._store.folder}/{{{','.join(versions)}}}"
+        rows = self._buckets(parts).read(self._store.spark, pattern, self._note(parts[0])["columns"])
+        return rows if len(parts) == 1 else self._combine(rows)
 
 
 def run_available(stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame, int], None]) -> None:

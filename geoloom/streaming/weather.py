@@ -1,36 +1,40 @@
 """Streams of weather reports.
 
-No report is dropped for being late, so there is no watermark, and the state holds one small key per distinct
-report. Give these jobs the RocksDB state store on a cluster, as the command line does.
+No report is dropped for being late, so there is no watermark. The streams hold no state: what has been counted is
+remembered as one small key each in a bucketed table, which a batch is merged against.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from geoloom.functions.text import without_nan
 from geoloom.operators.layers import located_points
 from geoloom.operators.spatial_join import PolygonIndex
 from geoloom.operators.tables import aggregate
-from geoloom.session import concurrently, materialize
+from geoloom.session import concurrently, materialize, release
 from geoloom.sources.store import Store
 from geoloom.sources.tables import Tables
 from geoloom.sources.text import Parsed
 from geoloom.streaming.upserts import FILES_PER_BATCH, UpsertTable, run_available
 
 SECONDS_PER_HOUR = 3600
+DIGEST_BYTES = 16
+
+_REPORTS = "feed = 'reports'"
+
+
+def _timed_reports(parsed: Parsed) -> DataFrame:
+    return parsed.records.where("station_id IS NOT NULL AND observed_at IS NOT NULL")
 
 
-def _station_events(parsed: Parsed) -> DataFrame:
-    """A row for each report, another for each time that a station reports for the first time, and each bad line."""
-    reports = parsed.records.where("station_id IS NOT NULL AND observed_at IS NOT NULL")
+def _station_changes(reports: DataFrame, new_times: DataFrame) -> DataFrame:
+    """A row for each report, and another for each time that a station reports for the first time."""
     report = "struct(observed_at, line_id, latitude, longitude, temp AS temperature, wind_sp, sky) AS report"
-    new_times = reports.selectExpr("station_id", "observed_at").dropDuplicates()
-    return (
-        reports.selectExpr("station_id", report)
-        .unionByName(new_times.selectExpr("station_id", "1L AS n_times"), allowMissingColumns=True)
-        .unionByName(parsed.bad_lines.selectExpr("struct(*) AS bad_line"), allowMissingColumns=True)
-    )
+    counted = new_times.selectExpr("station_id", "1L AS n_times")
+    return reports.selectExpr("station_id", report).unionByName(counted, allowMissingColumns=True)
 
 
 def _latest_per_station(rows: DataFrame) -> DataFrame:
@@ -39,7 +43,7 @@ def _latest_per_station(rows: DataFrame) -> DataFrame:
 
 def bad_report_lines(store: Store) -> UpsertTable:
     """The table of the report lines that could not be parsed. It only grows."""
-    return UpsertTable(store, "weather_bad_lines", lambda lines: lines)
+    return UpsertTable(store, "weather_bad_lines", ["line_id"])
 
 
 def stream_latest_weather(
@@ -51,20 +55,30 @@ def stream_latest_weather(
     Bad lines go to ``weather_bad_lines``.
     """
     tables, store = Tables(spark, source), Store(spark, output)
-    stations = UpsertTable(store, "latest_weather", _latest_per_station)
+    stations = UpsertTable(store, "latest_weather", ["station_id"], _latest_per_station)
+    counted = UpsertTable(store, "latest_weather_times", ["station_id", "observed_at"])
     quarantine = bad_report_lines(store)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        events = materialize(batch)
+        lines = tables.feed("reports", batch)
+        parsed = replace(lines, checked=materialize(lines.checked))
+        reports = _timed_reports(parsed)
+        new_times = materialize(counted.unseen(reports.select("station_id", "observed_at")))
         concurrently(
             batch.sparkSession,
-            lambda: stations.upsert(events.where("bad_line IS NULL"), batch_id),
-            lambda: quarantine.upsert(events.where("bad_line IS NOT NULL").selectExpr("bad_line.*"), batch_id),
+            lambda: stations.upsert(_station_changes(reports, new_times), batch_id),
+            lambda: quarantine.upsert(parsed.bad_lines, batch_id),
         )
+        # The keys are committed last, so a batch that is delivered again still finds its own to be new.
+        counted.upsert(new_times, batch_id)
+        release(parsed.checked, new_times)
+
+    def sample() -> DataFrame:
+        reports = _timed_reports(tables.feed("reports"))
+        return _station_changes(reports, reports)
 
-    arriving = tables.feed("reports", tables.stream("feed_lines", files_per_batch))
-    run_available(_station_events(arriving), store, "latest_weather", handle)
-    table = stations.read(lambda: _station_events(tables.feed("reports")))
+    run_available(tables.stream("feed_lines", files_per_batch).where(_REPORTS), store, "latest_weather", handle)
+    table = stations.read(sample)
     return table.selectExpr("station_id", "report.*", "n_times").drop("line_id")
 
 
@@ -89,13 +103,16 @@ def stream_weather_by_subunit(
     """
     tables, store = Tables(spark, source), Store(spark, output)
     subunits = PolygonIndex(tables.valid("admin_areas", "layer = 'subunit'", "fid AS subunit_fid"))
-    hours = UpsertTable(store, "hourly_weather", _hourly_totals)
+    hours = UpsertTable(store, "hourly_weather", ["subunit_fid", "hour_start"], _hourly_totals)
+    counted = UpsertTable(store, "hourly_weather_reports", ["digest"])
 
     def reports_of(parsed: Parsed) -> DataFrame:
         timed = parsed.records.where("observed_at IS NOT NULL").drop("line_id")
-        return located_points(timed.dropDuplicates(), "longitude", "latitude").selectExpr(
-            "observed_at", "temp", "x", "y"
-        )
+        # Adding zero makes -0.0 read like 0.0, and microseconds do not depend on the time zone.
+        plain = {"double": "{} + 0", "timestamp": "unix_micros({})"}
+        fields = ", ".join(plain.get(kind, "{}").format(name) for name, kind in timed.dtypes)
+        digest = f"substring(unhex(sha2(to_json(struct({fields})), 256)), 1, {DIGEST_BYTES}) AS digest"
+        return located_points(timed, "longitude", "latitude").selectExpr(digest, "observed_at", "temp", "x", "y")
 
     def contributions(reports: DataFrame) -> DataFrame:
         temp, second = without_nan("temp"), "unix_seconds(observed_at)"
@@ -108,10 +125,11 @@ def stream_weather_by_subunit(
         )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Materializing reads the batch exactly once, which commits its state even if the upsert is a repeat.
-        hours.upsert(contributions(materialize(batch)), batch_id)
+        new = materialize(counted.unseen(reports_of(tables.feed("reports", batch))))
+        hours.upsert(contributions(new), batch_id)
+        counted.upsert(new.select("digest"), batch_id)
+        release(new)
 
-    arriving = tables.feed("reports", tables.stream("feed_lines", files_per_batch))
-    run_available(reports_of(arriving), store, "hourly_weather", handle)
+    run_available(tables.stream("feed_lines", files_per_batch).where(_REPORTS), store, "hourly_weather", handle)
     table = hours.read(lambda: contributions(reports_of(tables.feed("reports"))))
     return table.selectExpr("* EXCEPT (temp_sum, n_temps)", "try_divide(temp_sum, n_temps) AS mean_temp")

@@ -8,8 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from geoloom.plans.species import latest_versions
 from geoloom.streaming import species, upserts, weather
 from tests import shapes
+from tests.frames import final_plan
 from tests.world import assert_rows, collect, fields, grouped, is_number, mean, meeting, position
 
 FILES = 4
@@ -18,7 +20,7 @@ FILES = 4
 @pytest.fixture
 def run_in_instalments(spark, world, store, tmp_path, monkeypatch):
     """Also stops the first run just after a batch has been stored, so that the batch is delivered again."""
-    monkeypatch.setattr(upserts, "BATCHES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(upserts, "MAX_PARTS", 2)
     upsert = upserts.UpsertTable.upsert
 
     def upsert_and_stop(table, rows, batch_id):
@@ -82,7 +84,7 @@ def test_stream_weather_by_subunit(world, run_in_instalments):
     assert_rows(table, "subunit_fid hour_start n_reports min_temp max_temp mean_temp", expected)
 
 
-def test_stream_occurrence_upsert(world, run_in_instalments):
+def test_stream_occurrence_upsert(world, run_in_instalments, at_scale):
     subunits, expected = world.valid("subunit"), []
     for gbifid, rows in grouped(world.rows("occurrences"), "gbifid").items():
         row = max(rows, key=lambda version: version.lastinterpreted or datetime.min.replace(tzinfo=UTC))
@@ -90,3 +92,13 @@ def test_stream_occurrence_upsert(world, run_in_instalments):
         expected.append((gbifid, row.lastinterpreted, row.taxonkey, *(row.at or (None, None)), country))
     layer = run_in_instalments(species.stream_occurrence_upsert, "occurrences")
     assert_rows(layer, "gbifid lastinterpreted taxonkey x y subunit_fid", expected)
+
+
+def test_parts_are_merged_without_a_shuffle_and_a_large_one_is_left_alone(spark, store, monkeypatch):
+    monkeypatch.setattr(upserts, "MAX_PARTS", 2)
+    table = upserts.UpsertTable(store, "records", ["gbifid"], latest_versions)
+    for batch_id, count in enumerate([50_000, 10, 20]):
+        table.upsert(spark.range(count).selectExpr("id AS gbifid", f"{batch_id} AS lastinterpreted"), batch_id)
+    assert table._parts() == [range(0, 1), range(1, 3)]
+    assert "Exchange" not in final_plan(table.read())
+    assert dict(table.read().groupBy("lastinterpreted").count().collect()) == {0: 49_980, 2: 20}
