@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from geoloom.functions import planar
 from geoloom.functions.projections import MERCATOR
+from geoloom.functions.sql import one_of
 from geoloom.functions.text import coordinate_label, ordered_list, without_nan
 from geoloom.operators.layers import move_points
 from geoloom.operators.ranking import add_serial
 from geoloom.operators.spatial_join import points_in_boxes
-from geoloom.operators.tables import aggregate, first_per_key, lookup
+from geoloom.operators.tables import aggregate, first_per_key, lookup, union_all
+from geoloom.plans.contours import NATURAL_CLASSES, with_contour_shape, with_nearest_contour
 from geoloom.session import materialize
 from geoloom.sources.store import Store
 from geoloom.sources.tables import Tables
@@ -68,3 +70,27 @@ def atlas_peak_index(spark: SparkSession, source: str, output: str | None = None
     labels = aggregate(ranked, ["page"], f"{ordered_list('peak_label', 'peak_rank')} AS peak_labels")
     Store(spark, output).merge("atlas_pages", pages, labels, "page")
     return ranked.selectExpr("page", "geonameid", "int(peak_rank) AS peak_rank", "peak_label")
+
+
+def window_contour_exports(
+    spark: SparkSession, source: str, output: str | None = None, windows: DataFrame | None = None
+) -> DataFrame:
+    """Pick, for every map window, the contours that will carry the names of its species and natural feature types.
+
+    A name goes on the contour nearest to its first record in the window. ``windows`` has a ``page`` and a Mercator
+    ``bbox`` each, and defaults to the atlas. Writes the line layer ``window_contours``, with a folder per page.
+    """
+    tables = Tables(spark, source)
+    kind = "concat(featureclass, '.', featurecode) AS label"
+    natural = one_of("featureclass", NATURAL_CLASSES)
+    records = union_all(
+        tables.located("occurrences", "true", "'species' AS theme", "scientificname AS label", "gbifid AS id"),
+        tables.located("gazetteer", natural, "'features' AS theme", kind, "geonameid AS id"),
+    )
+    pages = _pages(tables) if windows is None else windows
+    shown = _on_pages(records.selectExpr("*", "struct(id, y, x) AS record"), pages)
+    labels = aggregate(shown, ["page", "theme", "label"], "count(*) AS n_rows", "min(record) AS earliest")
+    anchors = materialize(labels.selectExpr("* EXCEPT (earliest)", "earliest.x", "earliest.y"))
+    lines = with_contour_shape(with_nearest_contour(anchors, tables), tables).hint("rebalance", "page")
+    stored = Store(spark, output).write_layer("window_contours", lines, partition_by=["page"])
+    return stored.selectExpr(*anchors.columns, "contour_fid", "distance")
