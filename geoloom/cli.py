@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from geoloom import plans, streaming
 from geoloom.functions.geometry import FUNCTIONS
 from geoloom.session import build_session
+from geoloom.sources.deliveries import import_projected_layers, load_feed_files
 from geoloom.sources.store import Store
 
 
@@ -37,8 +38,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     commands.add_parser("functions", help="list the geo_* SQL functions")
     run = commands.add_parser("run", help="run a job and store its result as results/JOB")
     run.add_argument("job", choices=sorted(jobs), metavar="JOB")
-    run.add_argument("--source", required=True, help="the folder of the input tables")
-    run.add_argument("--output", required=True, help="the folder for stored tables and exports")
+    run.add_argument("--source", required=True, help="the folder of the input tables or text files")
+    load = commands.add_parser("load", help="load the text files in SOURCE/<feed> into typed tables")
+    load.add_argument("--source", required=True, help="the folder with one folder of files per feed")
+    move = commands.add_parser("reproject", help="import polygon layers into another coordinate system")
+    move.add_argument("--source", required=True, help="a Parquet table with the columns layer and wkb_geometry")
+    move.add_argument("--source-srid", required=True, type=int)
+    move.add_argument("--target-srid", required=True, type=int)
+    for command in (run, load, move):
+        command.add_argument("--output", required=True, help="the folder for stored tables and exports")
     options = parser.parse_args(arguments)
 
     if options.command == "list":
@@ -47,6 +55,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif options.command == "functions":
         for function in (function for family in FUNCTIONS.values() for function in family):
             print(f"geo_{function.name}({function.parameters}): {function.meaning}")
+    elif options.command == "load":
+        lines = load_feed_files(build_session("geoloom load"), options.source, options.output)
+        lines.groupBy("feed", "status").count().orderBy("feed", "status").show()
+    elif options.command == "reproject":
+        spark = build_session("geoloom reproject")
+        import_projected_layers(spark, options.source, options.output, options.source_srid, options.target_srid)
     else:
         print(run_job(jobs[options.job], options.source, options.output))
 
