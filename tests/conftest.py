@@ -10,11 +10,18 @@ import pytest
 from pyspark.sql import SparkSession
 
 import geoloom
-from geoloom.operators import cell_join, components, nearest, skew, tiling
+from geoloom.operators import cell_join, components, nearest, skew, spatial_join, tiling
 from geoloom.sources.store import Store
 from tests.odd_world import write_world
+from tests.stored_outputs import assert_stored_outputs
 from tests.world import World, collect
 
+# One job for each core operator. On the built tables these always take the paths for large inputs.
+CORE_JOBS = """occurrences_per_country places_near_terrain occurrence_nearest_contour rivers_by_subunit
+    polygon_self_overlaps dissolve_ecoregions highway_buffer_dissolve street_blocks occurrence_clusters
+    place_delaunay_edges basin_terrain population_bands gridify_shared gazetteer_import map_layers_import
+    tag_value_counts export_geojson_by_county dissolve_rivers""".split()
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -50,6 +57,8 @@ def spark():
 def world(request, tmp_path_factory):
     if request.param == "built":
         return World(write_world(tmp_path_factory.mktemp("built")))
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return World(Path(os.environ["TEST_DATA_DIR"]) / request.param)
 
 
@@ -60,14 +69,17 @@ def store(spark, tmp_path):
 
 @pytest.fixture
 def run(request, spark, world, store):
-    """Runs a job on the world, writing to ``store``, and returns its rows."""
-    if request.config.getoption("at_scale"):
-        request.getfixturevalue("at_scale")
+    """Runs a job on the world, checks what it wrote to ``store``, and returns its rows."""
 
     def run_job(job, **options):
+        is_built = request.node.callspec.params["world"] == "built"
+        if request.config.getoption("at_scale") or is_built and job.__name__ in CORE_JOBS:
+            request.getfixturevalue("at_scale")
         if "output" in inspect.signature(job).parameters:
             options["output"] = store.folder
-        return collect(job(spark, world.folder, **options))
+        rows = collect(job(spark, world.folder, **options))
+        assert_stored_outputs(store, world, rows)
+        return rows
 
     return run_job
 
@@ -99,6 +111,7 @@ def at_scale(monkeypatch, settings):
     monkeypatch.setattr(nearest, "PROBES_PER_BATCH", 16)
     monkeypatch.setattr(components, "EDGES_PER_TASK", 50)
     monkeypatch.setattr(cell_join, "SPARE_BYTES", 0)
+    monkeypatch.setattr(spatial_join, "MAX_CARRIED_BYTES", 0)
 
 
 @pytest.fixture(params=["small", "large"])
