@@ -31,7 +31,7 @@ class Buckets:
         return frame.repartition(self.count, *self.keys)
 
     def read(self, spark: SparkSession, folder: str, columns: Sequence[tuple[str, str]]) -> DataFrame:
-        """The rows of a folder, given the names and types of its columns."""
+        """The rows of a folder, or of all that a glob matches, given the names and types of the columns."""
         with self._table(spark, folder, columns) as table:
             return spark.table(table)
 
