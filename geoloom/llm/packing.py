@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,6 +17,7 @@ from geoloom.session import materialize
 
 KEY_BITS = 63
 MAX_DIMENSIONS = 8
+CHUNK_BYTES = 6_000_000
 
 
 def pack(docs: DataFrame, vocabulary: Vocabulary, sequence_length: int = 4096, dimensions: int = 6) -> DataFrame:
@@ -29,14 +32,13 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, sequence_length: int = 4096, d
         raise ValueError(f"sequence_length must be positive and dimensions from 2 to {MAX_DIMENSIONS}")
 
     def encode(texts: list[str]) -> pa.Array:
-        encoded = vocabulary.encode(texts)
-        ids = [np.frombuffer(document, ID_TYPE) for document in encoded]
-        points = np.array([project(document, dimensions) for document in ids])
+        ids, bounds = vocabulary.encode(texts)
         bits = KEY_BITS // dimensions
-        keys = hilbert_keys(np.minimum(points * (1 << bits), (1 << bits) - 1).astype(np.int64), bits)
-        return structs(curve_key=keys, doc_tokens=np.array(list(map(len, ids))), ids=pa.array(encoded, pa.binary()))
+        cells = np.minimum(project(ids, bounds)[:, :dimensions] * (1 << bits), (1 << bits) - 1).astype(np.int64)
+        packed = pa.array([ids[first:stop].tobytes() for first, stop in pairwise(bounds)], pa.binary())
+        return structs(curve_key=hilbert_keys(cells, bits), doc_tokens=np.diff(bounds), ids=packed)
 
-    encoding = map_texts("text", encode, "struct<curve_key: bigint, doc_tokens: bigint, ids: binary>")
+    encoding = map_texts("text", encode, "struct<curve_key: bigint, doc_tokens: bigint, ids: binary>", CHUNK_BYTES)
     encoded = docs.select("doc_id", encoding.alias("encoded"))
     stored = materialize(encoded.selectExpr("doc_id", "encoded.*", "monotonically_increasing_id() AS serial"), "zstd")
     places = add_total_before(stored.drop("ids"), "first", "doc_tokens", ["curve_key", "doc_id", "serial"])
@@ -72,17 +74,17 @@ def assemble(pieces: DataFrame, pad_id: int, sequence_length: int = 4096) -> Dat
     return sequences.selectExpr("sequence_id", "n_tokens", f"rpad({joined}, {padded_bytes}, X'{padding}') AS ids")
 
 
-def project(ids: np.ndarray, dimensions: int) -> np.ndarray:
-    """A point in the unit cube for a bag of token ids.
+def project(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A point in the unit cube of MAX_DIMENSIONS for each document's bag of token ids.
 
     The bytes of a token's hash are its direction. The sum of directions, weighted by the roots of the counts and
     scaled to unit length, is about normal on each axis, and the logistic function spreads that evenly.
     """
-    tokens, counts = np.unique(ids, return_counts=True)
-    uniform = mix(tokens.astype("<u8") + 1).view(np.uint8).reshape(-1, MAX_DIMENSIONS)[:, :dimensions]
-    directions = (uniform / 255 - 0.5) * np.sqrt(12)
-    normal = np.sqrt(counts / len(ids)) @ directions
-    return 0.5 + 0.5 * np.tanh(0.85 * normal)
+    uniform = mix(np.arange(1, ids.max() + 2, dtype="<u8")).view(np.uint8).reshape(-1, MAX_DIMENSIONS)
+    directions = ((uniform / 255 - 0.5) * np.sqrt(12)).astype(np.float32)
+    bags = (np.unique(ids[first:stop], return_counts=True) for first, stop in pairwise(bounds))
+    sums = np.array([np.sqrt(counts, dtype=np.float32) @ directions.take(tokens, axis=0) for tokens, counts in bags])
+    return 0.5 + 0.5 * np.tanh(0.85 * sums / np.sqrt(np.diff(bounds))[:, None])
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:

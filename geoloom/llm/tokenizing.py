@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import batched, pairwise
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 500_000
-WORDS_PER_STEP = 20_000
+CACHED_WORDS = 1_500_000
+WORDS_PER_CALL = 500
+DIVIDER = "\x01"
 
 
 @dataclass(frozen=True)
@@ -31,37 +34,57 @@ class Vocabulary:
     def from_file(cls, path: str, end_id: int, word_by_word: bool = False) -> Vocabulary:
         return cls(Path(path).read_text("utf-8"), end_id, word_by_word)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each whole text and then the end id, as little-endian unsigned 32-bit numbers."""
-        encoder, end = _encoder(self.definition), np.array(self.end_id, ID_TYPE).tobytes()
-        return [(encoder.by_words(text) if self.word_by_word else encoder.whole(text)) + end for text in texts]
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all whole texts, each followed by the end id, and the bounds between the texts."""
+        encoder = _encoder(self.definition)
+        ids, bounds = encoder.by_words(texts) if self.word_by_word else encoder.apart(texts)
+        return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 
 class _Encoder:
+    """A tokenizer, and up to about CACHED_WORDS words with their ids."""
+
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-
-    def whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
-
-    def by_words(self, text: str) -> bytes:
-        parts = []
-        for words in batched(text.encode().split(), WORDS_PER_STEP):
-            if len(self._known) > CACHED_WORDS:
-                self._known.clear()
-            if new := list(set(words).difference(self._known)):
-                self._learn(new)
-            parts.append(b"".join(map(self._known.__getitem__, words)))
-        return b"".join(parts)
-
-    def _learn(self, words: list[bytes]) -> None:
-        encoded = self._tokenizer.encode(list(map(bytes.decode, words)), is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, ID_TYPE).tobytes()
-        cuts = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        self._known.update(zip(words, (ids[first:stop] for first, stop in pairwise(cuts.tolist()))))
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
+
+    def apart(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        parts = [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
+        return np.concatenate(parts), np.cumsum([0, *map(len, parts)])
+
+    def by_words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        ids = self._look_up(words.dictionary).take(words.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()]
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. A full cache keeps its older half, which has the common words."""
+        if len(self._words) > CACHED_WORDS:
+            self._words, self._ids = self._words[: CACHED_WORDS // 2], self._ids[: CACHED_WORDS // 2]
+        wanted_as = pc.index_in(self._words, value_set=words).fill_null(len(words)).to_numpy()
+        places = np.full(len(words) + 1, -1)
+        places[wanted_as] = np.arange(len(self._words))
+        missing = np.flatnonzero(places[:-1] < 0)
+        places[missing] = len(self._words) + np.arange(len(missing))
+        new = words.take(missing)
+        learned = map(self._together, batched(new.to_numpy(zero_copy_only=False), WORDS_PER_CALL))
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *learned])
+        return self._ids.take(places[:-1])
+
+    def _together(self, words: tuple[str, ...]) -> pa.Array:
+        """One call for many words, with a DIVIDER after each; one call each if its id also turns up in a word."""
+        divider, _ = self.apart([DIVIDER])
+        ids, _ = self.apart([f" {DIVIDER} ".join([*words, ""])])
+        ends = np.flatnonzero(np.isin(ids, divider))
+        if len(divider) == 1 and len(ends) == len(words):
+            ids, bounds = np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+        else:
+            ids, bounds = self.apart(list(words))
+        return pa.LargeListArray.from_arrays(bounds, ids)
 
 
 _encoder = lru_cache(maxsize=1)(_Encoder)

@@ -43,7 +43,7 @@ ODD_ROWS = [
     (3, " \t\n"),
     (4, "?!"),
     (5, "One"),
-    (6, "😀 İstanbul STRAßE é nul\0byte <|endoftext|> it's 12,5\x0bend\x1cmore"),
+    (6, "😀 İstanbul STRAßE é nul\0byte <|endoftext|> it's 12,5\x0bend\x1cmore \x01"),
     (7, prose(60, "twice")),
     (7, prose(60, "twice")),
     (8, prose(60, "same id")),

@@ -47,7 +47,7 @@ def test_every_id_of_every_odd_row_comes_back_once(spark, settings, name, word_b
         position += piece.length
 
     tokenizer = Tokenizer.from_file(vocabulary_file(name))
-    expected = [(doc_id, (*tokenizer.encode(text or "", add_special_tokens=False).ids, END_ID)) for doc_id, text in rows]
+    expected = [(key, (*tokenizer.encode(text or "", add_special_tokens=False).ids, END_ID)) for key, text in rows]
     assert Counter((doc_id, tuple(ids)) for doc_id, _, ids in documents) == Counter(expected)
     assert all(count == len(ids) for _, count, ids in documents)
 
