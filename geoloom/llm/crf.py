@@ -13,7 +13,7 @@ MAX_LOG_ODDS = 40.0
 
 @dataclass(frozen=True)
 class Chain:
-    """Tokens of several sequences. ``features`` has a row of numbers per template; ``first`` marks where each begins."""
+    """Tokens of several sequences. ``features`` has a row per template; ``first`` marks where each begins."""
 
     features: np.ndarray
     first: np.ndarray
@@ -39,7 +39,11 @@ class ChainCrf:
             errors, transitions = self.gradients(chain, states)
             used, places = np.unique(chain.features, return_inverse=True)
             weights = np.bincount(places.ravel(), np.tile(errors, len(chain.features))) - decay * self.weights[used]
-            steps = [(self.bias, ..., errors.sum()), (self.weights, used, weights), (self.transitions, ..., transitions)]
+            steps = [
+                (self.bias, ..., errors.sum()),
+                (self.weights, used, weights),
+                (self.transitions, ..., transitions),
+            ]
             for square, (values, where, gradient) in zip(squares, steps):
                 square[where] += gradient**2
                 values[where] += rate * gradient / np.sqrt(square[where])

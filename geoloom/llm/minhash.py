@@ -34,7 +34,7 @@ class Banding:
         return 1 - (1 - similarity**self.rows) ** self.bands
 
     def keys(self, shingles: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-        """A row of band keys for each set. The sets lie end to end in ``shingles``, begin at ``firsts`` and are filled."""
+        """A row of band keys for each set. The sets, none empty, lie end to end in ``shingles`` from ``firsts``."""
         seeds = mix(np.arange(1, self.bands * self.rows + 1, dtype=np.uint64)) | 1
         least = np.array([np.minimum.reduceat(shingles * seed, firsts) for seed in seeds])
         return combine(least.reshape(self.rows, self.bands, len(firsts))).T

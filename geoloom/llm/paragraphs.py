@@ -22,7 +22,7 @@ class ParagraphRule:
     """What a paragraph is and when two are alike. Case, punctuation and spacing are ignored.
 
     A line of at least ``min_words`` words is a paragraph; one of over MAX_WORDS is cut into equal ones. Two are alike
-    if their shingles have a Jaccard ``similarity``, and bands are tuned to find the share ``recall`` of borderline pairs.
+    if their shingles have a Jaccard ``similarity``. Bands are tuned to find the share ``recall`` of borderline pairs.
 
     A passage pasted into the middle of a line has no line breaks of its own. So texts are also covered by *floating*
     paragraphs of ``min_words`` words, placed by content such that all copies of a passage of ``passage_words`` words
@@ -69,7 +69,8 @@ class ParagraphRule:
         """The distinct 64-bit shingle hashes of each paragraph."""
         words = split_words(paragraphs, letters())
         runs = shingles(words.hashes, self.shingle_words)
-        return [np.unique(runs[first : stop - self.shingle_words + 1]).tobytes() for first, stop in pairwise(words.bounds)]
+        own = (runs[first : stop - self.shingle_words + 1] for first, stop in pairwise(words.bounds))
+        return [np.unique(hashes).tobytes() for hashes in own]
 
     def _lines(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The first word of each paragraph that is a line or an equal part of one, and the word after its last."""

@@ -52,13 +52,13 @@ def test_odd_rows(spark):
 
 def test_visible_text(spark):
     cases = {
-        '<title>T</title><script>var t="</p>";</script><!-- x --><P class="a">One <b>bold</b><br/>two': "T\nOne bold\ntwo",
+        '<title>T</title><script>t="</p>"</script><!-- x --><P class="a">One <b>bold</b><br/>two': "T\nOne bold\ntwo",
         "<li> a &amp;lt; b &lt;p&gt; </li>\n\n<param>1 < 2<style>p{}": "a &lt; b <p>\n1 < 2",
         "<" * 100_000 + "<!--" * 100_000: "<" * 100_000,
         "": "",
         None: None,
     }
-    assert [row[0] for row in frame(spark, enumerate(cases)).select(visible_text("text")).collect()] == [*cases.values()]
+    assert dict(frame(spark, enumerate(cases)).select("text", visible_text("text")).collect()) == cases
 
 
 def test_hosts(spark):
@@ -69,4 +69,4 @@ def test_hosts(spark):
         "/relative//path": None,
         None: None,
     }
-    assert [row[0] for row in frame(spark, enumerate(cases)).select(url_host("text")).collect()] == [*cases.values()]
+    assert dict(frame(spark, enumerate(cases)).select("text", url_host("text")).collect()) == cases

@@ -74,7 +74,8 @@ def test_labelled_spans_teach_phrases(spark):
     heads = [prose(k % 30, k) + " " for k in range(200)]
     rows = [(f"{head}rotten egg {prose(9, head)}", [(len(head), len(head) + 10)]) for head in heads[:60]]
     rows += [(f"{head}{'boiled egg' if k % 2 else 'rotten wood'} ka", []) for k, head in enumerate(heads[60:])]
-    labelled = spark.createDataFrame([*rows, (None, []), ("x", None)], "text string, spans array<struct<start int, end int>>")
+    rows += [(None, []), ("x", None)]
+    labelled = spark.createDataFrame(rows, "text string, spans array<struct<start int, end int>>")
     found = tags(spark, ToxicityTagger.from_spans(labelled), ["ko rotten egg tu", "ko boiled egg ka", "rotten wood ka"])
     assert [tag.spans for tag in found] == [[(3, 13)], [], []]
 
