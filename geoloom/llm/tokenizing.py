@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 1_500_000
+CACHE_BYTES = 72_000_000
 WORDS_PER_CALL = 500
 DIVIDER = "\x01"
 
@@ -42,7 +42,7 @@ class Vocabulary:
 
 
 class _Encoder:
-    """A tokenizer, and up to about CACHED_WORDS words with their ids."""
+    """A tokenizer, and up to about CACHE_BYTES of words with their ids."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
@@ -62,9 +62,9 @@ class _Encoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()]
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words. A full cache keeps its older half, which has the common words."""
-        if len(self._words) > CACHED_WORDS:
-            self._words, self._ids = self._words[: CACHED_WORDS // 2], self._ids[: CACHED_WORDS // 2]
+        """The ids of distinct words. A full cache keeps its older words, which are the common ones."""
+        while self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
+            self._words, self._ids = (cached[: len(cached) * 3 // 4] for cached in (self._words, self._ids))
         wanted_as = pc.index_in(self._words, value_set=words).fill_null(len(words)).to_numpy()
         places = np.full(len(words) + 1, -1)
         places[wanted_as] = np.arange(len(self._words))
@@ -72,7 +72,9 @@ class _Encoder:
         places[missing] = len(self._words) + np.arange(len(missing))
         new = words.take(missing)
         learned = map(self._together, batched(new.to_numpy(zero_copy_only=False), WORDS_PER_CALL))
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *learned])
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, *learned])
+        pa.default_memory_pool().release_unused()
         return self._ids.take(places[:-1])
 
     def _together(self, words: tuple[str, ...]) -> pa.Array:

@@ -38,8 +38,9 @@ def map_texts(
 ) -> Column:
     """The column of what ``function`` gives for each text."""
 
-    def over_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(chunk) for _, chunk in chunks(texts, size)])
+    def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (function(chunk) for _, chunk in chunks(texts, size))
 
     ship_package(SparkContext.getOrCreate())
     return F.arrow_udf(over_chunks, returns)((F.col(text) if isinstance(text, str) else text).cast("string"))

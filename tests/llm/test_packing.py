@@ -1,10 +1,12 @@
 from collections import Counter
+from dataclasses import replace
 from itertools import groupby, pairwise, product
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from geoloom.llm import tokenizing
 from geoloom.llm.packing import assemble, hilbert_keys, pack
 from geoloom.llm.tokenizing import Vocabulary
 from tests.llm.corpora import ODD_ROWS, SYLLABLES, frame, prose, vocabulary_file, with_clashes
@@ -52,6 +54,15 @@ def test_every_id_of_every_odd_row_comes_back_once(spark, settings, name, word_b
     assert all(count == len(ids) for _, count, ids in documents)
 
 
+def test_a_cache_that_overflows_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokenizing, "CACHE_BYTES", 2_000)
+    cached = word_vocabulary()
+    for seed in range(5):
+        texts = [prose(300, seed), " ", f"{prose(9, seed, 'east')} \u00a0 \u0301a"]
+        expected = replace(cached, word_by_word=False).encode(texts)
+        assert all(map(np.array_equal, cached.encode(texts), expected))
+
+
 def test_neighbours_on_the_curve_mostly_share_a_language(spark):
     languages = list(SYLLABLES)
     docs = frame(spark, [(k, prose(150, k, languages[k % 3])) for k in range(300)])
