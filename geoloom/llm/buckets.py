@@ -1,38 +1,75 @@
-"""Comparing the members of hash buckets without listing pairs and without one task for a crowded bucket."""
+"""Clustering the members of hash buckets without listing pairs and without one task for a crowded bucket."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from geoloom.operators.components import connected_components
 from geoloom.operators.skew import join_back
 from geoloom.operators.tables import aggregate
-from geoloom.session import materialize, release
+from geoloom.session import materialize, release, shuffle_partitions
 
 LINKS = "src bigint, dst bigint"
 
+_DRAW = "xxhash64(bucket, node)"
 
-def comparison_groups(members: DataFrame, slice_size: int) -> DataFrame:
-    """Lists of ``nodes`` such that any two nodes that share a bucket share a list.
 
-    ``members`` has the distinct bigint pairs ``bucket`` and ``node``. A bucket is dealt by hash into slices of about
-    ``slice_size``, and every two of its slices make a list. Lists that several buckets give are returned once.
+def collisions(members: DataFrame) -> DataFrame:
+    """Of the distinct bigint pairs ``bucket`` and ``node``, those that share their bucket, with its ``size``."""
+    sizes = materialize(aggregate(members, ["bucket"], "count(*) AS size").where("size > 1"))
+    colliding = materialize(join_back(members, sizes, ["bucket"], "inner"))
+    release(sizes)
+    return colliding
+
+
+def cluster(colliding: DataFrame, compare: Callable[[DataFrame], DataFrame], group_size: int) -> DataFrame:
+    """The ``component`` of every linked ``node``, as if all pairs within each bucket of :func:`collisions` were tried.
+
+    ``compare`` turns lists of about ``group_size`` ``nodes`` at most into the LINKS within each. A crowded bucket is
+    first dealt into such lists at random, which already joins up a dense crowd of near copies in linear time. Only
+    the members that remain outside its largest component are then compared with all others.
     """
-    counts = aggregate(members, ["bucket"], "count(*) AS size").where("size > 1")
-    shared = materialize(counts.selectExpr("bucket", f"int(greatest(2, ceil(size / {slice_size}))) AS slices"))
-    sliced = join_back(members, shared, ["bucket"], "inner").selectExpr(
-        "bucket", "node", "pmod(xxhash64(node), slices) AS own", "explode(sequence(0, slices - 1)) AS other"
+    dealt = colliding.selectExpr("bucket", "node", f"pmod({_DRAW}, ceil(size / {group_size})) AS part")
+    links = materialize(compare(_groups(dealt)).distinct())
+    components = materialize(connected_components(links))
+    crowded = colliding.where(f"size > {group_size}")
+    if crowded.isEmpty():
+        return components
+    labelled = crowded.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    remaining = compare(_groups(_pair_slices(materialize(labelled), group_size // 2)))
+    return materialize(connected_components(links.union(remaining).distinct()))
+
+
+def _pair_slices(labelled: DataFrame, slice_size: int) -> DataFrame:
+    """A ``part`` for every two slices of a bucket, unless both are slices of its largest component."""
+    tallies = aggregate(labelled, ["bucket", "component"], "count(*) AS members")
+    largest = aggregate(tallies, ["bucket"], "max(struct(members, component)) AS largest")
+    unsettled = join_back(labelled, largest, ["bucket"]).where("largest.members < size")
+    counted = unsettled.selectExpr(
+        "bucket",
+        "node",
+        "component = largest.component AS inside",
+        f"ceil((size - largest.members) / {slice_size}) AS outer_slices",
+        f"ceil(largest.members / {slice_size}) AS inner_slices",
     )
-    placed = sliced.where("own <> other").selectExpr(
-        "bucket", "node", "least(own, other) AS low", "greatest(own, other) AS high"
+    paired = counted.selectExpr(
+        "bucket",
+        "node",
+        f"IF(inside, outer_slices + pmod({_DRAW}, inner_slices), pmod({_DRAW}, outer_slices)) AS own",
+        "explode(sequence(0, outer_slices + IF(inside, 0, inner_slices) - 1)) AS other",
     )
-    gathered = aggregate(placed, ["bucket", "low", "high"], "sort_array(collect_list(node)) AS nodes")
-    groups = materialize(gathered.select("nodes").distinct())
-    release(shared)
-    return groups
+    return paired.where("own <> other").selectExpr("bucket", "node", "sort_array(array(own, other)) AS part")
+
+
+def _groups(dealt: DataFrame) -> DataFrame:
+    """The ``nodes`` of each part of a bucket. Lists that several buckets give are returned once."""
+    gathered = aggregate(dealt, ["bucket", "part"], "sort_array(collect_list(node)) AS nodes")
+    return gathered.select("nodes").repartition(shuffle_partitions(dealt), "nodes").distinct()
 
 
 def spanning_links(groups: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:

@@ -11,19 +11,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from xxhash import xxh64_intdigest
 
-from geoloom.llm.buckets import LINKS, comparison_groups, spanning_links
+from geoloom.llm.buckets import LINKS, cluster, collisions, spanning_links
 from geoloom.llm.rows import IDENTITY, identified, keep_one
 from geoloom.llm.words import mix
 from geoloom.llm.workers import map_batches, map_texts
-from geoloom.operators.components import connected_components
 from geoloom.operators.skew import join_back
 from geoloom.operators.tables import aggregate
-from geoloom.session import materialize, release, shuffle_partitions
+from geoloom.session import materialize, release
 
 SEED = 42
 PIVOTS = 32
 AGREEING_BLOCKS = 3
-FINGERPRINTS_PER_SLICE = 1024
+FINGERPRINTS_PER_GROUP = 2048
 SHINGLES_PER_STEP = 1 << 15
 
 
@@ -52,7 +51,7 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 3, max_distance
     )
     precedence = "named_struct('unnamed', doc_id IS NULL, 'doc_id', doc_id, 'text_hash', text_hash)"
     distinct = materialize(aggregate(rows, ["fingerprint"], f"min({precedence}) AS first"))
-    components = connected_components(fingerprint_links(distinct, max_distance))
+    components = fingerprint_components(distinct, max_distance)
     labelled = materialize(
         distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").selectExpr(
             "fingerprint", "first", "coalesce(component, fingerprint) AS component"
@@ -71,8 +70,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     return keep_one(docs, near_duplicate_classes(docs, shingle_words, max_distance).where("is_first"))
 
 
-def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    """Links that connect all distinct values of ``fingerprint`` that lie within ``max_distance`` bits.
+def fingerprint_components(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """The ``component`` of each distinct ``fingerprint``, as ``node``, that has another within ``max_distance`` bits.
 
     Cut into ``max_distance + 3`` blocks, two such values agree in three blocks (Manku, Jain and Das Sarma 2007),
     which tells what must meet in a task. There the pivot table discards pairs, and the rest are measured.
@@ -85,10 +84,9 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     masked = fingerprints.selectExpr(
         "fingerprint AS node", f"explode(array({', '.join(f'{mask}L' for mask in masks)})) AS mask"
     )
-    members = masked.selectExpr("xxhash64(mask, node & mask) AS bucket", "node")
-    groups = comparison_groups(members, FINGERPRINTS_PER_SLICE)
-    dealt = groups.repartition(shuffle_partitions(groups), "nodes")
-    return map_batches(dealt, partial(_links, max_distance=max_distance), LINKS)
+    colliding = collisions(masked.selectExpr("xxhash64(mask, node & mask) AS bucket", "node"))
+    links = partial(_links, max_distance=max_distance)
+    return cluster(colliding, lambda groups: map_batches(groups, links, LINKS), FINGERPRINTS_PER_GROUP)
 
 
 def pivot_table(fingerprints: np.ndarray) -> np.ndarray:

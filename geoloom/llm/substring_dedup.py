@@ -11,17 +11,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoloom.llm.buckets import LINKS, comparison_groups, spanning_links
+from geoloom.llm.buckets import LINKS, cluster, collisions, spanning_links
 from geoloom.llm.minhash import similar_sets
 from geoloom.llm.paragraphs import SIGNED, ParagraphRule
 from geoloom.llm.rows import IDENTITY, TEXT, attach, identified
 from geoloom.llm.workers import chunks, lists, map_batches, map_texts, structs
-from geoloom.operators.components import connected_components
 from geoloom.operators.skew import join_back
 from geoloom.operators.tables import aggregate, join_groups, union_all
 from geoloom.session import materialize, release
 
-PARAGRAPHS_PER_SLICE = 512
+PARAGRAPHS_PER_GROUP = 1024
 
 
 def remove_repeats(docs: DataFrame, rule: ParagraphRule = ParagraphRule()) -> DataFrame:
@@ -32,13 +31,14 @@ def remove_repeats(docs: DataFrame, rule: ParagraphRule = ParagraphRule()) -> Da
     """
     gather = "sort_array(collect_set(struct(start, end))) AS spans"
     spans = aggregate(repeated_paragraphs(docs, rule).where("removed"), IDENTITY, gather)
-    merged = spans.select(*IDENTITY, F.arrow_udf(_merge, "array<struct<start: int, end: int>>")("spans").alias("removed"))
+    merge = F.arrow_udf(_merge, "array<struct<start: int, end: int>>")
+    merged = spans.select(*IDENTITY, merge("spans").alias("removed"))
     marked = attach(docs, materialize(merged)).withColumn("removed", F.expr("coalesce(removed, array())"))
     return marked.withColumn("text", F.arrow_udf(_cut, "string")(F.expr(TEXT), "removed"))
 
 
 def repeated_paragraphs(docs: DataFrame, rule: ParagraphRule = ParagraphRule()) -> DataFrame:
-    """The paragraphs in clusters that span documents: IDENTITY, ``start``, ``end``, ``cluster``, ``keep_id``, ``removed``.
+    """IDENTITY, ``start``, ``end``, ``cluster``, ``keep_id`` and ``removed`` of the paragraphs that documents share.
 
     Clusters are the connected components of alike paragraphs. Each stays in its document with the smallest
     ``doc_id``, as often as it is there. A null id is the smallest, a hash of the text breaks ties, and rows that
@@ -46,7 +46,7 @@ def repeated_paragraphs(docs: DataFrame, rule: ParagraphRule = ParagraphRule())
     """
     signed = F.inline(map_texts("text", rule.sign, SIGNED))
     paragraphs = materialize(identified(docs, "text").select(*IDENTITY, signed))
-    components = materialize(connected_components(_links(docs, paragraphs.where("size(bands) > 0"), rule)))
+    components = _components(docs, paragraphs.where("size(bands) > 0"), rule)
 
     placed = paragraphs.selectExpr(*IDENTITY, "start", "end", "digest AS node", "size(bands) > 0 AS is_line")
     lines = join_back(placed.where("is_line"), components, ["node"])
@@ -66,23 +66,26 @@ def repeated_paragraphs(docs: DataFrame, rule: ParagraphRule = ParagraphRule())
     )
 
 
-def _links(docs: DataFrame, lines: DataFrame, rule: ParagraphRule) -> DataFrame:
-    """LINKS between the digests of paragraphs that collide in a band and are truly alike."""
+def _components(docs: DataFrame, lines: DataFrame, rule: ParagraphRule) -> DataFrame:
+    """The ``component`` of each digest, as ``node``, whose paragraph shares a band with one that is truly alike."""
     example = "min(struct(doc_id, text_hash, start, end, bands)) AS example"
     distinct = materialize(aggregate(lines, ["digest"], example).selectExpr("digest AS node", "example.*"))
-    groups = comparison_groups(distinct.selectExpr("explode(bands) AS bucket", "node"), PARAGRAPHS_PER_SLICE)
-    members = groups.selectExpr("xxhash64(nodes) AS team", "explode(nodes) AS node")
+    colliding = collisions(distinct.selectExpr("explode(bands) AS bucket", "node"))
 
-    colliding = distinct.join(members.select("node").distinct(), "node", "left_semi")
-    wanted = aggregate(colliding, IDENTITY, "collect_list(struct(node, start, end)) AS wanted")
+    suspects = distinct.join(colliding.select("node").distinct(), "node", "left_semi")
+    wanted = aggregate(suspects, IDENTITY, "collect_list(struct(node, start, end)) AS wanted")
     holders = join_groups(identified(docs, f"{TEXT} AS text"), wanted, IDENTITY).select("text", "wanted")
     read = map_batches(holders, partial(_read_shingles, rule=rule), "node bigint, shingles binary")
     shingles = materialize(read.dropDuplicates(["node"]))
 
-    teams = aggregate(members.join(shingles, "node"), ["team"], "collect_list(struct(node, shingles)) AS members")
-    links = materialize(map_batches(teams, partial(_verify, similarity=rule.similarity), LINKS).distinct())
-    release(distinct, groups, shingles)
-    return links
+    def compare(groups: DataFrame) -> DataFrame:
+        members = groups.selectExpr("xxhash64(nodes) AS team", "explode(nodes) AS node").join(shingles, "node")
+        teams = aggregate(members, ["team"], "collect_list(struct(node, shingles)) AS members")
+        return map_batches(teams, partial(_verify, similarity=rule.similarity), LINKS)
+
+    components = cluster(colliding, compare, PARAGRAPHS_PER_GROUP)
+    release(distinct, colliding, shingles)
+    return components
 
 
 def _read_shingles(batch: pa.RecordBatch, rule: ParagraphRule) -> Iterator[pa.RecordBatch]:

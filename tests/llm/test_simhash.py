@@ -5,7 +5,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from geoloom.llm import simhash
-from geoloom.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_classes, pivot_table
+from geoloom.llm.simhash import drop_near_duplicates, fingerprint_components, near_duplicate_classes, pivot_table
 from tests.llm.corpora import ODD_ROWS, clashes_survive, edited, frame, linked_groups, prose, with_clashes
 
 
@@ -34,16 +34,16 @@ def test_classes_equal_those_from_all_pairs(spark, either_path):
 
 @pytest.mark.parametrize("max_distance", [0, 3, 5])
 def test_no_link_is_lost_in_crowded_buckets(spark, monkeypatch, max_distance):
-    monkeypatch.setattr(simhash, "FINGERPRINTS_PER_SLICE", 8)
+    monkeypatch.setattr(simhash, "FINGERPRINTS_PER_GROUP", 16)
     draw = random.Random(max_distance)
     values = [draw.getrandbits(64) for _ in range(3)]
     for _ in range(300):
         values.append(draw.choice(values) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 7))))
     values = {value - 2**63 for value in values}
     fingerprints = spark.createDataFrame([(value,) for value in values], "fingerprint long")
-    links = {frozenset(link) for link in fingerprint_links(fingerprints, max_distance).collect()}
+    components = dict(fingerprint_components(fingerprints, max_distance).collect())
     expected = linked_groups(values, lambda a, b: bits_apart(a, b) <= max_distance)
-    assert linked_groups(values, lambda a, b: {a, b} in links) == expected
+    assert linked_groups(values, lambda a, b: components.get(a, a) == components.get(b, b)) == expected
 
 
 def test_pivots_discard_nearly_all_pairs_that_merely_share_a_bucket():

@@ -30,7 +30,7 @@ def test_a_similarity_right_at_the_threshold_counts():
 
 
 def test_clusters_of_lines_equal_those_from_all_pairs(spark, monkeypatch, either_path):
-    monkeypatch.setattr(substring_dedup, "PARAGRAPHS_PER_SLICE", 6)
+    monkeypatch.setattr(substring_dedup, "PARAGRAPHS_PER_GROUP", 12)
     lines = [edited(prose(120, k % 4), k % 6, k) for k in range(120)]
     for step in range(8):
         lines.append(edited(lines[-1], 2, step))

@@ -1,12 +1,12 @@
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import regex
 
-from geoloom.llm.buckets import comparison_groups
+from geoloom.llm.buckets import LINKS, cluster, collisions
 from geoloom.llm.words import letters, non_blanks, split_words
 from geoloom.llm.workers import chunks
 from tests.llm.corpora import ODD_ROWS
@@ -36,10 +36,17 @@ def test_chunks_keep_every_text_whole_and_mend_bad_bytes():
     assert [text for _, chunk in found for text in chunk] == ["abc", "", "x" * 50, "�", "de"]
 
 
-def test_a_crowded_bucket_gives_small_groups_that_hold_every_pair(spark, either_path):
-    members = [(0, node) for node in range(120)] + [(1, 500), (1, 501), (2, 500), (2, 501), (3, 600)]
-    found = comparison_groups(spark.createDataFrame(members, "bucket long, node long"), slice_size=10)
-    groups = [row.nodes for row in found.collect()]
-    assert {pair for nodes in groups for pair in combinations(nodes, 2)} == {*combinations(range(120), 2), (500, 501)}
-    assert max(map(len, groups)) <= 40
-    assert groups.count([500, 501]) == 1
+def test_a_dense_crowd_takes_linear_work_and_a_lone_link_into_it_is_found(spark):
+    compared = []
+
+    def compare(groups):
+        lists = [row.nodes for row in groups.collect()]
+        compared.extend(map(len, lists))
+        links = {(a, b) for nodes in lists for a, b in combinations(nodes, 2) if b < 600 or (a, b) == (77, 900)}
+        return spark.createDataFrame(sorted(links), LINKS)
+
+    members = [*product(range(3), range(600)), (0, 900), (0, 901), (8, 902), (9, 0)]
+    colliding = collisions(spark.createDataFrame(members, "bucket long, node long"))
+    components = dict(cluster(colliding, compare, group_size=20).collect())
+    assert sorted(components) == [*range(600), 900] and len(set(components.values())) == 1
+    assert max(compared) <= 40 and sum(compared) < 2 * len(members)
