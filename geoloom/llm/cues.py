@@ -2,30 +2,32 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 
-from geoloom.llm.words import Words, shingles
+from geoloom.llm.word_forms import Tokens
+from geoloom.llm.words import shingles
 
 MIN_ODDS_RATIO = 10
 MIN_FAMILY_TEXTS = 3
 INNOCENT_MARGIN = 3
 
 
-def label_tokens(words: Words, prefixes: np.ndarray, marked: np.ndarray) -> np.ndarray:
-    """Which words are cues: far more common in ``marked`` texts than the best of so many words would be by chance.
+def label_tokens(tokens: Tokens, marked: np.ndarray) -> np.ndarray:
+    """Which tokens are cues: far more common in ``marked`` texts than the best of so many words would be by chance.
 
-    Words too rare to tell are judged as families that share a prefix; ``prefixes`` has a row of hashes for each
-    length, longest first. Texts that have a cue are then set aside, so that the cues of the others stand out.
+    Words too rare to tell are judged as families that share a prefix, longest first. Texts that have a cue are then
+    set aside, so that the cues of the others stand out.
     """
-    _, examples, numbers = np.unique(words.hashes, return_index=True, return_inverse=True)
-    families = [np.unique(row[examples], return_inverse=True)[1] for row in prefixes]
-    counted, cues = _unlike_earlier(words, marked), np.zeros(len(examples), bool)
-    holdings = _distinct_pairs(numbers, words.owners)
+    families = [np.unique(row, return_inverse=True)[1] for row in tokens.prefixes[::-1]]
+    counted, cues = _unlike_earlier(tokens, marked), np.zeros(len(families[0]), bool)
+    holdings = _distinct_pairs(tokens.numbers, tokens.owners)
     while True:
         holdings = holdings[:, counted[holdings[1]] & ~cues[holdings[0]]]
         found = _cues(holdings, families, marked, at_least_one=not cues.any())
         if not found.any():
-            return cues[numbers]
+            return cues[tokens.numbers]
         cues |= found
         explained = holdings[1, found[holdings[0]]]
         counted[explained] = ~marked[explained]
@@ -61,14 +63,12 @@ def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return np.array(np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32))
 
 
-def _unlike_earlier(words: Words, marked: np.ndarray) -> np.ndarray:
+def _unlike_earlier(tokens: Tokens, marked: np.ndarray) -> np.ndarray:
     """Which texts share no least shingle hash with an earlier one of their label, as copies of a text would."""
-    unlike = np.ones(len(marked), bool)
-    for length in (4, 5):
-        runs = shingles(words.hashes, length)
-        seen = set()
-        for text in np.flatnonzero(np.diff(words.bounds) >= length):
-            least = (runs[words.bounds[text] : words.bounds[text + 1] - length + 1].min(), marked[text])
-            unlike[text] &= least not in seen
-            seen.add(least)
+    unlike, seen = np.ones(len(marked), bool), set()
+    for text, (first, stop) in enumerate(pairwise(tokens.bounds)):
+        hashes = tokens.forms[0].take(tokens.numbers[first:stop])
+        least = {(shingles(hashes, length).min(), marked[text]) for length in (4, 5) if length <= len(hashes)}
+        unlike[text] = seen.isdisjoint(least)
+        seen |= least
     return unlike

@@ -11,15 +11,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoloom.llm.crf import FEATURE_BITS, Chain, ChainCrf
+from geoloom.llm.crf import Chain, ChainCrf
 from geoloom.llm.cues import label_tokens
 from geoloom.llm.rows import TEXT
-from geoloom.llm.words import MULTIPLIER, Words, letters, mix, ranges, split_words
-from geoloom.llm.workers import lists, map_texts, structs
+from geoloom.llm.word_forms import Tokens
+from geoloom.llm.words import letters, ranges, split_words
+from geoloom.llm.workers import chunks, lists, map_texts, structs
 from geoloom.operators.tables import aggregate, union_all
 
-PREFIX_LENGTHS = (7, 6, 5, 4, 3)
-SUFFIX_LENGTH = 3
 TRAINING_STEPS = 200
 PASSAGES_PER_STEP = 256
 PASSAGE_WORDS = 24
@@ -58,13 +57,14 @@ class ToxicityTagger:
         labelled = docs.where("spans IS NOT NULL").selectExpr(f"{TEXT} AS text", "spans", "size(spans) > 0 AS toxic")
         drawn = _draw(labelled.selectExpr("*", "xxhash64(text, spans) AS draw").dropDuplicates(["draw"]), bound)
         sample = _collect(drawn, bound)
-        words = split_words(sample["text"].to_pylist(), letters())
-        states = np.zeros(len(words.hashes), bool)
-        for origin, limit, spans in zip(words.text_starts, words.text_starts[1:], sample["spans"].to_pylist()):
-            for span in spans:
-                start, end = origin + max(span["start"], 0), min(origin + span["end"], limit)
-                states[np.searchsorted(words.ends, start, "right") : np.searchsorted(words.starts, end)] = True
-        return cls._fit(words, _forms(words), states, np.array(sample["toxic"].to_pylist(), bool))
+        tokens = _tokens(sample)
+        states = np.zeros(len(tokens.numbers), bool)
+        for first, row in zip(tokens.bounds, sample.to_pylist()):
+            words = split_words([row["text"]], letters())
+            starts, ends = words.starts - words.text_starts[0], words.ends - words.text_starts[0]
+            for span in row["spans"]:
+                states[first + np.flatnonzero((ends > span["start"]) & (starts < span["end"]))] = True
+        return cls._fit(tokens, states, np.array(sample["toxic"].to_pylist(), bool))
 
     @classmethod
     def from_labels(cls, docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()) -> ToxicityTagger:
@@ -76,21 +76,19 @@ class ToxicityTagger:
         known = stated.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
         drawn = F.broadcast(_draw(known.selectExpr("*", "xxhash64(doc_id) AS draw"), bound))
         sample = _collect(docs.selectExpr("doc_id", f"{TEXT} AS text").join(drawn, "doc_id").distinct(), bound)
-        words = split_words(sample["text"].to_pylist(), letters())
-        forms, toxic = _forms(words), np.array(sample["toxic"].to_pylist(), bool)
-        return cls._fit(words, forms, label_tokens(words, forms[1:-1], toxic), toxic)
+        tokens, toxic = _tokens(sample), np.array(sample["toxic"].to_pylist(), bool)
+        return cls._fit(tokens, label_tokens(tokens, toxic), toxic)
 
     @classmethod
-    def _fit(cls, words: Words, forms: np.ndarray, states: np.ndarray, toxic: np.ndarray) -> ToxicityTagger:
+    def _fit(cls, tokens: Tokens, states: np.ndarray, toxic: np.ndarray) -> ToxicityTagger:
         """The CRF learns from the texts whose words agree with their label, and the weights from all."""
-        agrees = toxic == (np.bincount(words.owners[states], minlength=len(toxic)) > 0)
+        agrees = toxic == (np.bincount(tokens.owners[states], minlength=len(toxic)) > 0)
         if not (agrees & toxic).any():
             return cls(ChainCrf(), PRIOR_WEIGHTS)
-        chain = _chain(words, forms)
-        crf = ChainCrf().fit(_batches(chain, states, agrees[words.owners]))
-        cuts = np.append(words.bounds[::50], len(states))
-        marginals = [crf.marginals(Chain(chain.features[:, a:b], chain.first[a:b])) for a, b in pairwise(cuts)]
-        return cls(crf, _regress(_summaries(words, np.concatenate(marginals)), toxic))
+        crf = ChainCrf().fit(_batches(tokens, states, agrees[tokens.owners]))
+        cuts = np.append(tokens.bounds[::50], len(states))
+        marginals = [crf.marginals(tokens.chain(np.arange(first, stop))) for first, stop in pairwise(cuts)]
+        return cls(crf, _regress(_summaries(tokens.bounds, np.concatenate(marginals)), toxic))
 
     def tag(self, text: Column | str, threshold: float = 0.5) -> Column:
         """A struct of ``score``, ``expected_words`` and ``spans``. Nothing is shuffled.
@@ -108,14 +106,14 @@ class ToxicityTagger:
 
     def _tag(self, texts: list[str], threshold: float) -> pa.Array:
         words = split_words(texts, letters())
-        chain = _chain(words, _forms(words))
+        chain = Tokens.of(words).chain(np.arange(len(words.hashes)))
         marginals = self.crf.marginals(chain)
         toxic = marginals >= threshold
         continues = toxic & np.roll(toxic, 1) & ~chain.first
         firsts, lasts = np.flatnonzero(toxic & ~continues), np.flatnonzero(toxic & ~np.roll(continues, -1))
         starts, ends = words.span(firsts, lasts + 1)
         return structs(
-            score=_logistic(_summaries(words, marginals) @ self.weights) * (np.diff(words.bounds) > 0),
+            score=_logistic(_summaries(words.bounds, marginals) @ self.weights) * (np.diff(words.bounds) > 0),
             expected_words=np.bincount(words.owners, marginals, len(texts)).astype(float),
             spans=lists(words.owners[firsts], len(texts), structs(start=starts, end=ends)),
         )
@@ -132,46 +130,27 @@ def _collect(drawn: DataFrame, bound: SampleBound) -> pa.Table:
     return sample.sort_by([("draw", "ascending"), ("text", "ascending")])
 
 
-def _forms(words: Words) -> np.ndarray:
-    """Rows of hashes: of the word, of its prefixes of PREFIX_LENGTHS and of its suffix."""
-    alphabet, multiplier = letters(), np.uint64(MULTIPLIER)
-    forms = np.zeros((len(PREFIX_LENGTHS) + 2, len(words.hashes)), np.uint64)
-    forms[0], prefix = words.hashes, np.uint64(0)
-    for length in range(1, max(PREFIX_LENGTHS) + 1):
-        prefix = prefix * multiplier + alphabet.take(words.codes[np.minimum(words.starts + length - 1, words.ends)])
-        if length in PREFIX_LENGTHS:
-            forms[1 + PREFIX_LENGTHS.index(length)] = prefix
-    for back in range(1, SUFFIX_LENGTH + 1):
-        forms[-1] = forms[-1] * multiplier + alphabet.take(words.codes[np.maximum(words.ends - back, words.starts - 1)])
-    return forms
+def _tokens(sample: pa.Table) -> Tokens:
+    parts = [texts for _, texts in chunks(sample["text"].combine_chunks(), CHUNK_BYTES)] or [[]]
+    return Tokens.join([Tokens.of(split_words(texts, letters())) for texts in parts])
 
 
-def _chain(words: Words, forms: np.ndarray) -> Chain:
-    first = np.diff(words.owners, prepend=-1) > 0
-    templates = [*forms, np.roll(words.hashes, 1) * ~first, np.roll(words.hashes * ~first, -1)]
-    features = np.zeros((len(templates), len(first)), np.int32)
-    for row, hashes, salt in zip(features, templates, mix(np.arange(1, len(templates) + 1, dtype=np.uint64))):
-        row[:] = (hashes + salt) * (salt | 1) >> (64 - FEATURE_BITS)
-    return Chain(features, first)
-
-
-def _batches(chain: Chain, states: np.ndarray, trusted: np.ndarray) -> Iterator[tuple[Chain, np.ndarray]]:
+def _batches(tokens: Tokens, states: np.ndarray, trusted: np.ndarray) -> Iterator[tuple[Chain, np.ndarray]]:
     """Random passages of the trusted words. Toxic words are rare, so an eighth of the passages is centred on one."""
     usable, toxic, random = np.flatnonzero(trusted), np.flatnonzero(states & trusted), np.random.default_rng(0)
     for _ in range(TRAINING_STEPS):
         centres = np.append(random.choice(usable, PASSAGES_PER_STEP), random.choice(toxic, PASSAGES_PER_STEP // 8))
         taken = ranges(centres - PASSAGE_WORDS // 2, np.full(len(centres), PASSAGE_WORDS)) % len(states)
         taken = taken[trusted[taken]]
-        first = chain.first[taken] | (np.diff(taken, prepend=-2) != 1)
-        yield Chain(chain.features[:, taken], first), states[taken].astype(np.int64)
+        yield tokens.chain(taken), states[taken].astype(np.int64)
 
 
-def _summaries(words: Words, marginals: np.ndarray) -> np.ndarray:
+def _summaries(bounds: np.ndarray, marginals: np.ndarray) -> np.ndarray:
     """For each text: 1, its three greatest marginals, and the first two of them times its scaled log length."""
-    greatest = np.zeros((len(words.bounds) - 1, 3))
-    for row, (first, stop) in zip(greatest, pairwise(words.bounds)):
+    greatest = np.zeros((len(bounds) - 1, 3))
+    for row, (first, stop) in zip(greatest, pairwise(bounds)):
         row[: stop - first] = np.sort(marginals[first:stop])[:-4:-1]
-    size = np.log10(np.maximum(np.diff(words.bounds), 1) / 100)[:, None]
+    size = np.log10(np.maximum(np.diff(bounds), 1) / 100)[:, None]
     return np.hstack([np.ones_like(size), greatest, greatest[:, :2] * size])
 
 

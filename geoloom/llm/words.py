@@ -85,6 +85,7 @@ def split_words(texts: list[str], alphabet: np.ndarray) -> Words:
         found.append((gaps + at, sums[:-1], inverse_powers[gaps] * _power(-at)))
         total = sums[-1]
     gaps, sums, scales = map(np.concatenate, zip(*found))
+    found.clear()
     filled = np.flatnonzero(np.diff(gaps) > 1)
     starts, hashes = gaps[filled] + 1, mix(np.diff(sums)[filled] * scales[filled])
     return Words(codes, text_starts, np.searchsorted(starts, text_starts), starts, gaps[filled + 1], hashes)
