@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoloom.llm.buckets import LINKS, cluster, collisions, spanning_links
+from geoloom.llm.cuts import cut_copies
 from geoloom.llm.minhash import similar_sets
 from geoloom.llm.paragraphs import SIGNED, ParagraphRule
-from geoloom.llm.rows import IDENTITY, TEXT, attach, identified
-from geoloom.llm.workers import chunks, lists, map_batches, map_texts, structs
+from geoloom.llm.rows import IDENTITY, TEXT, identified
+from geoloom.llm.workers import chunks, map_batches, map_texts
 from geoloom.operators.skew import join_back
 from geoloom.operators.tables import aggregate, join_groups, union_all
 from geoloom.session import materialize, release
@@ -26,19 +27,17 @@ PARAGRAPHS_PER_GROUP = 1024
 def remove_repeats(docs: DataFrame, rule: ParagraphRule = ParagraphRule()) -> DataFrame:
     """Cut from ``text`` every paragraph whose cluster stays in another document, and list the cuts as ``removed``.
 
+    A cut also takes the neighbouring words that stand beside the copy that stays, so a copied passage goes whole.
     Cuts are (``start``, ``end``) in code points of the old text, in order and merged where they overlap. Every row is
     returned, even if nothing is left of it; a null text becomes empty. See :func:`repeated_paragraphs` for ties.
     """
-    gather = "sort_array(collect_set(struct(start, end))) AS spans"
-    spans = aggregate(repeated_paragraphs(docs, rule).where("removed"), IDENTITY, gather)
-    merge = F.arrow_udf(_merge, "array<struct<start: int, end: int>>")
-    merged = spans.select(*IDENTITY, merge("spans").alias("removed"))
-    marked = attach(docs, materialize(merged)).withColumn("removed", F.expr("coalesce(removed, array())"))
-    return marked.withColumn("text", F.arrow_udf(_cut, "string")(F.expr(TEXT), "removed"))
+    return cut_copies(docs, repeated_paragraphs(docs, rule).where("removed"), rule.passage_words - rule.min_words)
 
 
 def repeated_paragraphs(docs: DataFrame, rule: ParagraphRule = ParagraphRule()) -> DataFrame:
-    """IDENTITY, ``start``, ``end``, ``cluster``, ``keep_id`` and ``removed`` of the paragraphs that documents share.
+    """IDENTITY, ``start``, ``end``, ``cluster`` and ``removed`` of the paragraphs that documents share.
+
+    ``keep_id``, ``keep_hash``, ``keep_start`` and ``keep_end`` tell where the first copy that stays is.
 
     Clusters are the connected components of alike paragraphs. Each stays in its document with the smallest
     ``doc_id``, as often as it is there. A null id is the smallest, a hash of the text breaks ties, and rows that
@@ -58,11 +57,20 @@ def repeated_paragraphs(docs: DataFrame, rule: ParagraphRule = ParagraphRule())
     members = materialize(join_back(clustered, crowded, ["cluster"], "inner"))
     release(paragraphs, components, crowded)
 
-    document = "struct(doc_id, text_hash)"
-    owners = aggregate(members, ["cluster"], f"min({document}) AS first", f"max({document}) AS last")
-    shared = join_back(members, owners.where("first <> last").drop("last"), ["cluster"], "inner")
+    document, keeper = "struct(doc_id, text_hash)", "struct(first.doc_id, first.text_hash)"
+    first = "min(struct(doc_id, text_hash, start, end)) AS first"
+    owners = aggregate(members, ["cluster"], first, f"max({document}) AS last")
+    shared = join_back(members, owners.where(f"{keeper} <> last").drop("last"), ["cluster"], "inner")
     return shared.selectExpr(
-        *IDENTITY, "start", "end", "cluster", "first.doc_id AS keep_id", f"first <> {document} AS removed"
+        *IDENTITY,
+        "start",
+        "end",
+        "cluster",
+        "first.doc_id AS keep_id",
+        "first.text_hash AS keep_hash",
+        "first.start AS keep_start",
+        "first.end AS keep_end",
+        f"{keeper} <> {document} AS removed",
     )
 
 
@@ -106,24 +114,3 @@ def _verify(batch: pa.RecordBatch, similarity: float) -> Iterator[pa.RecordBatch
         return nodes[first:stop], similar_sets(np.concatenate(sets), np.array(list(map(len, sets))), similarity)
 
     yield spanning_links(compare(*team) for team in pairwise(batch["members"].offsets.to_pylist()))
-
-
-def _merge(spans: pa.Array) -> pa.Array:
-    """Each list of sorted spans with the overlapping ones joined."""
-    flat, owners = spans.flatten(), spans.value_parent_indices().to_numpy()
-    starts, ends = (flat.field(name).to_numpy() + (owners << 32) for name in ("start", "end"))
-    reach = np.maximum.accumulate(ends)
-    opens = starts > np.append(-1, reach[:-1])
-    merged = structs(start=starts[opens].astype(np.int32), end=reach[np.roll(opens, -1)].astype(np.int32))
-    return lists(owners[opens], len(spans), merged)
-
-
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    parts = []
-    for first, chunk in chunks(texts):
-        kept = []
-        for text, cuts in zip(chunk, spans.slice(first, len(chunk)).to_pylist()):
-            edges = [0, *(edge for cut in cuts for edge in (cut["start"], cut["end"])), len(text)]
-            kept.append("".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
-        parts.append(pa.array(kept, pa.string()))
-    return pa.concat_arrays(parts)

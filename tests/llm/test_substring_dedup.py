@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -55,8 +57,25 @@ def test_a_passage_inside_a_line_is_cut_from_all_but_its_first_document(spark):
             assert (row.text, row.removed) == (text, [])
         else:
             ((start, end),) = row.removed
-            assert text[start:end] in passage and row.text == text[:start] + text[end:]
-            assert len(passage.split()) - len(text[start:end].split()) <= 2 * (rule.passage_words - rule.min_words)
+            assert text[start:end] == passage and row.text == text[:start] + text[end:]
+
+
+@pytest.mark.parametrize("rule", [ParagraphRule(), ParagraphRule(min_words=50), ParagraphRule(min_words=10)])
+def test_a_cut_stops_where_the_texts_differ_or_one_of_them_ends(spark, rule):
+    first, second = prose(80, "first", "east"), prose(55, "second", "south")
+    head, tail = prose(30, "head"), prose(30, "tail")
+    rows = [
+        (None, first, first),
+        (1, f"one {second} two", f"one {second} two"),
+        (1, f"one {second} two", f"one {second} two"),
+        (2, f"😀 before {first.upper()} {tail}", f"😀 before  {tail}"),
+        (3, second.replace(" ", ",\n"), ""),
+        (4, f"{first} between {second} two three", " between  three"),
+        (4, f"{first} between {second} two three", " between  three"),
+        (5, f"{head} one other {second}", f"{head} one other "),
+    ]
+    cleaned = remove_repeats(frame(spark, rows).coalesce(1), rule).collect()
+    assert Counter((row.doc_id, row.text) for row in cleaned) == Counter((doc_id, left) for doc_id, _, left in rows)
 
 
 def test_odd_rows(spark):
