@@ -48,13 +48,16 @@ def visible_text(html: Column | str) -> Column:
     return F.array_join(F.array_remove(lines, ""), "\n")
 
 
-def drop_boilerplate(pages: DataFrame, max_ratio: float = 0.3, min_pages: int = 2) -> DataFrame:
+def drop_boilerplate(
+    pages: DataFrame, max_ratio: float = 0.02, min_pages: int = 5, small_host_ratio: float = 0.3
+) -> DataFrame:
     """Remove from ``text`` the lines that are on more than ``max_ratio`` of the pages of their ``host``.
 
     Adds ``n_lines`` and ``n_dropped``. Lines are compared by a 64-bit hash, without surrounding blanks, and count
-    once per page. A line must be on ``min_pages`` pages, so a host's only page stays whole; one exactly at the ratio
-    stays, as do blank lines and all pages without a host. Every row is a page, also if it is empty or repeated, and
-    a null text becomes empty.
+    once per page. A few pages share a line by chance, so it must be on ``min_pages`` pages. A small host may not have
+    that many: two are enough if they are more than ``small_host_ratio`` of its pages. A line exactly at a ratio stays,
+    as do blank lines, a host's only page and all pages without a host. Every row is a page, also if it is empty or
+    repeated, and a null text becomes empty.
     """
     stored = materialize(pages.selectExpr("struct(*) AS page", "monotonically_increasing_id() AS serial"))
     split = stored.selectExpr(
@@ -66,7 +69,7 @@ def drop_boilerplate(pages: DataFrame, max_ratio: float = 0.3, min_pages: int =
     hashed = split.where("host IS NOT NULL").selectExpr(
         "serial", "host", r"transform(lines, line -> xxhash64(btrim(line, ' \t\r'))) AS hashes"
     )
-    frequent = materialize(_frequent_lines(hashed, max_ratio, min_pages))
+    frequent = materialize(_frequent_lines(hashed, max_ratio, min_pages, small_host_ratio))
     placed = hashed.selectExpr("serial", "host", "posexplode(hashes) AS (position, line)")
     hits = join_back(placed, frequent, ["host", "line"], "inner")
     dropped = materialize(aggregate(hits, ["serial"], "collect_list(position) AS dropped"))
@@ -80,10 +83,12 @@ def drop_boilerplate(pages: DataFrame, max_ratio: float = 0.3, min_pages: int =
     )
 
 
-def _frequent_lines(hashed: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+def _frequent_lines(hashed: DataFrame, max_ratio: float, min_pages: int, small_host_ratio: float) -> DataFrame:
     """The boilerplate as (``host``, ``line``). Both counts are summed within tasks first, so a hot host is cheap."""
     lines = hashed.selectExpr("host", "explode(array_distinct(hashes)) AS line").where("line <> xxhash64('')")
-    repeated = materialize(aggregate(lines, ["host", "line"], "count(*) AS pages").where(f"pages >= {min_pages}"))
+    counted = aggregate(lines, ["host", "line"], "count(*) AS pages")
+    repeated = materialize(counted.where(f"pages >= {min(min_pages, 2)}"))
     totals = aggregate(hashed, ["host"], "count(*) AS host_pages")
     shares = join_back(repeated, totals, ["host"], "inner")
-    return shares.where(f"pages / host_pages > {double(max_ratio)}").select("host", "line")
+    beyond_chance = shares.where(f"pages >= {min_pages} OR pages / host_pages > {double(small_host_ratio)}")
+    return beyond_chance.where(f"pages / host_pages > {double(max_ratio)}").select("host", "line")

@@ -141,7 +141,10 @@ def document_secrets(spark: SparkSession, source: str, tokenizers: str | None =
 
 
 def pages_without_boilerplate(spark: SparkSession, source: str) -> DataFrame:
-    """Give the text of each web page without the lines that are on more than three tenths of its host's pages."""
+    """Give the text of each web page without the lines that its host repeats.
+
+    Those are on at least five pages and over 2% of the host's pages, or on at least two and over 30%.
+    """
     pages = read_table(spark, source, "pages")
     return drop_boilerplate(pages.select("page_id", url_host("url").alias("host"), visible_text("html").alias("text")))
 

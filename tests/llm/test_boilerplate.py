@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 from geoloom.llm.boilerplate import drop_boilerplate, url_host, visible_text
+from geoloom.llm.jobs import pages_without_boilerplate
 from tests.llm.corpora import clashes_survive, frame, with_clashes
 
 COLUMNS = "page_id host text"
@@ -38,6 +39,22 @@ def test_lines_are_judged_within_their_host(spark, either_path):
     assert 100 < sum(texts[k] != text for k, _, text in pages) < 300
 
 
+def test_recurring_lines_leave_large_and_small_hosts(spark, tmp_path):
+    sizes = {"large": 300, "middling": 20, "small": 3}
+    recurring = {"large": {"banner": 39, "footer": 7}, "middling": {"banner": 5}, "small": {"menu": 2}}
+    by_chance = {"large": {"yes": 6}, "middling": {"yes": 4}, "small": {"banner": 1}}
+    pages, expected = [], {}
+    for host, size in sizes.items():
+        for k in range(size):
+            kept = [f"own {k}", *(line for line, count in by_chance[host].items() if k < count)]
+            dropped = [line for line, count in recurring[host].items() if k < count]
+            expected[len(pages)] = ("\n".join(kept), len(dropped))
+            pages.append((len(pages), f"https://{host}.example.org/{k}", "<br>".join(dropped + kept)))
+    frame(spark, pages, "page_id url html").write.parquet(str(tmp_path / "pages.parquet"))
+    rows = pages_without_boilerplate(spark, str(tmp_path)).collect()
+    assert {row.page_id: (row.text, row.n_dropped) for row in rows} == expected
+
+
 def test_odd_rows(spark):
     long = "\n".join(f"line {k}" for k in range(40_000))
     pages = [
