@@ -21,8 +21,9 @@ SIGNED = "array<struct<start: int, end: int, digest: bigint, bands: array<bigint
 class ParagraphRule:
     """What a paragraph is and when two are alike. Case, punctuation and spacing are ignored.
 
-    A line of at least ``min_words`` words is a paragraph; one of over MAX_WORDS is cut into equal ones. Two are alike
-    if their shingles have a Jaccard ``similarity``. Bands are tuned to find the share ``recall`` of borderline pairs.
+    A line of at least ``min_line_words`` words, or ``min_words`` if that is less, is a paragraph. Two are alike if
+    their shingles have a Jaccard ``similarity``. Bands are tuned to find the share ``recall`` of borderline pairs.
+    A line of over MAX_WORDS is cut into equal paragraphs.
 
     A passage pasted into the middle of a line has no line breaks of its own. So texts are also covered by *floating*
     paragraphs of ``min_words`` words, placed by content such that all copies of a passage of ``passage_words`` words
@@ -34,10 +35,13 @@ class ParagraphRule:
     shingle_words: int = 5
     similarity: float = 0.8
     recall: float = 0.999
+    min_line_words: int = 20
 
     def __post_init__(self):
         if not 1 <= self.shingle_words <= self.min_words <= min(self.passage_words, MAX_WORDS // 2):
             raise ValueError(f"min_words must be from shingle_words to passage_words, and at most {MAX_WORDS // 2}")
+        if self.min_line_words < self.shingle_words:
+            raise ValueError("min_line_words must be at least shingle_words")
 
     @cached_property
     def banding(self) -> Banding:
@@ -75,7 +79,7 @@ class ParagraphRule:
     def _lines(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The first word of each paragraph that is a line or an equal part of one, and the word after its last."""
         breaks = np.searchsorted(words.starts, np.flatnonzero(words.codes == ord("\n")))
-        long_enough = np.diff(breaks) >= self.min_words
+        long_enough = np.diff(breaks) >= min(self.min_line_words, self.min_words)
         firsts, lengths = breaks[:-1][long_enough], np.diff(breaks)[long_enough]
         parts = -(-lengths // MAX_WORDS)
         line, part = np.repeat(np.arange(len(parts)), parts), ranges(np.zeros_like(parts), parts)

@@ -46,6 +46,14 @@ def test_clusters_of_lines_equal_those_from_all_pairs(spark, monkeypatch, either
     assert len(lines) - 9 in groups[len(lines) - 1] and jaccard(lines[-9], lines[-1]) < 0.8
 
 
+def test_short_paragraphs_are_cut_but_stock_phrases_stay(spark):
+    lines = [prose(words, f"line{words}") for words in (19, 20, 33, 35)]
+    copies = [*lines[:3], f"{lines[3].rpartition(' ')[0]} changed"]
+    texts = [f"a{k}\n{line}\nb{k}" for k, line in enumerate(lines + copies)]
+    cleaned = sorted(remove_repeats(frame(spark, enumerate(texts))).collect())
+    assert [row.text for row in cleaned] == texts[:5] + [f"a{k}\n\nb{k}" for k in (5, 6, 7)]
+
+
 def test_a_passage_inside_a_line_is_cut_from_all_but_its_first_document(spark):
     rule = ParagraphRule()
     passages = [prose(rule.passage_words + k % 3 * 40, f"passage{k}") for k in range(30)]
