@@ -13,7 +13,7 @@ from geoloom.llm.minhash import Banding
 from geoloom.llm.words import MULTIPLIER, Words, letters, mix, ranges, shingles, split_words
 from geoloom.llm.workers import lists, structs
 
-MAX_WORDS = 4096
+PART_WORDS = 1024
 SIGNED = "array<struct<start: int, end: int, digest: bigint, bands: array<bigint>>>"
 
 
@@ -23,7 +23,8 @@ class ParagraphRule:
 
     A line of at least ``min_line_words`` words, or ``min_words`` if that is less, is a paragraph. Two are alike if
     their shingles have a Jaccard ``similarity``. Bands are tuned to find the share ``recall`` of borderline pairs.
-    A line of over MAX_WORDS is cut into equal paragraphs.
+    Lines of any length are compared whole. A long one also has *parts* of at least PART_WORDS words, which are
+    paragraphs too. Their limits are placed by content, so a copy of only a stretch of the line has the same ones.
 
     A passage pasted into the middle of a line has no line breaks of its own. So texts are also covered by *floating*
     paragraphs of ``min_words`` words, placed by content such that all copies of a passage of ``passage_words`` words
@@ -38,8 +39,8 @@ class ParagraphRule:
     min_line_words: int = 20
 
     def __post_init__(self):
-        if not 1 <= self.shingle_words <= self.min_words <= min(self.passage_words, MAX_WORDS // 2):
-            raise ValueError(f"min_words must be from shingle_words to passage_words, and at most {MAX_WORDS // 2}")
+        if not 1 <= self.shingle_words <= self.min_words <= self.passage_words:
+            raise ValueError("min_words must be from shingle_words to passage_words")
         if self.min_line_words < self.shingle_words:
             raise ValueError("min_line_words must be at least shingle_words")
 
@@ -51,7 +52,7 @@ class ParagraphRule:
         """Each text's paragraphs as SIGNED: code-point offsets, a 64-bit digest of the words, and keys for lines."""
         words = split_words(texts, letters())
         runs = shingles(words.hashes, self.shingle_words)
-        line_firsts, line_stops = self._lines(words)
+        line_firsts, line_stops = self._lines(words, runs)
         counts = line_stops - line_firsts - self.shingle_words + 1
         keys = self.banding.keys(runs[ranges(line_firsts, counts)], np.cumsum(counts) - counts)
 
@@ -76,14 +77,24 @@ class ParagraphRule:
         own = (runs[first : stop - self.shingle_words + 1] for first, stop in pairwise(words.bounds))
         return [np.unique(hashes).tobytes() for hashes in own]
 
-    def _lines(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The first word of each paragraph that is a line or an equal part of one, and the word after its last."""
+    def _lines(self, words: Words, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first word of each paragraph that is a line or a part of one, in order, and the word after its last.
+
+        Parts meet at the shingles that are the least within ``radius`` places on both sides.
+        """
         breaks = np.searchsorted(words.starts, np.flatnonzero(words.codes == ord("\n")))
         long_enough = np.diff(breaks) >= min(self.min_line_words, self.min_words)
-        firsts, lengths = breaks[:-1][long_enough], np.diff(breaks)[long_enough]
-        parts = -(-lengths // MAX_WORDS)
-        line, part = np.repeat(np.arange(len(parts)), parts), ranges(np.zeros_like(parts), parts)
-        return tuple(firsts[line] + cut * lengths[line] // parts[line] for cut in (part, part + 1))
+        firsts, stops = [breaks[:-1][long_enough]], [breaks[1:][long_enough]]
+        radius = max(PART_WORDS, self.min_words)
+        for line in np.flatnonzero(np.diff(breaks) >= 2 * radius + self.shingle_words):
+            first, stop = breaks[line : line + 2]
+            least = _least_places(runs[first : stop - self.shingle_words + 1], 2 * radius + 1)
+            if len(cuts := first + least[least == np.arange(len(least)) + radius]):
+                firsts.append(np.append(first, cuts))
+                stops.append(np.append(cuts, stop))
+        firsts, stops = np.concatenate(firsts), np.concatenate(stops)
+        order = np.argsort(firsts, kind="stable")
+        return firsts[order], stops[order]
 
     def _floating(self, words: Words, runs: np.ndarray) -> np.ndarray:
         """The first words of the floating paragraphs, by mod-minimizers (Groot Koerkamp and Pibiri 2024).
@@ -95,15 +106,20 @@ class ParagraphRule:
         reach = (self.passage_words - self.shingle_words + 1) // stride * stride
         count = max(len(words.hashes) - self.passage_words + 1, 0)
         windows = np.flatnonzero(words.owners[:count] == words.owners[self.passage_words - 1 :])
-        least, covered = runs << 32 | np.arange(len(runs), dtype=np.uint64), 1
-        while covered < reach:
-            step = min(covered, reach - covered)
-            least, covered = np.minimum(least[:-step], least[step:]), covered + step
         chosen = np.zeros(len(words.hashes), bool)
-        chosen[windows + (least[windows].astype(np.uint32) - windows) % stride] = True
+        chosen[windows + (_least_places(runs, reach)[windows] - windows) % stride] = True
         return np.flatnonzero(chosen)
 
 
+def _least_places(runs: np.ndarray, reach: int) -> np.ndarray:
+    """Where the least of every ``reach`` successive shingles is; the first of them if several tie."""
+    least, covered = runs << 32 | np.arange(len(runs), dtype=np.uint64), 1
+    while covered < reach:
+        step = min(covered, reach - covered)
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return least.astype(np.uint32)
+
+
 def _digests(hashes: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """A hash of each stretch of words, from the running sum of one polynomial."""
     powers, inverse_powers = (

@@ -22,6 +22,8 @@ from geoloom.operators.tables import aggregate, join_groups, union_all
 from geoloom.session import materialize, release
 
 PARAGRAPHS_PER_GROUP = 1024
+LONG_SHINGLES = 4096
+SHINGLES_PER_SLICE = 1 << 20
 
 
 def remove_repeats(docs: DataFrame, rule: ParagraphRule = ParagraphRule()) -> DataFrame:
@@ -85,17 +87,32 @@ def _components(docs: DataFrame, lines: DataFrame, rule: ParagraphRule) -> DataF
     holders = join_groups(identified(docs, f"{TEXT} AS text"), wanted, IDENTITY).select("text", "wanted")
     read = map_batches(holders, partial(_read_shingles, rule=rule), "node bigint, shingles binary")
     shingles = materialize(read.dropDuplicates(["node"]))
+    long = materialize(shingles.selectExpr("node", "length(shingles) div 8 AS size").where(f"size > {LONG_SHINGLES}"))
 
     def compare(groups: DataFrame) -> DataFrame:
-        members = groups.selectExpr("xxhash64(nodes) AS team", "explode(nodes) AS node").join(shingles, "node")
-        teams = aggregate(members, ["team"], "collect_list(struct(node, shingles)) AS members")
+        members = groups.selectExpr("xxhash64(nodes) AS team", "explode(nodes) AS node")
+        if not long.isEmpty():
+            members = _split_heavy_teams(members, long)
+        teams = aggregate(members.join(shingles, "node"), ["team"], "collect_list(struct(node, shingles)) AS members")
         return map_batches(teams, partial(_verify, similarity=rule.similarity), LINKS)
 
     components = cluster(colliding, compare, PARAGRAPHS_PER_GROUP)
-    release(distinct, colliding, shingles)
+    release(distinct, colliding, shingles, long)
     return components
 
 
+def _split_heavy_teams(members: DataFrame, long: DataFrame) -> DataFrame:
+    """Deal a team with many ``long`` lines into slices, and make a team of every two. Each pair still meets."""
+    slices = f"greatest(ceil(sum(size) OVER (PARTITION BY team) / {SHINGLES_PER_SLICE}), 1) AS slices"
+    counted = members.join(long, "node", "left").selectExpr("team", "node", slices)
+    paired = counted.selectExpr(
+        "*", "pmod(xxhash64(team, node), slices) AS own", "explode(sequence(0, slices - 1)) AS other"
+    )
+    return paired.where("own <> other OR slices = 1").selectExpr(
+        "xxhash64(team, least(own, other), greatest(own, other)) AS team", "node"
+    )
+
+
 def _read_shingles(batch: pa.RecordBatch, rule: ParagraphRule) -> Iterator[pa.RecordBatch]:
     for first, texts in chunks(batch["text"]):
         wanted = batch["wanted"].slice(first, len(texts))

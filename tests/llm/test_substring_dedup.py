@@ -54,6 +54,23 @@ def test_short_paragraphs_are_cut_but_stock_phrases_stay(spark):
     assert [row.text for row in cleaned] == texts[:5] + [f"a{k}\n\nb{k}" for k in (5, 6, 7)]
 
 
+def test_long_near_copies_link_whatever_their_lengths(spark):
+    lengths = [(4090, 4100), (12_200, 12_400), (30_000, 16_000)]
+    originals = [prose(words, f"long{k}") for k, (words, _) in enumerate(lengths)]
+    copies = [edited(prose(words, f"long{k}"), words // 100, k) for k, (_, words) in enumerate(lengths)]
+    rows = remove_repeats(frame(spark, enumerate(originals + copies))).collect()
+    *cleaned, excerpt = (row.text for row in sorted(rows))
+    assert cleaned == [*originals, "", ""]
+    assert excerpt.count("zz") < copies[-1].count("zz") / 3
+
+
+def test_long_lines_compared_in_slices_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "SHINGLES_PER_SLICE", 3000)
+    texts = [edited(prose(5000, k % 4), 40, k) for k in range(10)]
+    cleaned = sorted(remove_repeats(frame(spark, enumerate(texts))).collect())
+    assert [row.text for row in cleaned] == texts[:4] + [""] * 6
+
+
 def test_a_passage_inside_a_line_is_cut_from_all_but_its_first_document(spark):
     rule = ParagraphRule()
     passages = [prose(rule.passage_words + k % 3 * 40, f"passage{k}") for k in range(30)]
