@@ -2,6 +2,7 @@
 
 Distances count inserted, deleted and replaced words; case, punctuation and spacing are ignored. An item that may
 have ``k`` errors is cut into ``k + 1`` pieces. One of them must be intact, so no match within the budget is missed.
+In scripts without spaces, such as Chinese, Japanese and Thai, each character is a word.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoloom.llm.rows import IDENTITY, TEXT, attach, identified
-from geoloom.llm.words import Words, letters, ranges, shingles, split_words
+from geoloom.llm.words import SOUND, Words, letters, ranges, shingles, split_unspaced, unspaced
 from geoloom.llm.workers import lists, map_texts, structs
 from geoloom.operators.tables import aggregate, join_groups, union_all
 from geoloom.session import materialize
@@ -25,6 +26,7 @@ from geoloom.session import materialize
 CHARACTERS_PER_BLOCK = 16_000_000
 INDEXED_WORDS = 8
 FILTER_BITS = 22
+SOUNDS_PER_WORD = 3
 
 
 @dataclass(frozen=True)
@@ -32,18 +34,34 @@ class Tolerance:
     """``error_rate`` is the share of an item's words that may differ, rounded down.
 
     Items of fewer than ``min_words`` words turn up in any text by chance, so they match only a document that has
-    exactly their words. Items without words match nothing.
+    exactly their words. With ``min_letters`` letters they are distinctive, and also match unedited inside a document.
+    Characters that spell sounds, as in Kana or Thai, count towards ``min_words`` at SOUNDS_PER_WORD to a word.
+    Items without words match nothing.
     """
 
     error_rate: float = 0.25
     min_words: int = 8
+    min_letters: int = 40
 
     def __post_init__(self):
         if not 0 <= self.error_rate < 1:
             raise ValueError("error_rate must be at least 0 and below 1")
 
-    def budgets(self, lengths: np.ndarray) -> np.ndarray:
-        return np.where(lengths < self.min_words, 0, lengths * self.error_rate + 1e-9).astype(np.int64)
+    def budgets(self, items: Words) -> np.ndarray:
+        return np.where(self._is_short(items), 0, np.diff(items.bounds) * self.error_rate + 1e-9).astype(np.int64)
+
+    def is_distinctive(self, items: Words) -> np.ndarray:
+        """Which items are looked for inside longer documents."""
+        return ~self._is_short(items) | (_totals(items, items.ends - items.starts) >= self.min_letters)
+
+    def _is_short(self, items: Words) -> np.ndarray:
+        continues = (unspaced()[items.codes[items.starts]] == SOUND) & (items.starts == np.roll(items.ends, 1))
+        return _totals(items, np.where(continues, 1, SOUNDS_PER_WORD)) < self.min_words * SOUNDS_PER_WORD
+
+
+def _totals(words: Words, values: np.ndarray) -> np.ndarray:
+    """The sum of the values of each text's words."""
+    return np.diff(np.cumulative_sum(values, include_initial=True)[words.bounds])
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -102,10 +120,10 @@ class PieceMatcher:
     """One block of items, with their pieces indexed by a hash of up to INDEXED_WORDS leading words."""
 
     def __init__(self, items: pa.Table, tolerance: Tolerance):
-        words = split_words(items["text"].to_pylist(), letters())
+        words = split_unspaced(items["text"].to_pylist(), letters())
         self._ids = items["item_id"].combine_chunks()
         self._hashes, self._firsts, self._lengths = words.hashes, words.bounds[:-1], np.diff(words.bounds)
-        self._budgets, self._min_words = tolerance.budgets(self._lengths), tolerance.min_words
+        self._budgets, self._distinctive = tolerance.budgets(words), tolerance.is_distinctive(words)
 
         counts = np.minimum(self._budgets + 1, self._lengths)
         owners, numbers = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)
@@ -121,7 +139,7 @@ class PieceMatcher:
             self._present[keys >> (64 - FILTER_BITS)] = True
 
     def search(self, texts: list[str]) -> pa.ListArray:
-        words = split_words(texts, letters())
+        words = split_unspaced(texts, letters())
         found = []
         for (text, item), origins in sorted(self._piece_hits(words).items()):
             pattern = self._hashes[self._firsts[item] :][: self._lengths[item]].tolist()
@@ -153,7 +171,7 @@ class PieceMatcher:
     def _windows(self, item: int, origins: set[int], first: int, stop: int) -> Iterator[tuple[int, int]]:
         """The stretches of the words ``first:stop`` in which a match could lie, with overlapping ones merged."""
         length, budget = int(self._lengths[item]), int(self._budgets[item])
-        if length < self._min_words and stop - first != length:
+        if not self._distinctive[item] and stop - first != length:
             return
         ordered = sorted(origins)
         begun = ordered[0]

@@ -14,7 +14,25 @@ WINDOW = 1 << 16
 MULTIPLIER = 0x9E3779B97F4A7C15
 ASCII_BLANKS = " \t\n\v\f\r"
 
+IDEOGRAPH, SOUND = 1, 2
+
 _LAST_LETTER = 0x33479
+# The scripts that put no spaces between words, by their first and last code points.
+_UNSPACED = [
+    (0x0E00, 0x0EFF, SOUND),  # Thai and Lao
+    (0x1000, 0x109F, SOUND),  # Myanmar
+    (0x1780, 0x17FF, SOUND),  # Khmer
+    (0x1950, 0x1AAF, SOUND),  # Tai scripts
+    (0x1B00, 0x1B7F, SOUND),  # Balinese
+    (0x3005, 0x3007, IDEOGRAPH),
+    (0x3040, 0x312F, SOUND),  # Kana and Bopomofo
+    (0x31A0, 0x31FF, SOUND),
+    (0x3400, 0xA48F, IDEOGRAPH),  # Han and Yi
+    (0xA980, 0xA9FF, SOUND),  # Javanese
+    (0xF900, 0xFAFF, IDEOGRAPH),
+    (0xFF66, 0xFF9F, SOUND),  # Half-width Kana
+    (0x20000, _LAST_LETTER, IDEOGRAPH),
+]
 
 
 @dataclass(frozen=True)
@@ -62,6 +80,15 @@ def non_blanks() -> np.ndarray:
     return mix(folded)
 
 
+@cache
+def unspaced() -> np.ndarray:
+    """For each code point of a script without spaces, whether it is an IDEOGRAPH or a SOUND; zero for the others."""
+    kinds = np.zeros(sys.maxunicode + 1, np.uint8)
+    for first, last, kind in _UNSPACED:
+        kinds[first : last + 1] = kind
+    return kinds
+
+
 def join_texts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The code points of the texts, each between line feeds, and where each text starts (and one more would)."""
     codes = np.frombuffer("\n".join(["", *texts, ""]).encode("utf-32-le"), "<u4")
@@ -69,12 +96,29 @@ def join_texts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def split_words(texts: list[str], alphabet: np.ndarray) -> Words:
-    """The runs of an alphabet's characters.
+    """The runs of an alphabet's characters."""
+    return _split(*join_texts(texts), alphabet)
+
+
+def split_unspaced(texts: list[str], alphabet: np.ndarray) -> Words:
+    """Like :func:`split_words`, but each character of a script without spaces is a word of its own."""
+    codes, text_starts = join_texts(texts)
+    kinds = unspaced()[codes]
+    breaks = np.flatnonzero(kinds[:-1] | kinds[1:]) + 1
+    if not len(breaks):
+        return _split(codes, text_starts, alphabet)
+    words = _split(np.insert(codes, breaks, ord(" ")), text_starts + np.searchsorted(breaks, text_starts), alphabet)
+    spaces = breaks + np.arange(len(breaks))
+    starts, ends = (offsets - np.searchsorted(spaces, offsets) for offsets in (words.starts, words.ends))
+    return Words(codes, text_starts, words.bounds, starts, ends, words.hashes)
+
+
+def _split(codes: np.ndarray, text_starts: np.ndarray, alphabet: np.ndarray) -> Words:
+    """The words of joined texts.
 
     A word's hash is the difference of a polynomial's running sum at the separators around it, so the characters
     can be taken a window at a time however long a text or a word is.
     """
-    codes, text_starts = join_texts(texts)
     powers, inverse_powers = _powers(1), _powers(-1)
     found, total = [], np.uint64(0)
     for at in range(0, len(codes), WINDOW):
