@@ -41,6 +41,8 @@ _DIGEST = re.compile(
 )
 # Words and numbers, alone or joined as in snake_case, kebab-case, paths and camelCase.
 _IDENTIFIER = re.compile(r"(?:(?:[A-Z]++|[a-z]*+(?:[A-Z][a-z]{2,}+)*+)[0-9]*+(?:[_/+-]|$))++")
+# Letters of one case that are too many to pass for a word or an abbreviation by their number alone.
+_LONG_RUN = re.compile(r"[a-z]{8,}|[A-Z]{8,}")
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
@@ -49,7 +51,8 @@ def secret_spans(text: Column | str, vocabulary: str, max_ratio: float = 1.9, mi
     """The list of (``kind``, ``start``, ``end``) in code points, by start; it is empty for null and empty texts.
 
     Matches of KNOWN_FORMS are always listed, also where kinds overlap. Any other run of ``min_length`` or more base-64
-    characters is RANDOM if it has at most ``max_ratio`` characters per token and is no digest or identifier.
+    characters is RANDOM if it has at most ``max_ratio`` characters per token and is no digest or identifier. The long
+    runs of letters in an identifier must tokenize like words, that is above ``max_ratio``.
     ``vocabulary`` is a tiktoken rank file; it is read here and sent to the executors.
     """
     ranks = Path(vocabulary).read_bytes()
@@ -90,12 +93,22 @@ def _random_spans(
     return [
         (RANDOM, *match.span())
         for match in candidate.finditer(text)
-        if not _IDENTIFIER.fullmatch(_DIGEST.sub("", match[0]))
+        if not _is_identifier(_DIGEST.sub("", match[0]), encoding, max_ratio)
         and reported.find(0, *match.span()) >= 0
-        and len(match[0]) <= max_ratio * _token_count(match[0], encoding)
+        and _tokenizes_badly(match[0], encoding, max_ratio)
     ]
 
 
+def _is_identifier(string: str, encoding: tiktoken.Encoding, max_ratio: float) -> bool:
+    if not _IDENTIFIER.fullmatch(string):
+        return False
+    return not any(_tokenizes_badly(run, encoding, max_ratio) for run in _LONG_RUN.findall(string))
+
+
+def _tokenizes_badly(string: str, encoding: tiktoken.Encoding, max_ratio: float) -> bool:
+    return len(string) <= max_ratio * _token_count(string, encoding)
+
+
 def _token_count(string: str, encoding: tiktoken.Encoding, step: int = 1024) -> int:
     """Counted a stretch at a time, because merging takes quadratic time in the length of an unbroken run."""
     return sum(len(encoding.encode_ordinary(string[at : at + step])) for at in range(0, len(string), step))
