@@ -12,6 +12,7 @@ from geoloom.functions.tags import parse_tags
 from geoloom.functions.text import rounded, row_json, whole_number
 from geoloom.operators.dissolve import dissolve_parts
 from geoloom.operators.layers import explode_points, point_layer, reproject
+from geoloom.operators.ranking import add_serial
 from geoloom.operators.spatial_join import points_in_polygons, spatial_join
 from geoloom.operators.tables import aggregate, union_all
 from geoloom.plans.boundaries import LABELLED_AREAS
@@ -29,6 +30,7 @@ from geoloom.sources.tables import Tables
 
 # West, south, east and north, in degrees.
 DEFAULT_WINDOW = (-79.40926551818849, 43.65087315871548, -79.38926696777345, 43.660405303140934)
+FEATURES_PER_FILE = 10_000
 POPULOUS_COUNTY = 100_000
 CONTINENT_LAYERS = ("places", "river", "ecoregion")
 
@@ -40,7 +42,7 @@ def export_geojson_window(
 ) -> DataFrame:
     """Export the named, tagged street-map polygons that meet a window as GeoJSON, whole and in degrees.
 
-    Writes ``window_geojson``, which holds the FeatureCollection ``window.geojson``.
+    Writes ``window_geojson``: numbered FeatureCollections, each a range of up to FEATURES_PER_FILE features by fid.
     """
     west, south, east, north = map(double, window)
     low, high = MERCATOR.forward(west, south), MERCATOR.forward(east, north)
@@ -59,8 +61,11 @@ def export_geojson_window(
             f"{markup.geojson_feature('geom', _PROPERTIES)} AS feature",
         )
     )
+    numbered = add_serial(features.select("fid", "feature"), "serial", ["fid"])
+    part = f"(serial - 1) div {FEATURES_PER_FILE}"
+    file_name = f"format_string('window_%08d.geojson', {part})"
     store = Store(spark, output)
-    write_documents(store, "window_geojson", features, "'window.geojson'", "feature", "0", "fid", FEATURE_COLLECTION)
+    write_documents(store, "window_geojson", numbered, file_name, "feature", part, "fid", FEATURE_COLLECTION)
     return features
 
 
