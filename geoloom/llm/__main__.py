@@ -14,10 +14,13 @@ JOBS = (
     jobs.document_perplexities,
     jobs.document_secrets,
     jobs.exact_duplicates,
+    jobs.hard_negatives,
     jobs.near_duplicates,
     jobs.packed_pieces,
     jobs.pages_without_boilerplate,
     jobs.repeated_passages,
+    jobs.spelling_variants,
+    jobs.token_counts,
     jobs.toxicity_scores,
 )
 

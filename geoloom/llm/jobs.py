@@ -1,7 +1,8 @@
 """The corpus jobs: each applies one operator to a whole table in the folder ``source`` and reports on every row.
 
-The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text) and
-``pages`` (page_id, url, html). ``tokenizers`` is the folder of vocabulary files, by default ``$TOKENIZER_DIR``.
+The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text), ``pages``
+(page_id, url, html) and ``embeddings`` (vec_id, embedding, label). ``tokenizers`` is the folder of vocabulary files,
+by default ``$TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
@@ -14,17 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 from geoloom.llm.boilerplate import drop_boilerplate, url_host, visible_text
 from geoloom.llm.decontamination import flag_leaks
 from geoloom.llm.digest_index import DigestIndex
+from geoloom.llm.hard_negatives import mine_hard_negatives
 from geoloom.llm.language import LanguageIdentifier
 from geoloom.llm.ngram_counts import train_kneser_ney
 from geoloom.llm.packing import pack
 from geoloom.llm.secret_scan import KNOWN_FORMS, RANDOM, find_secrets
 from geoloom.llm.simhash import near_duplicate_classes
+from geoloom.llm.spelling import group_variants, word_occurrences
 from geoloom.llm.substring_dedup import remove_repeats
+from geoloom.llm.token_counts import TokenCounter
 from geoloom.llm.tokenizing import Vocabulary
 from geoloom.llm.toxicity import ToxicityTagger
 
 FOLD = "crc32(string(doc_id)) % 5"
 END_OF_DOCUMENT_ID = 2
+CONTEXT_TOKENS = 4096
+MIN_VARIANT_LENGTH = 6
+ANCHORS = "vec_id % 50 = 0"
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -98,7 +105,7 @@ def packed_pieces(spark: SparkSession, source: str, tokenizers: str | None = Non
 def pack_for_training(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """The pieces of sequences of 4096 tokens of the word-level BPE vocabulary, with their ids and a CRC-32 of those."""
     path = _vocabulary_file(tokenizers, "word_bpe_49k.json")
-    pieces = pack(docs, Vocabulary.from_file(path, END_OF_DOCUMENT_ID, word_by_word=True), sequence_length=4096)
+    pieces = pack(docs, Vocabulary.from_file(path, END_OF_DOCUMENT_ID, word_by_word=True), sequence_length=CONTEXT_TOKENS)
     checksum = "crc32(ids) AS ids_crc32"
     return pieces.selectExpr("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
@@ -149,6 +156,25 @@ def pages_without_boilerplate(spark: SparkSession, source: str) -> DataFrame:
     return drop_boilerplate(pages.select("page_id", url_host("url").alias("host"), visible_text("html").alias("text")))
 
 
+def spelling_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Link each word of six letters and five occurrences to a spelling one edit away that is five times as common."""
+    words = word_occurrences(read_table(spark, source, "documents"), MIN_VARIANT_LENGTH)
+    return group_variants(words, MIN_VARIANT_LENGTH)
+
+
+def token_counts(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
+    """Count each document's bytes and SentencePiece tokens, and tell whether it overflows a context of 4096 tokens."""
+    counter = TokenCounter.from_file(_vocabulary_file(tokenizers, "piece_bpe_32k.model"))
+    counted = read_table(spark, source, "documents").select("doc_id", "text", counter.count("text").alias("n_tokens"))
+    n_bytes = "bigint(coalesce(octet_length(text), 0)) AS n_bytes"
+    return counted.selectExpr("doc_id", n_bytes, "n_tokens", f"n_tokens > {CONTEXT_TOKENS} AS over_limit")
+
+
+def hard_negatives(spark: SparkSession, source: str) -> DataFrame:
+    """Find for every fiftieth embedding five positives, and for each three negatives with 50 to 95% of its score."""
+    return mine_hard_negatives(read_table(spark, source, "embeddings"), ANCHORS)
+
+
 def expected_result_sql(job: str) -> str:
     """The DuckDB query over the input tables that states the result of a job, for those that have one."""
     return resources.files(__package__).joinpath(f"{job}.sql").read_text("utf-8")

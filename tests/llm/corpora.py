@@ -9,6 +9,7 @@ from collections.abc import Callable, Hashable, Iterable
 from itertools import combinations
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 SYLLABLES = {
     "north": "ka ko ku ta to tu ra ro sk st ng".split(),
@@ -71,6 +72,12 @@ def clashes_survive(rows: list) -> bool:
     return all(row[name] == "mine" for row in rows for name in CLASHING)
 
 
+def column(source: str, table: str, name: str) -> dict:
+    """The values of one column of a sample table, by the table's first column."""
+    rows = pq.read_table(f"{source}/{table}.parquet")
+    return dict(zip(rows[0].to_pylist(), rows[name].to_pylist()))
+
+
 def plain_words(text: str | None) -> list[str]:
     return re.findall(r"[^\W_]+", (text or "").lower())
 
