@@ -17,6 +17,7 @@ POINTS, LINES, POLYGONS = 0, 1, 2
 
 SHAPE = "binary"
 POSITION = "struct<x: double, y: double>"
+VERTEX = "struct<x: double, y: double, z: double>"
 BOX = "struct<xmin: double, ymin: double, xmax: double, ymax: double>"
 SEGMENT = "struct<x1: double, y1: double, x2: double, y2: double>"
 
@@ -40,12 +41,9 @@ FUNCTIONS = {
         Function("rectangle", "box", SHAPE, "A box as a polygon"),
         Function("hull_of", "positions", SHAPE, "The convex hull of an array of positions"),
         Function("from_wkt", "text", SHAPE, "Parsed WKT; null if it is malformed"),
-        Function("with_coordinates", "shape, coordinates", SHAPE, "The shape with new geo_coordinates"),
-        Function("with_z", "shape, z", SHAPE, "The shape in three dimensions, at one height"),
         Function("collect", "shapes, dimension", SHAPE, "One multi shape of all members of that dimension"),
         Function("multi", "shape, dimension", SHAPE, "The shape's members of that dimension, as a multi shape"),
         Function("wkt", "shape", "string", "WKT that keeps every digit"),
-        Function("coordinates", "shape", f"array<array<array<{POSITION}>>>", "Vertices by member and ring"),
         Function("vertices", "shape", f"array<{POSITION}>", "All vertices, closing ones included"),
         Function("members", "shape", f"array<{SHAPE}>", "The single shapes in it, in stored order"),
         Function("segments", "shape", f"array<{SEGMENT}>", "Its segments of positive length"),
@@ -88,6 +86,20 @@ FUNCTIONS = {
         Function("triangulate", "polygons", SHAPE, "A collection of triangles that cover it exactly"),
         Function("affine", "shape, fx, fy, dx, dy", SHAPE, "The shape scaled about the origin, then shifted"),
     ],
+    "Paths": [
+        Function("coordinates", "shape", f"array<array<array<{VERTEX}>>>", "Vertices by member and ring, with any z"),
+        Function("from_coordinates", "coordinates, dimension", SHAPE, "A multi shape from sound geo_coordinates"),
+        Function("with_coordinates", "shape, coordinates", SHAPE, "The shape with new geo_coordinates"),
+        Function("with_vertices", "shape, vertices", SHAPE, "The shape with as many other vertices, in stored order"),
+        Function("with_z", "shape, z", SHAPE, "The shape in three dimensions, at one height"),
+        Function("outline", "shape", SHAPE, "A collection of its points, its lines and the rings of its polygons"),
+        Function(
+            "chain",
+            "arcs",
+            f"array<struct<src: bigint, dst: bigint, least: bigint, geom: {SHAPE}>>",
+            "Such structs joined end to end, with the least of their marks; a node may begin and end one line each",
+        ),
+    ],
     "Validity": [
         Function("inspect", "bytes, dimension", f"struct<status: string, bbox: {BOX}>", "See layers.inspect_shapes"),
         Function("try_bounds", "bytes", BOX, "The bounding box of untrusted WKB; null if it is unreadable or empty"),
@@ -124,6 +136,15 @@ FUNCTIONS = {
         Function("geodesic_distance", "lon1, lat1, lon2, lat2", "double", "Metres on the WGS84 ellipsoid"),
         Function("destination", "lon, lat, azimuth, metres", POSITION, "Where a geodesic on the WGS84 ellipsoid ends"),
     ],
+    "Variants": [
+        Function("json_value", "text", "variant", "Exactly one JSON value, or null; of repeated keys the last counts"),
+        Function(
+            "json_paths",
+            "variant",
+            "array<struct<path: string, json_type: string, n_values: bigint>>",
+            "How many values of each type lie at each path, such as $.a[].b",
+        ),
+    ],
     "Documents": [
         Function("json_object", "text", "string", "The text on one line if it is exactly one JSON object, else null"),
         Function("json_indented", "json", "string", "JSON with line breaks and indents"),

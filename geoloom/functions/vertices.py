@@ -1,4 +1,4 @@
-"""Functions that redraw a shape vertex by vertex."""
+"""Functions that redraw a shape vertex by vertex. Vertices keep their heights, and new ones take them linearly."""
 
 from __future__ import annotations
 
@@ -17,7 +17,9 @@ def map_paths(shape: str, redraw: str, keep: str = "true") -> str:
 
 def map_vertices(shape: str, move: Callable[[str, str], str]) -> str:
     """The shape with each vertex moved to the position ``move(x, y)``."""
-    return map_paths(shape, f"transform(_path, _vertex -> {move('_vertex.x', '_vertex.y')})")
+    moved = f"transform(_path, _vertex -> {move('_vertex.x', '_vertex.y')})"
+    at_height = "IF(_to IS NULL, NULL, struct(_to.x, _to.y, _from.z))"
+    return map_paths(shape, f"zip_with(_path, {moved}, (_from, _to) -> {at_height})")
 
 
 def snap_to_grid(shape: str, size: float) -> str:
@@ -28,7 +30,17 @@ def snap_to_grid(shape: str, size: float) -> str:
 
 def drop_repeats(lines: str) -> str:
     """Lines without vertices that equal the one before, and without members that shrink to a point."""
-    return map_paths(lines, "filter(_path, (_vertex, _k) -> _k = 0 OR _vertex <> _path[_k - 1])", "size(_path) > 1")
+    return map_paths(lines, without_repeats("_path"), "size(_path) > 1")
+
+
+def without_repeats(path: str) -> str:
+    """An array of vertices without those that lie where the one before does."""
+    return f"filter({path}, (_vertex, _k) -> _k = 0 OR {apart('_vertex', f'{path}[_k - 1]')})"
+
+
+def apart(a: str, b: str) -> str:
+    """True if two vertices differ in position, whatever their heights."""
+    return f"({a}.x <> {b}.x OR {a}.y <> {b}.y)"
 
 
 def densify(shape: str, max_length: float) -> str:
@@ -77,4 +89,4 @@ def _starts_and_ends(array: str) -> str:
 
 
 def _along(fraction: str) -> str:
-    return position(f"_a.x + (_b.x - _a.x) * {fraction}", f"_a.y + (_b.y - _a.y) * {fraction}")
+    return f"struct({', '.join(f'_a.{axis} + (_b.{axis} - _a.{axis}) * {fraction} AS {axis}' for axis in 'xyz')})"

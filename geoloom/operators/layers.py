@@ -133,13 +133,16 @@ def explode_members(layer: DataFrame) -> DataFrame:
     return with_srid(bounded.where("bbox IS NOT NULL"), srid_of(layer))
 
 
-def explode_vertices(layer: DataFrame) -> DataFrame:
-    """One point per stored vertex, closing ones included, with ``member_no`` and ``vertex_no`` from 1."""
+def explode_vertices(layer: DataFrame, axes: str = "xy") -> DataFrame:
+    """One point per stored vertex, closing ones included, with ``member_no`` and ``vertex_no`` from 1.
+
+    With the axes 'xyz' it also has its height, or null.
+    """
     members = layer.selectExpr("* EXCEPT (geom, bbox)", "posexplode(geo_coordinates(geom)) AS (_member, _paths)")
     vertices = members.selectExpr("* EXCEPT (_paths)", "posexplode(flatten(_paths)) AS (_vertex, _at)")
-    return vertices.selectExpr(
-        "* EXCEPT (_member, _vertex, _at)", "_member + 1 AS member_no", "_vertex + 1 AS vertex_no", "_at.x", "_at.y"
-    )
+    numbers = ("_member + 1 AS member_no", "_vertex + 1 AS vertex_no")
+    points = vertices.selectExpr("* EXCEPT (_member, _vertex, _at)", *numbers, *(f"_at.{axis}" for axis in axes))
+    return with_srid(points, srid_of(layer))
 
 
 def with_line_ends(lines: DataFrame) -> DataFrame:
