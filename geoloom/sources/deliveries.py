@@ -26,12 +26,14 @@ def load_feed_files(spark: SparkSession, folder: str, output: str | None = None)
     """Load the text files below ``<folder>/<feed>`` into the typed tables ``feeds/<feed>``, and account for every line.
 
     Bad lines go to ``feed_bad_lines/<feed>`` with their file, line number and problem. Returns each line's ``feed``,
-    ``file_name``, ``file_line``, ``status`` and, if it was loaded, its ``field_values``. Headers are left out.
+    ``file_name``, ``file_line``, ``status`` and, if it was loaded, its ``field_values``. Headers are left out. Files of
+    any name are read, and named by their path below the feed. Of a feed that is an export, the current version counts.
     """
     store = Store(spark, output)
 
     def load(feed: str) -> DataFrame:
-        lines = read_lines(spark, f"{folder}/{feed}", schemas.FEED_ENCODINGS.get(feed, "UTF-8"))
+        files = Store(spark, folder).location(feed) or f"{folder}/{feed}"
+        lines = read_lines(spark, files, schemas.FEED_ENCODINGS.get(feed, "UTF-8"))
         layout = schemas.FEEDS.get(feed)
         parsed = layout.parse(lines) if layout else parse_by_header(lines, "\t", schemas.ARTICLE_COLUMNS)
         parsed = Parsed(materialize(parsed.checked), parsed.columns)
@@ -39,7 +41,7 @@ def load_feed_files(spark: SparkSession, folder: str, output: str | None = None)
         store.write(f"feed_bad_lines/{feed}", parsed.bad_lines)
         return parsed.account.selectExpr(
             f"{quote(feed)} AS feed",
-            "url_decode(replace(substring_index(file_name, '/', -1), '+', '%2B')) AS file_name",
+            "file_name",
             "line_no AS file_line",
             "IF(problem IS NULL, 'loaded', 'bad') AS status",
             "field_values",

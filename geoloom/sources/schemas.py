@@ -55,9 +55,12 @@ TABLES = {
 
 LAYER_SRIDS = {"admin_areas": DEGREES_SRID, "world_layers": DEGREES_SRID, "map_features": MERCATOR_SRID}
 
-# The layers that do not hold polygons.
 POINT_LAYERS = ("points",)
 LINE_LAYERS = ("lines", "river", "contour", "railroad")
+POLYGON_LAYERS = tuple("polygons subunit state county district block town basin ecoregion climate".split())
+LAYER_DIMENSIONS = {
+    name: dimension for dimension, names in enumerate((POINT_LAYERS, LINE_LAYERS, POLYGON_LAYERS)) for name in names
+}
 
 DAYS = range(1, 32)
 INDICATOR_TYPE = "decimal(28,8)"

@@ -14,15 +14,19 @@ from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geoloom.filesystem import FileSystem
 from geoloom.functions.sql import identifier, let, once, quote
 from geoloom.functions.text import guarded_cast
 from geoloom.operators.ranking import add_serial
 from geoloom.operators.skew import join_back
-from geoloom.operators.tables import aggregate, lookup
+from geoloom.operators.tables import aggregate, lookup, union_all
 from geoloom.session import materialize
+from geoloom.sources.files import Files
 
 MAX_COLUMNS = 2_000
 
+# The paths that Spark's readers take for bookkeeping and skip, or cannot open for a colon in the name.
+_PASSED_OVER = r"/[._]|\._COPYING_(/|\z)|:[^/]*\z"
 _TIMESTAMP = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)"
 
 
@@ -71,7 +75,7 @@ class Delimited:
             lines = lines.where("line_no > 1")
         if self.comment:
             lines = lines.where(f"startswith(line_text, {quote(self.comment)}) IS NOT TRUE")
-        return _typed(lines, _split(self.delimiter, self.quoting), self.columns, self.null)
+        return _typed(lines, split_fields(self.delimiter, self.quoting), self.columns, self.null)
 
 
 @dataclass(frozen=True)
@@ -92,10 +96,8 @@ def parse_by_header(lines: DataFrame, delimiter: str, expected: Sequence[str] =
     The records have the ``expected`` columns and then all others that any header names. A name that is empty, is
     ``line_id``, repeats, or differs from another only by case gets a number, as in ``Label_2``, so no column is lost.
     """
-    fields = _split(delimiter, quoting=True)
-    nth = "size(filter(slice(_names, 1, _at), _other -> _other = _name))"
-    header = let(f"transform(_names, (_name, _at) -> concat({nth}, ':', _name))", _names=fields)
-    headers = lines.where("line_no = 1").selectExpr("file_name", "line_id", f"{header} AS _header")
+    fields = split_fields(delimiter)
+    headers = lines.where("line_no = 1").selectExpr("file_name", "line_id", f"{headings(fields)} AS _header")
     body = lookup(
         lines.where("line_no > 1"), headers, {"file_name": "file_name"}, "_header", first_by="line_id", join=join_back
     )
@@ -104,17 +106,23 @@ def parse_by_header(lines: DataFrame, delimiter: str, expected: Sequence[str] =
     checked = body.selectExpr("*", once(fields, "_fields")).selectExpr("*", f"{problem} AS problem")
     columns = [
         f"nullif(get(_fields, int(array_position(_header, {quote(heading)})) - 1), '') AS {identifier(name)}"
-        for heading, name in _column_names(headers, expected).items()
+        for heading, name in column_names(headers, expected, ["line_id"]).items()
     ]
     return Parsed(checked, columns)
 
 
-def _column_names(headers: DataFrame, expected: Sequence[str]) -> dict[str, str]:
-    """A column name of its own for each heading, which is the number of equal names before it, a colon and a name."""
+def headings(names: str) -> str:
+    """An array of names made distinct: each is given the number of equal names before it, and a colon."""
+    nth = "size(filter(slice(_names, 1, _at), _other -> _other = _name))"
+    return let(f"transform(_names, (_name, _at) -> concat({nth}, ':', _name))", _names=names)
+
+
+def column_names(headers: DataFrame, expected: Sequence[str], reserved: Sequence[str]) -> dict[str, str]:
+    """A column name of its own, and none of the ``reserved`` ones, for each of the :func:`headings` in ``_header``."""
     found = headers.selectExpr("explode(_header) AS heading").distinct().take(MAX_COLUMNS + 1)
     if len(found) > MAX_COLUMNS:
         raise ValueError(f"The headers name over {MAX_COLUMNS} columns; some files probably have no header")
-    names, taken = {}, {"", "line_id"}
+    names, taken = {}, {"", *reserved}
     for heading in dict.fromkeys([*(f"0:{name}" for name in expected), *sorted(row.heading for row in found)]):
         plain = heading.partition(":")[2]
         candidates = chain([plain], (f"{plain}_{number}" for number in count(2)))
@@ -140,18 +148,8 @@ def decode(line_bytes: str, encoding: str = "UTF-8") -> str:
 
 
 def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """The lines of text files, ready for the parsers, with their ``line_bytes``. ``file_name`` is the file's URI.
-
-    Large files are read and numbered in parallel. A line ends at a line feed, with or without a carriage return.
-    """
-    raw = "binary(value)"
-    scanned = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS _block",
-        "monotonically_increasing_id() AS _order",
-        f"IF(endswith({raw}, X'0D'), substring({raw}, 1, octet_length(value) - 1), {raw}) AS line_bytes",
-    )
-    numbered = add_serial(scanned, "line_id", ["file_name", "_block", "_order"])
+    """The lines of :func:`scan_lines`, ready for the parsers. Large files are read and numbered in parallel."""
+    numbered = add_serial(scan_lines(spark, path), "line_id", ["file_name", "_block", "_order"])
     starts = materialize(aggregate(numbered, ["file_name"], "min(line_id) AS _start"))
     text = f"{decode('line_bytes', encoding)} AS line_text"
     return join_back(numbered, starts, ["file_name"]).selectExpr(
@@ -159,8 +157,36 @@ def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataF
     )
 
 
-def _split(delimiter: str, quoting: bool) -> str:
-    """The array of a line's fields; null if its quotes do not pair up."""
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name`` and ``line_bytes`` of the lines in a file, in all below a folder, or in all that a glob matches.
+
+    Files are named as by :meth:`Files.below`, and read whatever they are called; the matches of a glob keep their whole
+    path. A line ends at a line feed, with or without a carriage return. ``_block`` and ``_order`` sort a file's lines.
+    """
+    raw, storage = "binary(value)", FileSystem(spark, path)
+    scanned = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    columns = (
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
+        "_metadata.file_block_start AS _block",
+        "monotonically_increasing_id() AS _order",
+        f"IF(endswith({raw}, X'0D'), substring({raw}, 1, octet_length(value) - 1), {raw}) AS line_bytes",
+    )
+    if not storage.exists(path):
+        return scanned.selectExpr(*columns).withColumnRenamed("path", "file_name")
+    listing, root = Files.below(spark, path).listing, storage.qualified(path)
+    within = f"IF(path = {quote(root)}, concat('/', file_name), substring(path, {len(root) + 1}))"
+    is_passed_over = f"{within} RLIKE {quote(_PASSED_OVER)}"
+    lines = scanned.where("NOT contains(_metadata.file_name, ':')").selectExpr(*columns)
+    lines = join_back(lines, listing.where(f"NOT {is_passed_over}").drop("size"), ["path"], "inner").drop("path")
+    others = listing.where(f"size > 0 AND {is_passed_over}")
+    if others.isEmpty():
+        return lines
+    as_lines = ("file_name", "offset AS _block", "0L AS _order", "record AS line_bytes")
+    return union_all(lines, Files(others).records("lines").selectExpr(*as_lines))
+
+
+def split_fields(delimiter: str, quoting: bool = True) -> str:
+    """The array of the fields in ``line_text``; null if its quotes do not pair up."""
     separator = re.escape(delimiter)
     unquoted = f"split(line_text, {quote(separator)}, -1)"
     if not quoting:
