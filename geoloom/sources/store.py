@@ -62,38 +62,48 @@ class Store:
         if path is None:
             raise FileNotFoundError(f"{self.folder} holds no table {name}")
         note = self.note(path)
-        reader = self.spark.read.schema(StructType.fromJson(note))
+        reader = self.spark.read.schema(StructType.fromJson(note)).option("ignoreInvalidPartitionPaths", True)
         earlier = (f"{self.folder}/{name}/{version}" for version in note.get("extends", ()))
         return reader.parquet(*earlier, path)
 
     def note(self, version: str) -> dict:
-        """What was committed with a version of a table: its schema, and the earlier versions that it ``extends``."""
+        """What was committed with a version of a table: its schema and layout, and the versions that it ``extends``."""
         return json.loads(self._storage.read(f"{version}/{COMMIT_FILE}"))
 
     def size(self, name: str) -> int:
         """The bytes in the folder of the current version."""
         return self._storage.size(self.location(name))
 
-    def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = (), **facts: object) -> DataFrame:
         """Replace a Parquet table and return it, read back. Each value of ``partition_by`` gets a folder."""
         schema = frame.schema
-        path = self.publish(name, frame.write.partitionBy(*partition_by).parquet, schema.json())
+        note = schema.jsonValue() | {"partition_by": list(partition_by)} | facts
+        path = self.publish(name, frame.write.partitionBy(*partition_by).parquet, json.dumps(note))
         return self.spark.read.schema(schema).parquet(path)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table without partitions, wholly or not at all, and return it. Old files stay as they are.
+    def append(self, name: str, rows: DataFrame, **facts: object) -> DataFrame:
+        """Add rows to a table, wholly or not at all, and return it. ``facts`` go into the note of the same commit.
 
-        Raises ValueError if the rows have other columns than the table, or are in another coordinate system.
+        The rows are partitioned and clustered like the table, and old files stay as they are. One job may append at a
+        time. Raises ValueError if the rows have other columns than the table, or are in another coordinate system.
         """
         current = self.location(name)
         if current is None:
-            return self.write(name, rows)
+            return self.write(name, rows, **facts)
         table, note = self.read(name), self.note(current)
         require_same_srid(srid_of(rows), srid_of(table))
-        if dict(rows.dtypes) != dict(table.dtypes) or any("=" in child for child in self._storage.names(current)):
-            raise ValueError(f"Can append to {name} only if it has no partitions and the columns {rows.dtypes}")
-        note["extends"] = [*note.get("extends", ()), current.rsplit("/", 1)[1]]
-        self.publish(name, rows.write.parquet, json.dumps(note))
+        if dict(rows.dtypes) != dict(table.dtypes):
+            raise ValueError(f"Can append to {name} only rows with the columns {table.dtypes}, not {rows.dtypes}")
+        partition_by = note["partition_by"]
+        rows = _clustered(rows, srid_of(table), partition_by, note.get("cluster_key"))
+
+        def write(path: str) -> None:
+            rows.write.partitionBy(*partition_by).parquet(path)
+            if self.location(name) != current:
+                raise RuntimeError(f"Another job changed {name} meanwhile; nothing was appended")
+
+        extends = [*note.get("extends", ()), current.rsplit("/", 1)[1]]
+        self.publish(name, write, json.dumps(note | facts | {"extends": extends}))
         return self.read(name)
 
     def write_layer(
@@ -111,12 +121,8 @@ class Store:
         """
         require_same_srid(srid_of(layer), srid)
         layer = with_srid(layer, srid).selectExpr("*", f"{srid} AS srid")
-        if cluster_key:
-            half_width = WORLD_HALF_WIDTH_DEGREES if srid == DEGREES_SRID else WORLD_HALF_WIDTH_METRES
-            order = [*partition_by, "_curve", cluster_key]
-            curved = layer.selectExpr("*", f"{z_order('bbox', half_width)} AS _curve")
-            layer = curved.repartitionByRange(*order).sortWithinPartitions(*order).drop("_curve")
-        return self.write(name, layer, partition_by)
+        layer = _clustered(layer, srid, partition_by, cluster_key)
+        return self.write(name, layer, partition_by, cluster_key=cluster_key)
 
     def merge(self, name: str, rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
         """Store a table's current ``rows``, with the columns of ``changes``, which has one row per key, set in them.
@@ -132,3 +138,12 @@ class Store:
 
     def _versions(self, name: str) -> list[int]:
         return [int(match[1]) for match in map(_VERSION.fullmatch, self.children(name)) if match]
+
+
+def _clustered(layer: DataFrame, srid: int | None, partition_by: Sequence[str], cluster_key: str | None) -> DataFrame:
+    if not cluster_key:
+        return layer
+    half_width = WORLD_HALF_WIDTH_DEGREES if srid == DEGREES_SRID else WORLD_HALF_WIDTH_METRES
+    order = [*partition_by, "_curve", cluster_key]
+    curved = layer.selectExpr("*", f"{z_order('bbox', half_width)} AS _curve")
+    return curved.repartitionByRange(*order).sortWithinPartitions(*order).drop("_curve")
