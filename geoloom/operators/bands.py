@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from geoloom.functions.geometry import POLYGONS, position
-from geoloom.functions.sql import let
+from geoloom.functions.sql import double, let
 from geoloom.functions.text import without_nan
 from geoloom.operators.grids import Grid
 from geoloom.operators.layers import with_shape
@@ -17,7 +20,7 @@ from geoloom.session import shuffle_partitions
 BLOCK = 32
 
 # A square's corners in order around it: the column that holds the value, and the offset from its first pixel.
-_CORNERS = (("_nw", 0, 0), ("_ne", 1, 0), ("_se", 1, 1), ("_sw", 0, 1))
+CORNERS = (("_nw", 0, 0), ("_ne", 1, 0), ("_se", 1, 1), ("_sw", 0, 1))
 
 
 @dataclass(frozen=True)
@@ -36,6 +39,10 @@ class Levels:
         lowest, highest = ("NULL" if band is None else band for band in (self.lowest, self.highest))
         return f"int(least(greatest(floor({value} / {self.step}), {lowest}), {highest}))"
 
+    def floor(self, band: str) -> str:
+        """The level at which a band begins."""
+        return f"({band}) * {self.step}"
+
     def limits(self, band: str) -> list[str]:
         """Select items ``amin`` and ``amax``, which are null at an open end."""
         lowest, highest = ("NULL" if band is None else band for band in (self.lowest, self.highest))
@@ -45,25 +52,51 @@ class Levels:
         ]
 
 
-def band_patches(pixels: DataFrame, grid: Grid, levels: Levels) -> DataFrame:
+@dataclass(frozen=True)
+class ListedLevels:
+    """Any ascending levels. Band n holds the values that reach n of them, so the first and last are open-ended."""
+
+    values: Sequence[float]
+
+    def __post_init__(self):
+        if not self.values or not all(low < high for low, high in pairwise([-math.inf, *self.values, math.inf])):
+            raise ValueError(f"Levels must be finite and ascend, unlike {self.values}")
+
+    def band(self, value: str) -> str:
+        """The number of the band that holds a value, by binary search."""
+
+        def among(first: int, last: int) -> str:
+            if first == last:
+                return str(first)
+            middle = (first + last) // 2
+            return f"IF({value} < {double(self.values[middle])}, {among(first, middle)}, {among(middle + 1, last)})"
+
+        return among(0, len(self.values))
+
+    def floor(self, band: str) -> str:
+        """The level at which a band begins; null for the lowest."""
+        return f"get(array({', '.join(map(double, self.values))}), {band} - 1)"
+
+    def limits(self, band: str) -> list[str]:
+        """Select items ``amin`` and ``amax``, which are null at an open end."""
+        return [f"{self.floor(band)} AS amin", f"{self.floor(f'{band} + 1')} AS amax"]
+
+
+def band_patches(pixels: DataFrame, grid: Grid, levels: Levels | ListedLevels) -> DataFrame:
     """A layer with the polygons of each ``band`` within each block of the raster; dissolve it for whole bands.
 
     Every square of four neighbouring pixel centres with data takes part. Crossings are interpolated linearly, and a
     saddle's high corners connect if the mean of the corners reaches the level. The pixels are shuffled once, into
     blocks, and all further grouping stays within a block.
     """
-    squares = _squares(pixels)
-    corners = ", ".join(name for name, _, _ in _CORNERS)
-    ranged = squares.selectExpr(
-        "*", f"{levels.band(f'least({corners})')} AS _low", f"{levels.band(f'greatest({corners})')} AS _high"
-    )
-    banded = ranged.selectExpr("*", "_low = _high AS _plain", "explode(sequence(_low, _high)) AS band")
+    squares = banded_squares(pixels, levels)
+    banded = squares.selectExpr("*", "_low = _high AS _plain", "explode(sequence(_low, _high)) AS band")
 
     # Neighbouring squares that lie wholly in one band are drawn as one rectangle.
     run = "_sx - row_number() OVER (PARTITION BY _bx, _by, band, _sy, _plain ORDER BY _sx)"
     square = _rectangle(grid, "_sx", "_sx")
-    from_floor = f"IF(band = _low, {square}, {_at_or_above(grid, f'band * {levels.step}')})"
-    from_ceiling = _at_or_above(grid, f"(band + 1) * {levels.step}")
+    from_floor = f"IF(band = _low, {square}, {_at_or_above(grid, levels.floor('band'))})"
+    from_ceiling = _at_or_above(grid, levels.floor("band + 1"))
     piece = let(f"IF(band = _high, _region, geo_difference(_region, {from_ceiling}))", _region=from_floor)
     pieces = aggregate(
         banded.selectExpr("*", f"{run} AS _run", f"IF(_plain, NULL, {piece}) AS _piece"),
@@ -75,8 +108,11 @@ def band_patches(pixels: DataFrame, grid: Grid, levels: Levels) -> DataFrame:
     return patches.where("bbox IS NOT NULL").selectExpr("band", "geom", "bbox")
 
 
-def _squares(pixels: DataFrame) -> DataFrame:
-    """The complete squares ``_sx, _sy``, named after their first pixel, with their corner values and block."""
+def banded_squares(pixels: DataFrame, levels: Levels | ListedLevels) -> DataFrame:
+    """The complete squares ``_sx, _sy``, named after their first pixel and partitioned by their block ``_bx, _by``.
+
+    Each has the values of its CORNERS, and the bands ``_low`` and ``_high`` of the least and the greatest of them.
+    """
     blocks = (f"explode(sequence(floor((p{a} - 1) / {BLOCK}), floor(p{a} / {BLOCK}))) AS _b{a}" for a in "xy")
     in_blocks = pixels.where(f"{without_nan('value')} IS NOT NULL").selectExpr("px", "py", "value", *blocks)
     corners = (
@@ -84,9 +120,12 @@ def _squares(pixels: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(array(px - 1, px)) AS _sx", "explode(array(py - 1, py)) AS _sy")
         .where(f"floor(_sx / {BLOCK}) = _bx AND floor(_sy / {BLOCK}) = _by")
     )
-    values = (f"max(IF(px = _sx + {dx} AND py = _sy + {dy}, value, NULL)) AS {name}" for name, dx, dy in _CORNERS)
+    values = (f"max(IF(px = _sx + {dx} AND py = _sy + {dy}, value, NULL)) AS {name}" for name, dx, dy in CORNERS)
     squares = aggregate(corners, ["_bx", "_by", "_sx", "_sy"], "count(*) AS _corners", *values)
-    return squares.where(f"_corners = {len(_CORNERS)}")
+    values = ", ".join(name for name, _, _ in CORNERS)
+    return squares.where(f"_corners = {len(CORNERS)}").selectExpr(
+        "*", f"{levels.band(f'least({values})')} AS _low", f"{levels.band(f'greatest({values})')} AS _high"
+    )
 
 
 def _rectangle(grid: Grid, first: str, last: str) -> str:
@@ -114,8 +153,8 @@ def _at_or_above(grid: Grid, level: str) -> str:
         return at(share, dy) if dx != end_dx else at(dx, share)
 
     fans = []
-    for k, corner in enumerate(_CORNERS):
-        sides = (_CORNERS[k - 1], _CORNERS[(k + 1) % len(_CORNERS)])
+    for k, corner in enumerate(CORNERS):
+        sides = (CORNERS[k - 1], CORNERS[(k + 1) % len(CORNERS)])
         ends = [f"IF({other[0]} < _level, {crossing(corner, other)}, {at(*other[1:])})" for other in sides]
         fans.append(f"IF({corner[0]} >= _level, array({at(*corner[1:])}, {', '.join(ends)}), array())")
     apart = """(_nw >= _level) = (_se >= _level) AND (_ne >= _level) = (_sw >= _level)

@@ -48,6 +48,11 @@ class Grid:
         """The box of a cell."""
         return planar.segment_box(self.x(i), self.y(j), self.x(f"{i} + 1"), self.y(f"{j} + 1"))
 
+    def within(self, other: Grid) -> Grid:
+        """This grid, which is measured in the cells of another, in the units of that one."""
+        x0, y0 = other.x0 + self.x0 * other.dx, other.y0 + self.y0 * other.dy
+        return Grid(x0, y0, self.dx * other.dx, self.dy * other.dy, self.columns, self.rows)
+
     def holds(self, i: str, j: str) -> str:
         """True if a cell is within the grid's columns and rows."""
         limits = ((i, self.columns), (j, self.rows))
@@ -87,13 +92,7 @@ def cell_runs(layer: DataFrame, grid: Grid, by_centre: bool = False, margin: flo
 
     The work grows with a shape's outline, not with its area. A ``margin`` smaller than a cell widens every cell.
     """
-    ends = f"{grid.row('bbox.ymin')}, {grid.row('bbox.ymax')}"
-    bands = layer.where("bbox IS NOT NULL").selectExpr(
-        "*", f"explode(sequence(least({ends}) - 1, greatest({ends}) + 1, {ROWS_PER_BAND})) AS _band"
-    )
-    spec = f"struct({', '.join(map(double, (grid.x0, grid.y0, grid.dx, grid.dy, margin)))})"
-    traced = f"geo_cell_runs(geom, {spec}, _band, _band + {ROWS_PER_BAND - 1}, {by_centre})"
-    runs = bands.selectExpr("* EXCEPT (geom, bbox, _band)", f"inline({traced})")
+    runs = trace_runs(layer, [double(number) for number in (grid.x0, grid.y0, grid.dx, grid.dy)], by_centre, margin)
     if grid.columns:
         runs = runs.selectExpr(
             "* EXCEPT (i_first, i_last)",
@@ -103,6 +102,17 @@ def cell_runs(layer: DataFrame, grid: Grid, by_centre: bool = False, margin: flo
     return runs.where(f"i_first <= i_last AND {grid.holds('i_first', 'j')}")
 
 
+def trace_runs(layer: DataFrame, grid: Sequence[str], by_centre: bool = False, margin: float = 0) -> DataFrame:
+    """The :func:`cell_runs` in the rows of ``bbox``, on a grid whose x0, y0, dx and dy are expressions."""
+    ends = ", ".join(f"int(floor((bbox.{side} - {grid[1]}) / {grid[3]}))" for side in ("ymin", "ymax"))
+    bands = layer.where("bbox IS NOT NULL").selectExpr(
+        "*", f"explode(sequence(least({ends}) - 1, greatest({ends}) + 1, {ROWS_PER_BAND})) AS _band"
+    )
+    spec = f"struct({', '.join(grid)}, {double(margin)})"
+    traced = f"geo_cell_runs(geom, {spec}, _band, _band + {ROWS_PER_BAND - 1}, {by_centre})"
+    return bands.selectExpr("* EXCEPT (geom, bbox, _band)", f"inline({traced})")
+
+
 def explode_runs(runs: DataFrame) -> DataFrame:
     """One row with ``i`` per cell of each run."""
     return runs.selectExpr("* EXCEPT (i_first, i_last)", "explode(sequence(i_first, i_last)) AS i")

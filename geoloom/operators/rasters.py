@@ -1,6 +1,7 @@
 """Rasters as tables.
 
-*Strips* are pieces of scan lines: ``raster, pixel_size, py, px0`` and the array ``cells``, in which null is nodata.
+*Strips* are pieces of scan lines: ``raster, py, px0`` and the array ``cells``, in which null is nodata. They have the
+GRID_COLUMNS, or just a ``pixel_size`` if they lie on the grid of a world raster.
 *Pixels* have one row each: ``px, py, value``. Joins move whole strips and unpack them only afterwards. They are
 hinted as merge joins, because Spark underestimates exploded rows and might otherwise broadcast them.
 """
@@ -13,14 +14,18 @@ from pyspark.sql import DataFrame
 
 from geoloom.functions.planar import box, circular_mean
 from geoloom.functions.projections import DEGREES_SRID
-from geoloom.functions.sql import one_of, quote
+from geoloom.functions.sql import double, one_of, quote
 from geoloom.functions.text import without_nan
-from geoloom.operators.grids import Grid, cell_runs
+from geoloom.operators.grids import Grid, cell_runs, trace_runs
 from geoloom.operators.skew import join_back
-from geoloom.operators.tables import aggregate, union_all
+from geoloom.operators.spatial_join import box_join
+from geoloom.operators.tables import aggregate, other_columns, union_all
+from geoloom.session import materialize
 
 WEST, NORTH = -180, 90
 CHUNK = 64
+# The north-west corner of pixel (0, 0), and the size of a pixel.
+GRID_COLUMNS = ("origin_x", "origin_y", "pixel_width", "pixel_height")
 
 # A raster without strips has no pixels to place, so any grid serves for it.
 _ANY_GRID = Grid(WEST, NORTH, 1, -1)
@@ -32,14 +37,27 @@ def raster_grid(pixel_size: float) -> Grid:
     return Grid(WEST, NORTH, pixel_size, -pixel_size)
 
 
+def grid_columns(grid: Grid) -> list[str]:
+    """Select items for the GRID_COLUMNS."""
+    return [f"{double(value)} AS {name}" for name, value in zip(GRID_COLUMNS, (grid.x0, grid.y0, grid.dx, -grid.dy))]
+
+
+def with_grid(strips: DataFrame) -> DataFrame:
+    """Strips with the GRID_COLUMNS."""
+    if GRID_COLUMNS[0] in strips.columns:
+        return strips
+    values = (double(WEST), double(NORTH), "pixel_size", "pixel_size")
+    return strips.selectExpr("*", *(f"{value} AS {name}" for name, value in zip(GRID_COLUMNS, values)))
+
+
 def raster_grids(strips: DataFrame, rasters: Sequence[str]) -> dict[str, Grid]:
-    """The grids of those named rasters that have strips. Raises ValueError if one has several pixel sizes."""
-    sizes = aggregate(strips.where(one_of("raster", rasters)), ["raster"], "min(pixel_size)", "max(pixel_size)")
-    grids = {}
-    for raster, least, greatest in sizes.collect():
+    """The grids of those named rasters that have strips. Raises ValueError if one has several."""
+    limits = (f"{fold}(struct({', '.join(GRID_COLUMNS)})) AS {fold}" for fold in ("min", "max"))
+    named, grids = with_grid(strips.where(one_of("raster", rasters))), {}
+    for raster, least, greatest in aggregate(named, ["raster"], *limits).collect():
         if least != greatest:
-            raise ValueError(f"Raster {raster} has pixel sizes from {least} to {greatest}")
-        grids[raster] = raster_grid(least)
+            raise ValueError(f"Raster {raster} has origins and pixel sizes from {least[:]} to {greatest[:]}")
+        grids[raster] = Grid(least.origin_x, least.origin_y, least.pixel_width, -least.pixel_height)
     return grids
 
 
@@ -90,6 +108,15 @@ def explode_pixels(strips: DataFrame) -> DataFrame:
     return unpacked.selectExpr("* EXCEPT (px0, _offset, _cell)", "px0 + _offset AS px", "double(_cell) AS value")
 
 
+def assemble_strips(pixels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``by`` columns, ``py``, ``px0`` and ``cells`` of each run of distinct, neighbouring pixels within a chunk."""
+    stretch = [*by, "py", "_chunk"]
+    run = f"px - row_number() OVER (PARTITION BY {', '.join(stretch)} ORDER BY px) AS _run"
+    numbered = pixels.selectExpr("*", f"{_chunk('px')} AS _chunk").selectExpr("*", run)
+    cells = "sort_array(collect_list(struct(px, value))).value AS cells"
+    return aggregate(numbered, [*stretch, "_run"], "min(px) AS px0", cells).drop("_chunk", "_run")
+
+
 def sample_raster(points: DataFrame, strips: DataFrame, grid: Grid) -> DataFrame:
     """Add ``px``, ``py`` and ``value`` of the pixel under each point. The strips are those of one raster."""
     placed = points.selectExpr("*", f"{grid.column('x')} AS px", f"{grid.row('y')} AS py")
@@ -137,16 +164,34 @@ def zonal_statistics(
     return aggregate(union_all(*values), keys, *measures)
 
 
+def pixels_in_zones(zones: DataFrame, strips: DataFrame) -> DataFrame:
+    """The zones' attributes with ``raster``, ``px``, ``py`` and ``value`` of every pixel that they meet, nodata too.
+
+    There may be any number of rasters, each on its own grid. A zone is traced only on those whose extent it meets.
+    """
+    x, y = ("origin_x + ({}) * pixel_width", "origin_y - ({}) * pixel_height")
+    extent = box(x.format("min(px0)"), y.format("max(py) + 1"), x.format("max(px0 + size(cells))"), y.format("min(py)"))
+    extents = materialize(aggregate(with_grid(strips), ["raster", *GRID_COLUMNS], f"{extent} AS bbox"))
+    rows = box("bbox.xmin", "greatest(bbox.ymin, other_bbox.ymin)", "bbox.xmax", "least(bbox.ymax, other_bbox.ymax)")
+    paired = box_join(zones, extents).selectExpr("* EXCEPT (bbox, other_bbox)", f"{rows} AS bbox")
+    runs = trace_runs(paired, ["origin_x", "origin_y", "pixel_width", "(-pixel_height)"]).drop(*GRID_COLUMNS)
+    pixels = _pixels_in_runs(runs, strips, ["raster"])
+    return pixels.select(*other_columns(zones, "geom", "bbox"), "raster", "px", "py", "value")
+
+
 def _values_under(zones: DataFrame, strips: DataFrame, grid: Grid, margin: float) -> DataFrame:
     """The zones' attributes with the ``raster`` and ``value`` of every pixel with data that they meet."""
-    runs = _chunked_runs(cell_runs(zones, grid, margin=margin))
-    overlaps = runs.join(_chunked_strips(strips).hint("merge"), ["py", "_chunk"])
+    return _pixels_in_runs(cell_runs(zones, grid, margin=margin), strips).where(f"{without_nan('value')} IS NOT NULL")
+
+
+def _pixels_in_runs(runs: DataFrame, strips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    overlaps = _chunked_runs(runs).join(_chunked_strips(strips).hint("merge"), [*by, "py", "_chunk"])
     first, last = "greatest(i_first, px0)", "least(i_last, px0 + size(cells) - 1)"
     # A run and a strip may share several chunks; their overlap counts in the one where it starts.
     shared = overlaps.where(f"{first} <= {last} AND {_chunk(first)} = _chunk").selectExpr(
-        "* EXCEPT (cells)", f"explode(slice(cells, {first} - px0 + 1, {last} - {first} + 1)) AS _cell"
+        "* EXCEPT (cells)", f"posexplode(slice(cells, {first} - px0 + 1, {last} - {first} + 1)) AS (_offset, _cell)"
     )
-    return shared.where(f"{without_nan('_cell')} IS NOT NULL").selectExpr("*", "double(_cell) AS value")
+    return shared.selectExpr("*", f"{first} + _offset AS px", "double(_cell) AS value")
 
 
 def _chunk(px: str) -> str:

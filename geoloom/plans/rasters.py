@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from geoloom.functions.geometry import POLYGONS
+from geoloom.functions.geometry import POLYGONS, register
 from geoloom.functions.projections import DEGREES_SRID
-from geoloom.functions.sql import double
+from geoloom.functions.sql import double, quote
 from geoloom.functions.text import without_nan
 from geoloom.operators import rasters
-from geoloom.operators.bands import Levels, band_patches
-from geoloom.operators.dissolve import dissolve
+from geoloom.operators.bands import Levels, ListedLevels, band_patches
+from geoloom.operators.dissolve import dissolve, dissolve_parts
 from geoloom.operators.grids import Grid
+from geoloom.operators.isolines import contour_lines
+from geoloom.operators.regridding import regrid
 from geoloom.operators.resampling import smooth
 from geoloom.operators.spatial_join import overlay
-from geoloom.operators.tables import aggregate, join_groups
+from geoloom.operators.tables import aggregate, join_groups, union_all
 from geoloom.session import concurrently, materialize
 from geoloom.sources.store import Store
 from geoloom.sources.tables import Tables
@@ -23,6 +27,9 @@ SMOOTHING_FACTOR = 10
 QUANTILE_ACCURACY = 10_000
 DENSITY_LEVELS = Levels(step=100, lowest=0, highest=10)
 ELEVATION_LEVELS = Levels(step=1000)
+CONTOUR_METRES = (-2000, -200, 0, 100, 250, 500, 1000, 1750)
+REGRIDDED_RASTERS = ("dem", "population")
+REGRIDDING_KERNELS = ("nearest", "bilinear", "cubic_spline")
 
 
 def georeference(grid: Grid, first_px: int = 0, first_py: int = 0) -> list[str]:
@@ -135,3 +142,55 @@ def elevation_bands_by_subunit(spark: SparkSession, source: str, output: str | N
     subunits = tables.read("admin_areas").where("layer = 'subunit'").drop("wkb_geometry")
     stored = Store(spark, output).write_layer("elevation_bands", join_groups(bands, subunits, ["fid"], "left"))
     return stored.selectExpr("fid", "amin", "amax", "name", "geo_area(geom) AS area", "geo_wkt(geom) AS wkt")
+
+
+def regrid_rasters(
+    spark: SparkSession, source: str, output: str | None = None, target: Grid = Grid(0.3, 0.05, 2.5, 0.4)
+) -> DataFrame:
+    """Resample the elevation and population rasters to pixels of another shape and origin, with three kernels.
+
+    ``target`` is measured in each raster's own pixels. Writes ``regridded``: strips with their grids, in a folder per
+    raster and kernel. Returns the kernels' values side by side for each target pixel ``tx, ty``.
+    """
+    tables, results = Tables(spark, source), []
+    for raster in REGRIDDED_RASTERS:
+        strips = tables.strips(raster)
+        grid = rasters.grid_of(strips, raster)
+        for kernel in REGRIDDING_KERNELS:
+            names = (f"{quote(raster)} AS raster", f"{quote(kernel)} AS kernel", f"{DEGREES_SRID} AS srid")
+            results.append(regrid(strips, grid, target.within(grid), kernel).selectExpr("*", *names))
+    stored = Store(spark, output).write("regridded", union_all(*results), ["raster", "kernel"])
+    values = (f"max(IF(kernel = {quote(kernel)}, value, NULL)) AS {kernel}" for kernel in REGRIDDING_KERNELS)
+    pixels = rasters.explode_pixels(stored).withColumnsRenamed({"px": "tx", "py": "ty"})
+    return aggregate(pixels, ["raster", "tx", "ty"], *values)
+
+
+def write_contour_map(
+    store: Store, strips: DataFrame, grid: Grid, levels: Sequence[float], srid: int = DEGREES_SRID
+) -> DataFrame:
+    """Trace one raster at any ascending levels. Writes and returns ``contour_lines``, and writes ``contour_bands``.
+
+    Those are the connected polygons between the same levels, with ``amin`` and ``amax``, which are null at open ends.
+    """
+    register(store.spark)
+    pixels, levels = rasters.explode_pixels(rasters.distinct_strips(strips)), ListedLevels(levels)
+
+    def write_bands() -> None:
+        bands = dissolve_parts(band_patches(pixels, grid, levels), ["band"])
+        store.write_layer("contour_bands", bands.selectExpr(*levels.limits("band"), "geom", "bbox"), srid)
+
+    def write_lines() -> DataFrame:
+        return store.write_layer("contour_lines", contour_lines(pixels, grid, levels), srid)
+
+    return concurrently(store.spark, write_lines, write_bands)[0]
+
+
+def trace_contour_lines(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Make a contour map of the elevation raster at uneven levels: whole lines, and the bands between them.
+
+    Writes ``contour_lines`` and ``contour_bands``. See :func:`geoloom.operators.isolines.contour_lines` for the result.
+    """
+    strips = Tables(spark, source).strips("dem")
+    lines = write_contour_map(Store(spark, output), strips, rasters.grid_of(strips, "dem"), CONTOUR_METRES)
+    measures = ("geo_length(geom) AS line_length", "geo_wkt(geom) AS wkt")
+    return lines.selectExpr("int(elev) AS elev", "px", "py", "heading", "n_crossings", "is_closed", *measures)
