@@ -23,7 +23,6 @@ from geoloom.session import materialize, materialize_counted
 
 CELLS_PER_RADIUS = 1.5
 
-# Of the cells up to two steps away, the half that comes later, so that each pair of cells is looked at once.
 _LATER_CELLS = [(di, dj) for di in range(3) for dj in range(-2, 3) if (di, dj) > (0, 0)]
 
 
@@ -89,13 +88,20 @@ def dbscan(points: DataFrame, key: str, radius: float, min_points: int, by: Sequ
     return labelled.selectExpr("* EXCEPT (_kind, cluster_id)", "coalesce(_kind, 'noise') AS kind", "cluster_id")
 
 
-def _cell(groups: Sequence[str], i: str, j: str) -> str:
+def cell_key(groups: Sequence[str], i: str, j: str) -> str:
+    """One value for a group and a cell."""
     return f"struct({', '.join([*groups, f'{i} AS _i', f'{j} AS _j'])})"
 
 
+def later_cells(by: Sequence[str]) -> str:
+    """The keys of half the cells within the radius of ``_cell``, so that each pair of cells comes up once."""
+    groups = [f"_cell.{name} AS {name}" for name in by]
+    return f"array({', '.join(cell_key(groups, f'_cell._i + {di}', f'_cell._j + {dj}') for di, dj in _LATER_CELLS)})"
+
+
 def _with_cell(points: DataFrame, radius: float, by: Sequence[str]) -> DataFrame:
     side = double(radius / CELLS_PER_RADIUS)
-    cell = _cell(by, f"floor(x / {side})", f"floor(y / {side})")
+    cell = cell_key(by, f"floor(x / {side})", f"floor(y / {side})")
     return points.selectExpr("*", f"IF(x IS NULL OR y IS NULL, NULL, {cell}) AS _cell")
 
 
@@ -111,13 +117,11 @@ def _linked_cells(cells: DataFrame, members: DataFrame, radius: float, by: Seque
     The cells' boxes and outermost points decide nearly every pair. A nearest-neighbour search decides the rest.
     """
     limit = double(radius)
-    groups = [f"_cell.{name} AS {name}" for name in by]
-    later = ", ".join(_cell(groups, f"_cell._i + {di}", f"_cell._j + {dj}") for di, dj in _LATER_CELLS)
     summary = ("bbox", "outposts", "size(outposts) = n_points AS complete")
     others = cells.selectExpr("_cell", *summary).toDF("dst", "other_bbox", "other_outposts", "other_complete")
     close = planar.distance("a.x", "a.y", "b.x", "b.y")
     pairs, undecided = materialize_counted(
-        cells.selectExpr("_cell AS src", *summary, f"explode(array({later})) AS dst")
+        cells.selectExpr("_cell AS src", *summary, f"explode({later_cells(by)}) AS dst")
         .join(others, "dst")
         .where(f"{_gap('bbox', 'other_bbox')} <= {limit}")
         .selectExpr("*", f"exists(outposts, a -> exists(other_outposts, b -> {close} <= {limit})) AS linked")

@@ -8,7 +8,7 @@ from geoloom.functions import planar
 from geoloom.functions.geometry import POLYGONS
 from geoloom.functions.projections import MERCATOR, MERCATOR_SRID
 from geoloom.functions.sql import once
-from geoloom.functions.tags import format_tags
+from geoloom.functions.tags import format_tags, tag
 from geoloom.functions.text import rounded
 from geoloom.operators.clustering import dbscan
 from geoloom.operators.elements import assemble_features
@@ -22,6 +22,7 @@ from geoloom.operators.layers import (
 )
 from geoloom.operators.ranking import add_serial
 from geoloom.operators.sampling import uniform
+from geoloom.operators.shape_clustering import cluster_shapes
 from geoloom.operators.spatial_join import box_self_join, count_features_in_polygons, overlay
 from geoloom.operators.tables import assign, require_key, union_all
 from geoloom.session import concurrently, materialize
@@ -30,6 +31,8 @@ from geoloom.sources.tables import LAYER_DIMENSION, Tables
 
 HOTSPOT_RADIUS_METRES = 100
 HOTSPOT_MIN_POINTS = 5
+BUILT_UP_RADIUS_METRES = 50
+BUILT_UP_MIN_FEATURES = 4
 CITY_BOUNDARY = """contains(other_tags, '"border_type"=>"city"')"""
 
 _CENTRE = "geo_centroid(geom)"
@@ -178,3 +181,17 @@ def point_hotspots(spark: SparkSession, source: str) -> DataFrame:
     """
     points = materialize(points_at(Tables(spark, source).street_points("true", "fid"), _CENTRE))
     return dbscan(points, "fid", HOTSPOT_RADIUS_METRES, HOTSPOT_MIN_POINTS).selectExpr("fid", "kind", "cluster_id")
+
+
+def shape_clusters(spark: SparkSession, source: str) -> DataFrame:
+    """Find built-up areas by density, measuring between whole shapes: at least 4 features within 50 metres.
+
+    The theme 'buildings' holds the buildings alone, and 'built_up' adds streets and amenities.
+    """
+    themes = f"""CASE WHEN layer = 'polygons' AND building IS NOT NULL THEN array('buildings', 'built_up')
+        WHEN layer = 'lines' AND highway IS NOT NULL OR layer = 'points' AND {tag('other_tags', 'amenity')} IS NOT NULL
+        THEN array('built_up') END"""
+    columns = (f"explode({themes}) AS theme", "fid", "layer")
+    features = materialize(Tables(spark, source).valid("map_features", f"{themes} IS NOT NULL", *columns))
+    clustered = cluster_shapes(features, "fid", BUILT_UP_RADIUS_METRES, BUILT_UP_MIN_FEATURES, ["theme"])
+    return clustered.drop("geom", "bbox")

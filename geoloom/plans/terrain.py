@@ -1,17 +1,21 @@
-"""Jobs that derive relief and drainage from the elevation raster."""
+"""Jobs that derive relief, drainage and the heights of lines from the elevation raster."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from geoloom.functions.geometry import POLYGONS
+from geoloom.functions.projections import MERCATOR_SRID
+from geoloom.functions.text import without_nan
+from geoloom.functions.vertices import densify
 from geoloom.operators import rasters
 from geoloom.operators.dissolve import dissolve, dissolve_parts
 from geoloom.operators.grids import Grid, cells_of, run_layer, runs_of
-from geoloom.operators.layers import with_shape
+from geoloom.operators.layers import explode_vertices, reproject, with_shape
 from geoloom.operators.ranking import add_serial
+from geoloom.operators.redrawing import drape
 from geoloom.operators.skew import join_back
-from geoloom.operators.tables import aggregate
+from geoloom.operators.tables import aggregate, union_all
 from geoloom.operators.terrain import drain, hillshade
 from geoloom.plans.rasters import georeference
 from geoloom.session import concurrently, materialize
@@ -20,6 +24,7 @@ from geoloom.sources.tables import Tables
 
 METRES_PER_DEGREE = 111_120
 TOUCH_DEGREES = 1e-9
+MAX_SEGMENT_DEGREES = 0.2
 
 
 def _heights(tables: Tables) -> tuple[DataFrame, Grid]:
@@ -66,3 +71,22 @@ def ocean_drainage(spark: SparkSession, source: str, output: str | None = None)
     raster = flow.selectExpr("px", "py", *sink, "accum", *georeference(grid))
     stored, _ = concurrently(spark, lambda: store.write("ocean_flow", raster), store_basins)
     return join_back(stored.select("px", "py", *sink, "accum"), means, sink)
+
+
+def terrain_lines_3d(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Lift contours to their elevation and lay rivers and railroads on the terrain, as 3-D lines in Mercator.
+
+    An unknown height is 0. Segments are cut to at most 0.2 degrees before they are projected, and new vertices take
+    their height from the segment's ends. Writes ``terrain_lines``, without those that reach a pole, and returns the
+    vertices read back from it.
+    """
+    tables = Tables(spark, source)
+    strips, contours = tables.strips("dem"), tables.valid("world_layers", "layer = 'contour'")
+    courses = tables.valid("world_layers", "layer IN ('river', 'railroad')")
+    lifted = union_all(
+        with_shape(contours, f"geo_with_z(geom, coalesce({without_nan('elev')}, 0))"),
+        drape(courses, "fid", strips, rasters.grid_of(strips, "dem")),
+    )
+    projected = reproject(with_shape(lifted, densify("geom", MAX_SEGMENT_DEGREES)), MERCATOR_SRID)
+    stored = Store(spark, output).write_layer("terrain_lines", projected.where("geom IS NOT NULL"), MERCATOR_SRID)
+    return explode_vertices(stored, "xyz").select("fid", "member_no", "vertex_no", "layer", "x", "y", "z")

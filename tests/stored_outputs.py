@@ -13,7 +13,7 @@ from tests.world import World, first_by, is_number
 
 IN_MERCATOR = """admin_areas_mercator boundary_extracts census_areas census_points extract_grid merged_layers
     neighbourhood_roads night_lights road_districts road_surfaces street_blocks street_layers street_polygons_repaired
-    streets""".split()
+    streets terrain_lines""".split()
 
 # By input table, the outputs that must have all its attributes.
 WITH_ALL_ATTRIBUTES = {
@@ -23,7 +23,7 @@ WITH_ALL_ATTRIBUTES = {
     "occurrences": "occurrences occurrences_set_aside",
     "places": "places places_with_articles",
     "world_layers": """basin_cells basin_hillshade basin_terrain basins_cut_by_rivers classified_regions river_terrain
-        rivers_by_subunit vector_layers vector_layers_skipped world_layers""",
+        rivers_by_subunit snapped_layers terrain_lines vector_layers vector_layers_skipped world_layers""",
 }
 
 
@@ -53,6 +53,8 @@ ROWS = {
     "articles_bad_lines": None,
     "atlas_pages": lambda world, rows: len(first_by(world.records("atlas_pages.csv"), "page")),
     "census_bad_lines": lambda world, rows: _bad_lines(world, "attributes"),
+    "collapsed_paths": _total("n_dropped"),
+    "contour_bands": None,
     "contour_pieces": _total("n_pieces"),
     "countries": lambda world, rows: len(world.records("country_info.txt")),
     "country_top_peaks": _where("mt_ranks"),
@@ -67,6 +69,7 @@ ROWS = {
     "owned_cells": _total("n_cells"),
     "population_smoothed": lambda world, rows: len(world.raster("population")[1]),
     "raster_catalog": lambda world, rows: len({row.raster for row in rows}),
+    "regridded": None,
     "river_bands": None,
     "river_pieces": lambda world, rows: sum(len(row.shape.members) for row in rows),
     "rivers_simplified": lambda world, rows: sum(
@@ -83,6 +86,7 @@ ROWS = {
         {row.taxonid for row in world.rows("vernacular_names") if row.vernacularname is not None}
     ),
     "temperature_model_errors": lambda world, rows: len({row.is_test for row in rows}),
+    "terrain_lines": lambda world, rows: len({row.fid for row in rows}),
     "vector_layers": _where("status", "loaded".__eq__),
     "vector_layers_skipped": _where("status", "loaded".__ne__),
     "world_grid": lambda world, rows: 1800 * 900,
