@@ -1,20 +1,33 @@
-"""The command line: ``python -m geoloom list`` and ``python -m geoloom run JOB --source DIR --output DIR``."""
+"""The command line: ``python -m geoloom list``, ``python -m geoloom run JOB --source DIR --output DIR`` and so on."""
 
 from __future__ import annotations
 
-import argparse
 import importlib
 import inspect
 import pkgutil
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from geoloom import plans, streaming
-from geoloom.functions.geometry import FUNCTIONS
+from geoloom.functions.geometry import FUNCTIONS, register
+from geoloom.functions.projections import DEGREES_SRID
+from geoloom.functions.sql import quote
+from geoloom.operators.grids import Grid
+from geoloom.operators.rasters import raster_grids
+from geoloom.operators.regridding import KERNELS, regrid
+from geoloom.plans.rasters import write_contour_map
 from geoloom.session import build_session
 from geoloom.sources.deliveries import import_projected_layers, load_feed_files
+from geoloom.sources.inserts import insert_once
+from geoloom.sources.json_documents import load_json_folder
 from geoloom.sources.store import Store
+from geoloom.sources.tables import Tables
+from geoloom.sources.vector_files import FORMATS, import_vector_file
+from geoloom.sources.xyz import import_xyz_rasters
+
+SHOWN_ROWS = 100
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -32,37 +45,17 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     jobs = find_jobs()
-    parser = argparse.ArgumentParser(prog="geoloom", description="Spatial analytics jobs on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
-    commands.add_parser("functions", help="list the geo_* SQL functions")
-    run = commands.add_parser("run", help="run a job and store its result as results/JOB")
-    run.add_argument("job", choices=sorted(jobs), metavar="JOB")
-    run.add_argument("--source", required=True, help="the folder of the input tables or text files")
-    load = commands.add_parser("load", help="load the text files in SOURCE/<feed> into typed tables")
-    load.add_argument("--source", required=True, help="the folder with one folder of files per feed")
-    move = commands.add_parser("reproject", help="import polygon layers into another coordinate system")
-    move.add_argument("--source", required=True, help="a Parquet table with the columns layer and wkb_geometry")
-    move.add_argument("--source-srid", required=True, type=int)
-    move.add_argument("--target-srid", required=True, type=int)
-    for command in (run, load, move):
-        command.add_argument("--output", required=True, help="the folder for stored tables and exports")
-    options = parser.parse_args(arguments)
-
+    options = _parser(sorted(jobs)).parse_args(arguments)
     if options.command == "list":
         for name, job in jobs.items():
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
     elif options.command == "functions":
         for function in (function for family in FUNCTIONS.values() for function in family):
             print(f"geo_{function.name}({function.parameters}): {function.meaning}")
-    elif options.command == "load":
-        lines = load_feed_files(build_session("geoloom load"), options.source, options.output)
-        lines.groupBy("feed", "status").count().orderBy("feed", "status").show()
-    elif options.command == "reproject":
-        spark = build_session("geoloom reproject")
-        import_projected_layers(spark, options.source, options.output, options.source_srid, options.target_srid)
-    else:
+    elif options.command == "run":
         print(run_job(jobs[options.job], options.source, options.output))
+    else:
+        options.action(register(build_session(f"geoloom {options.command}")), options)
 
 
 def run_job(job: Callable[..., DataFrame], source: str, output: str) -> str:
@@ -72,3 +65,114 @@ def run_job(job: Callable[..., DataFrame], source: str, output: str) -> str:
     store, name = Store(spark, output), f"results/{job.__name__}"
     store.write(name, job(spark, source, output) if writes else job(spark, source))
     return store.location(name)
+
+
+def _parser(jobs: Sequence[str]) -> ArgumentParser:
+    parser = ArgumentParser(prog="geoloom", description="Spatial analytics jobs on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="List the jobs.")
+    commands.add_parser("functions", help="List the geo_* SQL functions.")
+
+    def add(name: str, action: Callable, source: str) -> ArgumentParser:
+        command = commands.add_parser(name, help=inspect.getdoc(action))
+        command.set_defaults(action=action)
+        command.add_argument("--source", required=True, help=source)
+        command.add_argument("--output", required=True, help="the folder for stored tables and exports")
+        return command
+
+    add("run", run_job, "the folder of the input tables or text files").add_argument("job", choices=jobs, metavar="JOB")
+    add("load", _load, "the folder with one folder of files per feed")
+    add("load-json", _load_json, "a folder of JSON files")
+    add("import-xyz", _import_xyz, "a folder of XYZ files").add_argument("--srid", type=int, default=DEGREES_SRID)
+
+    moving = add("reproject", _reproject, "a Parquet table with the columns layer and wkb_geometry")
+    importing = add("import-vector", _import_vector, "a file, or a folder of files")
+    importing.add_argument("--format", required=True, choices=FORMATS)
+    importing.add_argument("--type", nargs=2, action="append", default=[], metavar=("ATTRIBUTE", "SQL_TYPE"))
+    for command in (moving, importing):
+        command.add_argument("--source-srid", required=True, type=int)
+        command.add_argument("--target-srid", required=True, type=int)
+
+    regridding = add("regrid", _regrid, "the folder of the input tables, or the output of import-xyz")
+    regridding.add_argument("--pixel", required=True, nargs=2, type=float, metavar=("WIDTH", "HEIGHT"))
+    regridding.add_argument("--origin", nargs=2, type=float, metavar=("WEST", "NORTH"), help="by default the raster's")
+    regridding.add_argument("--kernel", choices=KERNELS, default="bilinear")
+    tracing = add("contours", _contours, "the folder of the input tables, or the output of import-xyz or regrid")
+    tracing.add_argument("--levels", required=True, nargs="+", type=float)
+    for command in (regridding, tracing):
+        command.add_argument("--raster", required=True)
+
+    inserting = add("insert", _insert, "a Parquet table with the layer's columns but for its serial id")
+    inserting.add_argument("--layer", required=True, help="the name of a layer in OUTPUT")
+    inserting.add_argument("--key", required=True, help="the name by which a retry of this delivery is known")
+    inserting.add_argument("--order", required=True, help="the column by which the rows are numbered")
+    inserting.add_argument("--serial", default="fid", help="the column of the serial id")
+    return parser
+
+
+def _load(spark: SparkSession, options: Namespace) -> None:
+    """Load the text files in SOURCE/<feed> into typed tables."""
+    _show_counts(load_feed_files(spark, options.source, options.output), "feed", "status")
+
+
+def _load_json(spark: SparkSession, options: Namespace) -> None:
+    """Load JSON files as parsed documents, and list their key paths."""
+    load_json_folder(spark, options.source, options.output).orderBy("path", "json_type").show(SHOWN_ROWS, False)
+
+
+def _import_xyz(spark: SparkSession, options: Namespace) -> None:
+    """Import rasters from lines 'x y value', finding their grids."""
+    pixels = import_xyz_rasters(spark, options.source, options.output, options.srid)
+    _show_counts(pixels, "raster", "pixel_width", "pixel_height", "n_rejected")
+
+
+def _reproject(spark: SparkSession, options: Namespace) -> None:
+    """Import polygon layers into another coordinate system."""
+    import_projected_layers(spark, options.source, options.output, options.source_srid, options.target_srid)
+
+
+def _import_vector(spark: SparkSession, options: Namespace) -> None:
+    """Import GeoJSON, or CSV with WKT, into point, line and polygon layers."""
+    srids = (options.source_srid, options.target_srid)
+    features = import_vector_file(spark, options.source, options.format, *srids, options.output, dict(options.type))
+    _show_counts(features, "layer_name", "status")
+
+
+def _regrid(spark: SparkSession, options: Namespace) -> None:
+    """Resample a raster to another pixel size and origin."""
+    strips, grid, srid = _raster(spark, options)
+    target = Grid(*(options.origin or (grid.x0, grid.y0)), options.pixel[0], -options.pixel[1])
+    names = (f"{quote(options.raster)} AS raster", f"{srid} AS srid")
+    resampled = regrid(strips, grid, target, options.kernel)
+    Store(spark, options.output).write("regridded", resampled.selectExpr("*", *names))
+
+
+def _contours(spark: SparkSession, options: Namespace) -> None:
+    """Trace a raster's contour lines and the bands between them."""
+    strips, grid, srid = _raster(spark, options)
+    _show_counts(write_contour_map(Store(spark, options.output), strips, grid, options.levels, srid), "elev")
+
+
+def _insert(spark: SparkSession, options: Namespace) -> None:
+    """Insert a delivery into a stored layer once, however often this is run."""
+    store, delivery = Store(spark, options.output), spark.read.parquet(options.source)
+    receipt = insert_once(store, options.layer, delivery, options.key, options.order, options.serial)
+    if receipt.status == "conflict":
+        raise SystemExit(f"conflict: the key {receipt.key} belongs to other rows")
+    print(f"{receipt.status}: {len(receipt.serials)} rows added")
+
+
+def _raster(spark: SparkSession, options: Namespace) -> tuple[DataFrame, Grid, int]:
+    """The strips, grid and SRID of an imported raster, else of a resampled one, else of one in the input tables."""
+    store = Store(spark, options.source)
+    stored = next(filter(store.location, ("rasters", "regridded")), None)
+    strips = store.read(stored) if stored else Tables(spark, options.source).read("raster_strips")
+    strips = strips.where(f"raster = {quote(options.raster)}")
+    grids = raster_grids(strips, [options.raster])
+    if not grids:
+        raise SystemExit(f"{options.source} holds no raster {options.raster}")
+    return strips, grids[options.raster], strips.first().srid if stored else DEGREES_SRID
+
+
+def _show_counts(rows: DataFrame, *by: str) -> None:
+    rows.groupBy(*by).count().orderBy(*by).show(SHOWN_ROWS, False)
