@@ -11,7 +11,7 @@ from geoloom.functions.geometry import BOX, POLYGONS, SHAPE, buffer
 from geoloom.functions.planar import grow_box
 from geoloom.jvm import Kernel
 from geoloom.operators.components import connected_components
-from geoloom.operators.layers import explode_members, points_at, with_shape
+from geoloom.operators.layers import explode_members, keeps_srid, points_at, with_shape
 from geoloom.operators.spatial_join import LARGE_SHAPE_BYTES, overlay, points_in_polygons
 from geoloom.operators.tables import aggregate, assign, join_groups, lookup, union_all
 from geoloom.operators.tiling import Tiling, shape_load
@@ -23,10 +23,12 @@ _SEAMS = Kernel("Seams")
 _PIECE = f"geom: {SHAPE}, _tile_box: {BOX}, _seams: array<struct<axis: int, cut: double, low: double, high: double>>"
 
 
+@keeps_srid
 def dissolve_pieces(polygons: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The union of each group as polygons that do not overlap, but are cut at the seams between tiles.
 
     This is the only overlay in a dissolve, and it never sees more than one tile. Areas and centroids need no more.
+    A vertex that misses an edge only by rounding lies on it, so the tiling does not decide which polygons connect.
     """
     members = explode_members(polygons.selectExpr(*by, "geom", "bbox")).selectExpr(*by, "geom AS item", "bbox")
     items, rows = materialize_counted(members.distinct(), shape_load("item"))
@@ -36,6 +38,7 @@ def dissolve_pieces(polygons: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return tiling.solve(visits, by, "merge_polygons", _PIECE).selectExpr("*", "geo_bounds(geom) AS bbox")
 
 
+@keeps_srid
 def dissolve_parts(polygons: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The union of each group as a layer with one row per connected polygon.
 
@@ -66,15 +69,26 @@ def _seam_links(pieces: DataFrame, by: Sequence[str]) -> DataFrame:
     return seams.where("_earlier.high > _seam.low").selectExpr("_piece AS src", "_earlier._piece AS dst")
 
 
-def dissolve(polygons: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The union of each group as one MultiPolygon. Use :func:`dissolve_parts` if that may not fit in a row."""
-    return collect_shapes(dissolve_parts(polygons, by), by, POLYGONS)
+def dissolve(polygons: DataFrame, by: Sequence[str] = (), *measures: str) -> DataFrame:
+    """The union of each group as one valid MultiPolygon. Use :func:`dissolve_parts` if that may not fit in a row."""
+    return gather_parts(dissolve_parts(polygons, by), by, *measures)
 
 
+@keeps_srid
+def gather_parts(parts: DataFrame, by: Sequence[str], *measures: str) -> DataFrame:
+    """Each group's :func:`dissolve_parts` as one valid MultiPolygon, and aggregates over the parts.
+
+    A query that reads only those aggregates gathers no shapes.
+    """
+    whole = _SEAMS.call("gather", SHAPE, "sort_array(collect_list(geom))").alias("geom")
+    return parts.groupBy(*by).agg(*map(F.expr, measures), whole).selectExpr("*", "geo_bounds(geom) AS bbox")
+
+
+@keeps_srid
 def collect_shapes(layer: DataFrame, by: Sequence[str], dimension: int, *measures: str) -> DataFrame:
     """Each group's shapes as the members of one multi shape, not merged, and further aggregates."""
-    gathered = aggregate(layer, by, "sort_array(collect_list(geom)) AS _members", *measures)
-    return with_shape(gathered, f"geo_collect(_members, {dimension})").drop("_members")
+    gathered = aggregate(layer, by, *measures, f"geo_collect(sort_array(collect_list(geom)), {dimension}) AS geom")
+    return gathered.selectExpr("*", "geo_bounds(geom) AS bbox")
 
 
 def buffer_dissolve(layer: DataFrame, distance: str, key: str, by: Sequence[str] = ()) -> DataFrame:
@@ -107,6 +121,7 @@ def erase(polygons: DataFrame, erasers: DataFrame, key: str) -> DataFrame:
     return cut.selectExpr("* EXCEPT (_erasers, _area)", f"{lost} AS cut_area")
 
 
+@keeps_srid
 def group_hulls(layer: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
     """The convex hull of each group, with ``n_features``. It is built as a hull of hulls over ever fewer shares."""
     hulls = layer.selectExpr(*by, "geo_convex_hull(geom) AS geom", "1L AS n_features", f"xxhash64({key}) AS _share")

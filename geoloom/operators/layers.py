@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import DataFrame
 
@@ -27,6 +28,16 @@ def with_srid(frame: DataFrame, srid: int | None) -> DataFrame:
     return frame
 
 
+def keeps_srid(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Declare that an operator's result is in the coordinate system of its first argument."""
+
+    @wraps(operator)
+    def keeping(layer: DataFrame, *arguments, **options) -> DataFrame:
+        return with_srid(operator(layer, *arguments, **options), srid_of(layer))
+
+    return keeping
+
+
 def require_same_srid(first: int | None, second: int | None) -> None:
     """Raise ValueError if both coordinate systems are known and differ."""
     if None not in (first, second) and first != second:
@@ -91,6 +102,7 @@ def located_points(frame: DataFrame, longitude: str, latitude: str) -> DataFrame
     return with_srid(points, DEGREES_SRID)
 
 
+@keeps_srid
 def point_layer(points: DataFrame) -> DataFrame:
     """Points as a layer. They keep ``x`` and ``y``."""
     bbox = f"IF(x IS NULL OR y IS NULL, NULL, {planar.box('x', 'y', 'x', 'y')})"
@@ -113,12 +125,14 @@ def move_points(points: DataFrame, move: Callable[[str, str], str]) -> DataFrame
 
 
 def reproject(layer: DataFrame, srid: int = MERCATOR_SRID, registry: ProjectionRegistry | None = None) -> DataFrame:
-    """Move a layer from its coordinate system, or from degrees if that is unknown, to another, vertex by vertex.
+    """Move a layer from its coordinate system to another, vertex by vertex. Raises ValueError if its own is unknown.
 
     No datum is shifted. A shape with a vertex that has no image, such as a pole in Mercator, becomes null: clip such
     layers first.
     """
-    source, registry = srid_of(layer) or DEGREES_SRID, registry or ProjectionRegistry()
+    source, registry = srid_of(layer), registry or ProjectionRegistry()
+    if source is None:
+        raise ValueError("The layer's SRID is unknown; declare it with with_srid")
     if source not in (srid, DEGREES_SRID):
         layer = with_shape(layer, map_vertices("geom", registry[source].inverse))
     if srid not in (source, DEGREES_SRID):
@@ -164,6 +178,7 @@ def clip_to_box(layer: DataFrame, box: str, dimension: int) -> DataFrame:
     return with_shape(marked, f"IF(was_clipped, {clipped}, geom)")
 
 
+@keeps_srid
 def group_centroids(layer: DataFrame, by: Sequence[str], dimension: int | str, *measures: str) -> DataFrame:
     """``x`` and ``y`` of each group's centroid, and further aggregates.
 

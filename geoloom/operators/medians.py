@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from geoloom.functions import planar
 from geoloom.functions.sql import double
 from geoloom.jvm import Kernel
+from geoloom.operators.layers import keeps_srid
 from geoloom.operators.skew import join_back
 from geoloom.operators.tables import aggregate, union_all
 from geoloom.session import materialize, materialize_counted
@@ -20,6 +21,7 @@ FINEST_SHARE_OF_MEAN_DISTANCE = 2.0**-10
 _BATCHES = Kernel("Batches")
 
 
+@keeps_srid
 def geometric_medians(points: DataFrame, by: Sequence[str], tolerance: float = 8e-5) -> DataFrame:
     """``x, y``, the position with the least sum of distances to each group's points, ``total_distance`` and ``n_rows``.
 

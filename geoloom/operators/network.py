@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 
 from geoloom.functions import planar
 from geoloom.functions.geometry import LINES, POLYGONS, POSITION, SEGMENT, SHAPE, line_between
-from geoloom.functions.sql import double
+from geoloom.functions.sql import double, once
 from geoloom.operators.components import connected_components
 from geoloom.operators.dissolve import collect_shapes
-from geoloom.operators.layers import with_line_ends
+from geoloom.operators.layers import keeps_srid, with_line_ends
 from geoloom.operators.spatial_join import points_in_polygons
 from geoloom.operators.tables import aggregate, union_all
 from geoloom.operators.tiling import ROWS_PER_TILE, Tiling, settle_by_tiles
@@ -25,12 +25,14 @@ _ENDS = ("x1", "y1", "x2", "y2")
 _BOTH_SIDES_OPEN = 3
 
 
+@keeps_srid
 def node_lines(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The union of each group's lines as a layer of lines that meet only at their ends. Repeats count once.
 
     Segments are cut tile by tile, where they cross, touch or overlap. Points that differ only by rounding, less than
     the share SNAP of their coordinates, are one node, and a vertex that near to a segment cuts it. Should that bend
     a segment by more than NOISE, so that it may cross another, the result is noded again with half the tolerance.
+    Raises ValueError if segments are still bent when the tolerance has fallen to NOISE.
     """
     segments, tolerance = lines.selectExpr(*by, "inline(geo_segments(geom))"), SNAP
     fields = f"geom: {SHAPE}, segment: {SEGMENT}, along: double, stop: {POSITION}, bent: boolean"
@@ -47,8 +49,10 @@ def node_lines(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         noded = cut.where("geom IS NOT NULL").selectExpr(*by, "geom")
         if tiling.depth:
             noded = union_all(noded, _bridges(cut.where("stop IS NOT NULL"), by, tiling))
-        if not bent or tolerance <= NOISE:
+        if not bent:
             return noded.selectExpr("*", "geo_bounds(geom) AS bbox")
+        if tolerance <= NOISE:
+            raise ValueError(f"Noding does not settle: {bent} segments are still bent; snap the lines to a grid first")
         segments, tolerance = noded.selectExpr(*by, "inline(geo_segments(geom))"), tolerance / 2
 
 
@@ -61,6 +65,7 @@ def _bridges(stops: DataFrame, by: Sequence[str], tiling: Tiling) -> DataFrame:
     return _undirected(ends, by).selectExpr(*by, f"{line_between(*_ENDS)} AS geom")
 
 
+@keeps_srid
 def edge_layer(lines: DataFrame) -> DataFrame:
     """The segments of lines as a layer of two-point lines, with their ends ``x1, y1, x2, y2``."""
     edges = lines.selectExpr("* EXCEPT (geom, bbox)", "inline(geo_segments(geom))")
@@ -68,9 +73,13 @@ def edge_layer(lines: DataFrame) -> DataFrame:
 
 
 def merged_lines(noded: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each group's noded lines as one MultiLineString, with its ``total_length`` and its centroid ``x, y``."""
-    merged = collect_shapes(noded, by, LINES)
-    return merged.selectExpr("*", "geo_length(geom) AS total_length", "inline(array(geo_centroid(geom)))")
+    """Each group's noded lines as one MultiLineString, with its ``total_length`` and its centroid ``x, y``.
+
+    Those are summed over the lines, so a query that reads nothing else gathers no shapes.
+    """
+    weighed = noded.selectExpr("*", "geo_length(geom) AS _length", once("geo_centroid(geom)", "_centre"))
+    centroid = (f"try_divide(sum(_length * _centre.{axis}), sum(_length)) AS {axis}" for axis in "xy")
+    return collect_shapes(weighed, by, LINES, "sum(_length) AS total_length", *centroid)
 
 
 def count_networks(noded: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -82,6 +91,7 @@ def count_networks(noded: DataFrame, by: Sequence[str]) -> DataFrame:
     return aggregate(labels.where("node = component").selectExpr("node.*"), by, "count(*) AS n_networks")
 
 
+@keeps_srid
 def polygonize(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The layer of the bounded regions into which each group's lines cut the plane.
 

@@ -187,10 +187,9 @@ def quartile_regions(spark: SparkSession, source: str) -> DataFrame:
         "min(share) AS min_value",
         "max(share) AS max_value",
     )
-    regions = dissolve(tables.repaired("admin_areas", rated, quartile), ["quartile"])
-    shape = f"coalesce(geom, {empty(POLYGONS)})"
+    regions = dissolve(tables.repaired("admin_areas", rated, quartile), ["quartile"], "sum(geo_area(geom)) AS area")
     return join_groups(classes, regions, ["quartile"], "left").selectExpr(
-        *classes.columns, f"geo_area({shape}) AS area", f"geo_wkt({shape}) AS wkt"
+        *classes.columns, "coalesce(area, 0) AS area", f"geo_wkt(coalesce(geom, {empty(POLYGONS)})) AS wkt"
     )
 
 

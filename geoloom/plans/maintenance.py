@@ -38,16 +38,19 @@ def vector_layer_ingest(
 
     Single shapes become multi shapes, collections keep their members of the layer's kind, and all are moved from
     ``source_srid`` to ``target_srid``. Writes ``vector_layers``, with a folder per layer, and
-    ``vector_layers_skipped`` with each row's status.
+    ``vector_layers_skipped`` with each row's status, which is 'no_image' for a shape that cannot be projected.
     """
     store = Store(spark, output)
-    rows = materialize(with_srid(Tables(spark, source).inspected("world_layers"), source_srid))
+    rows = with_srid(Tables(spark, source).inspected("world_layers"), source_srid).selectExpr("*", "geom AS _given")
     loadable = "status IN ('valid', 'self_crossing', 'invalid', 'collection')"
-    promoted = with_shape(rows.where(loadable).drop("status"), f"geo_multi(geom, {LAYER_DIMENSION})")
+    promoted = with_shape(rows, f"IF({loadable}, geo_multi(geom, {LAYER_DIMENSION}), NULL)")
+    moved = materialize(reproject(promoted, target_srid))
+    layers = moved.where("geom IS NOT NULL").drop("status", "_given")
+    as_given = {"geom": "_given", "bbox": "geo_try_bounds(_given)", "status": f"IF({loadable}, 'no_image', status)"}
     loaded, skipped = concurrently(
         spark,
-        lambda: store.write_layer("vector_layers", reproject(promoted, target_srid), target_srid, ["layer"]),
-        lambda: store.write("vector_layers_skipped", rows.where(f"NOT {loadable}")),
+        lambda: store.write_layer("vector_layers", layers, target_srid, ["layer"]),
+        lambda: store.write("vector_layers_skipped", assign(moved.where("geom IS NULL"), **as_given).drop("_given")),
     )
     return loaded.selectExpr(
         "fid",

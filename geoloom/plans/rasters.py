@@ -12,7 +12,7 @@ from geoloom.functions.sql import double, quote
 from geoloom.functions.text import without_nan
 from geoloom.operators import rasters
 from geoloom.operators.bands import Levels, ListedLevels, band_patches
-from geoloom.operators.dissolve import dissolve, dissolve_parts
+from geoloom.operators.dissolve import dissolve, dissolve_parts, gather_parts
 from geoloom.operators.grids import Grid
 from geoloom.operators.isolines import contour_lines
 from geoloom.operators.regridding import regrid
@@ -119,13 +119,14 @@ def smooth_population(spark: SparkSession, source: str, output: str | None = Non
 def population_bands(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Smooth the population raster and turn it into polygons between the densities 100, 200, ... 1,000.
 
-    Writes ``population_smoothed`` and the polygon layer ``population_bands``.
+    Writes ``population_smoothed`` and the layer ``population_bands``, which has one row per connected polygon.
     """
     store = Store(spark, output)
     pixels, grid = _store_smoothed(Tables(spark, source), store)
-    bands = dissolve(band_patches(pixels, grid, DENSITY_LEVELS), ["band"])
+    bands = dissolve_parts(band_patches(pixels, grid, DENSITY_LEVELS), ["band"])
     stored = store.write_layer("population_bands", bands.selectExpr(*DENSITY_LEVELS.limits("band"), "geom", "bbox"))
-    return stored.selectExpr("amin", "amax", "geo_area(geom) AS area", "geo_wkt(geom) AS wkt")
+    whole = gather_parts(stored, ["amin", "amax"], "sum(geo_area(geom)) AS area")
+    return whole.selectExpr("amin", "amax", "area", "geo_wkt(geom) AS wkt")
 
 
 def elevation_bands_by_subunit(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
