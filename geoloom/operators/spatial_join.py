@@ -17,7 +17,7 @@ from geoloom.functions import planar
 from geoloom.functions.sql import double
 from geoloom.operators.cell_join import MeasuredBoxes, size_class_of
 from geoloom.operators.layers import distinct_shapes, explode_points, srid_of, with_shape, with_srid
-from geoloom.operators.tables import aggregate, join_groups, other_columns
+from geoloom.operators.tables import aggregate, assign, join_groups, other_columns
 from geoloom.session import concurrently, materialize
 
 ROUNDING_MARGIN = 1 + 1e-9
@@ -95,33 +95,44 @@ def points_within(points: DataFrame, others: DataFrame, distance: float, by: Seq
 
 
 def spatial_join(left: DataFrame, right: DataFrame, by: Sequence[str] = (), distance: float = 0) -> DataFrame:
-    """Pairs of shapes that meet, or are at most ``distance`` apart. The right shape becomes ``other_geom``."""
-    test = "geo_intersects(geom, other_geom)"
+    """Each left row with the attributes of every right shape that it meets, or that is at most ``distance`` away.
+
+    Put detailed polygons on the right; see :func:`excerpt_join`.
+    """
+    return excerpt_join(left, right, by, distance).drop("other_geom")
+
+
+def excerpt_join(left: DataFrame, right: DataFrame, by: Sequence[str] = (), distance: float = 0) -> DataFrame:
+    """The :func:`spatial_join` with ``other_geom``, which equals the right shape within ``distance`` of the left one.
+
+    Farther off it may not: a small shape is paired with just the excerpt of a detailed polygon around it.
+    """
+    test, reaching = "geo_intersects(geom, other_geom)", left
     if distance > 0:
-        reach = planar.grow_box("bbox", double(distance * ROUNDING_MARGIN))
-        right = right.where("bbox IS NOT NULL").selectExpr("* EXCEPT (bbox)", f"{reach} AS bbox")
         test = f"geo_distance(geom, other_geom) <= {double(distance)}"
-    return box_join(left, right, by).where(test).drop("other_bbox")
+        reach = planar.grow_box("bbox", double(distance * ROUNDING_MARGIN))
+        reaching = assign(left.where("bbox IS NOT NULL"), bbox=reach, _own_bbox="bbox")
+    first, second = concurrently(left.sparkSession, lambda: MeasuredBoxes(reaching), lambda: MeasuredBoxes(right))
+    if second.largest_row_bytes > max(LARGE_SHAPE_BYTES, MAX_CARRIED_BYTES / max(first.count, 1)):
+        pairs = _pairs_with_excerpts(first, right, by)
+    else:
+        pairs = first.pairs_with(second, by)
+    pairs = pairs.where(test).drop("other_bbox")
+    return assign(pairs, bbox="_own_bbox").drop("_own_bbox") if distance > 0 else pairs
 
 
 def overlay(left: DataFrame, right: DataFrame, dimension: int | None = None) -> DataFrame:
     """The layer of what each pair of shapes shares; with a ``dimension``, only the shared parts of that dimension.
 
-    Put detailed polygons on the right. Small shapes are then paired with just the excerpt of a polygon around them.
+    Put detailed polygons on the right; see :func:`excerpt_join`.
     """
-    first, second = concurrently(left.sparkSession, lambda: MeasuredBoxes(left), lambda: MeasuredBoxes(right))
-    if second.largest_row_bytes > max(LARGE_SHAPE_BYTES, MAX_CARRIED_BYTES / max(first.count, 1)):
-        pairs = _pairs_with_excerpts(first, right)
-    else:
-        pairs = first.pairs_with(second, ())
     shared = "geo_intersection(geom, other_geom)"
     if dimension is not None:
         shared = f"geo_multi({shared}, {dimension})"
-    meeting = pairs.where("geo_intersects(geom, other_geom)").drop("other_bbox")
-    return with_shape(meeting, shared).drop("other_geom").where("bbox IS NOT NULL")
+    return with_shape(excerpt_join(left, right), shared).drop("other_geom").where("bbox IS NOT NULL")
 
 
-def _pairs_with_excerpts(left: MeasuredBoxes, right: DataFrame) -> DataFrame:
+def _pairs_with_excerpts(left: MeasuredBoxes, right: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """A small shape takes the excerpt whose box holds the lower left corner of what it shares with the whole box."""
     margin = double(left.side_of(SHARE_SERVED_BY_EXCERPTS))
     cut = f"geo_excerpts(geom, {margin} * {double(ROUNDING_MARGIN)})"
@@ -132,7 +143,8 @@ def _pairs_with_excerpts(left: MeasuredBoxes, right: DataFrame) -> DataFrame:
         "* EXCEPT (geom, bbox)", "bbox AS _whole", f"inline({versions}) AS (_small, geom, bbox)"
     )
     measured = MeasuredBoxes(with_srid(materialize(excerpts), srid_of(right)))
-    pairs = left.with_column(f"pow(2, {size_class_of('bbox')}) <= {margin} AS _small").pairs_with(measured, ["_small"])
+    sized = left.with_column(f"pow(2, {size_class_of('bbox')}) <= {margin} AS _small")
+    pairs = sized.pairs_with(measured, [*by, "_small"])
     corner = " AND ".join(f"greatest(bbox.{axis}min, _whole.{axis}min) >= other_bbox.{axis}min" for axis in "xy")
     return pairs.where(corner).drop("_small", "_whole")
 

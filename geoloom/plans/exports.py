@@ -11,9 +11,9 @@ from geoloom.functions.sql import double, let, once, quote
 from geoloom.functions.tags import parse_tags
 from geoloom.functions.text import rounded, row_json, whole_number
 from geoloom.operators.dissolve import dissolve_parts
-from geoloom.operators.layers import explode_points, point_layer, reproject
+from geoloom.operators.layers import explode_points, reproject
 from geoloom.operators.ranking import add_serial
-from geoloom.operators.spatial_join import points_in_polygons, spatial_join
+from geoloom.operators.spatial_join import excerpt_join, points_in_polygons
 from geoloom.operators.tables import aggregate, union_all
 from geoloom.plans.boundaries import LABELLED_AREAS
 from geoloom.session import materialize
@@ -129,13 +129,12 @@ def export_svg_features(spark: SparkSession, source: str, output: str | None = N
     return files
 
 
-def _continent_elements(features: DataFrame, land: DataFrame) -> DataFrame:
-    """One SVG ``element`` per feature and continent that it meets. A river is the chord of its course there."""
-    shared = spatial_join(features, land).selectExpr("*", once("geo_intersection(geom, other_geom)", "shared"))
+def _continent_elements(places: DataFrame, features: DataFrame, land: DataFrame) -> DataFrame:
+    """One SVG ``element`` per place or feature and continent that it meets. A river is the chord of its course."""
+    shared = excerpt_join(features, land).selectExpr("*", once("geo_intersection(geom, other_geom)", "shared"))
     paths = "flatten(geo_coordinates(IF(layer = 'ecoregion', NULL, shared)))"
     ends = f"flatten(transform({paths}, path -> array(path[0], element_at(path, -1))))"
-    along = "IF(layer = 'river', geo_distance_along(geom, vertex.x, vertex.y), 0)"
-    stops = f"transform({ends}, vertex -> struct({along}, vertex AS at))"
+    stops = f"transform({ends}, vertex -> struct(geo_distance_along(geom, vertex.x, vertex.y), vertex AS at))"
     clipped = aggregate(
         shared.selectExpr("*", once(stops, "stops")),
         ["continent", "layer", "fid"],
@@ -143,9 +142,12 @@ def _continent_elements(features: DataFrame, land: DataFrame) -> DataFrame:
         "max(array_max(stops)).at AS exit",
         f"geo_collect(sort_array(collect_list(IF(layer = 'ecoregion', shared, NULL))), {POLYGONS}) AS area",
     )
-    element = f"""CASE layer WHEN 'places' THEN {markup.svg_circle('fid', 'entry.x', 'entry.y')}
-        WHEN 'river' THEN {markup.svg_chord('fid', 'entry', 'exit')} ELSE {markup.svg_area('fid', 'area')} END"""
-    return clipped.selectExpr("continent", "layer", "fid", f"{element} AS element")
+    element = f"IF(layer = 'river', {markup.svg_chord('fid', 'entry', 'exit')}, {markup.svg_area('fid', 'area')})"
+    dots = points_in_polygons(places, land).distinct()
+    return union_all(
+        clipped.selectExpr("continent", "layer", "fid", f"{element} AS element"),
+        dots.selectExpr("continent", "'places' AS layer", "fid", f"{markup.svg_circle('fid', 'x', 'y')} AS element"),
+    )
 
 
 def export_svg_continents(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -156,12 +158,9 @@ def export_svg_continents(spark: SparkSession, source: str, output: str | None =
     tables = Tables(spark, source)
     subunits = tables.valid("admin_areas", "layer = 'subunit' AND continent IS NOT NULL")
     land = materialize(dissolve_parts(subunits, ["continent"]))
-    features = union_all(
-        point_layer(tables.located("places", "true", "fid", "'places' AS layer")).drop("x", "y"),
-        tables.valid("world_layers", "layer IN ('river', 'ecoregion')", "fid", "layer"),
-    )
+    features = tables.valid("world_layers", "layer IN ('river', 'ecoregion')", "fid", "layer")
     drawings = aggregate(
-        _continent_elements(features, land),
+        _continent_elements(tables.located("places", "true", "fid"), features, land),
         ["continent", "layer"],
         "count(*) AS n_elements",
         "listagg(element) WITHIN GROUP (ORDER BY fid) AS elements",

@@ -13,7 +13,7 @@ from geoloom.operators.dissolve import buffer_dissolve, group_hulls
 from geoloom.operators.layers import with_line_ends, with_shape
 from geoloom.operators.nearest import with_nearest
 from geoloom.operators.network import merged_lines, node_lines, polygonize
-from geoloom.operators.spatial_join import spatial_join
+from geoloom.operators.spatial_join import excerpt_join
 from geoloom.operators.tables import aggregate, fan_out, join_groups, lookup, union_all
 from geoloom.session import materialize
 from geoloom.sources.store import Store
@@ -60,19 +60,19 @@ def roads_by_neighbourhood(spark: SparkSession, source: str, output: str | None
     """
     tables = Tables(spark, source)
     lines = tables.valid("map_features", _LINES, "fid AS line_fid", "name", "highway")
-    areas = tables.valid(
-        "map_features",
-        "layer = 'polygons' AND admin_level = '9'",
-        "fid AS area_fid",
-        "name AS neighbourhood",
-        f"{buffer('geom', str(CORRIDOR_METRES))} AS surroundings",
-    )
+    neighbourhoods = "layer = 'polygons' AND admin_level = '9'"
+    areas = tables.valid("map_features", neighbourhoods, "fid AS area_fid", "name AS neighbourhood")
+    twice = areas.selectExpr("*", "explode(array(false, true)) AS has_margin")
+    outlines = materialize(with_shape(twice, f"IF(has_margin, {buffer('geom', str(CORRIDOR_METRES))}, geom)"))
     beside = f"exists({corridor('geom', CORRIDOR_METRES)}, piece -> geo_intersects(piece, other_geom))"
-    nearby = spatial_join(lines, materialize(areas), distance=CORRIDOR_METRES)
-    pairs = nearby.where(f"geo_intersects(geom, other_geom) OR {beside}")
-    clipped = with_shape(pairs, "geo_intersection(geom, surroundings)")
     columns = ("line_fid", "area_fid", "name", "highway", "neighbourhood")
-    roads = clipped.selectExpr(*columns, "geom", "bbox")
+    pairs = aggregate(
+        excerpt_join(lines, outlines, distance=CORRIDOR_METRES),
+        columns,
+        f"any(NOT has_margin AND (geo_intersects(geom, other_geom) OR {beside})) AS belongs",
+        "max(IF(has_margin, geo_intersection(geom, other_geom), NULL)) AS geom",
+    )
+    roads = pairs.where("belongs").selectExpr(*columns, "geom", "geo_bounds(geom) AS bbox")
     stored = Store(spark, output).write_layer("neighbourhood_roads", roads, MERCATOR_SRID)
     return stored.selectExpr(*columns, "geo_length(geom) AS clipped_length", "geo_wkt(geom) AS wkt")
 
@@ -80,14 +80,15 @@ def roads_by_neighbourhood(spark: SparkSession, source: str, output: str | None
 def dissolve_streets(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge lines by name and road class, counting shared stretches once, and find a label point for each group.
 
-    Writes the line layer ``streets``.
+    Writes the line layer ``streets``, in pieces that meet only at their ends, and ``street_labels``, with each group's
+    count, length and label point.
     """
-    street = ["name", "highway"]
+    street, store = ["name", "highway"], Store(spark, output)
     lines = Tables(spark, source).valid("map_features", _LINES, *street)
-    merged = merged_lines(node_lines(lines, street), street)
+    merged = merged_lines(store.write_layer("streets", node_lines(lines, street)), street)
     streets = join_groups(merged, aggregate(lines, street, "count(*) AS n_features"), street, "left")
-    stored = Store(spark, output).write_layer("streets", streets, MERCATOR_SRID)
-    return stored.selectExpr(*street, "n_features", "total_length", "x", "y", "geo_wkt(geom) AS wkt")
+    labels = store.write("street_labels", streets.select(*street, "n_features", "total_length", "x", "y"))
+    return streets.selectExpr(*labels.columns, "geo_wkt(geom) AS wkt")
 
 
 def highway_buffer_dissolve(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -46,6 +46,10 @@ def _total(column: str):
     return lambda world, rows: sum(getattr(row, column) for row in rows)
 
 
+def _members(world: World, rows: list) -> int:
+    return sum(len(row.shape.members) for row in rows)
+
+
 # The number of rows, given the world and the job's result, where that is not one per row of the result. None stands
 # for outputs whose rows the job's own test counts, or that are cut into rows in no fixed way.
 ROWS = {
@@ -67,11 +71,12 @@ ROWS = {
     "occurrences_set_aside": None,
     "ocean_basins": None,
     "owned_cells": _total("n_cells"),
+    "population_bands": _members,
     "population_smoothed": lambda world, rows: len(world.raster("population")[1]),
     "raster_catalog": lambda world, rows: len({row.raster for row in rows}),
     "regridded": None,
     "river_bands": None,
-    "river_pieces": lambda world, rows: sum(len(row.shape.members) for row in rows),
+    "river_pieces": _members,
     "rivers_simplified": lambda world, rows: sum(
         is_number(river.upland_skm) and river.upland_skm >= 500 for river in world.valid("river")
     ),
@@ -81,6 +86,7 @@ ROWS = {
     "street_polygons": lambda world, rows: len(world.layer("polygons")),
     "street_polygons_rejected": _where("status", "rejected".__eq__),
     "street_polygons_repaired": _where("status", "rejected".__ne__),
+    "streets": _members,
     "tagged_layers": lambda world, rows: len(world.rows("map_features")),
     "taxon_names": lambda world, rows: len(
         {row.taxonid for row in world.rows("vernacular_names") if row.vernacularname is not None}
