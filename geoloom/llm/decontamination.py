@@ -1,8 +1,9 @@
 """Finding test items in documents despite edits: pigeonhole pieces, verified by Myers' bit-parallel distance.
 
 Distances count inserted, deleted and replaced words; case, punctuation and spacing are ignored. An item that may
-have ``k`` errors is cut into ``k + 1`` pieces. One of them must be intact, so no match within the budget is missed.
-In scripts without spaces, such as Chinese, Japanese and Thai, each character is a word.
+have ``k`` errors gets ``k + 1`` disjoint pieces. One of them must be intact, so no match within the budget is missed.
+The pieces are placed to avoid the phrases that many items share, and a hit is verified only if enough of the item's
+words lie around it. In scripts without spaces, such as Chinese, Japanese and Thai, each character is a word.
 """
 
 from __future__ import annotations
@@ -11,32 +12,34 @@ import math
 from collections import defaultdict
 from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoloom.llm.pieces import rare_pieces
 from geoloom.llm.rows import IDENTITY, TEXT, attach, identified
-from geoloom.llm.words import SOUND, Words, letters, ranges, shingles, split_unspaced, unspaced
+from geoloom.llm.words import SOUND, Words, letters, mix, ranges, shingles, split_unspaced, unspaced
 from geoloom.llm.workers import lists, map_texts, structs
 from geoloom.operators.tables import aggregate, join_groups, union_all
 from geoloom.session import materialize
 
 CHARACTERS_PER_BLOCK = 16_000_000
-INDEXED_WORDS = 8
 FILTER_BITS = 22
 SOUNDS_PER_WORD = 3
+WORDS_AT_ONCE = 500_000
 
 
 @dataclass(frozen=True)
 class Tolerance:
     """``error_rate`` is the share of an item's words that may differ, rounded down.
 
-    Items of fewer than ``min_words`` words turn up in any text by chance, so they match only a document that has
-    exactly their words. With ``min_letters`` letters they are distinctive, and also match unedited inside a document.
-    Characters that spell sounds, as in Kana or Thai, count towards ``min_words`` at SOUNDS_PER_WORD to a word.
-    Items without words match nothing.
+    Items of fewer than ``min_words`` words turn up in any text by chance. Their matches are reported too, but are
+    *conclusive* only if unedited, and if the item has ``min_letters`` letters or is the whole document. Characters
+    that spell sounds, as in Kana or Thai, count towards ``min_words`` at SOUNDS_PER_WORD to a word. Items without
+    words match nothing.
     """
 
     error_rate: float = 0.25
@@ -48,16 +51,15 @@ class Tolerance:
             raise ValueError("error_rate must be at least 0 and below 1")
 
     def budgets(self, items: Words) -> np.ndarray:
-        return np.where(self._is_short(items), 0, np.diff(items.bounds) * self.error_rate + 1e-9).astype(np.int64)
+        return (np.diff(items.bounds) * self.error_rate + 1e-9).astype(np.int64)
 
-    def is_distinctive(self, items: Words) -> np.ndarray:
-        """Which items are looked for inside longer documents."""
-        return ~self._is_short(items) | (_totals(items, items.ends - items.starts) >= self.min_letters)
-
-    def _is_short(self, items: Words) -> np.ndarray:
+    def is_short(self, items: Words) -> np.ndarray:
         continues = (unspaced()[items.codes[items.starts]] == SOUND) & (items.starts == np.roll(items.ends, 1))
         return _totals(items, np.where(continues, 1, SOUNDS_PER_WORD)) < self.min_words * SOUNDS_PER_WORD
 
+    def has_enough_letters(self, items: Words) -> np.ndarray:
+        return _totals(items, items.ends - items.starts) >= self.min_letters
+
 
 def _totals(words: Words, values: np.ndarray) -> np.ndarray:
     """The sum of the values of each text's words."""
@@ -67,13 +69,15 @@ def _totals(words: Words, values: np.ndarray) -> np.ndarray:
 def find_leaks(docs: DataFrame, items: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """For each row and each distinct item (``item_id``, ``text``) in it, the first of the closest matches.
 
-    Returns the IDENTITY, ``item_id``, the ``distance`` in words, and ``start`` and ``end`` in code points. No text is
-    shuffled: the items go to the executors in blocks of about CHARACTERS_PER_BLOCK, with one scan for each block.
+    Returns the IDENTITY, ``item_id``, the ``distance`` in words, ``start`` and ``end`` in code points, and whether the
+    match is ``conclusive``. No text is shuffled: the items go to the executors in blocks of about CHARACTERS_PER_BLOCK,
+    with one scan for each block.
     """
     items = materialize(items.selectExpr("item_id", f"{TEXT} AS text").distinct())
     characters = items.selectExpr("sum(length(text) + 1)").first()[0] or 1
     blocks = math.ceil(characters / CHARACTERS_PER_BLOCK)
-    returns = f"array<struct<item_id: {dict(items.dtypes)['item_id']}, distance: bigint, start: bigint, end: bigint>>"
+    returns = f"""array<struct<item_id: {dict(items.dtypes)['item_id']}, distance: bigint, start: bigint, end: bigint,
+        conclusive: boolean>>"""
     leaks = []
     for block in range(blocks):
         matcher = PieceMatcher(items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}").toArrow(), tolerance)
@@ -83,15 +87,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, tolerance: Tolerance = Toleran
 
 
 def flag_leaks(docs: DataFrame, items: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """The documents with the list ``leaks`` of what :func:`find_leaks` finds; it is empty for clean and empty texts."""
-    gather = "sort_array(collect_set(struct(item_id, distance, start, end))) AS leaks"
-    flagged = attach(docs, aggregate(find_leaks(docs, items, tolerance), IDENTITY, gather))
-    return flagged.withColumn("leaks", F.expr("coalesce(leaks, array())"))
+    """The documents with lists of what :func:`find_leaks` finds: the conclusive ``leaks`` and the ``short_hits``."""
+    match, kinds = "struct(item_id, distance, start, end)", {"leaks": "conclusive", "short_hits": "NOT conclusive"}
+    gathered = (f"sort_array(collect_set({match}) FILTER (WHERE {kind})) AS {name}" for name, kind in kinds.items())
+    flagged = attach(docs, aggregate(find_leaks(docs, items, tolerance), IDENTITY, *gathered))
+    return flagged.withColumns({name: F.expr(f"coalesce({name}, array())") for name in kinds})
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """The rows, repeated ones included, in which no item is found. Without items that is all of them."""
-    leaks = find_leaks(docs, items, tolerance).select(*IDENTITY)
+    """The rows, repeated ones included, that have no conclusive match. Without items that is all of them."""
+    leaks = find_leaks(docs, items, tolerance).where("conclusive").select(*IDENTITY)
     return join_groups(identified(docs, "struct(*) AS document"), leaks, IDENTITY, "left_anti").select("document.*")
 
 
@@ -117,25 +122,22 @@ def closest_match(pattern: Sequence[Hashable], text: Sequence[Hashable]) -> tupl
 
 
 class PieceMatcher:
-    """One block of items, with their pieces indexed by a hash of up to INDEXED_WORDS leading words."""
+    """One block of items, with their pieces indexed by size and hash."""
 
     def __init__(self, items: pa.Table, tolerance: Tolerance):
         words = split_unspaced(items["text"].to_pylist(), letters())
         self._ids = items["item_id"].combine_chunks()
         self._hashes, self._firsts, self._lengths = words.hashes, words.bounds[:-1], np.diff(words.bounds)
-        self._budgets, self._distinctive = tolerance.budgets(words), tolerance.is_distinctive(words)
+        self._budgets, self._is_short = tolerance.budgets(words), tolerance.is_short(words)
+        self._has_enough_letters = tolerance.has_enough_letters(words)
 
-        counts = np.minimum(self._budgets + 1, self._lengths)
-        owners, numbers = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)
-        offsets, stops = (cut * self._lengths[owners] // counts[owners] for cut in (numbers, numbers + 1))
-        sizes = np.minimum(stops - offsets, INDEXED_WORDS)
+        starts, sizes = rare_pieces(words, np.minimum(self._budgets + 1, self._lengths))
         self._pieces = {}
         self._present = np.zeros(1 << FILTER_BITS, bool)
         for size in np.unique(sizes).tolist():
-            chosen = np.flatnonzero(sizes == size)
-            keys = shingles(words.hashes, size)[self._firsts[owners[chosen]] + offsets[chosen]]
-            chosen = chosen[np.argsort(keys)]
-            self._pieces[size] = (np.sort(keys), owners[chosen], offsets[chosen])
+            keys = shingles(words.hashes, size)[starts[sizes == size]]
+            chosen = starts[sizes == size][np.argsort(keys)]
+            self._pieces[size] = (np.sort(keys), words.owners[chosen], chosen - self._firsts[words.owners[chosen]])
             self._present[keys >> (64 - FILTER_BITS)] = True
 
     def search(self, texts: list[str]) -> pa.ListArray:
@@ -143,16 +145,21 @@ class PieceMatcher:
         found = []
         for (text, item), origins in sorted(self._piece_hits(words).items()):
             pattern = self._hashes[self._firsts[item] :][: self._lengths[item]].tolist()
-            matches = []
+            best = (math.inf, 0, 0)
             for first, stop in self._windows(item, origins, words.bounds[text], words.bounds[text + 1]):
                 distance, end = closest_match(pattern, words.hashes[first:stop].tolist())
-                matches.append((distance, first + end, first))
-            distance, end, first = min(matches, default=(math.inf, 0, 0))
+                best = min(best, (distance, first + end, first))
+                if distance == 0:
+                    break
+            distance, end, first = best
             if distance <= self._budgets[item]:
                 backwards = words.hashes[first:end][::-1][: len(pattern) + distance].tolist()
                 found.append((text, item, distance, *words.span(end - closest_match(pattern[::-1], backwards)[1], end)))
         owners, items, distances, starts, ends = np.array(found, np.int64).reshape(-1, 5).T
-        leaks = structs(item_id=self._ids.take(items), distance=distances, start=starts, end=ends)
+        stands_out = self._has_enough_letters[items] | (np.diff(words.bounds)[owners] == self._lengths[items])
+        conclusive = ~self._is_short[items] | (distances == 0) & stands_out
+        ids = self._ids.take(items)
+        leaks = structs(item_id=ids, distance=distances, start=starts, end=ends, conclusive=conclusive)
         return lists(owners, len(texts), leaks)
 
     def _piece_hits(self, words: Words) -> dict[tuple[int, int], set[int]]:
@@ -160,22 +167,53 @@ class PieceMatcher:
         hits = defaultdict(set)
         for size, (keys, items, offsets) in self._pieces.items():
             runs = shingles(words.hashes, size)
-            at = np.flatnonzero(self._present[(runs >> (64 - FILTER_BITS)).view(np.int64)])
-            firsts = np.searchsorted(keys, runs[at])
-            counts = np.searchsorted(keys, runs[at], "right") - firsts
-            at, pieces = np.repeat(at, counts), ranges(firsts, counts)
-            for text, item, origin in np.stack([words.owners[at], items[pieces], at - offsets[pieces]], 1).tolist():
-                hits[text, item].add(origin)
+            places = np.flatnonzero(self._present[(runs >> (64 - FILTER_BITS)).view(np.int64)])
+            firsts = np.searchsorted(keys, runs[places])
+            counts = np.searchsorted(keys, runs[places], "right") - firsts
+            for part in _bounded_slices(counts):
+                at, pieces = np.repeat(places[part], counts[part]), ranges(firsts[part], counts[part])
+                candidates = np.stack([words.owners[at], items[pieces], at - offsets[pieces]])
+                for text, item, origin in self._with_enough_words(words, candidates):
+                    hits[text, item].add(origin)
         return hits
 
+    def _with_enough_words(self, words: Words, candidates: np.ndarray) -> Iterator[list[int]]:
+        """The distinct (text, item, origin) around which all but ``budget`` of the item's words might be found."""
+        candidates = candidates[:, np.lexsort(candidates)]
+        texts, items, origins = candidates = candidates[:, np.diff(candidates, prepend=-1).any(axis=0)]
+        lengths, budgets, marks = self._lengths[items], self._budgets[items], mix(items.astype(np.uint64))
+        firsts = np.maximum(origins - budgets, words.bounds[texts])
+        widths = np.minimum(origins + lengths + budgets, words.bounds[texts + 1]) - firsts
+        for part in _bounded_slices(widths):
+            pairs = words.hashes[ranges(firsts[part], widths[part])] ^ np.repeat(marks[part], widths[part])
+            is_shared = self._item_words[pairs.view(np.int64) & len(self._item_words) - 1] & _bit_of(pairs) > 0
+            shared = np.add.reduceat(is_shared, np.cumsum(widths[part]) - widths[part], dtype=np.int64)
+            yield from candidates[:, part].T[shared >= (lengths - budgets)[part]].tolist()
+
+    @cached_property
+    def _item_words(self) -> np.ndarray:
+        """A bit for the hash of each item and word of it. A collision can only let a candidate through."""
+        table = np.zeros(16 << len(self._hashes).bit_length(), np.uint8)
+        pairs = self._hashes ^ np.repeat(mix(np.arange(len(self._lengths), dtype=np.uint64)), self._lengths)
+        np.bitwise_or.at(table, pairs.view(np.int64) & len(table) - 1, _bit_of(pairs))
+        return table
+
     def _windows(self, item: int, origins: set[int], first: int, stop: int) -> Iterator[tuple[int, int]]:
         """The stretches of the words ``first:stop`` in which a match could lie, with overlapping ones merged."""
         length, budget = int(self._lengths[item]), int(self._budgets[item])
-        if not self._distinctive[item] and stop - first != length:
-            return
         ordered = sorted(origins)
         begun = ordered[0]
         for origin, following in zip(ordered, [*ordered[1:], math.inf]):
             if following - origin > length + 2 * budget:
                 yield max(begun - budget, first), min(origin + length + budget, stop)
                 begun = following
+
+
+def _bit_of(hashes: np.ndarray) -> np.ndarray:
+    return np.uint8(1) << (hashes >> 61).astype(np.uint8)
+
+
+def _bounded_slices(sizes: np.ndarray) -> Iterator[slice]:
+    """Consecutive stretches whose sizes add up to about WORDS_AT_ONCE."""
+    firsts = np.flatnonzero(np.diff(np.cumsum(sizes) // WORDS_AT_ONCE, prepend=-1)).tolist()
+    return map(slice, firsts, [*firsts[1:], len(sizes)])
