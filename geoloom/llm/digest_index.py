@@ -12,11 +12,13 @@ from geoloom.filesystem import FileSystem
 from geoloom.functions.sql import quote
 from geoloom.llm.rows import IDENTITY, TEXT, identified, keep_one
 from geoloom.operators.skew import join_back
-from geoloom.operators.tables import aggregate
+from geoloom.operators.tables import aggregate, union_all
 from geoloom.session import materialize, release, shuffle_partitions, work_path
 from geoloom.sources.buckets import Buckets
 
 _ENTRY = [("digest", "binary"), ("keep_id", "bigint"), ("attempt", "string")]
+_CHECKSUM = "concat_ws(':', count(*), sum(CAST(xxhash64(doc_id, digest) AS decimal(28))))"
+_GROUP = ("max(struct(doc_id, serial)) AS last", "count(*) AS group_size")
 
 
 class DigestIndex:
@@ -38,46 +40,66 @@ class DigestIndex:
 
     def entries(self) -> DataFrame:
         """The ``digest`` of every text, the ``keep_id`` of the row that holds it and the ``attempt`` that added it."""
-        committed = [commit["attempt"] for commit in self._commits()]
-        self._storage.make_folder(f"{self.folder}/entries")
-        return self.buckets.read(self._spark, f"{self.folder}/entries", _ENTRY).where(F.col("attempt").isin(committed))
+        return self._entries([commit["attempt"] for commit in self._current().values()])
 
-    def add(self, docs: DataFrame, batch: str) -> DataFrame:
+    def add(self, docs: DataFrame, batch: str, instalments: int = 1) -> DataFrame:
         """Append the texts that are new, and tell for every row what becomes of it.
 
         Returns each row's IDENTITY, ``digest``, ``keep_id``, ``kept`` and ``group_size``, the rows of this batch
-        with that text. A text from an earlier batch stays where it is. Otherwise exactly one row is kept, the one
+        with that text. A text from another batch stays where it is. Otherwise exactly one row is kept, the one
         with the largest bigint ``doc_id``, even if that row repeats; a null id is the smallest. Null and empty texts
         are equal. Giving the same rows under the same ``batch`` name again appends nothing and answers the same.
+        Other rows under a known name replace that batch: its old entries count no more.
+
+        To bound each shuffle, a batch can go in as several ``instalments``: falling ranges of ids, each anti-joined
+        with the index and with those before it. That changes no result.
         """
         rows = materialize(
             identified(docs, f"unhex(sha2({TEXT}, 256)) AS digest", "monotonically_increasing_id() AS serial")
         )
-        groups = materialize(
-            aggregate(rows, ["digest"], "max(struct(doc_id, serial)) AS last", "count(*) AS group_size")
-        )
-        attempts = {commit["batch"]: commit["attempt"] for commit in self._commits()}
-        attempt = attempts.get(batch) or self._append(groups, batch)
-        verdicts = materialize(self._merge_join(groups, "left"))
-        release(groups)
-        kept = f"attempt <=> {quote(attempt)} AND serial = last.serial AS kept"
+        shares = ", ".join(f"{number}D / {instalments}" for number in range(instalments, 0, -1))
+        checksum, tops = rows.selectExpr(_CHECKSUM, f"percentile_approx(doc_id, array({shares}))").first()
+        others = self._current()
+        commit = others.pop(batch, {})
+        is_new = commit.get("checksum") != checksum
+        if is_new:
+            commit = {"batch": batch, "attempt": uuid.uuid4().hex, "checksum": checksum, "buckets": self.buckets.count}
+        attempts, parts = [entry["attempt"] for entry in (*others.values(), commit)], []
+        instalment = " + ".join(["0", *(f"int(coalesce(doc_id <= {top}, true))" for top in (tops or [])[1:])])
+        for number in range(instalments):
+            parts.append(materialize(aggregate(rows.where(f"{instalment} = {number}"), ["digest"], *_GROUP)))
+            if is_new:
+                self._append(parts[-1], attempts)
+        if is_new:
+            self._storage.publish(f"{self.folder}/commits/{len(self._commits()):08}", json.dumps(commit).encode())
+
+        totals = ("max(last) AS last", "sum(group_size) AS group_size")
+        groups = aggregate(self.buckets.deal(union_all(*parts)), ["digest"], *totals)
+        verdicts = materialize(groups.join(self._entries(attempts).hint("merge"), "digest", "left"))
+        release(*parts)
+        kept = f"attempt <=> {quote(commit['attempt'])} AND serial = last.serial AS kept"
         return join_back(rows, verdicts, ["digest"]).selectExpr(*IDENTITY, "digest", "keep_id", "group_size", kept)
 
-    def deduplicate(self, docs: DataFrame, batch: str) -> DataFrame:
+    def deduplicate(self, docs: DataFrame, batch: str, instalments: int = 1) -> DataFrame:
         """:meth:`add` a batch and return its kept rows."""
-        return keep_one(docs, self.add(docs, batch).where("kept"))
+        return keep_one(docs, self.add(docs, batch, instalments), "kept")
 
-    def _append(self, groups: DataFrame, batch: str) -> str:
-        attempt = uuid.uuid4().hex
-        new = self._merge_join(groups, "left_anti")
-        entries = new.selectExpr("digest", "bigint(last.doc_id) AS keep_id", f"{quote(attempt)} AS attempt")
+    def _append(self, groups: DataFrame, attempts: list[str]) -> None:
+        """Add, as entries of the last attempt, the groups that none of the attempts has."""
+        new = self._unknown(groups, attempts)
+        entries = new.selectExpr("digest", "bigint(last.doc_id) AS keep_id", f"{quote(attempts[-1])} AS attempt")
         self.buckets.append(entries, f"{self.folder}/entries")
-        commit = json.dumps({"batch": batch, "attempt": attempt, "buckets": self.buckets.count})
-        self._storage.publish(f"{self.folder}/commits/{len(self._commits()):08}", commit.encode())
-        return attempt
 
-    def _merge_join(self, groups: DataFrame, how: str) -> DataFrame:
-        return self.buckets.deal(groups).join(self.entries().hint("merge"), "digest", how)
+    def _unknown(self, groups: DataFrame, attempts: list[str]) -> DataFrame:
+        return self.buckets.deal(groups).join(self._entries(attempts).hint("merge"), "digest", "left_anti")
+
+    def _entries(self, attempts: list[str]) -> DataFrame:
+        self._storage.make_folder(f"{self.folder}/entries")
+        return self.buckets.read(self._spark, f"{self.folder}/entries", _ENTRY).where(F.col("attempt").isin(attempts))
+
+    def _current(self) -> dict[str, dict]:
+        """The last commit of each batch."""
+        return {commit["batch"]: commit for commit in self._commits()}
 
     def _commits(self) -> list[dict]:
         names = filter(str.isdigit, self._storage.names(f"{self.folder}/commits"))

@@ -30,6 +30,7 @@ from geoloom.llm.toxicity import ToxicityTagger
 FOLD = "crc32(string(doc_id)) % 5"
 END_OF_DOCUMENT_ID = 2
 CONTEXT_TOKENS = 4096
+INSTALMENTS = 2
 MIN_VARIANT_LENGTH = 6
 ANCHORS = "vec_id % 50 = 0"
 
@@ -39,13 +40,17 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
-    """Tell for each document which benchmark items it holds, with up to a quarter of their words edited, and where."""
+    """Tell for each document which benchmark items it holds, with up to a quarter of their words edited, and where.
+
+    Hits that are too short to prove a leak are listed apart, as ``short_matches``.
+    """
     flagged = flag_leaks(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
     return flagged.selectExpr(
         "doc_id",
         "size(leaks) > 0 AS contaminated",
         "size(leaks) AS n_items",
         f"{_listed('leaks', 'item_id', 'distance', 'start', 'end')} AS matches",
+        f"{_listed('short_hits', 'item_id', 'distance', 'start', 'end')} AS short_matches",
     )
 
 
@@ -131,7 +136,7 @@ def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, source: str, index: str | None = None) -> DataFrame:
     """Add the documents to the digest ``index``, by default a new one, and tell which copy of each text stays."""
-    verdicts = DigestIndex(spark, index).add(read_table(spark, source, "documents"), batch=str(source))
+    verdicts = DigestIndex(spark, index).add(read_table(spark, source, "documents"), str(source), INSTALMENTS)
     return verdicts.selectExpr("doc_id", "keep_id", "group_size", "kept", "lower(hex(digest)) AS text_sha256")
 
 

@@ -48,6 +48,30 @@ def test_later_batches_lose_to_earlier_ones_and_a_repeated_batch_changes_nothing
     assert sorted(row.keep_id for row in reopened.entries().collect()) == [2, 3, 6]
 
 
+def test_other_rows_under_a_known_name_replace_that_batch(spark, tmp_path):
+    verdicts(spark, tmp_path, [(1, "a"), (2, "b"), (3, "gone")], "crawl")
+    verdicts(spark, tmp_path, [(9, "z")], "books")
+    grown = [(1, "a"), (2, "b"), (4, "new"), (5, "a"), (6, "z")]
+    expected = [(1, 5, 2, False), (2, 2, 1, True), (4, 4, 1, True), (5, 5, 2, True), (6, 9, 1, False)]
+    assert verdicts(spark, tmp_path, grown, "crawl") == expected
+    assert sorted(row.keep_id for row in DigestIndex(spark, tmp_path).entries().collect()) == [2, 4, 5, 9]
+
+
+def test_each_instalment_is_anti_joined_with_those_before_it(spark, monkeypatch):
+    passed, unknown = [], DigestIndex._unknown
+
+    def counting(index, groups, attempts):
+        new = unknown(index, groups, attempts)
+        passed.append((groups.count(), new.count()))
+        return new
+
+    monkeypatch.setattr(DigestIndex, "_unknown", counting)
+    rows = [(None, "text 0"), (0, "only here"), *((k, f"text {k % 5}") for k in range(1, 30))]
+    kept = DigestIndex(spark).add(frame(spark, rows), "all", instalments=3).where("kept")
+    assert passed == [(5, 5), (5, 0), (6, 1)]
+    assert sorted(kept.select("doc_id", "group_size").collect()) == [(0, 1), *((k, 6) for k in range(25, 30))]
+
+
 def test_an_interrupted_batch_leaves_no_entries(spark, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("stopped before the commit")
@@ -65,5 +89,5 @@ def test_files_are_sorted_buckets_that_are_joined_without_a_shuffle(spark, tmp_p
     files = [pq.read_table(path)["digest"].to_pylist() for path in (tmp_path / "entries").glob("*.parquet")]
     assert len(files) == 4 and all(digests == sorted(digests) for digests in files)
     probes = spark.createDataFrame(added.select("digest").toArrow())
-    plan = index._merge_join(probes, "left_anti")._jdf.queryExecution().executedPlan().toString()
+    plan = index._unknown(probes, ["any"])._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Bucketed: true" in plan and plan.count("Exchange") == 1
