@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from geoloom.functions.sql import identifier
-from geoloom.operators.tables import first_per_key, join_groups, other_columns
+from geoloom.operators.tables import aggregate, first_per_key, join_groups, other_columns, union_all
+from geoloom.session import materialize_counted
 
 TEXT = "coalesce(string(text), '')"
 IDENTITY = ["doc_id", "text_hash"]
@@ -27,12 +28,20 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return joined.selectExpr(unwrapped("_document", docs, *added), *added)
 
 
-def keep_one(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each IDENTITY in ``chosen``. Among repeats, a hash of the whole row decides."""
-    key = "concat_ws(':', string(doc_id), string(text_hash)) AS key"
-    wrapped = identified(docs, "struct(*) AS document").selectExpr(key, "document")
-    single = first_per_key(wrapped, ["key"], "xxhash64(string(document))")
-    return single.join(chosen.selectExpr(key), "key", "left_semi").select("document.*")
+def keep_one(docs: DataFrame, verdicts: DataFrame, stays: str) -> DataFrame:
+    """One row of ``docs`` for each IDENTITY that ``stays`` in ``verdicts``, which have a row for each of theirs.
+
+    The losers are anti-joined, so no text moves if they are few enough for Spark to broadcast them. Only rows whose
+    IDENTITY repeats are sorted, and a hash of the whole row decides among them.
+    """
+    tallies = aggregate(verdicts, IDENTITY, f"any({stays}) AS stays", "count(*) AS copies")
+    exceptions, repeated = materialize_counted(tallies.where("NOT stays OR copies > 1").drop("copies"), "stays")
+    wrapped = identified(docs, "struct(*) AS document")
+    kept = join_groups(wrapped, exceptions, IDENTITY, "left_anti")
+    if repeated:
+        repeats = join_groups(wrapped, exceptions.where("stays"), IDENTITY, "left_semi")
+        kept = union_all(kept, first_per_key(repeats, IDENTITY, "xxhash64(string(document))"))
+    return kept.select("document.*")
 
 
 def unwrapped(struct: str, original: DataFrame, *replaced: str) -> str:

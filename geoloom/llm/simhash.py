@@ -67,7 +67,7 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 3, max_distance
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Exactly one row of each class of :func:`near_duplicate_classes`: the one with the smallest ``doc_id``."""
-    return keep_one(docs, near_duplicate_classes(docs, shingle_words, max_distance).where("is_first"))
+    return keep_one(docs, near_duplicate_classes(docs, shingle_words, max_distance), "is_first")
 
 
 def fingerprint_components(fingerprints: DataFrame, max_distance: int) -> DataFrame:
