@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import sys
+from html.entities import name2codepoint
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,19 +19,12 @@ BLOCK_ELEMENTS = (
     "address article aside blockquote br dd div dl dt figcaption figure footer form h[1-6] header hr li main nav ol p "
     "pre section table td th title tr ul"
 ).split()
-# The character references that are decoded. The ampersand comes last so that nothing is decoded twice.
-ENTITIES = {
-    "&nbsp;": " ",
-    "&lt;": "<",
-    "&gt;": ">",
-    "&quot;": '"',
-    "&apos;": "'",
-    "&#39;": "'",
-    "&#x27;": "'",
-    "&copy;": "©",
-    "&middot;": "·",
-    "&amp;": "&",
-}
+# The named character references that are decoded: those of HTML 4, with a plain space for the unbreakable one.
+ENTITIES = name2codepoint | {"apos": ord("'"), "nbsp": ord(" ")}
+
+# The rest of a tag. A quoted value may hold a closing bracket; an opening one ends the search, which keeps it linear.
+_TAG_END = r"""(?:[^<>=]++|=\s*+(?:"[^"<]*+"|'[^'<]*+')?+)*+>"""
+_REFERENCE = r"\A(#[0-9]{1,9}|#[xX][0-9A-Fa-f]{1,7}|[A-Za-z0-9]{1,8});"
 
 
 def url_host(url: Column | str) -> Column:
@@ -38,16 +34,34 @@ def url_host(url: Column | str) -> Column:
 
 
 def visible_text(html: Column | str) -> Column:
-    """The text of a page, one line per block and no blank lines. An unclosed script or comment runs to the end."""
+    """The text of a page, one line per block and no blank lines. An unclosed script or comment runs to the end.
+
+    Numeric character references and the ENTITIES are decoded; a number that is no character gives U+FFFD.
+    """
     text = F.regexp_replace(html, r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*>|\z))", "")
-    text = F.regexp_replace(text, rf"(?i)</?(?:{'|'.join(BLOCK_ELEMENTS)})(?:[\s/][^<>]*+)?>", "\n")
-    text = F.regexp_replace(text, r"<[/!?A-Za-z][^<>]*+>", "")
-    for entity, character in ENTITIES.items():
-        text = F.replace(text, F.lit(entity), F.lit(character))
+    text = F.regexp_replace(text, rf"(?i)</?(?:{'|'.join(BLOCK_ELEMENTS)})(?=[\s/>]){_TAG_END}", "\n")
+    text = F.regexp_replace(text, f"<[/!?A-Za-z]{_TAG_END}", "")
+    text = F.array_join(F.transform(F.split(text, "&"), _after_ampersand), "")
     lines = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
     return F.array_join(F.array_remove(lines, ""), "\n")
 
 
+def _after_ampersand(piece: Column, number: Column) -> Column:
+    """A piece of a text that was split at ampersands, with the reference that it begins decoded."""
+    name = F.regexp_extract(piece, _REFERENCE, 1)
+    named = F.expr(f"map({', '.join(f'{entity!r}, {code}' for entity, code in ENTITIES.items())})")
+    digits = F.when(F.lower(name).startswith("#x"), F.conv(name.substr(3, 7), 16, 10)).otherwise(name.substr(2, 9))
+    code = F.when(name.startswith("#"), digits.cast("int")).otherwise(named[name])
+
+    def spelled(code: Column) -> Column:
+        is_character = code.between(1, sys.maxunicode) & ~code.between(0xD800, 0xDFFF)
+        character = F.decode(F.unhex(F.lpad(F.hex(F.when(is_character, code).otherwise(0xFFFD)), 8, "0")), "UTF-32")
+        decoded = F.concat(character, F.substr(piece, F.instr(piece, ";") + 1))
+        return F.when(code.isNull(), F.concat(F.lit("&"), piece)).otherwise(decoded)
+
+    return F.when(number == 0, piece).otherwise(F.transform(F.array(code), spelled)[0])
+
+
 def drop_boilerplate(
     pages: DataFrame, max_ratio: float = 0.02, min_pages: int = 5, small_host_ratio: float = 0.3
 ) -> DataFrame:

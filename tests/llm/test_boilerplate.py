@@ -1,9 +1,12 @@
 import random
+import re
 from collections import Counter
+from html.parser import HTMLParser
+from urllib.parse import urlsplit
 
-from geoloom.llm.boilerplate import drop_boilerplate, url_host, visible_text
+from geoloom.llm.boilerplate import BLOCK_ELEMENTS, drop_boilerplate, url_host, visible_text
 from geoloom.llm.jobs import pages_without_boilerplate
-from tests.llm.corpora import clashes_survive, frame, with_clashes
+from tests.llm.corpora import clashes_survive, column, frame, with_clashes
 
 COLUMNS = "page_id host text"
 
@@ -13,7 +16,8 @@ def plain_result(pages, max_ratio, min_pages):
     seen = Counter((host, line) for _, host, text in pages for line in {s.strip() for s in (text or "").split("\n")})
 
     def is_boilerplate(host, line):
-        return host and line and seen[host, line] >= min_pages and seen[host, line] / totals[host] > max_ratio
+        count, share = seen[host, line], seen[host, line] / totals[host]
+        return host and line and share > max_ratio and (count >= min_pages or count >= 2 and share > 0.3)
 
     for page_id, host, text in pages:
         lines = text.split("\n") if text else []
@@ -67,11 +71,39 @@ def test_odd_rows(spark):
     assert assert_result(spark, [], 0.5) == {}
 
 
+class PlainText(HTMLParser):
+    """A page's visible lines, by the standard library's parser."""
+
+    def __init__(self, html):
+        super().__init__()
+        self.text = ""
+        self.feed(html or "")
+        self.close()
+        self.lines = [stripped for line in self.text.split("\n") if (stripped := line.strip(" \t\r"))]
+
+    def handle_endtag(self, tag, attributes=()):
+        self.text += "\n" * bool(re.fullmatch("|".join(BLOCK_ELEMENTS), tag))
+
+    handle_starttag = handle_endtag
+
+    def handle_data(self, data):
+        self.text += "" if self.cdata_elem in ("script", "style") else data.replace("\xa0", " ")
+
+
+def test_the_job_on_the_sample_pages(spark, source):
+    urls, htmls = column(source, "pages", "url"), column(source, "pages", "html")
+    pages = [(n, urlsplit(urls[n]).hostname, "\n".join(PlainText(htmls[n]).lines)) for n in urls]
+    assert sorted(pages_without_boilerplate(spark, source).collect()) == sorted(plain_result(pages, 0.02, 5))
+
+
 def test_visible_text(spark):
     cases = {
         '<title>T</title><script>t="</p>"</script><!-- x --><P class="a">One <b>bold</b><br/>two': "T\nOne bold\ntwo",
         "<li> a &amp;lt; b &lt;p&gt; </li>\n\n<param>1 < 2<style>p{}": "a &lt; b <p>\n1 < 2",
         "<" * 100_000 + "<!--" * 100_000: "<" * 100_000,
+        "caf&eacute; it&#8217;s&mdash;&#x1F600; R&D &none; &": "café it’s—😀 R&D &none; &",
+        "&#xD800;&#0;&#999999999;": "\N{REPLACEMENT CHARACTER}" * 3,
+        """<a title="a>b">x</a><p class='>' id=it's>y""": "x\ny",
         "": "",
         None: None,
     }
