@@ -11,19 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geoloom.llm.decontamination import drop_leaks
 from geoloom.llm.digest_index import DigestIndex
-from geoloom.llm.jobs import fit_toxicity, pack_for_training, read_table
+from geoloom.llm.jobs import INSTALMENTS, fit_toxicity, pack_for_training, read_table
 from geoloom.llm.simhash import drop_near_duplicates
 from geoloom.session import materialize, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents with a word that is more likely toxic than not. Empty texts and repeated rows stay."""
+    """Drop the documents whose toxicity score is 0.5 or more. Empty texts and repeated clean rows stay."""
     return fit_toxicity(spark, sf_dir).drop_toxic(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each text, empty or not: the one with the largest id, and once even if that row repeats."""
-    return DigestIndex(spark).deduplicate(docs, batch=str(sf_dir))
+    return DigestIndex(spark).deduplicate(docs, str(sf_dir), INSTALMENTS)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
