@@ -1,7 +1,7 @@
 """Tables from 64-bit hashes to rows of counts, kept as sorted arrays in files that workers map into memory.
 
-Rows are the columns of an unsigned 64-bit matrix. A table is sharded by ranges of its keys, so sorted keys visit
-each shard once and in order.
+Rows are held field by field, in unsigned arrays no wider than they need to be, since the work is bound by memory. A
+table is sharded by ranges of its keys, so sorted keys visit each shard once and in order.
 """
 
 from __future__ import annotations
@@ -13,17 +13,50 @@ import pyarrow as pa
 
 from geoloom.llm.words import combine, mix
 
-_WORD = np.dtype("<u8")
+# Well below the 65,530 mappings that Linux allows a process by default, even for a model of many tables.
+MAX_MAPPED_SHARDS = 4_000
+# So many rows stay in the processor's cache while they are hashed.
+CACHED_ROWS = 8_192
 
+Rows = Sequence[np.ndarray]
 
-def row_keys(rows: np.ndarray) -> np.ndarray:
-    """A hash of each row of small numbers."""
-    return combine(mix(field + 1) for field in rows)
+_WORD = np.dtype("<u8")
 
 
-def shard_slices(sorted_keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    """The shards that hold any of the keys, each with its stretch of them."""
-    numbers = (sorted_keys >> 33) * np.uint64(shards) >> 31
+def row_keys(rows: Rows) -> np.ndarray:
+    """A hash of each row of small numbers."""
+    keys = np.empty(len(rows[0]), np.uint64)
+    for at in range(0, len(keys), CACHED_ROWS):
+        keys[at : at + CACHED_ROWS] = combine(mix(field[at : at + CACHED_ROWS] + np.uint64(1)) for field in rows)
+    return keys
+
+
+def group_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct hashes, the positions of all in that order, and where each distinct one begins among those.
+
+    Sorting values is several times faster than sorting positions by them, so the positions ride in the low bits.
+    """
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = (np.sort(keys & ~low_bits | np.arange(len(keys), dtype=np.uint64)) & low_bits).view(np.int64)
+    ordered = keys.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = keys.take(order)
+    firsts = np.flatnonzero(ordered != np.append(~ordered[:1], ordered[:-1]))
+    return ordered.take(firsts), order, firsts
+
+
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct hashes, and the number of each hash among those."""
+    distinct, order, firsts = group_keys(keys)
+    numbers = np.empty(len(keys), np.int32)
+    numbers[order] = np.repeat(np.arange(len(firsts), dtype=np.int32), np.diff(firsts, append=len(keys)))
+    return distinct, numbers.astype(np.int64)
+
+
+def shard_slices(sorted_keys: np.ndarray, shards: int, span: int = 1) -> Iterator[tuple[int, slice]]:
+    """The shards that hold any of the keys, each with its stretch of them; or the firsts of runs of ``span`` shards."""
+    numbers = ((sorted_keys >> 33) * np.uint64(shards) >> 31) // span * span
     firsts = np.flatnonzero(np.diff(numbers.view(np.int64), prepend=-1)).tolist()
     return zip(numbers[firsts].tolist(), map(slice, firsts, [*firsts[1:], len(numbers)]))
 
@@ -33,60 +66,66 @@ def shard_of(key: str, shards: int) -> str:
     return f"int(shiftright(shiftrightunsigned({key}, 33) * {shards}, 31))"
 
 
-def compress(rows: np.ndarray) -> bytes:
+def compress(rows: Rows) -> bytes:
     """Rows for the shuffle. Each field's bytes are grouped by significance, and those that are all zero left out."""
-    widths = [(int(largest).bit_length() + 7) // 8 for largest in rows.max(axis=1, initial=0)]
-    octets = np.ascontiguousarray(rows, _WORD).view(np.uint8).reshape(*rows.shape, 8)
-    planes = b"".join(field[:, :width].T.tobytes() for field, width in zip(octets, widths))
-    return np.array(rows.shape, _WORD).tobytes() + bytes(widths) + pa.compress(planes, "zstd", asbytes=True)
+    widths = [(int(field.max(initial=0)).bit_length() + 7) // 8 for field in rows]
+    planes = b"".join((field >> 8 * k).astype(np.uint8) for field, width in zip(rows, widths) for k in range(width))
+    sizes = np.array([len(rows), len(rows[0])], _WORD)
+    return sizes.tobytes() + bytes(widths) + pa.compress(planes, "zstd", asbytes=True)
 
 
-def decompress(block: bytes) -> np.ndarray:
+def decompress(block: bytes) -> Rows:
     fields, count = np.frombuffer(block, _WORD, 2).tolist()
     widths = block[16 : 16 + fields]
     data = pa.decompress(memoryview(block)[16 + fields :], sum(widths) * count, "zstd", asbytes=True)
     planes = iter(np.frombuffer(data, np.uint8).reshape(sum(widths), count))
-    octets = np.zeros((fields, count, 8), np.uint8)
-    for field, width in zip(octets, widths):
+    rows = [np.zeros(count, np.min_scalar_type(256**width - 1)) for width in widths]
+    for field, width in zip(rows, widths):
         for significance in range(width):
-            field[:, significance] = next(planes)
-    return octets.view(_WORD)[:, :, 0]
+            field |= next(planes).astype(field.dtype) << 8 * significance
+    return rows
 
 
-def shard_file(sorted_keys: np.ndarray, rows: np.ndarray) -> bytes:
+def shard_file(sorted_keys: np.ndarray, rows: Rows) -> bytes:
     """A shard: three sizes, the keys, the distinct rows, and each key's number among those in as few bytes as fit."""
-    distinct, codes = np.unique(row_keys(rows), return_inverse=True)
+    distinct, codes = distinct_keys(row_keys(rows))
     examples = np.zeros(len(distinct), np.int64)
     examples[codes] = np.arange(len(codes))
     sizes = np.array([len(sorted_keys), len(rows), len(distinct)])
-    arrays = [array.astype(_WORD) for array in (sizes, sorted_keys, rows[:, examples])]
+    arrays = [array.astype(_WORD) for array in (sizes, sorted_keys, *(field[examples] for field in rows))]
     return b"".join(array.tobytes() for array in [*arrays, codes.astype(np.min_scalar_type(len(distinct)))])
 
 
 class MappedTable:
-    """A table whose shards are the files ``paths``, None where one is empty. They are mapped as keys reach them."""
+    """A table whose shards are the files ``paths``, None where one is empty.
+
+    They are mapped as keys reach them. The first MAX_MAPPED_SHARDS stay so, and any others only for one look.
+    """
 
     def __init__(self, paths: Sequence[str | None], fields: int):
         self._paths, self._fields = paths, fields
         self._mapped: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
+    def find(self, keys: np.ndarray) -> Rows:
         """The row of each key; zeros for an absent one."""
-        wanted, places = np.unique(keys, return_inverse=True)
+        wanted, places = distinct_keys(keys)
         found = np.zeros((self._fields, len(wanted)), np.uint64)
         for shard, part in shard_slices(wanted, len(self._paths)):
             if self._paths[shard] is not None:
                 stored, rows, codes = self._shard(shard)
                 at = np.searchsorted(stored[:-1], wanted[part])
                 found[:, part] = rows.take(codes[at], axis=1) * (stored[at] == wanted[part])
-        return found.take(places, axis=1)
+        return [field.astype(np.min_scalar_type(field.max(initial=0))).take(places) for field in found]
 
     def _shard(self, shard: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        if shard not in self._mapped:
-            with pa.memory_map(self._paths[shard]) as file:
-                memory = file.read_buffer()
-            count, fields, distinct = np.frombuffer(memory, _WORD, 3).tolist()
-            words = np.frombuffer(memory, _WORD, 3 + count + fields * distinct)
-            codes = np.frombuffer(memory, np.min_scalar_type(distinct), count, words.nbytes)
-            self._mapped[shard] = (words[3 : 3 + count], words[3 + count :].reshape(fields, distinct), codes)
-        return self._mapped[shard]
+        if shard in self._mapped:
+            return self._mapped[shard]
+        with pa.memory_map(self._paths[shard]) as file:
+            memory = file.read_buffer()
+        count, fields, distinct = np.frombuffer(memory, _WORD, 3).tolist()
+        words = np.frombuffer(memory, _WORD, 3 + count + fields * distinct)
+        codes = np.frombuffer(memory, np.min_scalar_type(distinct), count, words.nbytes)
+        arrays = (words[3 : 3 + count], words[3 + count :].reshape(fields, distinct), codes)
+        if len(self._mapped) < MAX_MAPPED_SHARDS:
+            self._mapped[shard] = arrays
+        return arrays

@@ -13,6 +13,7 @@ from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import SparkContext, SparkFiles
 from pyspark.sql import Column, SparkSession
 
@@ -26,6 +27,8 @@ MAX_COPIED_BYTES = 64_000_000_000
 CHUNK_BYTES = 2_500_000
 TOKENS_PER_STEP = 500_000
 END_HASH = 0
+# Polynomial hashes modulo 2**64 collide for some patterned words of a thousand letters, so long ones get XXH64.
+LONG_WORD = 64
 UNKNOWN_ID, START_ID, FIRST_WORD_ID = 0, 1, 2
 
 # The fields of an n-gram: its count, the sum of its followers' counts, and how many of those are 1, 2, or more.
@@ -36,6 +39,9 @@ COUNT, TOTAL, FOLLOWERS, FIELDS = 0, 1, slice(2, 5), 5
 def tokenize(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all tokens, and the number of each text's first one."""
     words = split_words(texts, non_blanks())
+    for word in np.flatnonzero(words.ends - words.starts > LONG_WORD).tolist():
+        letters = non_blanks()[words.codes[words.starts[word] : words.ends[word]]]
+        words.hashes[word] = xxhash.xxh64_intdigest(letters)
     return np.insert(words.hashes, words.bounds[1:], END_HASH), words.bounds[:-1] + np.arange(len(texts))
 
 
@@ -123,14 +129,14 @@ class KneserNeyModel:
     def _chances(self, ids: np.ndarray) -> np.ndarray:
         """The probability of each token that has a whole context among ``ids``, built up from the uniform one."""
         count = len(ids) - len(self.ngrams) + 1
-        mixed = mix(ids + 1)
+        mixed = mix(ids + np.uint64(1))
         chances = np.full(count, 1 / (self.distinct_tokens + 1))
         context = np.array(self.root)[:, None]
         for order, (table, discounts) in enumerate(zip(self.ngrams, self.discounts), 1):
-            found = table.mapped.find(shingles(mixed, order)).view(np.int64)
-            seen = found[COUNT, -count:]
+            found = table.mapped.find(shingles(mixed, order))
+            seen = found[COUNT][-count:].astype(np.int64)
             freed = sum(discount * followers for discount, followers in zip(discounts, context[FOLLOWERS]))
             mass = seen - np.take([0, *discounts], seen, mode="clip") + freed * chances
             np.divide(mass, context[TOTAL], out=chances, where=context[TOTAL] > 0)
-            context = found[:, -count - 1 : -1]
+            context = [field[-count - 1 : -1] for field in found]
         return chances[ids[-count:] != START_ID]

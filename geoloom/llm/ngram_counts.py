@@ -3,6 +3,9 @@
 Tasks sum their own n-grams first and shuffle them as compressed blocks, to shards chosen by a hash of the whole
 n-gram. No word or context is ever a key, so a very common one weighs on no task. Each lower order is summed in
 the same way from the order above.
+
+A chunk is never cut into more than FAN_OUT blocks, so its cost does not grow with the corpus. Where there are more
+shards, a block holds the n-grams of a run of them, and one of these relays it: it sums what it gets and cuts it finer.
 """
 
 from __future__ import annotations
@@ -14,20 +17,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from geoloom.filesystem import FileSystem
-from geoloom.llm.hash_arrays import compress, decompress, row_keys, shard_file, shard_of, shard_slices
+from geoloom.llm.hash_arrays import Rows, compress, decompress, group_keys, row_keys, shard_file, shard_of, shard_slices
 from geoloom.llm.kneser_ney import (
     CHUNK_BYTES,
-    COUNT,
     FIELDS,
     FIRST_WORD_ID,
-    FOLLOWERS,
     MANIFEST,
     START_ID,
-    TOTAL,
     KneserNeyModel,
     StoredTable,
     tokenize,
@@ -38,6 +40,7 @@ from geoloom.operators.tables import aggregate
 from geoloom.session import materialize, release, work_path
 
 ROWS_PER_SHARD = 500_000
+FAN_OUT = 600
 FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 
 _BLOCKS = "shard int, block binary"
@@ -62,7 +65,7 @@ def train_kneser_ney(docs: DataFrame, order: int = 3, folder: str | None = None)
     counted, tallies, shards = {}, {}, {order: _shards_for(tokens)}
     blocks = map_batches(texts, partial(_highest, vocabulary=vocabulary, order=order, shards=shards[order]), _BLOCKS)
     for n in range(order, 0, -1):
-        counted[n] = materialize(_sum_shards(blocks, n))
+        counted[n] = materialize(_sum_shards(_relayed(blocks, n, shards[n]), n))
         sums = counted[n].selectExpr(*(f"coalesce(sum(tally[{k}]), 0)" for k in range(6)))
         tallies[n] = list(sums.first())
         shards[n - 1] = _shards_for(2 * sum(tallies[n][1:]))
@@ -130,49 +133,72 @@ def _highest(batch: pa.RecordBatch, vocabulary: StoredTable, order: int, shards:
     for _, texts in chunks(batch["text"], CHUNK_BYTES):
         hashes, firsts = tokenize(texts)
         for ids in with_starts(vocabulary.mapped.find(hashes)[0], firsts, order):
-            ngrams = np.lib.stride_tricks.sliding_window_view(ids, order).T
-            ngrams = ngrams.compress(ngrams[-1] != START_ID, axis=1)
-            yield _deal(np.vstack([ngrams, np.ones_like(ngrams[0])]), order, shards)
+            is_ngram = ids[order - 1 :] != START_ID
+            ngrams = [words[is_ngram] for words in np.lib.stride_tricks.sliding_window_view(ids, order).T]
+            yield _deal([*ngrams, np.ones(len(ngrams[0]), np.uint8)], order, shards)
 
 
 def _lower(batch: pa.RecordBatch, order: int, shards: int) -> Iterator[pa.RecordBatch]:
     """Blocks for the order below: each n-gram counts once for its suffix, and as a follower of its context."""
     for block in batch["block"]:
         rows = decompress(block.as_py())[: order + 1]
-        rows = rows.compress(rows[order] > 0, axis=1)
-        ngrams, counts = rows[:order], rows[order]
-        shorter = np.zeros((order - 1 + FIELDS, len(counts)), np.uint64)
-        ids, fields = shorter[: order - 1], shorter[order - 1 :]
-        ids[:], fields[COUNT] = ngrams[1:], 1
-        yield _deal(shorter, order - 1, shards)
-        ids[:], fields[COUNT], fields[TOTAL] = ngrams[:-1], 0, counts
-        fields[FOLLOWERS] = counts == 1, counts == 2, counts > 2
-        yield _deal(shorter, order - 1, shards)
-
-
-def _deal(rows: np.ndarray, order: int, shards: int) -> pa.RecordBatch:
+        *ngrams, counts = (field[rows[order] > 0] for field in rows)
+        zeros, followers = np.zeros(len(counts), np.uint8), np.array([counts == 1, counts == 2, counts > 2], np.uint8)
+        yield _deal([*ngrams[1:], zeros + 1, *[zeros] * (FIELDS - 1)], order - 1, shards)
+        yield _deal([*ngrams[:-1], zeros, counts, *followers], order - 1, shards)
+
+
+def _spans(shards: int) -> list[int]:
+    """For how many shards a block is meant on each of its hops."""
+    span = math.ceil(shards / FAN_OUT)
+    return [span, *_spans(span)] if span > 1 else [span]
+
+
+def _deal(rows: Rows, order: int, shards: int, hop: int = 0) -> pa.RecordBatch:
+    """The rows summed and cut into blocks. The relay depends on the task alone, so a repeated task picks the same."""
     keys, summed = _sum_rows(rows, order)
-    parts = dict(shard_slices(keys, shards))
-    return _block_rows(list(parts), [compress(summed[:, part]) for part in parts.values()])
+    span, task = _spans(shards)[hop], TaskContext.get()
+    seed = task.partitionId() if task else 0
+    parts = dict(shard_slices(keys, shards, span))
+    relays = [first + xxhash.xxh64_intdigest(b"%d" % first, seed) % span for first in parts]
+    return _block_rows(relays, [compress([field[part] for field in summed]) for part in parts.values()])
+
+
+def _relayed(blocks: DataFrame, order: int, shards: int, hop: int = 1) -> DataFrame:
+    """The blocks once each is meant for a single shard."""
 
+    def relay(group: pa.Table) -> pa.Table:
+        return pa.table(_deal(_unpacked(group), order, shards, hop))
 
-def _sum_rows(rows: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    if hop == len(_spans(shards)):
+        return blocks
+    return _relayed(blocks.groupBy("shard").applyInArrow(relay, _BLOCKS), order, shards, hop + 1)
+
+
+def _unpacked(blocks: pa.Table) -> Rows:
+    return [np.concatenate(field) for field in zip(*(decompress(block.as_py()) for block in blocks["block"]))]
+
+
+def _sum_rows(rows: Rows, order: int) -> tuple[np.ndarray, Rows]:
     """The sorted keys of the distinct n-grams, and their rows with the fields added up."""
-    keys = row_keys(rows[:order])
-    by_key = np.argsort(keys)
-    keys = keys[by_key]
-    firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-    examples = by_key[firsts]
-    sums = (np.add.reduceat(field[by_key], firsts) if field.any() else field[: len(firsts)] for field in rows[order:])
-    return keys[firsts], np.array([*(ids[examples] for ids in rows[:order]), *sums])
+    keys, by_key, firsts = group_keys(row_keys(rows[:order]))
+    examples, bounds = by_key.take(firsts), np.append(firsts, len(by_key))
+
+    def added_up(field: np.ndarray) -> np.ndarray:
+        if not (total := field.sum()):
+            return field[: len(keys)]
+        running = np.cumulative_sum(field.take(by_key), dtype=np.min_scalar_type(total), include_initial=True)
+        return np.diff(running.take(bounds))
+
+    return keys, [*(ids.take(examples) for ids in rows[:order]), *map(added_up, rows[order:])]
 
 
 def _sum_shards(blocks: DataFrame, order: int) -> DataFrame:
     """One block per shard, with a ``tally``: the sum of its counts, then how many are 1, 2, 3, 4 and more."""
 
     def merge(key: tuple, group: pa.Table) -> pa.Table:
-        _, rows = _sum_rows(np.hstack([decompress(block.as_py()) for block in group["block"]]), order)
-        counts = rows[order].view(np.int64)
+        _, rows = _sum_rows(_unpacked(group), order)
+        counts = rows[order].astype(np.int64)
         tally = [counts.sum(), *np.bincount(np.minimum(counts, 5), minlength=6)[1:]]
         return pa.table(_block_rows([key[0].as_py()], [compress(rows)])).append_column("tally", pa.array([tally]))
 

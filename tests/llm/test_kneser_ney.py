@@ -5,9 +5,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from geoloom.llm import ngram_counts
-from geoloom.llm.hash_arrays import compress, decompress
-from geoloom.llm.kneser_ney import KneserNeyModel
+from geoloom.llm import hash_arrays, ngram_counts
+from geoloom.llm.hash_arrays import MappedTable, compress, decompress, shard_file, shard_slices
+from geoloom.llm.kneser_ney import KneserNeyModel, tokenize
 from geoloom.llm.ngram_counts import FALLBACK_DISCOUNTS, estimate_discounts, train_kneser_ney
 from tests.llm.corpora import ODD_ROWS, clashes_survive, frame, prose, with_clashes
 
@@ -78,6 +78,42 @@ def test_scores_equal_those_of_a_plain_model(spark, monkeypatch, order):
         assert sum(plain.chance((*context, word)) for word in [*plain.unigrams, b"unknown"]) == pytest.approx(1)
 
 
+def test_relayed_blocks_give_the_same_model(spark, monkeypatch):
+    monkeypatch.setattr(ngram_counts, "ROWS_PER_SHARD", 2)
+    texts = zipf_texts(55, seed=4)
+    model = train_kneser_ney(frame(spark, enumerate(texts)), order=2)
+    assert len(model.ngrams[-1].files) > ngram_counts.FAN_OUT
+    assert_scores(spark, model, PlainModel(texts, 2), list(enumerate(texts)))
+
+
+def test_the_blocks_of_a_chunk_do_not_grow_with_the_corpus():
+    rows = np.random.default_rng(0).zipf(1.2, (4, 400_000)).astype(np.uint64) % 10**6
+    few, many = (ngram_counts._deal(rows, 3, shards) for shards in (100, 300_000))
+    assert len(many) <= ngram_counts.FAN_OUT and many.nbytes < 1.3 * few.nbytes
+    assert ngram_counts._spans(30_000_000) == [50_000, 84, 1]
+
+
+def test_few_shards_stay_mapped(tmp_path, monkeypatch):
+    monkeypatch.setattr(hash_arrays, "MAX_MAPPED_SHARDS", 3)
+    keys = np.sort(np.random.default_rng(0).integers(0, 2**64, 500, np.uint64))
+    for shard, part in shard_slices(keys, 10):
+        (tmp_path / str(shard)).write_bytes(shard_file(keys[part], keys[None, part] % 7))
+    table = MappedTable([f"{tmp_path}/{shard}" for shard in range(10)], fields=1)
+    assert np.array_equal(table.find(keys)[0], keys % 7) and len(table._mapped) == 3
+
+
+def test_keys_that_differ_only_in_their_low_bits_are_told_apart():
+    draw = np.random.default_rng(1)
+    keys = np.append(draw.integers(0, 2**64, 5000, np.uint64), draw.integers(0, 900, 5000, np.uint64))
+    distinct, numbers = hash_arrays.distinct_keys(keys)
+    assert np.array_equal(distinct, np.unique(keys)) and np.array_equal(distinct[numbers], keys)
+
+
+def test_a_thue_morse_word_differs_from_its_complement():
+    hashes, _ = tokenize(["".join(pair[n.bit_count() % 2] for n in range(2048)) for pair in ("ab", "ba", "AB")])
+    assert hashes[0] == hashes[4] != hashes[2]
+
+
 def test_discounts_follow_the_counts_of_counts():
     assert estimate_discounts([100, 50, 25, 15]) == pytest.approx([0.5, 1.25, 1.8])
     assert estimate_discounts([5, 0, 1, 1]) == estimate_discounts([10, 1, 50, 1]) == FALLBACK_DISCOUNTS
