@@ -1,8 +1,11 @@
+import random
+
 import numpy as np
 import pytest
 
-from geoloom.llm.language import LanguageIdentifier
-from tests.llm.corpora import ODD_ROWS, SYLLABLES, clashes_survive, frame, prose, with_clashes
+from geoloom.llm.language import BUCKET_BITS, LONGEST_SUBWORD, LanguageIdentifier
+from geoloom.llm.words import MULTIPLIER, letters
+from tests.llm.corpora import ODD_ROWS, SYLLABLES, clashes_survive, frame, plain_words, prose, with_clashes
 
 TRAINING = [(k, prose(3 + k % 80, k, name), name) for name in SYLLABLES for k in range(400 if name == "north" else 60)]
 
@@ -56,3 +59,35 @@ def test_no_rows_and_one_language(spark, identifier):
     untaught, single = (LanguageIdentifier.fit(frame(spark, rows, "doc_id text lang")) for rows in ([], TRAINING[:1]))
     assert guesses(spark, untaught, ["ka ko"]) == [("und", 0.0, False)]
     assert guesses(spark, single, ["le li"]) == [("north", 1.0, True)]
+
+
+def plain_guess(identifier, text):
+    """Every subword is cut out and hashed on its own."""
+    rows = []
+    for word in map(" {} ".format, plain_words(text)):
+        for size in range(2, LONGEST_SUBWORD + 1):
+            for start in range(len(word) - size + 1):
+                code = sum(int(letters()[ord(c)]) * MULTIPLIER ** (size - k) for k, c in enumerate(word[start:][:size]))
+                rows.append(identifier.embeddings[code % 2**64 >> 64 - BUCKET_BITS])
+    trust = identifier.calibration.scale * len(rows) / (len(rows) + identifier.calibration.half_trust_at)
+    odds = np.exp(trust * np.mean(rows, axis=0, dtype=float) @ identifier.weights)
+    return identifier.languages[odds.argmax()], pytest.approx(odds.max() / odds.sum(), abs=1e-5)
+
+
+def test_guesses_equal_a_plain_average_of_subwords(spark, identifier):
+    texts = [f"{prose(k % 4, k).upper()}, {prose(1 + k % 3, k, 'south')}\n{prose(k % 2, k, 'east')}" for k in range(60)]
+    assert [guess[:2] for guess in guesses(spark, identifier, texts)] == [plain_guess(identifier, t) for t in texts]
+
+
+def test_confidence_is_the_share_of_right_guesses(spark):
+    draw, weights = random.Random(0), {"coast": [3] * 5 + [2] * 6, "inland": [2] * 5 + [3] * 6}
+
+    def dialect(words):
+        name = draw.choice(list(weights))
+        return " ".join("".join(draw.choices(SYLLABLES["north"], weights[name], k=2)) for _ in range(words)), name
+
+    identifier = LanguageIdentifier.fit(frame(spark, [dialect(40) for _ in range(3000)], "text lang"))
+    texts, names = zip(*(dialect(draw.randint(1, 40)) for _ in range(6000)))
+    found = sorted((g.confidence, g.language == name) for g, name in zip(guesses(spark, identifier, texts), names))
+    stated, observed = np.reshape(found, (4, -1, 2)).mean(axis=1).T
+    assert observed == pytest.approx(stated, abs=0.05) and stated[0] < 0.65 and stated[-1] > 0.85

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import numpy as np
@@ -103,6 +104,22 @@ def test_a_cut_stops_where_the_texts_differ_or_one_of_them_ends(spark, rule):
     assert Counter((row.doc_id, row.text) for row in cleaned) == Counter((doc_id, left) for doc_id, _, left in rows)
 
 
+def test_the_cuts_are_the_words_in_any_window_that_an_earlier_document_has(spark):
+    draw, stock = random.Random(3), [prose(200, f"stock{k}").split() for k in range(60)]
+    texts = [" ".join(words) for words in stock]
+    for k in range(30):
+        quotes = (words[draw.randrange(100) :][: draw.randint(50, 100)] for words in stock[2 * k : 2 * k + 2])
+        texts.append(" ".join(f"before{k} {' '.join(words)} after{k} {prose(9, -k)}" for words in quotes))
+
+    seen, expected = set(), []
+    for words in map(str.split, texts):
+        windows = [tuple(words[at : at + 50]) for at in range(len(words) - 49)]
+        copied = {at + k for at, window in enumerate(windows) if window in seen for k in range(50)}
+        expected.append([word for at, word in enumerate(words) if at not in copied])
+        seen.update(windows)
+    assert [row.text.split() for row in sorted(remove_repeats(frame(spark, enumerate(texts))).collect())] == expected
+
+
 def test_odd_rows(spark):
     copies = [(20, prose(60, "twice").upper()), (21, prose(60, "no id")), (22, edited(prose(70_000, "long"), 300, 0))]
     repeats_itself = (23, "\n".join([prose(60, "refrain")] * 3))

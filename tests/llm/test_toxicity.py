@@ -1,4 +1,6 @@
+import math
 import random
+import re
 from itertools import product
 
 import numpy as np
@@ -6,6 +8,8 @@ import pytest
 
 from geoloom.llm.crf import Chain, ChainCrf
 from geoloom.llm.toxicity import SampleBound, ToxicityTagger
+from geoloom.llm.word_forms import Tokens
+from geoloom.llm.words import letters, split_words
 from tests.llm.corpora import ODD_ROWS, clashes_survive, frame, prose, with_clashes
 
 # These insults are made up for the test.
@@ -92,3 +96,33 @@ def test_without_labels_or_room_for_them_nothing_is_toxic(spark):
     for labels, bound in [([], SampleBound()), ([(k, 1) for k in range(20)], SampleBound(characters=5))]:
         untaught = ToxicityTagger.from_labels(docs, frame(spark, labels, "doc_id toxic"), bound)
         assert untaught.drop_toxic(docs).count() == 20
+
+
+def plain_tags(tagger, text):
+    """Forward-backward a word at a time, on the features that each word has with nothing but its two neighbours."""
+    words = list(re.finditer(r"[^\W_]+", text))
+
+    def potentials(k):
+        around = split_words([" ".join(word[0] for word in words[max(k - 1, 0) : k + 2])], letters())
+        features = Tokens.of(around).chain(np.arange(len(around.hashes))).features[:, min(k, 1)]
+        return np.append(1, np.exp(tagger.crf.weights[features].sum() + tagger.crf.bias))
+
+    moves, own = np.exp(tagger.crf.transitions), list(map(potentials, range(len(words))))
+    forward, backward = own[:1], [np.ones(2)]
+    for ahead, behind in zip(own[1:], own[::-1]):
+        forward.append(forward[-1] @ moves * ahead / forward[-1].sum())
+        backward.insert(0, moves @ (behind * backward[0]) / backward[0].sum())
+    marginals = [(a * b)[1] / (a @ b) for a, b in zip(forward, backward)]
+
+    first, second, third = [*sorted(marginals, reverse=True), 0, 0][:3]
+    size = math.log10(len(words) / 100)
+    odds = math.exp(tagger.weights @ [1, first, second, third, first * size, second * size])
+    runs = re.finditer("1+", "".join(str(int(marginal >= 0.5)) for marginal in marginals))
+    return odds / (1 + odds), sum(marginals), [(words[run.start()].start(), words[run.end() - 1].end()) for run in runs]
+
+
+def test_scores_and_spans_equal_a_plain_version(spark, tagger):
+    texts = [*map(insulting, range(12)), prose(30, "clean"), "Quazzy", "😀 Wibbler, blorfish! ka ko to quazzy"]
+    for text, found in zip(texts, tags(spark, tagger, texts)):
+        *numbers, spans = plain_tags(tagger, text)
+        assert found[:2] == pytest.approx(numbers, abs=1e-4) and found.spans == spans
