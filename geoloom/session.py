@@ -148,6 +148,7 @@ def spread(scan: DataFrame) -> DataFrame:
 
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent actions side by side, so that one's idle executors serve the others."""
-    inherit = inheritable_thread_target(spark)
+    # Each call copies the thread's job properties. Steps that shared one copy would clear each other's execution ids.
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        return [future.result() for future in [pool.submit(inherit(step)) for step in steps]]
+        return [future.result() for future in [pool.submit(target) for target in targets]]

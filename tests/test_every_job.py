@@ -1,9 +1,11 @@
 import inspect
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 
 from geoloom import cli, register
+from geoloom.session import concurrently
 from tests.odd_world import write_world
 
 
@@ -35,3 +37,14 @@ def test_the_command_line_stores_a_result(spark, tmp_path, capsys, monkeypatch):
     cli.main(["run", "river_terrain", "--source", str(write_world(tmp_path)), "--output", str(tmp_path / "out")])
     assert pq.read_table(capsys.readouterr().out.strip().removeprefix("file:")).num_rows == 7
     assert (tmp_path / "out" / "river_terrain" / "v00001").is_dir()
+
+
+def test_concurrent_steps_do_not_share_their_job_properties(spark):
+    both_set = threading.Barrier(2, timeout=60)
+
+    def step(name):
+        spark.sparkContext.setLocalProperty("step", name)
+        both_set.wait()
+        return spark.sparkContext.getLocalProperty("step")
+
+    assert concurrently(spark, lambda: step("a"), lambda: step("b")) == ["a", "b"]
