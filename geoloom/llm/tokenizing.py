@@ -48,6 +48,9 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._ends_word = np.array([bool(suffix and token and token.endswith(suffix)) for token in tokens])
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
 
     def apart(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -69,6 +72,7 @@ class _Encoder:
         places = np.full(len(words) + 1, -1)
         places[wanted_as] = np.arange(len(self._words))
         missing = np.flatnonzero(places[:-1] < 0)
+        missing = missing[pc.sort_indices(pc.utf8_is_alpha(words.take(missing))).to_numpy()]
         places[missing] = len(self._words) + np.arange(len(missing))
         new = words.take(missing)
         learned = map(self._together, batched(new.to_numpy(zero_copy_only=False), WORDS_PER_CALL))
@@ -78,7 +82,14 @@ class _Encoder:
         return self._ids.take(places[:-1])
 
     def _together(self, words: tuple[str, ...]) -> pa.Array:
-        """One call for many words, with a DIVIDER after each; one call each if its id also turns up in a word."""
+        """One call for many words. Plain ones are told apart by the tokens that end words, if there is one for each.
+
+        Others get a DIVIDER after each, or a call each if its id also turns up in a word.
+        """
+        if all(map(str.isalpha, words)) and self._ends_word.any():
+            ids, _ = self.apart([" ".join(words)])
+            if len(ends := np.flatnonzero(self._ends_word[ids])) == len(words):
+                return pa.LargeListArray.from_arrays(np.append(0, ends + 1), ids)
         divider, _ = self.apart([DIVIDER])
         ids, _ = self.apart([f" {DIVIDER} ".join([*words, ""])])
         ends = np.flatnonzero(np.isin(ids, divider))
