@@ -6,15 +6,19 @@ import math
 from itertools import product
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from geoloom.functions.sql import double
 from geoloom.functions.text import without_nan
+from geoloom.jvm import Kernel
 from geoloom.operators.skew import join_back
 from geoloom.operators.tables import aggregate, lookup
-from geoloom.session import materialize_counted, release, shuffle_partitions
+from geoloom.session import materialize, materialize_counted, release, shuffle_partitions
 
 BLOCK = 64
 
+_BATCHES = Kernel("Batches")
+_BLOCK = ["_bx", "_by"]
 # The column that holds each neighbour's value, by its step to the east and to the south.
 _AROUND = {(dx, dy): f"_at{dx + 1}{dy + 1}" for dx, dy in product((-1, 0, 1), repeat=2) if dx or dy}
 
@@ -40,33 +44,61 @@ def drain(pixels: DataFrame) -> DataFrame:
     """Add to each pixel with data its ``sink`` and ``accum``, the number of pixels whose water passes through it.
 
     Water runs to the lower neighbour with the steepest drop, of tied ones to the first by row and column. Pits and
-    flats are not filled. Each pass doubles the distance that pixels look downstream, so a path of any length takes
-    only logarithmically many.
+    flats are not filled. Each block is solved alone, and only the *entries*, where water comes in from another block,
+    are followed across the raster. The blocks are then solved once more with what their entries receive.
     """
     drops = ", ".join(
         f"IF({name} < value, struct(({name} - value) / {double(math.hypot(dx, dy))}, {_pixel(dx, dy)} AS at), NULL)"
         for (dx, dy), name in _AROUND.items()
     )
-    stepped = _with_neighbours(pixels).selectExpr(f"{_pixel(0, 0)} AS pixel", "value", f"least({drops}).at AS next")
-    # ``target`` is as far downstream as this pass looks, or else the sink; only in the first case ``flows`` is true.
-    state = stepped.selectExpr(
-        "pixel", "value", "coalesce(next, pixel) AS target", "next IS NOT NULL AS flows", "1L AS accum"
-    )
-    state, flowing = materialize_counted(state, "flows")
+    link = f"struct({_pixel(0, 0)} AS pixel, coalesce(least({drops}).at, {_pixel(0, 0)}) AS next, value)"
+    blocks = materialize(aggregate(_with_neighbours(pixels), _BLOCK, f"collect_list({link}) AS links"))
+
+    alone = _solved(blocks, "slice(links, 1, 0)")
+    is_on_edge = " OR ".join(f"pmod(pixel.p{axis}, {BLOCK}) IN (0, {BLOCK - 1})" for axis in "xy")
+    leaves = "({} <> _bx OR {} <> _by)".format(*_block_of("target"))
+    edges = alone.where(is_on_edge).selectExpr("pixel", "target", f"{leaves} AS flows")
+    received = aggregate(alone.where(leaves), ["target"], "count(*)").toDF("pixel", "accum")
+    entries = _follow(received.join(edges, "pixel"))
+
+    by_block = entries.selectExpr(*_block_of("pixel"), "struct(pixel, accum)").toDF(*_BLOCK, "inflow")
+    fed = blocks.join(aggregate(by_block, _BLOCK, "collect_list(inflow) AS inflows"), _BLOCK, "left")
+    sinks = entries.selectExpr("pixel AS target", "target AS sink")
+    drained = _solved(fed, "coalesce(inflows, array())").join(sinks, "target", "left")
+    return drained.selectExpr("pixel.px", "pixel.py", "value", "coalesce(sink, target) AS sink", "accum")
+
+
+def _solved(blocks: DataFrame, inflows: str) -> DataFrame:
+    """Each ``pixel`` with its ``value`` and ``accum``. Its ``target`` is its sink, or the first entry on its way."""
+    flow = _BATCHES.call("flow", "array<struct<target: struct<py: int, px: int>, accum: bigint>>", "links", inflows)
+    rows = blocks.select("*", F.posexplode(flow).alias("place", "outcome"))
+    return rows.selectExpr(*_BLOCK, "links[place].pixel AS pixel", "links[place].value AS value", "outcome.*")
+
+
+def _follow(entries: DataFrame) -> DataFrame:
+    """The entries with their sink as ``target`` and all that they receive as ``accum``.
+
+    Each pass doubles how far downstream a target lies, so a path of any length takes only logarithmically many.
+    ``flows`` is true while the target is an entry.
+    """
+    state, flowing = materialize_counted(entries, "flows")
     while flowing:
         inflows = aggregate(state.where("flows"), ["target"], "sum(accum)").toDF("pixel", "inflow")
         ahead = "struct(target, flows) AS ahead"
         doubled = lookup(state, state, {"IF(flows, target, NULL)": "pixel"}, ahead, join=join_back)
         advanced = doubled.join(inflows, "pixel", "left").selectExpr(
             "pixel",
-            "value",
             "coalesce(ahead.target, target) AS target",
             "ahead.flows IS TRUE AS flows",
             "accum + coalesce(inflow, 0) AS accum",
         )
         consumed, (state, flowing) = state, materialize_counted(advanced, "flows")
         release(consumed)
-    return state.selectExpr("pixel.px", "pixel.py", "value", "target AS sink", "accum")
+    return state
+
+
+def _block_of(pixel: str) -> list[str]:
+    return [f"floor({pixel}.p{axis} / {BLOCK})" for axis in "xy"]
 
 
 def _pixel(dx: int, dy: int) -> str:
