@@ -15,7 +15,7 @@ from geoloom.filesystem import FileSystem, hadoop_settings
 from geoloom.functions.sql import quote
 from geoloom.jvm import Kernel
 from geoloom.operators.tables import aggregate, union_all
-from geoloom.session import materialize_counted, parallelism
+from geoloom.session import materialize, materialize_counted, parallelism
 from geoloom.sources.exports import MANIFEST
 from geoloom.sources.store import COMMIT_FILE
 
@@ -58,7 +58,7 @@ class Files:
         listing = union_all(*levels)
         if storage.exists(f"{location}/{COMMIT_FILE}") and storage.exists(f"{location}/{MANIFEST}"):
             given = spark.read.parquet(f"{location}/{MANIFEST}/*.parquet").selectExpr("path AS stored", "file_name")
-            listing = listing.withColumnRenamed("file_name", "stored").join(given, "stored").drop("stored")
+            listing = materialize(listing.withColumnRenamed("file_name", "stored").join(given, "stored").drop("stored"))
         return cls(listing)
 
     def contents(self) -> DataFrame:

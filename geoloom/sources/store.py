@@ -94,7 +94,9 @@ class Store:
         require_same_srid(srid_of(rows), srid_of(table))
         if dict(rows.dtypes) != dict(table.dtypes):
             raise ValueError(f"Can append to {name} only rows with the columns {table.dtypes}, not {rows.dtypes}")
-        partition_by = note["partition_by"]
+        if "partition_by" not in note and any("=" in child for child in self._storage.names(current)):
+            raise ValueError(f"The commit of {name} does not record its partitions; write it anew before appending")
+        partition_by = note.get("partition_by", ())
         rows = _clustered(rows, srid_of(table), partition_by, note.get("cluster_key"))
 
         def write(path: str) -> None:
@@ -123,7 +125,7 @@ class Store:
         """
         require_same_srid(srid_of(layer), srid)
         srid = srid or srid_of(layer) or DEGREES_SRID
-        layer = with_srid(layer, srid).selectExpr("*", f"{srid} AS srid")
+        layer = with_srid(layer, srid).drop("srid").selectExpr("*", f"{srid} AS srid")
         layer = _clustered(layer, srid, partition_by, cluster_key)
         return self.write(name, layer, partition_by, cluster_key=cluster_key)
 

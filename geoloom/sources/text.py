@@ -114,7 +114,8 @@ def parse_by_header(lines: DataFrame, delimiter: str, expected: Sequence[str] =
 def headings(names: str) -> str:
     """An array of names made distinct: each is given the number of equal names before it, and a colon."""
     nth = "size(filter(slice(_names, 1, _at), _other -> _other = _name))"
-    return let(f"transform(_names, (_name, _at) -> concat({nth}, ':', _name))", _names=names)
+    numbered = f"transform(_names, (_name, _at) -> concat(IF(_are_distinct, 0, {nth}), ':', _name))"
+    return let(numbered, _names=names, _are_distinct="size(array_distinct(_names)) = size(_names)")
 
 
 def column_names(headers: DataFrame, expected: Sequence[str], reserved: Sequence[str]) -> dict[str, str]:

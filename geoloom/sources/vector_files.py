@@ -13,7 +13,7 @@ from geoloom.functions.projections import DEGREES_SRID
 from geoloom.functions.sql import identifier, let, once, one_of, quote
 from geoloom.operators.layers import reproject, with_shape, with_srid
 from geoloom.operators.skew import join_back
-from geoloom.session import concurrently, materialize
+from geoloom.session import concurrently, materialize, release
 from geoloom.sources import schemas
 from geoloom.sources.files import Files
 from geoloom.sources.store import Store
@@ -74,8 +74,9 @@ def read_features(
     must fit it and that is its ``layer_name``; otherwise the name is 'points', 'lines' or 'polygons'.
     """
     records = Files.below(register(spark), path).records(FORMATS[file_format]).where("octet_length(record) > 0")
-    records = records.withColumnRenamed("offset", "file_offset").selectExpr("*", once(decode("record"), "line_text"))
-    parsed = _parse_csv(records) if file_format == "csv" else _parse_geojson(records)
+    records = materialize(records) if file_format == "csv" else records
+    texts = records.withColumnRenamed("offset", "file_offset").selectExpr("*", once(decode("record"), "line_text"))
+    parsed = _parse_csv(texts) if file_format == "csv" else _parse_geojson(texts)
     shaped = reproject(with_srid(_with_shapes(parsed, layers), source_srid), target_srid)
 
     kinds = {f"0:{name}": kind for name, kind in (types or {}).items()}
@@ -96,6 +97,7 @@ def read_features(
             "_fields",
         )
     )
+    release(records)
     attributes = [
         f"try_cast({_value(heading)} AS {kinds.get(heading, 'string')}) AS {identifier(name)}"
         for heading, name in column_names(judged, list(types or ()), _RESERVED).items()
@@ -121,7 +123,6 @@ def _parse_geojson(records: DataFrame) -> DataFrame:
 def _parse_csv(records: DataFrame) -> DataFrame:
     """Like :func:`_parse_geojson`. Raises ValueError if a header names none of the WKT_COLUMNS."""
     is_wkt = one_of("lower(_heading)", (f"0:{name}" for name in WKT_COLUMNS))
-    records = materialize(records.drop("line_text")).selectExpr("*", once(decode("record"), "line_text"))
     unmarked = r"regexp_replace(line_text, '\\A\\x{FEFF}', '') AS line_text"
     headers = records.where("file_offset = 0").selectExpr("path", unmarked)
     headers = headers.selectExpr("path", f"{headings(split_fields(','))} AS _header")
