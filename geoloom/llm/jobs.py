@@ -110,7 +110,7 @@ def packed_pieces(spark: SparkSession, source: str, tokenizers: str | None = Non
 def pack_for_training(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """The pieces of sequences of 4096 tokens of the word-level BPE vocabulary, with their ids and a CRC-32 of those."""
     path = _vocabulary_file(tokenizers, "word_bpe_49k.json")
-    vocabulary = Vocabulary.from_file(path, END_OF_DOCUMENT_ID, word_by_word=True)
+    vocabulary = Vocabulary.from_file(path, END_OF_DOCUMENT_ID, word_by_word=True, detached=".,")
     pieces = pack(docs, vocabulary, sequence_length=CONTEXT_TOKENS)
     checksum = "crc32(ids) AS ids_crc32"
     return pieces.selectExpr("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")

@@ -23,24 +23,36 @@ class Vocabulary:
     """A tokenizer's definition, which travels to the executors, and the id that ends each document.
 
     Set ``word_by_word`` if the tokenizer drops white space and no token depends on a neighbouring word. Each worker
-    then encodes a distinct word once, which gives the same ids several times faster.
+    then encodes a distinct word once, which gives the same ids several times faster. ``detached`` may list the ASCII
+    marks that it always parts from a letter before them, so that fewer words are distinct.
     """
 
     definition: str = field(repr=False)
     end_id: int
     word_by_word: bool = False
+    detached: str = ""
 
     @classmethod
-    def from_file(cls, path: str, end_id: int, word_by_word: bool = False) -> Vocabulary:
-        return cls(Path(path).read_text("utf-8"), end_id, word_by_word)
+    def from_file(cls, path: str, end_id: int, word_by_word: bool = False, detached: str = "") -> Vocabulary:
+        return cls(Path(path).read_text("utf-8"), end_id, word_by_word, detached)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all whole texts, each followed by the end id, and the bounds between the texts."""
         encoder = _encoder(self.definition)
-        ids, bounds = encoder.by_words(texts) if self.word_by_word else encoder.apart(texts)
+        ids, bounds = encoder.by_words(_spaced(texts, self.detached)) if self.word_by_word else encoder.apart(texts)
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 
+def _spaced(texts: list[str], marks: str) -> pa.Array:
+    """The texts with a space before each of the marks that follows one of a-z."""
+    encoded = list(map(str.encode, texts))
+    octets, offsets = np.frombuffer(b"".join(encoded), np.uint8), np.cumsum([0, *map(len, encoded)])
+    places = np.flatnonzero(np.any([octets[1:] == mark for mark in marks.encode()], axis=0)) + 1
+    places = places[(octets[places - 1] >= ord("a")) & (octets[places - 1] <= ord("z"))]
+    buffers = (offsets + np.searchsorted(places, offsets), np.insert(octets, places, ord(" ")))
+    return pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers))
+
+
 class _Encoder:
     """A tokenizer, and up to about CACHE_BYTES of words with their ids."""
 
@@ -58,8 +70,8 @@ class _Encoder:
         parts = [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
         return np.concatenate(parts), np.cumsum([0, *map(len, parts)])
 
-    def by_words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+    def by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()]

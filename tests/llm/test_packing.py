@@ -15,7 +15,7 @@ END_ID = 2
 
 
 def word_vocabulary():
-    return Vocabulary.from_file(vocabulary_file("word_bpe_49k.json"), END_ID, word_by_word=True)
+    return Vocabulary.from_file(vocabulary_file("word_bpe_49k.json"), END_ID, word_by_word=True, detached=".,")
 
 
 def in_order(pieces):
@@ -82,3 +82,12 @@ def test_a_short_sequence_is_padded_unless_it_is_a_power_of_two(spark, words, la
 
 def test_no_rows(spark):
     assert assemble(pack(frame(spark, []), word_vocabulary()), pad_id=0).count() == 0
+
+
+def test_detached_marks_and_plain_words_keep_their_ids():
+    path, draw = vocabulary_file("word_bpe_49k.json"), np.random.default_rng(0)
+    bits = [*"aaaZé1..,,!' \n中İ", "'s", "\N{COMBINING ACUTE ACCENT}", "<|endoftext|>"]
+    texts = ["".join(draw.choice(bits, size % 30)) for size in range(3000)] + [prose(5000, "plain")]
+    ids, bounds = Vocabulary.from_file(path, END_ID, word_by_word=True, detached=".,").encode(texts)
+    expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [[*text.ids, END_ID] for text in expected]
