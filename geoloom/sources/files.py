@@ -77,11 +77,11 @@ class Files:
         starts = self.listing.selectExpr("*", f"explode(sequence(0L, greatest(size - 1, 0), {step})) AS start")
         ranges = starts.selectExpr("*", f"int(least({step}, size - start)) AS length")
         in_range = ("start", "length", quote(syntax))
-        survey = self._call("survey", _OUTCOMES, *in_range)
-        surveyed = ranges.repartition(tasks, "path", "start").withColumn("outcomes", survey)
-        in_order = "sort_array(collect_list(struct(start, length, outcomes))) AS surveys"
-        chain = self._kernel.call("entry_states", _CHAIN, quote(syntax), "surveys")
-        chained = aggregate(surveyed, ["path", "file_name"], in_order).select("path", "file_name", chain.alias("chain"))
+        probe = self._call("probe", _OUTCOMES, *in_range)
+        probed = ranges.repartition(tasks, "path", "start").withColumn("outcomes", probe)
+        in_order = "sort_array(collect_list(struct(start, length, outcomes))) AS probes"
+        chain = self._kernel.call("entry_states", _CHAIN, quote(syntax), "probes")
+        chained = aggregate(probed, ["path", "file_name"], in_order).select("path", "file_name", chain.alias("chain"))
         chained, damaged = materialize_counted(chained, "NOT chain.is_whole")
         if damaged:
             example = chained.where("NOT chain.is_whole").select("path").first().path

@@ -118,10 +118,9 @@ class Store:
     ) -> DataFrame:
         """Replace a layer, recording its ``srid`` in a column. Raises ValueError if it is known to have another.
 
-        Without an ``srid`` its own is taken, or else degrees.
-
-        With a ``cluster_key``, nearby shapes are stored together, so that Parquet's statistics on ``bbox`` let a
-        window read skip the rest. The key spreads rows that share a position over several files.
+        Without an ``srid`` its own is taken, or else degrees. With a ``cluster_key``, nearby shapes are stored
+        together, so that Parquet's statistics on ``bbox`` let a window read skip the rest. The key spreads rows that
+        share a position over several files.
         """
         require_same_srid(srid_of(layer), srid)
         srid = srid or srid_of(layer) or DEGREES_SRID
