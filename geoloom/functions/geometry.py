@@ -99,6 +99,12 @@ FUNCTIONS = {
             f"array<struct<src: bigint, dst: bigint, least: bigint, geom: {SHAPE}>>",
             "Such structs joined end to end, with the least of their marks; a node may begin and end one line each",
         ),
+        Function(
+            "shortcuts",
+            "line, tolerance, splits",
+            f"array<{SHAPE}>",
+            "The runs that Douglas-Peucker would replace by one segment each, if made to split so many levels deep",
+        ),
     ],
     "Validity": [
         Function("inspect", "bytes, dimension", f"struct<status: string, bbox: {BOX}>", "See layers.inspect_shapes"),
@@ -106,7 +112,7 @@ FUNCTIONS = {
         Function("repair", "polygons", SHAPE, "A valid MultiPolygon with every lobe of rings that cross themselves"),
     ],
     "Polygons": [
-        Function("subdivide", "polygons, max_corners", f"array<{SHAPE}>", "Pieces of at most that many vertices"),
+        Function("subdivide", "polygons, max_corners", f"array<{SHAPE}>", "Its triangles, glued up to so many vertices"),
         Function("medial_axis", "polygon, spacing, min_arc", SHAPE, "Approximate centre lines, without short spurs"),
         Function("join_rings", "ways", f"array<{SHAPE}>", "(first node, last node, line) structs chained into rings"),
         Function("nest_rings", "outers, inners", SHAPE, "A MultiPolygon from outer and inner rings"),

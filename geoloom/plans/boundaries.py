@@ -9,6 +9,7 @@ from geoloom.functions.geometry import POLYGONS, buffer
 from geoloom.functions.projections import MERCATOR_SRID
 from geoloom.functions.sql import double
 from geoloom.functions.vertices import snap_to_grid
+from geoloom.operators.borders import simplify_together
 from geoloom.operators.dissolve import dissolve_pieces
 from geoloom.operators.layers import clip_to_box, group_centroids, reproject, with_shape
 from geoloom.operators.tables import aggregate, join_groups
@@ -66,6 +67,19 @@ def simplify_areas(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def simplify_shared_borders(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Simplify countries, states and counties together, so that neighbours still fit and counties fill their states.
+
+    :func:`simplify_areas` treats each shape alone, which opens slivers between them. Writes ``areas_simplified``.
+    """
+    areas = Tables(spark, source).valid("admin_areas", LABELLED_AREAS)
+    counted = materialize(areas.selectExpr("*", "geo_n_vertices(geom) AS n_before"))
+    simplified = simplify_together(counted, "fid", POLYGONS, SIMPLIFY_DEGREES)
+    return Store(spark, output).write_layer("areas_simplified", simplified).selectExpr(
+        "fid", "layer", "n_before", "geo_n_vertices(geom) AS n_after", "geo_area(geom) AS area", "geo_wkt(geom) AS wkt"
+    )
+
+
 def close_outlines(spark: SparkSession, source: str) -> DataFrame:
     """Grow each area by ten Mercator kilometres and shrink it again, which fills bays and joins near islands."""
     limit = double(MERCATOR_LATITUDE_LIMIT)

@@ -17,7 +17,8 @@ IN_MERCATOR = """admin_areas_mercator boundary_extracts census_areas census_poin
 
 # By input table, the outputs that must have all its attributes.
 WITH_ALL_ATTRIBUTES = {
-    "admin_areas": "admin_areas admin_areas_mercator census_areas census_geographies counties elevation_bands",
+    "admin_areas": """admin_areas admin_areas_mercator areas_simplified census_areas census_geographies counties
+        elevation_bands""",
     "gazetteer": "gazetteer gazetteer_ranked gazetteer_subsets gazetteer_top",
     "map_features": "boundary_extracts census_points street_polygons street_polygons_rejected street_polygons_repaired",
     "occurrences": "occurrences occurrences_set_aside",
