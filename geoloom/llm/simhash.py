@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations, islice, pairwise, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ SEED = 42
 PIVOTS = 32
 AGREEING_BLOCKS = 3
 FINGERPRINTS_PER_GROUP = 2048
+PAIRS_PER_STEP = 1 << 16
 SHINGLES_PER_STEP = 1 << 15
 
 
@@ -95,21 +96,37 @@ def pivot_table(fingerprints: np.ndarray) -> np.ndarray:
     return np.bitwise_count(pivots[:, None] ^ fingerprints).astype(np.int8)
 
 
-def within_distance(fingerprints: np.ndarray, max_distance: int) -> np.ndarray:
-    """Which pairs of unsigned fingerprints are close. Their distances to a pivot cannot differ by more than that."""
-    lower_bound = np.zeros((len(fingerprints),) * 2, np.int8)
-    for distances in pivot_table(fingerprints):
-        np.maximum(lower_bound, distances[:, None] - distances, out=lower_bound)
-    close = np.maximum(lower_bound, lower_bound.T) <= max_distance
-    for survivors, value in zip(close, fingerprints):
-        survivors[survivors.copy()] = np.bitwise_count(fingerprints[survivors] ^ value) <= max_distance
+def within_distance(groups: np.ndarray, max_distance: int) -> np.ndarray:
+    """For each row of unsigned fingerprints, the matrix of its close pairs. One pivot table serves all rows.
+
+    The distances of a close pair to a pivot cannot differ by more than ``max_distance``; only such pairs are measured.
+    """
+    count, size = groups.shape
+    lower_bound = np.zeros((count, size, size), np.int8)
+    for distances in pivot_table(groups.ravel()).reshape(PIVOTS, count, size):
+        np.maximum(lower_bound, distances[:, :, None] - distances[:, None, :], out=lower_bound)
+    close = np.maximum(lower_bound, lower_bound.mT) <= max_distance
+    for member in range(size):
+        group, other = np.nonzero(close[:, member])
+        close[group, member, other] = np.bitwise_count(groups[group, member] ^ groups[group, other]) <= max_distance
     return close
 
 
-def _links(groups: pa.RecordBatch, max_distance: int) -> Iterator[pa.RecordBatch]:
-    values = groups["nodes"].values.to_numpy()
-    members = (values[first:stop] for first, stop in pairwise(groups["nodes"].offsets.to_numpy()))
-    yield spanning_links((nodes, within_distance(nodes.view(np.uint64), max_distance)) for nodes in members)
+def _links(batch: pa.RecordBatch, max_distance: int) -> Iterator[pa.RecordBatch]:
+    for groups in _stacks(batch["nodes"]):
+        close = within_distance(groups.view(np.uint64), max_distance)
+        has_links = close.sum(axis=(1, 2)) > groups.shape[1]
+        yield spanning_links(zip(groups[has_links], close[has_links]))
+
+
+def _stacks(lists: pa.ListArray) -> Iterator[np.ndarray]:
+    """Lists of equal length as the rows of matrices, each of about PAIRS_PER_STEP pairs or of a single list."""
+    values, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+    sizes = np.diff(offsets)
+    for size in np.unique(sizes[sizes > 1]).tolist():
+        starts, step = offsets[:-1][sizes == size], max(1, PAIRS_PER_STEP // size**2)
+        for first in range(0, len(starts), step):
+            yield values[starts[first : first + step, None] + np.arange(size)]
 
 
 def _fingerprint(text: str, shingle_words: int) -> int:

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -52,6 +53,21 @@ def test_pivots_discard_nearly_all_pairs_that_merely_share_a_bucket():
     assert survivors.sum() - 300 < 10
 
 
+def test_the_groups_of_a_batch_share_their_pivot_tables(monkeypatch):
+    draw, tables = random.Random(1), []
+    monkeypatch.setattr(simhash, "pivot_table", lambda values: tables.append(len(values)) or pivot_table(values))
+    groups = [
+        list({centre ^ draw.getrandbits(8) for _ in range(draw.choice([1, 2, 2, 3, 5]))})
+        for centre in (draw.getrandbits(64) - 2**63 for _ in range(2000))
+    ]
+    batch = pa.record_batch({"nodes": pa.array(groups, pa.list_(pa.int64()))}).slice(7)
+    roots = {link["dst"]: link["src"] for links in simhash._links(batch, 3) for link in links.to_pylist()}
+    assert len(tables) == 4 and not roots.keys() & {node for nodes in groups[:7] for node in nodes}
+    for nodes in groups[7:]:
+        expected = linked_groups(nodes, lambda a, b: bits_apart(a, b) <= 3)
+        assert linked_groups(nodes, lambda a, b: roots.get(a, a) == roots.get(b, b)) == expected
+
+
 def test_one_row_of_each_class_stays(spark):
     rows = [*ODD_ROWS, (0, prose(60, "twice").upper().replace(" ", "\n")), (0, "one"), (0, "ONE")]
     kept = drop_near_duplicates(with_clashes(spark, [*rows, (None, prose(60, "no id"))])).collect()
