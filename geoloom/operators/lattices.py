@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 
 from geoloom.functions.sql import double
 from geoloom.operators.skew import join_back
-from geoloom.operators.tables import aggregate, first_per_key, join_groups
-from geoloom.session import materialize
+from geoloom.operators.tables import aggregate, assign, first_per_key, join_groups, union_all
+from geoloom.session import materialize, release
 
 PHASE_BINS = 1_000
+POINTS_PER_STRETCH = 1_000_000
+MAX_STRETCHES = 10_000
 MAX_PIXELS_ACROSS = 2**30
 ROUNDING = 1e-7
 
@@ -24,7 +26,9 @@ def infer_grids(points: DataFrame, by: Sequence[str], tolerance: float = 0.01, e
     placed to a PHASE_BINS-th of a pixel, the one is taken that has most points within ``tolerance`` pixels of its
     centres. Its origin is the north-west corner of the box of those pixels. A group without both gaps has no row.
     """
-    spacings = materialize(_spacings(points, by, equal_within))
+    positions = materialize(points.select(*by, "x", "y").distinct())
+    spacings = materialize(_spacings(_gaps(positions, by), by, equal_within))
+    release(positions)
     lattices = materialize(join_groups(spacings, _phases(join_back(points, spacings, by, "inner"), by, tolerance), by))
     provisional = lattices.selectExpr(
         *by,
@@ -49,13 +53,33 @@ def snap_to_pixels(points: DataFrame, tolerance: float) -> DataFrame:
     return points.selectExpr("*", *(f"IF({near}, int(rint({at})), NULL) AS {name}" for name, at in places.items()))
 
 
-def _spacings(points: DataFrame, by: Sequence[str], equal_within: float) -> DataFrame:
-    """Both pixel sizes, each with a coordinate where it occurs. A window holds one scan line, or nearly equal gaps."""
+def _gaps(positions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For distinct positions and either ``_axis``, the coordinate ``_at`` and the ``_gap`` to the one before, or null.
+
+    Scan lines are sorted in stretches, so that a very long one spans many tasks. A second window, of one row per
+    stretch, gives the gaps between them. The stretches' length comes from percentiles, which a few strays do not move.
+    """
+    stretches = f"least(ceil(count(*) / {POINTS_PER_STRETCH}), {MAX_STRETCHES})"
+    span = "(percentile_approx({0}, 0.9, 100) - percentile_approx({0}, 0.1, 100)) / {1} AS _span_{0}"
+    spans = materialize(aggregate(positions, by, *(span.format(axis, stretches) for axis in "xy")))
+    lined = join_back(positions, spans, by, "inner").selectExpr(
+        *by, "stack(2, 'x', y, x, _span_x, 'y', x, y, _span_y) AS (_axis, _line, _at, _span)"
+    )
+    line = ", ".join([*by, "_axis", "_line"])
+    along = f"PARTITION BY {line}, _stretch ORDER BY _at"
+    inner = lined.selectExpr("* EXCEPT (_span)", "rint(try_divide(_at, _span)) AS _stretch").selectExpr(
+        "*",
+        f"_at - lag(_at) OVER ({along}) AS _gap",
+        f"max(_at) OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _last",
+    )
+    across = assign(inner.where("_gap IS NULL"), _gap=f"_at - lag(_last) OVER (PARTITION BY {line} ORDER BY _at)")
+    return union_all(inner.where("_gap IS NOT NULL"), across)
+
+
+def _spacings(gaps: DataFrame, by: Sequence[str], equal_within: float) -> DataFrame:
+    """Both pixel sizes, each with a coordinate where it occurs. A window holds only nearly equal gaps."""
     group, within = [*by, "_axis"], double(equal_within)
-    lined = points.selectExpr(*by, "stack(2, 'x', y, x, 'y', x, y) AS (_axis, _line, _at)")
-    gap = f"_at - lag(_at) OVER (PARTITION BY {', '.join(group)}, _line ORDER BY _at) AS _gap"
-    gaps = lined.selectExpr("*", gap).where(f"_gap > {within}")
-    counts = aggregate(gaps, [*group, "_gap"], "count(*) AS _n", "min(_at) AS _anchor")
+    counts = aggregate(gaps.where(f"_gap > {within}"), [*group, "_gap"], "count(*) AS _n", "min(_at) AS _anchor")
 
     # A gap also visits the bucket below its own, where the gaps that it equals may begin.
     bucket = f"rint(_gap / {within} / 2)"

@@ -12,8 +12,8 @@ from geoloom.operators.lattices import infer_grids, snap_to_pixels
 from geoloom.operators.layers import require_same_srid, srid_of
 from geoloom.operators.rasters import GRID_COLUMNS, assemble_strips, pixels_in_zones
 from geoloom.operators.skew import join_back
-from geoloom.operators.tables import aggregate, assign, union_all
-from geoloom.session import concurrently, materialize
+from geoloom.operators.tables import aggregate, assign, first_per_key, union_all
+from geoloom.session import concurrently, materialize, materialize_counted
 from geoloom.sources.store import Store
 from geoloom.sources.text import decode, scan_lines
 
@@ -47,14 +47,12 @@ def import_xyz_rasters(
     points = lines.where("is_parsed").drop("is_parsed")
     grids = materialize(infer_grids(points.select("raster", "x", "y"), ["raster"], tolerance, equal_within))
     placed = snap_to_pixels(join_back(points, grids, ["raster"]), tolerance)
-    is_first = f"row_number() OVER (PARTITION BY {', '.join(_PIXEL)} ORDER BY value, file_name, line_bytes) = 1"
-    on_grid = materialize(placed.where("px IS NOT NULL").selectExpr("*", f"{is_first} AS is_first"))
-    pixels = on_grid.where("is_first").drop("is_first", "file_name", "line_bytes")
+    pixels, repeated = _one_line_per_pixel(placed.where("px IS NOT NULL"))
 
     refused = {
         "'unparsable'": lines.where("NOT is_parsed"),
         "IF(origin_x IS NULL, 'no grid', 'off the grid')": placed.where("px IS NULL"),
-        "'repeated'": on_grid.where("NOT is_first"),
+        "'repeated'": repeated,
     }
     line = ("raster", "file_name", "line_bytes")
     rejects = [rows.selectExpr(*line, f"{problem} AS problem") for problem, rows in refused.items()]
@@ -76,11 +74,20 @@ def _parse(lines: DataFrame) -> DataFrame:
     typed = lines.selectExpr("file_name", "line_bytes", once(fields, "fields")).selectExpr("*", *numbers)
     return typed.selectExpr(
         "* EXCEPT (fields)",
+        "monotonically_increasing_id() AS line_id",
         "regexp_extract(file_name, '(?s).[^./]*', 0) AS raster",
         "(size(fields) = 3 AND abs(x) + abs(y) < double('Infinity') AND value IS NOT NULL) IS TRUE AS is_parsed",
     )
 
 
+def _one_line_per_pixel(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pixels, and the lines that lose to another. These are found by their ids, so no task gathers a pixel's."""
+    chosen = first_per_key(lines, _PIXEL, "value, file_name, line_bytes, line_id").drop("file_name", "line_bytes")
+    pixels, count = materialize_counted(chosen)
+    losers = lines.join(pixels.select("line_id"), "line_id", "left_anti") if count < lines.count() else lines.limit(0)
+    return pixels.drop("line_id"), losers
+
+
 def _with_zones(pixels: DataFrame, strips: DataFrame, zones: DataFrame, store: Store) -> DataFrame:
     met = materialize(pixels_in_zones(zones.selectExpr("fid AS zone_fid", "geom", "bbox"), strips))
     measures = (f"count({without_nan('value')}) AS n_pixels", f"avg({without_nan('value')}) AS mean_value")

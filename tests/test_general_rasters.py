@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from geoloom import cli
+from geoloom.operators import lattices, regridding
 from geoloom.operators import rasters as raster_operators
-from geoloom.operators import regridding
 from geoloom.operators.bands import ListedLevels
 from geoloom.operators.grids import Grid
 from geoloom.operators.lattices import infer_grids
@@ -175,6 +175,25 @@ def test_the_grid_is_the_one_that_holds_most_points(spark):
     assert_rows(grids, "name origin_x origin_y pixel_width pixel_height", expected)
 
 
+def test_a_long_scan_line_is_sorted_in_stretches(spark, monkeypatch):
+    monkeypatch.setattr(lattices, "POINTS_PER_STRETCH", 50)
+    xs = np.append(np.unique(np.random.default_rng(0).integers(-2000, 2000, 1500)) / 4, 1e30)
+    found = lattices._gaps(points(spark, [(x, 7) for x in xs], raster=["strip"] * len(xs)), ["raster"])
+    rows = sorted(found.where("_axis = 'x'").select("_at", "_gap", "_stretch").collect())
+    assert [gap for _, gap, _ in rows] == [None, *np.diff(xs)]
+    assert np.unique([stretch for _, _, stretch in rows], return_counts=True)[1].max() < 75
+
+
+def test_a_third_of_all_lines_may_fall_on_one_pixel(spark, store, tmp_path):
+    (tmp_path / "in").mkdir()
+    lines = [f"{x} {y} 5" for x in range(20) for y in range(10)] + ["3 4 1"] * 100
+    (tmp_path / "in" / "dem.xyz").write_text("\n".join(lines))
+    pixels = import_xyz_rasters(spark, str(tmp_path / "in"), store.folder)
+    assert dict(pixels.groupBy("value").count().collect()) == {5: 199, 1: 1}
+    rejects = store.read("raster_rejects").where("problem = 'repeated'").selectExpr("string(line_bytes) AS line")
+    assert dict(rejects.groupBy("line").count().collect()) == {"3 4 1": 99, "3 4 5": 1}
+
+
 def test_shuffled_xyz_files_become_rasters(spark, store, tmp_path, either_path):
     pixels = {(px + 70, py + 10): v for (px, py), v in ragged_pixels(140, 20, seed=3).items() if is_number(v)}
     grids, folder = {"hills": Grid(-3.217, 51.9, 0.03, -0.07), "_flat": Grid(4, -7, 1 / 3, -1 / 7)}, tmp_path / "in"
