@@ -23,7 +23,7 @@ from geoloom.llm.secret_scan import KNOWN_FORMS, RANDOM, find_secrets
 from geoloom.llm.simhash import near_duplicate_classes
 from geoloom.llm.spelling import group_variants, word_occurrences
 from geoloom.llm.substring_dedup import remove_repeats
-from geoloom.llm.token_counts import TokenCounter
+from geoloom.llm.token_counts import load_counter
 from geoloom.llm.tokenizing import Vocabulary
 from geoloom.llm.toxicity import ToxicityTagger
 
@@ -168,9 +168,11 @@ def spelling_variants(spark: SparkSession, source: str) -> DataFrame:
     return group_variants(words, MIN_VARIANT_LENGTH)
 
 
-def token_counts(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
-    """Count each document's bytes and SentencePiece tokens, and tell whether it overflows a context of 4096 tokens."""
-    counter = TokenCounter.from_file(_vocabulary_file(tokenizers, "piece_bpe_32k.model"))
+def token_counts(
+    spark: SparkSession, source: str, tokenizers: str | None = None, vocabulary: str = "piece_bpe_32k.model"
+) -> DataFrame:
+    """Count each document's bytes and tokens, and tell whether it overflows a context of 4096 tokens."""
+    counter = load_counter(_vocabulary_file(tokenizers, vocabulary))
     counted = read_table(spark, source, "documents").select("doc_id", "text", counter.count("text").alias("n_tokens"))
     n_bytes = "bigint(coalesce(octet_length(text), 0)) AS n_bytes"
     return counted.selectExpr("doc_id", n_bytes, "n_tokens", f"n_tokens > {CONTEXT_TOKENS} AS over_limit")

@@ -1,13 +1,16 @@
-"""Exact token counts under a SentencePiece BPE model, without merging what is known to be one token.
+"""Exact token counts under a BPE vocabulary, without merging what is known to be one token.
 
-Two facts are proved from the vocabulary beforehand. No merge can join two characters that stand side by side in no
-piece, so a text falls apart there into *pre-tokens*, each of which encodes as it would alone. And the pieces that the
-model, given nothing else, does turn into one token are *whole*; being in the vocabulary is not enough, since merges
-may not lead to a piece. Whole pre-tokens are counted directly, and only the others are merged, each distinct one once.
+A text falls apart into *pre-tokens*, each of which encodes as it would alone. A definition for the ``tokenizers``
+library states where. For a SentencePiece model that is proved from the vocabulary: no merge can join two characters
+that stand side by side in no piece. The pieces that the model, given nothing else, does turn into one token are
+*whole*; being in the vocabulary is not enough, since merges may not lead to a piece. Whole pre-tokens are counted
+directly, and only the others are merged, each distinct one once.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from itertools import batched, islice
@@ -18,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from geoloom.llm.words import MULTIPLIER
 from geoloom.llm.workers import map_texts
@@ -30,6 +34,13 @@ PRE_TOKENS_PER_CALL = 10_000
 # The protobuf field normalizer_spec with no character map, no dummy prefix and no squeezing of white space. Later
 # fields override earlier ones, so a model that ends in these bytes takes its input as it is.
 _NO_NORMALIZER = bytes([0x1A, 6, 0x12, 0, 0x18, 0, 0x20, 0])
+# Stands for an added token among the pre-tokens, none of which is empty.
+_ADDED_TOKEN = ""
+
+
+def load_counter(path: str) -> TokenCounter | JsonTokenCounter:
+    """The counter for a ``.json`` definition of the ``tokenizers`` library, or else for a SentencePiece model."""
+    return (JsonTokenCounter if path.endswith(".json") else TokenCounter).from_file(path)
 
 
 @dataclass(frozen=True, repr=False, eq=False)
@@ -64,11 +75,7 @@ class TokenCounter:
     def count_texts(self, texts: list[str]) -> pa.Array:
         merger = _merger(self.model)
         pre_tokens, bounds = self.split([merger.normalize(text) for text in texts])
-        is_whole = pc.is_in(pre_tokens, self.whole).to_numpy(zero_copy_only=False)
-        rest = pre_tokens.filter(~is_whole).dictionary_encode()
-        tokens = np.ones(len(pre_tokens), np.int64)
-        tokens[~is_whole] = merger.counts(rest.dictionary.to_numpy(zero_copy_only=False))[rest.indices.to_numpy()]
-        return pa.array(np.diff(np.cumulative_sum(tokens, include_initial=True)[bounds]))
+        return _sum_tokens(pre_tokens, bounds, self.whole, merger.counts)
 
     def split(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
         """The pre-tokens of normalised texts, and the bounds between the texts. A hash collision only saves a cut."""
@@ -88,6 +95,72 @@ class TokenCounter:
         return table
 
 
+@dataclass(frozen=True, repr=False, eq=False)
+class JsonTokenCounter:
+    """The ``definition`` of a tokenizer of the ``tokenizers`` library, and its ``whole`` pieces."""
+
+    definition: str
+    whole: pa.Array
+
+    @classmethod
+    def from_file(cls, path: str) -> JsonTokenCounter:
+        """Raises ValueError if merges are random, or if what surrounds an added token changes how a text is split."""
+        definition = Path(path).read_text("utf-8")
+        tokenizer = _tokenizer(definition)
+        model, added = tokenizer.model, tokenizer.get_added_tokens_decoder().values()
+        if getattr(model, "dropout", None):
+            raise ValueError(f"{path} drops merges at random")
+        if "prepend_scheme=first" in repr(tokenizer.pre_tokenizer) or any(
+            token.lstrip or token.rstrip or token.single_word or (token.normalized and tokenizer.normalizer)
+            for token in added
+        ):
+            raise ValueError(f"{path} has added tokens that depend on their surroundings")
+        suffix = getattr(model, "end_of_word_suffix", None) or ""
+        pieces = sorted({piece.removesuffix(suffix) for piece in tokenizer.get_vocab(with_added_tokens=False)})
+        whole = [_ADDED_TOKEN, *(piece for piece in pieces if len(model.tokenize(piece)) == 1)]
+        return cls(definition, pa.array(whole, pa.large_string()))
+
+    def count(self, text: Column | str) -> Column:
+        """The number of tokens in each whole text, without begin and end tokens or padding. Nothing is shuffled.
+
+        Null and empty texts have none, and the string of an added token is one token.
+        """
+        return map_texts(text, self.count_texts, "bigint")
+
+    def count_texts(self, texts: list[str]) -> pa.Array:
+        tokenize = _tokenizer(self.definition).model.tokenize
+        return _sum_tokens(*self.split(texts), self.whole, lambda rest: [len(tokenize(piece)) for piece in rest])
+
+    def split(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+        """The normalised pre-tokens of texts, and the bounds between the texts. Of added tokens the longest wins."""
+        tokenizer = _tokenizer(self.definition)
+        normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        added = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len)
+        between_added = re.compile("|".join(map(re.escape, reversed(added))) or "(?!)").split
+        pre_tokens, bounds = [], [0]
+        for text in texts:
+            stretches = between_added(text)
+            pre_tokens += [_ADDED_TOKEN] * (len(stretches) - 1)
+            for stretch in filter(None, stretches):
+                normalised = normalizer.normalize_str(stretch) if normalizer else stretch
+                parts = splitter.pre_tokenize_str(normalised) if splitter else [(normalised, None)]
+                pre_tokens += [part for part, _ in parts if part]
+            bounds.append(len(pre_tokens))
+        return pa.array(pre_tokens, pa.large_string()), np.array(bounds)
+
+
+def _sum_tokens(
+    pre_tokens: pa.Array, bounds: np.ndarray, whole: pa.Array, merge: Callable[[np.ndarray], Sequence[int]]
+) -> pa.Array:
+    """The tokens between each two bounds. ``merge`` counts those of the distinct pre-tokens that are not whole."""
+    is_whole = pc.is_in(pre_tokens, whole).to_numpy(zero_copy_only=False)
+    rest = pre_tokens.filter(~is_whole).dictionary_encode()
+    merged = np.asarray(merge(rest.dictionary.to_numpy(zero_copy_only=False)), np.int64)
+    tokens = np.ones(len(pre_tokens), np.int64)
+    tokens[~is_whole] = merged[rest.indices.to_numpy()]
+    return pa.array(np.diff(np.cumulative_sum(tokens, include_initial=True)[bounds]))
+
+
 def _pair_hashes(text: str) -> np.ndarray:
     """A hash of PAIR_BITS for every two neighbouring characters, which are read as one overlapping 64-bit word."""
     pairs = np.ndarray(max(len(text) - 1, 0), "<u8", text.encode("utf-32-le"), strides=4)
@@ -115,3 +188,4 @@ class _Merger:
 
 
 _merger = lru_cache(maxsize=1)(_Merger)
+_tokenizer = lru_cache(maxsize=1)(Tokenizer.from_str)

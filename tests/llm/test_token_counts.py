@@ -4,9 +4,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
+from tokenizers import AddedToken, Tokenizer, models, pre_tokenizers
 
 from geoloom.llm import jobs, token_counts
-from geoloom.llm.token_counts import TokenCounter
+from geoloom.llm.token_counts import TokenCounter, load_counter
 from tests.llm.corpora import ODD_ROWS, clashes_survive, column, frame, prose, vocabulary_file, with_clashes
 
 
@@ -62,3 +63,55 @@ def test_the_job_on_the_sample_corpus(spark, source, library):
     result = jobs.token_counts(spark, source)
     assert sorted(result.collect()) == [(n, len(texts[n].encode()), tokens[n], tokens[n] > 4096) for n in sorted(texts)]
     assert "Exchange" not in result._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
+def from_json(request):
+    """A counter, and the library's own count of a text."""
+    path = vocabulary_file(request.param)
+    tokenizer = Tokenizer.from_file(path)
+    return load_counter(path), lambda text: len(tokenizer.encode(text or "", add_special_tokens=False))
+
+
+FRAGMENTS = ["<|endoftext|>", "<|startoftext|>", "<|", " ", "\n", "'s", "The", "</w>", "İΣ", "e\u0301"]
+
+
+@settings(deadline=None, max_examples=150)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text()).map("".join), min_size=1))
+def test_any_text_counts_as_under_its_json_definition(from_json, texts):
+    counter, plain_count = from_json
+    assert counter.count_texts(texts).to_pylist() == list(map(plain_count, texts))
+
+
+def test_odd_rows_under_a_json_definition(spark, from_json):
+    counter, plain_count = from_json
+    rows = with_clashes(spark, ODD_ROWS).withColumn("n_tokens", counter.count("text")).collect()
+    assert [row.n_tokens for row in rows] == [plain_count(text) for _, text in ODD_ROWS] and clashes_survive(rows)
+
+
+def small_counter(folder, added=(), splitter=None, **options):
+    """The merges never reach the piece abc, because b and c are joined first."""
+    pieces = {piece: number for number, piece in enumerate(["a", "b", "c", "bc", "ab", "abc"])}
+    tokenizer = Tokenizer(models.BPE(pieces, [("b", "c"), ("a", "b"), ("ab", "c")], **options))
+    tokenizer.pre_tokenizer = splitter or pre_tokenizers.WhitespaceSplit()
+    tokenizer.add_tokens(list(added))
+    tokenizer.save(str(folder / "small.json"))
+    return load_counter(str(folder / "small.json"))
+
+
+def test_a_piece_that_no_merges_reach_is_not_whole(tmp_path):
+    counter = small_counter(tmp_path, added=["cc", "cca"])
+    assert counter.count_texts(["abc", "ab bc", "ccab"]).to_pylist() == [2, 2, 2]
+
+
+@pytest.mark.parametrize(
+    "options",
+    [
+        {"dropout": 0.5},
+        {"added": [AddedToken("x", lstrip=True)]},
+        {"splitter": pre_tokenizers.Sequence([pre_tokenizers.Metaspace(prepend_scheme="first")])},
+    ],
+)
+def test_definitions_that_would_be_miscounted_are_refused(tmp_path, options):
+    with pytest.raises(ValueError):
+        small_counter(tmp_path, **options)
