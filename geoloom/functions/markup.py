@@ -60,11 +60,15 @@ def view_box(bbox: str) -> list[str]:
     ]
 
 
-def svg_document(elements: str, width: int, height: int) -> str:
-    """A document around ``elements``, framed by the columns of :func:`view_box`."""
+def svg_opening(width: int, height: int) -> str:
+    """The tag that opens a document, framed by the columns of :func:`view_box`."""
     opening = f'<svg xmlns="http://www.w3.org/2000/svg" width="{width}" height="{height}" viewBox="'
-    frame = _numbers("view_x", "view_y", "view_width", "view_height")
-    return f"""concat({quote(opening)}, {frame}, '">', coalesce({elements}, ''), '</svg>')"""
+    return f"""concat({quote(opening)}, {_numbers("view_x", "view_y", "view_width", "view_height")}, '">')"""
+
+
+def svg_document(elements: str, width: int, height: int) -> str:
+    """A document around ``elements``; see :func:`svg_opening`."""
+    return f"concat({svg_opening(width, height)}, coalesce({elements}, ''), '</svg>')"
 
 
 def svg_circle(element_id: str, x: str, y: str) -> str:

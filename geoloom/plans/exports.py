@@ -14,11 +14,12 @@ from geoloom.operators.dissolve import dissolve_parts
 from geoloom.operators.layers import explode_points, reproject
 from geoloom.operators.ranking import add_serial
 from geoloom.operators.spatial_join import excerpt_join, points_in_polygons
-from geoloom.operators.tables import aggregate, union_all
+from geoloom.operators.tables import aggregate, other_columns, union_all
 from geoloom.plans.boundaries import LABELLED_AREAS
 from geoloom.session import materialize
 from geoloom.sources.exports import (
     FEATURE_COLLECTION,
+    SVG_ELEMENTS,
     read_delimited,
     read_geojson_lines,
     write_delimited,
@@ -33,6 +34,7 @@ DEFAULT_WINDOW = (-79.40926551818849, 43.65087315871548, -79.38926696777345, 43.
 FEATURES_PER_FILE = 10_000
 POPULOUS_COUNTY = 100_000
 CONTINENT_LAYERS = ("places", "river", "ecoregion")
+SHEET_PIXELS = (1920, 960)
 
 _PROPERTIES = row_json("name", "tags AS other_tags")
 
@@ -153,29 +155,32 @@ def _continent_elements(places: DataFrame, features: DataFrame, land: DataFrame)
 def export_svg_continents(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Clip places, rivers and ecoregions to each continent and draw one SVG file per layer and continent.
 
-    The files of a continent share one frame, so they can be stacked. Writes ``continent_svg``.
+    The files of a continent share one frame, so they can be stacked. Writes ``continent_svg`` element by element, so a
+    file may be of any size; only reading the column ``svg`` of the result gathers a drawing in one row.
     """
     tables = Tables(spark, source)
     subunits = tables.valid("admin_areas", "layer = 'subunit' AND continent IS NOT NULL")
     land = materialize(dissolve_parts(subunits, ["continent"]))
     features = tables.valid("world_layers", "layer IN ('river', 'ecoregion')", "fid", "layer")
-    drawings = aggregate(
-        _continent_elements(tables.located("places", "true", "fid"), features, land),
-        ["continent", "layer"],
-        "count(*) AS n_elements",
-        "listagg(element) WITHIN GROUP (ORDER BY fid) AS elements",
-    )
-    sheets = aggregate(land, ["continent"], f"{planar.extent('bbox')} AS bbox").selectExpr(
-        "*", f"explode(array({', '.join(map(quote, CONTINENT_LAYERS))})) AS layer"
+    elements = materialize(_continent_elements(tables.located("places", "true", "fid"), features, land))
+    sheets = materialize(
+        aggregate(land, ["continent"], f"{planar.extent('bbox')} AS bbox").selectExpr(
+            "continent", f"explode(array({', '.join(map(quote, CONTINENT_LAYERS))})) AS layer", *markup.view_box("bbox")
+        )
     )
-    framed = sheets.join(drawings, ["continent", "layer"], "left").selectExpr(
-        "continent", "layer", "coalesce(n_elements, 0) AS n_elements", *markup.view_box("bbox"), "elements"
+    openings = sheets.selectExpr("continent", "layer", "NULL AS fid", f"{markup.svg_opening(*SHEET_PIXELS)} AS element")
+    file_name, key = "concat(layer, '_', replace(continent, ' ', ''), '.svg')", "xxhash64(continent)"
+    parts = union_all(openings, elements)
+    write_documents(Store(spark, output), "continent_svg", parts, file_name, "element", key, "fid", SVG_ELEMENTS)
+    listed = "listagg(element) WITHIN GROUP (ORDER BY fid) AS elements"
+    drawings = aggregate(elements, ["continent", "layer"], "count(*) AS n_elements", listed)
+    return sheets.join(drawings, ["continent", "layer"], "left").selectExpr(
+        "continent",
+        "layer",
+        "coalesce(n_elements, 0) AS n_elements",
+        *other_columns(sheets, "continent", "layer"),
+        f"{markup.svg_document('elements', *SHEET_PIXELS)} AS svg",
     )
-    document = markup.svg_document("elements", width=1920, height=960)
-    files = materialize(framed.selectExpr("* EXCEPT (elements)", f"{document} AS svg"))
-    file_name = "concat(layer, '_', replace(continent, ' ', ''), '.svg')"
-    write_documents(Store(spark, output), "continent_svg", files, file_name, "svg", "xxhash64(continent)")
-    return files
 
 
 def export_places_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

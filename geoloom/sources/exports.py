@@ -45,6 +45,7 @@ class Framing(NamedTuple):
 
 JSON_ARRAY = Framing("[", ",\n", "]")
 FEATURE_COLLECTION = Framing('{"type":"FeatureCollection","features":[', ",\n", "]}")
+SVG_ELEMENTS = Framing(tail="</svg>")
 TEXT_LINES = Framing("", "\n", "\n")
 
 
