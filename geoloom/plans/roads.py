@@ -13,8 +13,9 @@ from geoloom.operators.dissolve import buffer_dissolve, group_hulls
 from geoloom.operators.layers import with_line_ends, with_shape
 from geoloom.operators.nearest import with_nearest
 from geoloom.operators.network import merged_lines, node_lines, polygonize
+from geoloom.operators.offsets import offset_lines
 from geoloom.operators.spatial_join import excerpt_join
-from geoloom.operators.tables import aggregate, fan_out, join_groups, lookup, union_all
+from geoloom.operators.tables import aggregate, join_groups, lookup, union_all
 from geoloom.session import materialize
 from geoloom.sources.store import Store
 from geoloom.sources.tables import Tables
@@ -120,10 +121,7 @@ def street_spans(spark: SparkSession, source: str) -> DataFrame:
 def road_offsets(spark: SparkSession, source: str) -> DataFrame:
     """Draw eleven parallel lines, 20 metres apart, along every major road. Positive offsets are to the left."""
     roads = Tables(spark, source).valid("map_features", f"{_LINES} AND {one_of('highway', MAJOR_ROADS)}")
-    curves = with_shape(
-        fan_out(roads, "offset_value", "-100", "100", 20),
-        "IF(offset_value = 0, geom, geo_offset_curve(geom, offset_value))",
-    )
+    curves = offset_lines(roads.select("fid", "highway", "geom", "bbox"), "sequence(-100, 100, 20)", "offset_value")
     return curves.selectExpr(
         "fid", "offset_value", "highway", "geo_length(geom) AS curve_length", "geo_wkt(geom) AS wkt"
     )

@@ -111,18 +111,18 @@ def samples(segments, spacing):
     return positions, shapes.lengths(segments)[owners] / counts[owners], owners
 
 
-def offset_length(line, offset):
+def offset_length(line, offset, fineness=1):
     """Samples the shifted segments and the arcs at outer corners, and keeps what is no nearer to the line."""
     segments = line.segments[shapes.lengths(line.segments) > 0]
-    sides = offset * left_normals(segments)
-    positions, lengths, owners = samples(segments, max(2, line.length / 500))
+    sides, per_arc = offset * left_normals(segments), 16 * fineness
+    positions, lengths, owners = samples(segments, max(2, line.length / 500) / fineness)
     positions, lengths = [positions + sides[owners]], [lengths]
     for corner, before, after in zip(segments[:, 2:], sides, sides[1:]):
         turn = math.atan2(shapes.cross(before, after), before @ after)
         if turn * offset < 0:
-            angles = math.atan2(before[1], before[0]) + turn * (np.arange(16) + 0.5) / 16
+            angles = math.atan2(before[1], before[0]) + turn * (np.arange(per_arc) + 0.5) / per_arc
             positions.append(corner + abs(offset) * np.column_stack([np.cos(angles), np.sin(angles)]))
-            lengths.append(np.full(16, abs(turn * offset) / 16))
+            lengths.append(np.full(per_arc, abs(turn * offset) / per_arc))
     return np.concatenate(lengths)[shapes.distances_to(np.concatenate(positions), line) > abs(offset) - 1e-6].sum()
 
 
