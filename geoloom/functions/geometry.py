@@ -67,6 +67,7 @@ FUNCTIONS = {
         Function("distance_along", "line, x, y", "double", "How far along the line it comes closest to a position"),
         Function("intersects", "a, b", "boolean", "Whether they share a point, borders included"),
         Function("contains", "a, b", "boolean", "Whether b lies in a, and not only on its border"),
+        Function("segments_cross", "a, b", "boolean", "Whether two arrays of two positions cross between their ends"),
         Function("distance", "a, b", "double", "The least distance; 0 if they meet"),
         Function(
             "step_to",

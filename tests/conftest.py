@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 import geoloom
-from geoloom.operators import cell_join, components, nearest, skew, spatial_join, tiling
+from geoloom.operators import cell_join, components, meshes, nearest, skew, spatial_join, tiling
 from geoloom.sources.store import Store
 from tests.odd_world import write_world
 from tests.stored_outputs import assert_stored_outputs
@@ -110,6 +110,7 @@ def at_scale(monkeypatch, settings):
     monkeypatch.setattr(nearest, "TARGETS_PER_TILE", 8)
     monkeypatch.setattr(nearest, "PROBES_PER_BATCH", 16)
     monkeypatch.setattr(components, "EDGES_PER_TASK", 50)
+    monkeypatch.setattr(meshes, "VERTICES_PER_PATCH", 0)
     monkeypatch.setattr(cell_join, "SPARE_BYTES", 0)
     monkeypatch.setattr(spatial_join, "MAX_CARRIED_BYTES", 0)
 

@@ -45,6 +45,12 @@ def mixed_shapes(count: int, seed: int, kinds=("point", "line", "box", "triangle
     return made
 
 
+def ragged_ring(corners: int, radius: float, seed: int) -> np.ndarray:
+    angles = np.linspace(0, 2 * np.pi, corners, endpoint=False)
+    radii = radius * np.random.default_rng(seed).uniform(0.97, 1, corners)
+    return shapes.polygon(*zip(radii * np.cos(angles), radii * np.sin(angles))).vertices
+
+
 def final_plan(result: DataFrame) -> str:
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -5,13 +5,7 @@ from geoloom.operators import subdivision
 from geoloom.operators.layers import srid_of, with_shape, with_srid
 from geoloom.operators.subdivision import subdivide
 from tests import shapes
-from tests.frames import layer
-
-
-def ragged_ring(corners, radius, seed):
-    angles = np.linspace(0, 2 * np.pi, corners, endpoint=False)
-    radii = radius * np.random.default_rng(seed).uniform(0.97, 1, corners)
-    return shapes.polygon(*zip(radii * np.cos(angles), radii * np.sin(angles))).vertices
+from tests.frames import layer, ragged_ring
 
 
 @pytest.mark.parametrize("max_corners", [3, 5, 200])
