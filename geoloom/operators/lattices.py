@@ -6,13 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from geoloom.functions.sql import double
+from geoloom.functions.sql import double, once
 from geoloom.operators.skew import join_back
-from geoloom.operators.tables import aggregate, assign, first_per_key, join_groups, union_all
-from geoloom.session import materialize, release
+from geoloom.operators.tables import aggregate, first_per_key, join_groups, union_all
+from geoloom.session import materialize
 
 PHASE_BINS = 1_000
 POINTS_PER_STRETCH = 1_000_000
+SAMPLES_PER_STRETCH = 1_000
 MAX_STRETCHES = 10_000
 MAX_PIXELS_ACROSS = 2**30
 ROUNDING = 1e-7
@@ -26,9 +27,7 @@ def infer_grids(points: DataFrame, by: Sequence[str], tolerance: float = 0.01, e
     placed to a PHASE_BINS-th of a pixel, the one is taken that has most points within ``tolerance`` pixels of its
     centres. Its origin is the north-west corner of the box of those pixels. A group without both gaps has no row.
     """
-    positions = materialize(points.select(*by, "x", "y").distinct())
-    spacings = materialize(_spacings(_gaps(positions, by), by, equal_within))
-    release(positions)
+    spacings = materialize(_spacings(_gaps(points, by), by, equal_within))
     lattices = materialize(join_groups(spacings, _phases(join_back(points, spacings, by, "inner"), by, tolerance), by))
     provisional = lattices.selectExpr(
         *by,
@@ -53,27 +52,46 @@ def snap_to_pixels(points: DataFrame, tolerance: float) -> DataFrame:
     return points.selectExpr("*", *(f"IF({near}, int(rint({at})), NULL) AS {name}" for name, at in places.items()))
 
 
-def _gaps(positions: DataFrame, by: Sequence[str]) -> DataFrame:
-    """For distinct positions and either ``_axis``, the coordinate ``_at`` and the ``_gap`` to the one before, or null.
+def _gaps(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Along either ``_axis``, each ``_gap`` between distinct neighbours, with the coordinate ``_at`` which it ends.
 
-    Scan lines are sorted in stretches, so that a very long one spans many tasks. A second window, of one row per
-    stretch, gives the gaps between them. The stretches' length comes from percentiles, which a few strays do not move.
+    A scan line travels as a set of coordinates under a 64-bit hash, so repeats are dropped before the shuffle. A very
+    long one is sorted in stretches, which span many tasks. A window of one row per stretch gives the gap before each.
     """
-    stretches = f"least(ceil(count(*) / {POINTS_PER_STRETCH}), {MAX_STRETCHES})"
-    span = "(percentile_approx({0}, 0.9, 100) - percentile_approx({0}, 0.1, 100)) / {1} AS _span_{0}"
-    spans = materialize(aggregate(positions, by, *(span.format(axis, stretches) for axis in "xy")))
-    lined = join_back(positions, spans, by, "inner").selectExpr(
-        *by, "stack(2, 'x', y, x, _span_x, 'y', x, y, _span_y) AS (_axis, _line, _at, _span)"
+    line, stretch = ["_line", "_axis", *by], ["_line", "_axis", *by, "_stretch"]
+    lined = join_back(_on_scan_lines(points, by), materialize(_spans(points, by)), line)
+    stretched = lined.selectExpr("*", "rint(try_divide(_at, _span)) AS _stretch")
+    # Under a single number as key, Spark sorts by radix.
+    keyed = stretched.selectExpr("*", f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in stretch)}) AS _key")
+    gathered = aggregate(keyed, ["_key"], *(f"first({name}) AS {name}" for name in stretch), "collect_set(_at) AS _all")
+    stretches = gathered.selectExpr(*stretch, once("sort_array(_all)", "_sorted"))
+    neighbours = "arrays_zip(slice(_sorted, 1, size(_sorted) - 1), slice(_sorted, 2, size(_sorted) - 1))"
+    inner = stretches.selectExpr(*stretch, f"inline({neighbours}) AS (_before, _at)")
+    long_lines = stretched.where("_span IS NOT NULL")
+    ends = aggregate(long_lines, stretch, "min(_at) AS _at", "max(_at) AS _last")
+    before = f"lag(_last) OVER (PARTITION BY {', '.join(line)} ORDER BY _at) AS _before"
+    across = ends.selectExpr("* EXCEPT (_last)", before)
+    return union_all(inner, across).selectExpr("* EXCEPT (_before)", "_at - _before AS _gap")
+
+
+def _on_scan_lines(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    return points.selectExpr(*by, "explode(array('x', 'y')) AS _axis", "x", "y").selectExpr(
+        *by, "_axis", "IF(_axis = 'x', y, x) AS _line", "IF(_axis = 'x', x, y) AS _at"
     )
-    line = ", ".join([*by, "_axis", "_line"])
-    along = f"PARTITION BY {line}, _stretch ORDER BY _at"
-    inner = lined.selectExpr("* EXCEPT (_span)", "rint(try_divide(_at, _span)) AS _stretch").selectExpr(
-        "*",
-        f"_at - lag(_at) OVER ({along}) AS _gap",
-        f"max(_at) OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _last",
+
+
+def _spans(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The length of the stretches of each very long scan line, from sampled percentiles, which strays do not move."""
+    one_in = max(POINTS_PER_STRETCH // SAMPLES_PER_STRETCH, 1)
+    sample = points.where(f"pmod(xxhash64(x, y), {one_in}) = 0").select(*by, "x", "y").distinct()
+    lines = aggregate(
+        _on_scan_lines(sample, by),
+        ["_line", "_axis", *by],
+        f"least(ceil(count(*) * {one_in} / {POINTS_PER_STRETCH}), {MAX_STRETCHES}) AS _stretches",
+        "percentile_approx(_at, array(0.1, 0.9), 100) AS _ends",
     )
-    across = assign(inner.where("_gap IS NULL"), _gap=f"_at - lag(_last) OVER (PARTITION BY {line} ORDER BY _at)")
-    return union_all(inner.where("_gap IS NOT NULL"), across)
+    span = "(_ends[1] - _ends[0]) / _stretches AS _span"
+    return lines.where("_stretches > 1").selectExpr("_line", "_axis", *by, span)
 
 
 def _spacings(gaps: DataFrame, by: Sequence[str], equal_within: float) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from geoloom.functions.planar import box, circular_mean
 from geoloom.functions.projections import DEGREES_SRID
-from geoloom.functions.sql import double, one_of, quote
+from geoloom.functions.sql import double, once, one_of, quote
 from geoloom.functions.text import without_nan
 from geoloom.operators.grids import Grid, cell_runs, trace_runs
 from geoloom.operators.skew import join_back
@@ -108,13 +108,31 @@ def explode_pixels(strips: DataFrame) -> DataFrame:
     return unpacked.selectExpr("* EXCEPT (px0, _offset, _cell)", "px0 + _offset AS px", "double(_cell) AS value")
 
 
+def with_chunk(pixels: DataFrame) -> DataFrame:
+    """Add the ``_chunk`` of its scan line in which each pixel lies, and the ``_bit`` that stands for it there."""
+    return pixels.selectExpr("*", f"{_chunk('px')} AS _chunk", f"shiftleft(1L, int(pmod(px, {CHUNK}))) AS _bit")
+
+
+def pack_pixels(pixels: DataFrame, by: Sequence[str] = (), carried: Sequence[str] = ()) -> DataFrame:
+    """One row per group, ``py`` and ``_chunk``, whose ``_pixels`` hold ``px``, ``value`` and what is ``carried``."""
+    chunk, fields = [*by, "py", "_chunk"], ", ".join(["px", "value", *carried])
+    # Spark sorts fastest if the first key tells the groups apart. Unordered pixels gain nothing by being packed early.
+    dealt = with_chunk(pixels).selectExpr("*", f"hash({', '.join(chunk)}) AS _lead").repartition("_lead")
+    gathered = aggregate(dealt, ["_lead", *chunk], f"collect_list(struct({fields})) AS _all")
+    return gathered.selectExpr(*chunk, once("sort_array(_all)", "_pixels"))
+
+
 def assemble_strips(pixels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The ``by`` columns, ``py``, ``px0`` and ``cells`` of each run of distinct, neighbouring pixels within a chunk."""
-    stretch = [*by, "py", "_chunk"]
-    run = f"px - row_number() OVER (PARTITION BY {', '.join(stretch)} ORDER BY px) AS _run"
-    numbered = pixels.selectExpr("*", f"{_chunk('px')} AS _chunk").selectExpr("*", run)
-    cells = "sort_array(collect_list(struct(px, value))).value AS cells"
-    return aggregate(numbered, [*stretch, "_run"], "min(px) AS px0", cells).drop("_chunk", "_run")
+    """The ``by`` columns, ``py``, ``px0`` and ``cells`` of each run of distinct, neighbouring pixels within a chunk.
+
+    The pixels may have been through :func:`pack_pixels` already.
+    """
+    packed = pixels if "_pixels" in pixels.columns else pack_pixels(pixels, by)
+    chunks = packed.selectExpr(*by, "py", "_pixels.px AS _px", "_pixels.value AS _values")
+    cuts = "filter(sequence(0, size(_px)), _k -> NOT get(_px, _k) - get(_px, _k - 1) <=> 1)"
+    run = "struct(_px[_cuts[_k - 1]] AS px0, slice(_values, _cuts[_k - 1] + 1, _cuts[_k] - _cuts[_k - 1]) AS cells)"
+    runs = f"inline(transform(sequence(1, size(_cuts) - 1), _k -> {run}))"
+    return chunks.selectExpr("*", once(cuts, "_cuts")).selectExpr(*by, "py", runs)
 
 
 def sample_raster(points: DataFrame, strips: DataFrame, grid: Grid) -> DataFrame:

@@ -10,15 +10,17 @@ from geoloom.functions.sql import once, quote
 from geoloom.functions.text import without_nan
 from geoloom.operators.lattices import infer_grids, snap_to_pixels
 from geoloom.operators.layers import require_same_srid, srid_of
-from geoloom.operators.rasters import GRID_COLUMNS, assemble_strips, pixels_in_zones
+from geoloom.operators.rasters import CHUNK, GRID_COLUMNS, assemble_strips, pack_pixels, pixels_in_zones, with_chunk
 from geoloom.operators.skew import join_back
-from geoloom.operators.tables import aggregate, assign, first_per_key, union_all
-from geoloom.session import concurrently, materialize, materialize_counted
+from geoloom.operators.tables import aggregate, first_per_key, union_all
+from geoloom.session import concurrently, materialize, materialize_counted, release
 from geoloom.sources.store import Store
 from geoloom.sources.text import decode, scan_lines
 
-_PIXEL = ["raster", "px", "py"]
+_PIXEL = ["px", "py", "raster"]
+_CHUNK = ["py", "_chunk", "raster"]
 _SEPARATORS = quote(r"\s*[,;]\s*|\s+")
+_BEYOND_SINGLE_SPACES = ("  ", *",;\t\n\v\f\r")
 
 
 def import_xyz_rasters(
@@ -47,7 +49,8 @@ def import_xyz_rasters(
     points = lines.where("is_parsed").drop("is_parsed")
     grids = materialize(infer_grids(points.select("raster", "x", "y"), ["raster"], tolerance, equal_within))
     placed = snap_to_pixels(join_back(points, grids, ["raster"]), tolerance)
-    pixels, repeated = _one_line_per_pixel(placed.where("px IS NOT NULL"))
+    pixels, repeated = _one_line_per_pixel(placed.where("px IS NOT NULL").drop(*GRID_COLUMNS))
+    chunks = materialize(pack_pixels(pixels, ["raster"], ["x", "y"]))
 
     refused = {
         "'unparsable'": lines.where("NOT is_parsed"),
@@ -56,40 +59,66 @@ def import_xyz_rasters(
     }
     line = ("raster", "file_name", "line_bytes")
     rejects = [rows.selectExpr(*line, f"{problem} AS problem") for problem, rows in refused.items()]
-    strips = assemble_strips(pixels, ["raster", *GRID_COLUMNS]).selectExpr("*", f"{srid} AS srid")
+    strips = join_back(assemble_strips(chunks, ["raster"]), grids, ["raster"], sample_from=chunks).selectExpr(
+        "raster", *GRID_COLUMNS, "py", "px0", "cells", f"{srid} AS srid"
+    )
     strips, rejects = concurrently(
         spark,
         lambda: store.write("rasters", strips, ["raster"]),
         lambda: store.write("raster_rejects", union_all(*rejects)),
     )
+    release(lines)
+    columns = ["x", "y", "value", "raster", *GRID_COLUMNS, "px", "py"]
     if zones is not None:
-        pixels = _with_zones(pixels, strips, zones, store)
-    counted = join_back(pixels, materialize(aggregate(rejects, ["raster"], "count(*) AS n_rejected")), ["raster"])
-    return assign(counted, n_rejected="coalesce(n_rejected, 0L)")
+        chunks = _with_zones(chunks, strips, zones, store)
+        columns = ["raster", "px", "py", "x", "y", "value", *GRID_COLUMNS, f"_zones[pmod(px, {CHUNK})] AS zone_fid"]
+    counts = materialize(aggregate(rejects, ["raster"], "count(*) AS n_rejected"))
+    described = join_back(join_back(chunks, grids, ["raster"]), counts, ["raster"])
+    return described.selectExpr("*", "inline(_pixels)").selectExpr(*columns, "coalesce(n_rejected, 0L) AS n_rejected")
 
 
 def _parse(lines: DataFrame) -> DataFrame:
-    fields = f"split(btrim({decode('line_bytes')}, ' \t'), {_SEPARATORS})"
+    texts = lines.selectExpr("file_name", "line_bytes", f"btrim({decode('line_bytes')}, ' \t') AS text")
+    # Splitting at one character is several times faster than splitting by a pattern.
+    needs_pattern = " OR ".join(f"contains(text, {quote(mark)})" for mark in _BEYOND_SINGLE_SPACES)
+    fields = f"IF({needs_pattern}, split(text, {_SEPARATORS}), split(text, ' '))"
     numbers = (f"try_cast(get(fields, {k}) AS double) AS {name}" for k, name in enumerate(("x", "y", "value")))
-    typed = lines.selectExpr("file_name", "line_bytes", once(fields, "fields")).selectExpr("*", *numbers)
+    typed = texts.selectExpr("file_name", "line_bytes", once(fields, "fields")).selectExpr("*", *numbers)
+    rest_of_name = "substring_index(substring_index(substring(file_name, 2), '.', 1), '/', 1)"
     return typed.selectExpr(
         "* EXCEPT (fields)",
         "monotonically_increasing_id() AS line_id",
-        "regexp_extract(file_name, '(?s).[^./]*', 0) AS raster",
+        f"concat(left(file_name, 1), {rest_of_name}) AS raster",
         "(size(fields) = 3 AND abs(x) + abs(y) < double('Infinity') AND value IS NOT NULL) IS TRUE AS is_parsed",
     )
 
 
 def _one_line_per_pixel(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The pixels, and the lines that lose to another. These are found by their ids, so no task gathers a pixel's."""
-    chosen = first_per_key(lines, _PIXEL, "value, file_name, line_bytes, line_id").drop("file_name", "line_bytes")
-    pixels, count = materialize_counted(chosen)
-    losers = lines.join(pixels.select("line_id"), "line_id", "left_anti") if count < lines.count() else lines.limit(0)
-    return pixels.drop("line_id"), losers
-
-
-def _with_zones(pixels: DataFrame, strips: DataFrame, zones: DataFrame, store: Store) -> DataFrame:
-    met = materialize(pixels_in_zones(zones.selectExpr("fid AS zone_fid", "geom", "bbox"), strips))
-    measures = (f"count({without_nan('value')}) AS n_pixels", f"avg({without_nan('value')}) AS mean_value")
-    store.write("raster_zones", aggregate(met, ["raster", "zone_fid"], *measures))
-    return pixels.join(aggregate(met, _PIXEL, "min(zone_fid) AS zone_fid"), _PIXEL, "left")
+    """The pixels, and the lines that lose to another. These are found by their ids, so no task gathers a pixel's.
+
+    Lines compete only in the chunks that have more lines than pixels.
+    """
+    surplus = aggregate(with_chunk(lines), _CHUNK, "count(*) - bit_count(bit_or(_bit)) AS _surplus")
+    surplus, contested = materialize_counted(surplus.where("_surplus > 0"))
+    if not contested:
+        return lines, lines.limit(0)
+    marked = join_back(with_chunk(lines), surplus, _CHUNK)
+    rivals = materialize(marked.where("_surplus IS NOT NULL"))
+    chosen = first_per_key(rivals, _PIXEL, "value, file_name, line_bytes, line_id")
+    chosen = materialize(chosen.select(*_PIXEL, "x", "y", "value", "line_id"))
+    pixels = union_all(marked.where("_surplus IS NULL").select(chosen.columns), chosen)
+    return pixels, rivals.join(chosen.select("line_id"), "line_id", "left_anti")
+
+
+def _with_zones(chunks: DataFrame, strips: DataFrame, zones: DataFrame, store: Store) -> DataFrame:
+    """Store the zones' summary, and add ``_zones``: the least fid for each place in a chunk."""
+    met = with_chunk(pixels_in_zones(zones.selectExpr("fid AS zone_fid", "geom", "bbox"), strips))
+    tallies = (f"count({without_nan('value')}) AS _n", f"sum({without_nan('value')}) AS _sum", "bit_or(_bit) AS _mask")
+    shares = materialize(aggregate(met, [*_CHUNK, "zone_fid"], *tallies))
+    measures = ("sum(_n) AS n_pixels", "try_divide(sum(_sum), sum(_n)) AS mean_value")
+    store.write("raster_zones", aggregate(shares, ["raster", "zone_fid"], *measures))
+    masks = aggregate(shares, [*_CHUNK, "_mask"], "min(zone_fid) AS zone_fid")
+    listed = aggregate(masks, _CHUNK, "collect_list(struct(_mask, zone_fid)) AS _masks")
+    least = "array_min(transform(_masks, _zone -> IF(bit_get(_zone._mask, _k) = 1, _zone.zone_fid, NULL)))"
+    by_place = listed.selectExpr(*_CHUNK, f"transform(sequence(0, {CHUNK - 1}), _k -> {least}) AS _zones")
+    return chunks.join(by_place.hint("merge"), _CHUNK, "left")

@@ -7,7 +7,7 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 import geoloom
 from geoloom.operators import cell_join, components, meshes, nearest, skew, spatial_join, tiling
@@ -84,6 +84,19 @@ def run(request, spark, world, store):
     return run_job
 
 
+@pytest.fixture
+def written_rows(spark, monkeypatch):
+    """The number of rows of every table that the test writes, work tables included."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def counting(writer, path, **options):
+        write(writer, path, **options)
+        counts.append(spark.read.schema("unread int").parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    return counts
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings for one test."""

@@ -194,6 +194,16 @@ def test_a_third_of_all_lines_may_fall_on_one_pixel(spark, store, tmp_path):
     assert dict(rejects.groupBy("line").count().collect()) == {"3 4 1": 99, "3 4 5": 1}
 
 
+def test_only_the_parsed_lines_are_stored_with_a_row_per_pixel(spark, store, tmp_path, written_rows):
+    pixels = [(x, y) for x in range(200) for y in range(40) if (x + y) % 97]
+    (tmp_path / "dem.xyz").write_text("".join(f"{x} {-y} {x * y}\n" for x, y in pixels))
+    zones = layer(spark, [shapes.box(62.9, -50, 130.1, 1), shapes.box(-1, -50, 180.1, 1)], "fid")
+    lines = collect(import_xyz_rasters(spark, str(tmp_path / "dem.xyz"), store.folder, zones=zones))
+    expected = [(x, y, x * y, 0 if 63 <= x <= 130 else 1 if x <= 180 else None) for x, y in pixels]
+    assert_rows(lines, "px py value zone_fid", expected)
+    assert sum(written_rows) < 1.5 * len(pixels)
+
+
 def test_shuffled_xyz_files_become_rasters(spark, store, tmp_path, either_path):
     pixels = {(px + 70, py + 10): v for (px, py), v in ragged_pixels(140, 20, seed=3).items() if is_number(v)}
     grids, folder = {"hills": Grid(-3.217, 51.9, 0.03, -0.07), "_flat": Grid(4, -7, 1 / 3, -1 / 7)}, tmp_path / "in"
