@@ -5,6 +5,7 @@ from urllib.parse import unquote_plus
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from geoloom.functions.planar import fixed_box
 from geoloom.operators.layers import filter_box, point_layer
@@ -75,6 +76,24 @@ def test_a_group_of_any_size_is_one_ordered_array(spark, store):
     assert arrays == {"few.json": [2, 1, 0], "many.json": list(range(69_999, 2, -1))}
 
 
+@pytest.mark.parametrize("order", ["-id", "struct(-id AS rank)"])
+def test_no_task_sorts_the_whole_of_a_large_document(spark, store, monkeypatch, order):
+    rows = spark.range(0, 20_000, 1, 4)
+    loads, sort = [], type(rows).sortWithinPartitions
+
+    def counting(dealt, *keys):
+        loads.extend(count for _, count in dealt.groupBy(F.spark_partition_id()).count().collect())
+        return sort(dealt, *keys)
+
+    monkeypatch.setattr(type(rows), "sortWithinPartitions", counting)
+    monkeypatch.setattr(exports, "SORTED_BYTES_PER_TASK", 100_000, raising=False)
+    name = "CASE WHEN id < 2 THEN 'few.json' WHEN id % 2 = 0 THEN 'even.json' ELSE 'odd.json' END"
+    exports.write_documents(store, "lists", rows, name, "string(id)", "0", order, exports.Framing("[", ", ", "]"))
+    expected = {"few.json": range(1, -1, -1), "even.json": range(19_998, 1, -2), "odd.json": range(19_999, 1, -2)}
+    assert exported(store, "lists") == {name: str(list(numbers)) for name, numbers in expected.items()}
+    assert sum(loads) == 20_000 and max(loads) < 3_000
+
+
 def test_columns_whose_names_clash_are_all_kept(spark, tmp_path):
     (tmp_path / "a.tsv").write_bytes(b"Label\tline_id\tx\tx\t\r\na\tb\tc\td\te\r\n")
     record = parse_by_header(read_lines(spark, str(tmp_path)), "\t", ["label"]).records.first().asDict()
