@@ -3,15 +3,20 @@
 Outlines are traced on cells so small that all shapes in one are neighbours. A shape is *packed* if it passes through
 a cell with enough others to make it core; packed shapes are linked cell by cell, and never listed in pairs. The
 *sparse* shapes are few in every cell, so pairing them with all their neighbours takes linear work.
+
+Most cells of a long line are lonely. Cells are therefore kept as the bits of square *blocks*, and get rows of their own
+only where a block holds enough shapes, or several groups, to matter.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from geoloom.functions.geometry import POLYGONS
+from geoloom.functions.sql import double
 from geoloom.operators.clustering import CELLS_PER_RADIUS, cell_key, later_cells
 from geoloom.operators.components import connected_components
 from geoloom.operators.grids import Grid, cells_of
@@ -20,10 +25,12 @@ from geoloom.operators.nearest import nearest
 from geoloom.operators.skew import join_back
 from geoloom.operators.spatial_join import points_in_polygons, spatial_join
 from geoloom.operators.tables import aggregate, first_per_key, union_all
-from geoloom.session import concurrently, materialize, materialize_counted, shuffle_partitions
+from geoloom.session import concurrently, materialize, materialize_counted, release, shuffle_partitions
 
 SEGMENTS_PER_PIECE = 8
 
+# A block has 8 by 8 cells, one for each bit of a bigint.
+_BLOCK = ("_block_i", "_block_j")
 _DIGEST = "unhex(sha2(geom, 256)) AS _digest"
 
 
@@ -39,18 +46,23 @@ def cluster_shapes(layer: DataFrame, key: str, radius: float, min_shapes: int, b
     grid = Grid(0, 0, radius / CELLS_PER_RADIUS, radius / CELLS_PER_RADIUS)
     shapes, pieces, visits = _traced(layer.where("bbox IS NOT NULL"), key, grid, min_shapes, by)
     near, nested = concurrently(
-        layer.sparkSession, lambda: _near_sparse(pieces, radius, by), lambda: materialize(_nested(shapes, grid, by))
+        layer.sparkSession,
+        lambda: _near_sparse(pieces, radius, by),
+        lambda: materialize(_nested(shapes, grid, radius, by)),
     )
-    neighbours = materialize(union_all(near, nested.where("NOT _to_packed").select(near.columns)).distinct())
+    held = nested.where("src <> dst AND NOT _to_packed").select(near.columns)
+    neighbours = materialize(union_all(near, held).distinct())
     reach = aggregate(neighbours, ["dst"], "sum(_weight) AS _reach").withColumnRenamed("dst", "_shape")
-    core = shapes.join(reach, "_shape", "left").where(f"_packed OR _reach >= {min_shapes}")
+    core = shapes.join(reach, "_shape", "left").where(f"_packed OR _weight + _reach >= {min_shapes}")
     core = materialize(core.selectExpr("_shape", "_key", "_shape AS _group"))
 
-    hubs, between_core = materialize(aggregate(visits, ["_cell"], "min(_shape) AS _hub")), neighbours
+    cell = ["i", "j", *by]
+    hubs = materialize(aggregate(visits, cell, "min(_shape) AS _hub"))
+    between_core = one_way = neighbours.where("_from_packed OR src < dst")
     for end in ("src", "dst"):
-        between_core = join_back(between_core, core.selectExpr(f"_shape AS {end}"), [end], "inner", neighbours)
+        between_core = join_back(between_core, core.selectExpr(f"_shape AS {end}"), [end], "inner", one_way)
     links = union_all(
-        join_back(visits, hubs, ["_cell"]).selectExpr("_shape AS src", "_hub AS dst"),
+        join_back(visits, hubs, cell).selectExpr("_shape AS src", "_hub AS dst"),
         nested.where("_from_packed AND _to_packed").select("src", "dst"),
         between_core.select("src", "dst"),
     )
@@ -70,12 +82,31 @@ def _traced(layer: DataFrame, key: str, grid: Grid, min_shapes: int, by: Sequenc
     outline = f"inline(geo_stretches(geo_outline(geom), {SEGMENTS_PER_PIECE}))"
     pieces = shapes.selectExpr(*by, "_shape", "_weight", outline).drop("x", "y")
     pieces = materialize(pieces.repartition(shuffle_partitions(pieces), "_shape", "bbox"))
-    visits = materialize(_in_cells(pieces, grid, by).select("_cell", "_shape", "_weight").distinct())
-    crowded = materialize(aggregate(visits, ["_cell"], "sum(_weight) AS _crowd").where(f"_crowd >= {min_shapes}"))
-    packed = join_back(visits, crowded, ["_cell"], "inner").selectExpr("_shape", "true AS _packed")
-    packed = materialize(packed.distinct())
-    flagged = (join_back(rows, packed, ["_shape"]).fillna({"_packed": False}) for rows in (shapes, pieces))
-    return *flagged, join_back(visits, packed, ["_shape"], "inner")
+    block = [*_BLOCK, *by]
+    cells = cells_of(pieces, grid).selectExpr("*", "shiftright(i, 3) AS _block_i", "shiftright(j, 3) AS _block_j")
+    mask = "bit_or(shiftleft(1L, (i & 7) * 8 + (j & 7))) AS _mask"
+    visits = materialize(aggregate(cells, [*block, "_shape", "_weight"], mask))
+    in_crowds = join_back(visits, _crowded(visits, block, min_shapes), block, "inner").where("(_mask & _crowded) <> 0")
+    packed = materialize(in_crowds.selectExpr("_shape", "true AS _packed").distinct())
+    flagged = [join_back(rows, packed, ["_shape"]).fillna({"_packed": False}) for rows in (shapes, pieces)]
+    packed_cells = _each_bit(join_back(visits, packed, ["_shape"], "inner")).selectExpr(
+        *by, "_shape", "_block_i * 8 + shiftright(_bit, 3) AS i", "_block_j * 8 + (_bit & 7) AS j"
+    )
+    traced = concurrently(layer.sparkSession, *(partial(materialize, rows) for rows in (*flagged, packed_cells)))
+    release(shapes, pieces, visits)
+    return tuple(traced)
+
+
+def _crowded(visits: DataFrame, block: Sequence[str], min_shapes: int) -> DataFrame:
+    """The blocks in which some cells hold at least ``min_shapes``, with the bits of these as ``_crowded``."""
+    enough = f"_crowd >= {min_shapes}"
+    busy = materialize(aggregate(visits, block, "sum(_weight) AS _crowd").where(enough).drop("_crowd"))
+    cells = aggregate(_each_bit(join_back(visits, busy, block, "inner")), [*block, "_bit"], "sum(_weight) AS _crowd")
+    return materialize(aggregate(cells.where(enough), block, "bit_or(shiftleft(1L, _bit)) AS _crowded"))
+
+
+def _each_bit(visits: DataFrame) -> DataFrame:
+    return visits.selectExpr("*", "explode(sequence(0, 63)) AS _bit").where("bit_get(_mask, _bit) = 1")
 
 
 def _in_cells(pieces: DataFrame, grid: Grid, by: Sequence[str]) -> DataFrame:
@@ -83,18 +114,29 @@ def _in_cells(pieces: DataFrame, grid: Grid, by: Sequence[str]) -> DataFrame:
 
 
 def _near_sparse(pieces: DataFrame, radius: float, by: Sequence[str]) -> DataFrame:
-    """Pairs of any shape ``src``, with its ``_weight``, and a sparse one ``dst`` whose outlines come near enough."""
-    sparse = pieces.where("NOT _packed").selectExpr(*by, "_shape AS dst", "geom", "bbox")
-    return spatial_join(pieces, sparse, by, radius).selectExpr("_shape AS src", "_weight", "dst")
+    """Pairs of any shape ``src``, with its ``_weight``, and another, sparse one ``dst`` whose outlines are near enough.
+
+    Two sparse shapes are measured once, and paired both ways.
+    """
+    sparse = pieces.where("NOT _packed").selectExpr(*by, "_shape AS dst", "_weight AS _dst_weight", "geom", "bbox")
+    pairs = spatial_join(pieces, sparse, by, radius, where="_packed OR _shape < dst")
+    return pairs.selectExpr("*", "explode(IF(_packed, array(false), array(false, true))) AS _back").selectExpr(
+        "IF(_back, dst, _shape) AS src",
+        "IF(_back, _dst_weight, _weight) AS _weight",
+        "IF(_back, _shape, dst) AS dst",
+        "_packed AS _from_packed",
+    )
 
 
-def _nested(shapes: DataFrame, grid: Grid, by: Sequence[str]) -> DataFrame:
+def _nested(shapes: DataFrame, grid: Grid, radius: float, by: Sequence[str]) -> DataFrame:
     """The same pairs, both ways, where a member of one shape begins in a polygon of the other.
 
-    Packed shapes in one cell are linked anyway, so one of them stands for all towards the packed polygons.
+    Packed shapes in one cell are linked anyway, so one of them stands for all towards the packed polygons. A polygon
+    that is no wider than the radius adds no pair, since all that lies in it is near its outline.
     """
     shapes = shapes.selectExpr(*by, "_packed", "struct(_shape, _weight, _packed) AS _inner", "geom", "bbox")
-    polygons = with_shape(shapes, f"geo_multi(geom, {POLYGONS})").where("bbox IS NOT NULL")
+    wide = shapes.where(f"least(bbox.xmax - bbox.xmin, bbox.ymax - bbox.ymin) > {double(radius)}")
+    polygons = with_shape(wide, f"geo_multi(geom, {POLYGONS})").where("bbox IS NOT NULL")
     starts = points_at(explode_members(shapes), "geo_first_vertex(geom)")
     deputies = first_per_key(starts.where("_packed"), [*by, grid.column("x"), grid.row("y")], "_inner, x, y")
     for_packed = union_all(starts.where("NOT _packed"), deputies).selectExpr("* EXCEPT (_packed)", "true AS _packed")
@@ -115,13 +157,26 @@ def _merged(core: DataFrame, links: DataFrame) -> DataFrame:
 
 def _fronts(core: DataFrame, hubs: DataFrame, by: Sequence[str]) -> DataFrame:
     """The cells of packed shapes that lie near those of other groups, each with its ``_group`` and the ``_others``."""
-    cells = join_back(hubs, core.selectExpr("_shape AS _hub", "_group"), ["_hub"]).drop("_hub")
+    cells = _contested(join_back(hubs, core.selectExpr("_shape AS _hub", "_group"), ["_hub"]), by)
     around = cells.selectExpr("*", f"explode({later_cells(by)}) AS _other_cell")
     facing = around.join(cells.toDF("_other_cell", "_other"), "_other_cell").where("_group <> _other")
     both_ways = "array(struct(_cell, _group, _other), struct(_other_cell AS _cell, _other AS _group, _group AS _other))"
     return aggregate(facing.selectExpr(f"inline({both_ways})"), ["_cell", "_group"], "collect_set(_other) AS _others")
 
 
+def _contested(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``_cell`` and ``_group`` of the cells that lie in or beside a block together with a cell of another group.
+
+    Cells within the radius are at most two steps apart, so there is a block that both lie in or beside.
+    """
+    block = [*_BLOCK, *by]
+    beside = (f"explode(sequence(shiftright({k} - 1, 3), shiftright({k} + 1, 3))) AS _block_{k}" for k in "ij")
+    visits = materialize(cells.select(*by, "i", "j", "_group")).selectExpr("*", *beside)
+    mixed = materialize(aggregate(visits, block, "min(_group) < max(_group) AS _mixed").where("_mixed"))
+    found = join_back(visits, mixed, block, "inner").selectExpr(f"{cell_key(by, 'i', 'j')} AS _cell", "_group")
+    return materialize(found.distinct())
+
+
 def _bridges(fronts: DataFrame, pieces: DataFrame, grid: Grid, radius: float, by: Sequence[str]) -> DataFrame:
     """Links between groups that come near enough, by a nearest-neighbour search among the pieces at their fronts."""
     carried = _in_cells(pieces.selectExpr("*", "struct(geom, bbox) AS _piece"), grid, by).select("_cell", "_piece")
