@@ -113,11 +113,17 @@ def with_chunk(pixels: DataFrame) -> DataFrame:
     return pixels.selectExpr("*", f"{_chunk('px')} AS _chunk", f"shiftleft(1L, int(pmod(px, {CHUNK}))) AS _bit")
 
 
-def pack_pixels(pixels: DataFrame, by: Sequence[str] = (), carried: Sequence[str] = ()) -> DataFrame:
-    """One row per group, ``py`` and ``_chunk``, whose ``_pixels`` hold ``px``, ``value`` and what is ``carried``."""
+def pack_pixels(
+    pixels: DataFrame, by: Sequence[str] = (), carried: Sequence[str] = (), scattered: bool = False
+) -> DataFrame:
+    """One row per group, ``py`` and ``_chunk``, whose ``_pixels`` hold ``px``, ``value`` and what is ``carried``.
+
+    If a chunk's pixels are ``scattered`` over many tasks, packing them before the shuffle gains nothing and is skipped.
+    """
     chunk, fields = [*by, "py", "_chunk"], ", ".join(["px", "value", *carried])
-    # Spark sorts fastest if the first key tells the groups apart. Unordered pixels gain nothing by being packed early.
-    dealt = with_chunk(pixels).selectExpr("*", f"hash({', '.join(chunk)}) AS _lead").repartition("_lead")
+    # Spark sorts fastest if the first key tells the groups apart.
+    keyed = with_chunk(pixels).selectExpr("*", f"hash({', '.join(chunk)}) AS _lead")
+    dealt = keyed.repartition("_lead") if scattered else keyed
     gathered = aggregate(dealt, ["_lead", *chunk], f"collect_list(struct({fields})) AS _all")
     return gathered.selectExpr(*chunk, once("sort_array(_all)", "_pixels"))
 

@@ -50,7 +50,7 @@ def import_xyz_rasters(
     grids = materialize(infer_grids(points.select("raster", "x", "y"), ["raster"], tolerance, equal_within))
     placed = snap_to_pixels(join_back(points, grids, ["raster"]), tolerance)
     pixels, repeated = _one_line_per_pixel(placed.where("px IS NOT NULL").drop(*GRID_COLUMNS))
-    chunks = materialize(pack_pixels(pixels, ["raster"], ["x", "y"]))
+    chunks = materialize(pack_pixels(pixels, ["raster"], ["x", "y"], scattered=True))
 
     refused = {
         "'unparsable'": lines.where("NOT is_parsed"),
